@@ -1,0 +1,130 @@
+"""The file work that tasks do on archives.
+
+This module is sent to the executors with each job, so it imports nothing from the library.
+"""
+
+import hashlib
+import io
+import lzma
+import shutil
+import uuid
+import zipfile
+import zlib
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyarrow import fs
+
+LISTING = pa.schema(
+    [
+        ("archive_name", pa.string()),
+        ("member_name", pa.string()),
+        ("status", pa.string()),
+        ("member_bytes", pa.int64()),
+        ("member_sha256", pa.string()),
+        ("member_path", pa.string()),
+    ]
+)
+
+# What damaged, encrypted or unsupported archives raise.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind a Hadoop URI."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def file_name(name: str) -> str:
+    """Any name as one harmless path segment; `unquote` gives it back.
+
+    Slashes and a leading dot are escaped, so nothing can climb out of its folder, and so is a
+    leading underscore, which would hide the file from Spark.
+    """
+    escaped = quote(name, safe="")
+    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith((".", "_")) else escaped
+
+
+def save(batches: Iterator[pa.RecordBatch], target: str) -> Iterator[pa.RecordBatch]:
+    """Write each downloaded archive to a file of its name."""
+    store, folder = open_store(target)
+    store.create_dir(folder)
+    for batch in batches:
+        for name, content in zip(batch["archive_name"], batch["zip_bytes"], strict=True):
+            _put(store, folder, file_name(name.as_py()), io.BytesIO(content.as_py()))
+        yield batch.select(["archive_name"])
+
+
+def extract(
+    batches: Iterator[pa.RecordBatch], source: str, target: str
+) -> Iterator[pa.RecordBatch]:
+    """Unpack each named file of `source` into a folder of its own under `target`."""
+    source_store, source_folder = open_store(source)
+    target_store, target_folder = open_store(target)
+    for batch in batches:
+        for name in batch["file_name"].to_pylist():
+            with source_store.open_input_file(f"{source_folder}/{name}") as stream:
+                listing = _extract_one(stream, unquote(name), target_store, target_folder)
+            yield pa.RecordBatch.from_pylist(listing, LISTING)
+
+
+def _extract_one(stream, archive_name: str, store: fs.FileSystem, root: str) -> list[dict]:
+    # Everything is unpacked once without writing, so that a damaged archive leaves nothing.
+    try:
+        archive = zipfile.ZipFile(_Seekable(stream))
+        entries = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
+        members = {entry.filename: (entry, _digest(archive, entry)) for entry in entries}
+    except _DAMAGE:
+        return [{"archive_name": archive_name, "member_name": "", "status": "unreadable"}]
+    if not members:
+        return [{"archive_name": archive_name, "member_name": "", "status": "empty"}]
+
+    folder = file_name(archive_name)
+    store.create_dir(f"{root}/{folder}")
+    listing = []
+    for member_name, (entry, (size, sha256)) in members.items():
+        with archive.open(entry) as content:
+            _put(store, f"{root}/{folder}", file_name(member_name), content)
+        path = f"{folder}/{file_name(member_name)}"
+        row = (archive_name, member_name, "ok", size, sha256, path)
+        listing.append(dict(zip(LISTING.names, row, strict=True)))
+    return listing
+
+
+def _digest(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, str]:
+    with archive.open(entry) as content:
+        digest = hashlib.file_digest(content, "sha256")
+        return content.tell(), digest.hexdigest()
+
+
+def _put(store: fs.FileSystem, folder: str, name: str, content) -> None:
+    # A lost or repeated task must never leave half a file under the final name.
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    with store.open_output_stream(draft, compression=None) as out:
+        shutil.copyfileobj(content, out, 1 << 20)
+    store.move(draft, f"{folder}/{name}")
+
+
+class _Seekable(io.RawIOBase):
+    """An Arrow file on which an offset outside the file counts as damage, not as an I/O fault."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self._size = stream, stream.size()
+
+    def seekable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self._stream.tell()
+        return self._stream.read(left if size < 0 else min(size, left))
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._stream.tell(), self._size)[whence]
+        if not 0 <= position <= self._size:
+            raise _OutsideFile(position)
+        return self._stream.seek(position)
+
+
+class _OutsideFile(OSError, ValueError):
+    """An `OSError` for `zipfile`, which probes with such offsets, and damage for everyone else."""
