@@ -71,9 +71,10 @@ class Warehouse:
         return self.table(name).read()
 
     def adopt(self, data_dir: str, names: Sequence[str] = ALL_TABLES) -> None:
-        """Let those of the tables that do not exist yet start from the files in `data_dir`."""
+        """Let those of the tables that do not exist yet start from their files in `data_dir`."""
         for name in names:
-            self.table(name).create(table_parts(self.spark, data_dir, name))
+            if parts := table_parts(self.spark, data_dir, name):
+                self.table(name).create(parts)
 
     def setup(self) -> None:
         """Create the standard tables that are missing, and leave the others as they are."""
