@@ -60,14 +60,6 @@ def rate(name: str) -> Column:
     return F.try_divide(*RATES[name]).alias(name)
 
 
-def month_start(day: str = "flight_date") -> Column:
-    return F.trunc(day, "month").alias("month_start")
-
-
-def year_of(day: str = "flight_date") -> Column:
-    return F.year(day).alias("yr")
-
-
 def positive(minutes: str | Column) -> Column:
     """Minutes of delay, with early and unknown as zero."""
     return F.greatest(minutes, F.lit(0))

@@ -1,10 +1,19 @@
-"""Operators on tables with one row per month_start, or per month_start and key."""
+"""Operators on months, which are given by their first day as month_start."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import month_start
+
+
+def months_of(rows: DataFrame, column: str = "flight_date") -> list[date]:
+    """The months in which `rows` lie; the calendar bounds their number."""
+    months = rows.select(month_start(column)).distinct().collect()
+    return sorted(month for (month,) in months if month)
+
 
 def fill_months(counts: DataFrame) -> DataFrame:
     """Add the months missing between the first and the last, with zero for every count.

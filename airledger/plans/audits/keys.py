@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import month_start, totals
-from airledger.operators.months import fill_months
+from airledger.functions.dates import in_months, month_start
+from airledger.functions.measures import totals
+from airledger.operators.months import fill_months, months_of
 from airledger.schemas import FACT_COLUMNS
 from airledger.session import materialize
 from airledger.sources.tables import read_table
-from airledger.sources.versioned import in_months
 from airledger.warehouse.constraints import (
     ENFORCED_REFERENCES,
     FAULTS,
@@ -16,7 +16,6 @@ from airledger.warehouse.constraints import (
     month_faults,
     orphans,
 )
-from airledger.warehouse.fact import months_of
 from airledger.warehouse.staging import FIT_COLUMNS, NATURAL_KEY, read_staged, typed_rows
 
 _DATED = "flight_date IS NOT NULL"

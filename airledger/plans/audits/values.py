@@ -10,13 +10,7 @@ from airledger.session import materialize, scratch_folder
 from airledger.sources.json_arrays import write_json_arrays
 from airledger.warehouse.clock_migration import clock_failure_counts
 from airledger.warehouse.quarantine import as_json
-from airledger.warehouse.staging import (
-    CLOCK_SOURCES,
-    MEASURES,
-    SOURCES,
-    read_staged,
-    typed_rows,
-)
+from airledger.warehouse.staging import CLOCK_SOURCES, MEASURES, SOURCES, read_staged, typed_rows
 
 
 def text_frequencies(staged: DataFrame, names: tuple[str, ...]) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import rate, summarize, totals, year_of
+from airledger.functions.dates import year_of
+from airledger.functions.measures import rate, summarize, totals
 from airledger.operators.graphs import follow_to_end
 from airledger.sources.tables import read_table
 

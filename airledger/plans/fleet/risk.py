@@ -1,7 +1,6 @@
 """The risk that a flight arrives late, given its schedule and its aircraft's previous leg."""
 
 import logging
-from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -10,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import date_literal
 from airledger.functions.measures import FLOWN, LATE_MINUTES
 from airledger.session import materialize
 from airledger.sources.tables import read_table
@@ -105,7 +105,7 @@ def late_arrival_risk_model(spark: SparkSession, data_dir: str, scored_months: i
     warehouse = Warehouse.working_copy(spark, data_dir)
     flights = read_table(spark, data_dir, "fact_flight")
     first_scored = F.add_months(F.trunc(F.max("flight_date"), "month"), 1 - scored_months)
-    recent = F.col("flight_date") >= F.lit(flights.agg(first_scored).first()[0] or date.min)
+    recent = F.col("flight_date") >= date_literal(flights.agg(first_scored).first()[0])
     examples = risk_examples(flights)
 
     model_path = f"{warehouse.path}/late_risk_model"

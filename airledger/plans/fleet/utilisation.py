@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import joined_list, rounded_mean, totals, year_of
+from airledger.functions.dates import year_of
+from airledger.functions.measures import joined_list, rounded_mean, totals
 from airledger.operators.ranking import with_ranks
 from airledger.sources.tables import read_table
 from airledger.warehouse.legs import flown_legs

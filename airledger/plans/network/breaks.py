@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import measure, month_start
+from airledger.functions.dates import date_literal, month_start
+from airledger.functions.measures import measure
 from airledger.operators.changepoints import level_shifts
 from airledger.session import materialize
 from airledger.sources.tables import read_table
@@ -31,7 +32,7 @@ def daily_traffic(flights: DataFrame) -> DataFrame:
         )
     )
     ends = counts.agg(F.min("day"), F.max("day")).first()
-    history = F.sequence(*(F.lit(end).cast("date") for end in ends))
+    history = F.sequence(*map(date_literal, ends))
     zeros = counts.select(*_SERIES).distinct().select(*_SERIES, F.explode(history), F.lit(0))
     # One shuffle serves both the sum here and the windows per series that follow.
     padded = counts.union(zeros).repartition(*_SERIES)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import FLOWN, month_start, rate, summarize, totals
+from airledger.functions.dates import date_literal, month_start
+from airledger.functions.measures import FLOWN, rate, summarize, totals
 from airledger.operators.months import beside_prior_year, fill_months
 from airledger.session import materialize
 from airledger.sources.tables import read_table
@@ -50,7 +51,7 @@ def shock_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     year_before = "sum(if(since BETWEEN -12 AND -1, flights, 0)) OVER (PARTITION BY origin_airport_id)"
     recovered = "min(if(since > 0 AND flights * 12 >= year_before, since, NULL))"
     return (
-        counts.withColumn("shock_month", F.lit(shock_month).cast("date"))
+        counts.withColumn("shock_month", date_literal(shock_month))
         .withColumn("since", F.months_between("month_start", "shock_month").cast("int"))
         .withColumn("year_before", F.expr(year_before))
         .where("year_before > 0")

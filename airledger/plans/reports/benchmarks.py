@@ -7,7 +7,8 @@ per carrier like any other airport.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import FLOWN, rate, summarize, year_of
+from airledger.functions.dates import year_of
+from airledger.functions.measures import FLOWN, rate, summarize
 from airledger.session import materialize
 from airledger.sources.tables import read_table
 

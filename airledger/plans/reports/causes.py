@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import month_start
 from airledger.functions.measures import (
     CAUSE_COLUMNS,
     CAUSES,
@@ -10,7 +11,6 @@ from airledger.functions.measures import (
     LATE_MINUTES,
     cause_name,
     largest_cause,
-    month_start,
     rate,
     summarize,
     totals,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import FLOWN, year_of
+from airledger.functions.dates import year_of
+from airledger.functions.measures import FLOWN
 from airledger.operators import quantiles
 from airledger.sources.tables import read_table
 

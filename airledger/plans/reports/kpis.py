@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import month_start, year_of
 from airledger.functions.measures import (
     CAUSE_COLUMNS,
     FLOWN,
     RATES,
     measure,
-    month_start,
     rate,
     summarize,
     totals,
-    year_of,
 )
 from airledger.operators.months import beside_prior_year
 from airledger.session import materialize

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import FLOWN, positive, summarize, totals, year_of
+from airledger.functions.dates import year_of
+from airledger.functions.measures import FLOWN, positive, summarize, totals
 from airledger.operators.ranking import with_ranks, with_running_totals
 from airledger.sources.tables import read_table
 

@@ -14,11 +14,12 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.errors import ConcurrentWrite
+from airledger.functions.dates import in_months
 from airledger.session import empty_frame
 from airledger.sources.files import Folder
 
@@ -41,17 +42,6 @@ class Appended(NamedTuple):
     count: int
 
 
-def in_months(column: str, months: Collection[date | str]) -> Column:
-    """Whether a date lies in one of `months`, with a range that Parquet statistics can use."""
-    days = [f"DATE '{month}'" for month in sorted(map(str, months))]
-    if not days:
-        return F.lit(False)
-    return F.expr(
-        f"{column} >= {days[0]} AND {column} <= last_day({days[-1]})"
-        f" AND trunc({column}, 'month') IN ({', '.join(days)})"
-    )
-
-
 class Table:
     """One table, as of the moment it was opened plus the changes made through this object.
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.measures import summarize
+from airledger.operators.months import months_of
 from airledger.schemas import BIGINT, DATE, FACT_COLUMNS, FACT_FLIGHT, columns
 from airledger.session import materialize
 from airledger.sources.tables import stream_table
 from airledger.streaming.batches import Batch, start
-from airledger.warehouse.fact import months_of
 from airledger.warehouse.staging import FIT, staged_rows, typed_rows
 from airledger.warehouse.store import Warehouse
 

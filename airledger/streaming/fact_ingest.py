@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.operators.months import months_of
 from airledger.schemas import BIGINT, FACT_FLIGHT, STRING, columns
 from airledger.session import materialize, run_together
 from airledger.sources.csv_lines import split_lines
 from airledger.sources.tables import stream_table
 from airledger.streaming.batches import Batch, start
-from airledger.warehouse.fact import months_of
 from airledger.warehouse.quarantine import FITNESS_RULES, append_rejects, as_json, first_broken
 from airledger.warehouse.staging import SOURCE_ROW, staged_rows, typed_rows
 from airledger.warehouse.store import Warehouse

@@ -6,12 +6,12 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import month_start
+from airledger.functions.dates import in_months, month_start
+from airledger.operators.months import months_of
 from airledger.session import run_together
 from airledger.sources.csv_lines import split_lines
-from airledger.sources.versioned import in_months
 from airledger.warehouse.dimensions import load_dimensions
-from airledger.warehouse.fact import months_of, rejected_rows, resolve_versions
+from airledger.warehouse.fact import rejected_rows, resolve_versions
 from airledger.warehouse.quarantine import file_rejects
 from airledger.warehouse.staging import FIT, typed_rows
 from airledger.warehouse.statistics import update_statistics

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import month_start, totals
+from airledger.functions.dates import month_start
+from airledger.functions.measures import totals
 from airledger.warehouse.staging import LONG_TAIL, MISSING_KEY
 
 # Fact column -> the dimension it refers to and that dimension's key.

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.errors import ConstraintViolation, NoRowsForMonth
-from airledger.functions.measures import month_start
+from airledger.functions.dates import date_literal
+from airledger.operators.months import months_of
 from airledger.schemas import FACT_COLUMNS
 from airledger.session import materialize, run_together
 from airledger.warehouse.constraints import ENFORCED_REFERENCES, FAULTS, month_faults, orphans
@@ -44,12 +45,6 @@ class Versions(NamedTuple):
         return self.distinct.where(FIT).join(self.conflicts, "flight_key", "left_anti")
 
 
-def months_of(rows: DataFrame, column: str = "flight_date") -> list[date]:
-    """The first days of the months in which `rows` lie; the calendar bounds their number."""
-    months = rows.select(month_start(column)).distinct().collect()
-    return sorted(month for (month,) in months if month)
-
-
 def load_month(warehouse: Warehouse, staged: DataFrame, month: date, force=False) -> MonthLoad:
     """Store the staged flights dated in `month`, all or none. Load the dimensions first.
 
@@ -58,7 +53,7 @@ def load_month(warehouse: Warehouse, staged: DataFrame, month: date, force=False
     breaks a constraint raises `ConstraintViolation`.
     """
     fact = warehouse.table("fact_flight")
-    batch = typed_rows(staged).where(month_start() == F.lit(month))
+    batch = typed_rows(staged).where(F.trunc("flight_date", "month") == date_literal(month))
     no_rows = NoRowsForMonth(f"staging has no rows for {month:%Y-%m}")
     if not force and not fact.read([month]).isEmpty():
         if batch.isEmpty():

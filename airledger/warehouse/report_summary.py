@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import month_start, summarize
+from airledger.functions.dates import date_literal, month_start
+from airledger.functions.measures import summarize
+from airledger.operators.months import months_of
 from airledger.schemas import BIGINT, DATE, columns
 from airledger.session import materialize
 from airledger.sources.versioned import Table
-from airledger.warehouse.fact import months_of
 from airledger.warehouse.store import Warehouse
 
 _KEYS = ("carrier_id", "origin_airport_id")
@@ -28,7 +29,7 @@ def refresh_summary(warehouse: Warehouse, since: date) -> DataFrame:
     Returns the stored summary, with `refreshed` true for the months that were replaced.
     """
     table = _table(warehouse)
-    start = F.lit(since.replace(day=1))
+    start = date_literal(since.replace(day=1))
     recent = F.col("month_start") >= start
     fresh = materialize(_summary(warehouse.read("fact_flight").where(F.col("flight_date") >= start)))
     months = months_of(fresh.union(table.read().where(recent)), "month_start")
