@@ -3,18 +3,21 @@
 Each takes the SQL for a text and returns the SQL for its value, for use in ``selectExpr`` or
 ``expr``. Text that lacks the expected form gives null and never an error. The form is checked
 first because Spark's own casts accept more, such as '2002' for a date or '1e3' for a number.
+The usual spellings are recognised by comparing bytes; only the others meet a regular expression.
 """
 
+from collections.abc import Mapping
+
 UNKNOWN_TAIL = "UNKNOW"
 
+_PARSERS_PER_METHOD = 10
+
 # Java regular expressions. Blanks may surround dates and numbers, but not clocks.
 INTEGER_FORM = r"\A *[+-]?\d+ *\z"
 DECIMAL_FORM = r"\A *[+-]?(?:\d+\.?\d*|\.\d+) *\z"
 CLOCK_FORM = r"\A(?:[01]\d|2[0-3])[0-5]\d\z"
-_WHOLE_MINUTES_FORM = r"\A-?\d{1,4}\.00\z"
 _ISO_DATE_FORM = r"\A *(?!0000)\d{4}-\d\d-\d\d *\z"
-_COMPACT_DATE_FORM = r"\A *(?!0000)(\d{4})(\d\d)(\d\d) *\z"
-_SLASHED_DATE_FORM = r"\A *(\d\d?)/(\d\d?)/(?!0000)(\d{4}) *\z"
+_OTHER_DATE_FORMS = r"\A *(?:(?!0000)(\d{4})(\d\d)(\d\d)|(\d\d?)/(\d\d?)/(?!0000)(\d{4})) *\z"
 
 
 def has_form(text: str, form: str) -> str:
@@ -22,6 +25,17 @@ def has_form(text: str, form: str) -> str:
     return f"({text} RLIKE r'{form}')"
 
 
+def projection(values: Mapping[str, str]) -> list[str]:
+    """The arguments of a ``selectExpr`` that computes the named parsed values.
+
+    Spark generates one method per projection, and the JVM only interprets a method as long as that
+    of thirty parsers. An expression that occurs twice is computed once, in a method of its own, so
+    wide rows name each value twice. That halves their cost, whatever the session's settings are.
+    """
+    wide = len(values) > _PARSERS_PER_METHOD
+    return [f"{f'least({sql}, {sql})' if wide else sql} AS {name}" for name, sql in values.items()]
+
+
 def empty_as_null(text: str) -> str:
     return f"if({text} = '', NULL, {text})"
 
@@ -30,16 +44,18 @@ def parse_date(text: str) -> str:
     """A real day written as yyyy-MM-dd, yyyyMMdd or M/d/yyyy."""
     return f"""try_cast(CASE
         WHEN {has_form(text, _ISO_DATE_FORM)} THEN {text}
-        WHEN {has_form(text, _COMPACT_DATE_FORM)}
-            THEN regexp_replace({text}, r'{_COMPACT_DATE_FORM}', '$1-$2-$3')
-        WHEN {has_form(text, _SLASHED_DATE_FORM)}
-            THEN regexp_replace({text}, r'{_SLASHED_DATE_FORM}', '$3-$1-$2')
+        WHEN {has_form(text, _OTHER_DATE_FORMS)}
+            THEN regexp_replace({text}, r'{_OTHER_DATE_FORMS}', '$1$6-$2$4-$3$5')
     END AS date)"""
 
 
 def parse_integer(text: str, kind: str = "int") -> str:
     """A sign and digits within the range of `kind`: '007' is 7, '15.00' is null."""
-    return f"CASE WHEN {has_form(text, INTEGER_FORM)} THEN try_cast({text} AS {kind}) END"
+    # With a digit at both ends there is no padding, and the cast is as strict as the form.
+    unpadded = f"{text} >= '0' AND {text} < ':' AND contains('0123456789', substr({text}, -1))"
+    return f"""CASE WHEN {unpadded} OR {has_form(text, INTEGER_FORM)}
+        THEN try_cast({text} AS {kind})
+    END"""
 
 
 def parse_id(text: str) -> str:
@@ -48,29 +64,28 @@ def parse_id(text: str) -> str:
 
 
 def parse_measure(text: str) -> str:
-    """Minutes or miles: rounded to two places, then cut toward zero, within 16 bits.
-
-    Nearly every value is written like '15.00', and that form is read without decimal arithmetic.
-    """
-    return f"""CASE
-        WHEN {has_form(text, _WHOLE_MINUTES_FORM)}
-            THEN CAST(substring_index({text}, '.', 1) AS smallint)
-        WHEN {has_form(text, DECIMAL_FORM)}
-            THEN try_cast(try_cast({text} AS decimal(9, 2)) AS smallint)
-    END"""
+    """Minutes or miles: rounded to two places, then cut toward zero, within 16 bits."""
+    return _measure(text, decimal=text)
 
 
 def parse_unrounded_measure(text: str) -> str:
     """Like `parse_measure`, but without the rounding: '5.996' is 5, not 6."""
-    whole = f"concat(substring_index(trim({text}), '.', 1), '.0')"
-    return f"""CASE WHEN {has_form(text, DECIMAL_FORM)}
-        THEN try_cast(try_cast({whole} AS decimal(9, 2)) AS smallint)
+    return _measure(text, decimal=f"concat(substring_index(trim({text}), '.', 1), '.0')")
+
+
+def _measure(text: str, decimal: str) -> str:
+    # Nearly every value is written like '15.00': unpadded, and with nothing to round.
+    return f"""CASE
+        WHEN {text} >= '+' AND endswith({text}, '.00')
+            THEN try_cast(try_cast({text} AS double) AS smallint)
+        WHEN {has_form(text, DECIMAL_FORM)}
+            THEN try_cast(try_cast({decimal} AS decimal(9, 2)) AS smallint)
     END"""
 
 
 def parse_small_count(text: str) -> str:
     """A measure from 0 to 255."""
-    return f"CASE WHEN {parse_measure(text)} BETWEEN 0 AND 255 THEN {parse_measure(text)} END"
+    return f"if(shiftright({parse_measure(text)}, 8) = 0, {parse_measure(text)}, NULL)"
 
 
 def parse_flag(text: str) -> str:
@@ -83,7 +98,7 @@ def parse_flag(text: str) -> str:
 
 def parse_clock(text: str) -> str:
     """Four digits hhmm as minutes after midnight; '2400' and '930' are null."""
-    minutes = f"CAST(left({text}, 2) AS int) * 60 + CAST(substr({text}, 3) AS int)"
+    minutes = f"int({text}) div 100 * 60 + int({text}) % 100"
     return f"CASE WHEN {has_form(text, CLOCK_FORM)} THEN CAST({minutes} AS smallint) END"
 
 

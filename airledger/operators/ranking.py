@@ -1,62 +1,85 @@
-"""Running totals and ranks over groups of any size."""
+"""Running totals and ranks over groups of any size. The columns of a group must not be null."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.operators.skew import SLICE, large_groups, slice_evenly
 from airledger.session import materialize
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EARLIER = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
 ) -> DataFrame:
     """Add running_<value>, the sum up to and including the row, and total_<value> of its group.
 
-    The rows are cut into even slices along `order`, which must leave no ties. Each slice sums
-    itself, and only one subtotal per slice is accumulated in a single place.
+    `order` must leave no ties.
     """
-    ranged = rows.repartitionByRange(*group, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    everything = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    subtotals = sliced.groupBy(*group, "_slice").agg(*(F.sum(v).alias(v) for v in values))
-    offsets = subtotals.select(
-        *group,
-        "_slice",
-        *(F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"running_{v}") for v in values),
-        *(F.sum(v).over(everything).alias(f"total_{v}") for v in values),
+    rows = materialize(rows)
+    if not large_groups(rows, group).isEmpty():
+        return _summed_in_slices(rows, group, order, values)
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.select(
+        "*",
+        *(F.sum(v).over(window.rowsBetween(*_SO_FAR)).alias(f"running_{v}") for v in values),
+        *(F.sum(v).over(window.rowsBetween(*_ALL)).alias(f"total_{v}") for v in values),
     )
 
-    so_far = (
-        Window.partitionBy(*group, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = {f"running_{v}": F.col(f"running_{v}") + F.sum(v).over(so_far) for v in values}
-    return sliced.join(offsets, [*group, "_slice"]).withColumns(running).drop("_slice")
+
+def rank_among(group: Sequence[str], score: Column) -> Column:
+    """1 plus the number of the group's rows that score lower; null for a null score.
+
+    This is a plain window. Use `with_ranks` unless the groups are known to be small.
+    """
+    peers = Window.partitionBy(*group).orderBy(score.asc_nulls_last())
+    return F.when(score.isNotNull(), F.rank().over(peers))
 
 
 def with_ranks(rows: DataFrame, group: Sequence[str], scores: Mapping[str, Column]) -> DataFrame:
-    """Add one rank per named score: 1 plus the number of the group's rows that score lower.
+    """Add one `rank_among` per named score.
 
-    A null score has no rank. Ties are counted before anything is sorted, so a score shared by
-    most rows costs no more than any other. The columns of `group` must not be null.
+    In large groups ties are counted before anything is sorted, so a score shared by most rows
+    costs no more than any other.
     """
     scored = {f"_{name}": score.cast("double") for name, score in scores.items()}
-    rows = materialize(rows.withColumns(scored))
+    ranked = materialize(rows.withColumns(scored))
+    if large_groups(ranked, group).isEmpty():
+        ranks = (rank_among(group, F.col(f"_{name}")).alias(name) for name in scores)
+        return ranked.select(*rows.columns, *ranks)
+
     ties = (
-        rows.unpivot(list(group), list(scored), "_name", "_score")
+        ranked.unpivot(list(group), list(scored), "_name", "_score")
         .where("_score IS NOT NULL")
         .groupBy(*group, "_name", "_score")
         .agg(F.count("*").alias("tied"))
     )
-    counted = with_running_totals(ties, [*group, "_name"], ["_score"], ["tied"])
+    counted = _summed_in_slices(ties, [*group, "_name"], ["_score"], ["tied"])
     for name in scores:
-        ranks = counted.where(F.col("_name") == f"_{name}").selectExpr(
+        places = counted.where(F.col("_name") == f"_{name}").selectExpr(
             *group, f"_score AS _{name}", f"CAST(running_tied - tied + 1 AS int) AS {name}"
         )
-        rows = rows.join(ranks, [*group, f"_{name}"], "left")
-    return rows.drop(*scored)
+        ranked = ranked.join(places, [*group, f"_{name}"], "left")
+    return ranked.select(*rows.columns, *scores)
+
+
+def _summed_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
+) -> DataFrame:
+    """Each slice sums itself, and only one subtotal per slice is accumulated in a single place."""
+    sliced = slice_evenly(rows, [*group, *order])
+    slices = Window.partitionBy(*group).orderBy(SLICE)
+    subtotals = sliced.groupBy(*group, SLICE).agg(*(F.sum(v).alias(v) for v in values))
+    offsets = subtotals.select(
+        *group,
+        SLICE,
+        *(F.sum(v).over(slices.rowsBetween(*_EARLIER)).alias(f"running_{v}") for v in values),
+        *(F.sum(v).over(slices.rowsBetween(*_ALL)).alias(f"total_{v}") for v in values),
+    )
+    so_far = Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(*_SO_FAR)
+    running = {f"running_{v}": F.zeroifnull(f"running_{v}") + F.sum(v).over(so_far) for v in values}
+    return sliced.join(offsets, [*group, SLICE]).withColumns(running).drop(SLICE)

@@ -1,51 +1,59 @@
-"""Neighbours and runs in ordered groups, without ever sorting a whole group in one task.
+"""Neighbours and runs in ordered groups of any size.
 
-A plain window puts each group in one task, so a single dominant key stalls the job. These
-operators cut every group into segments, such as days, that follow each other in the group's
-order. The work is done inside each segment; only the rows at the two ends of a segment meet
-again, to be stitched across segments.
+Rows are ordered ascending with nulls first, and the order must leave no ties.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airledger.operators.skew import SLICE, split_groups
+
 
 def with_following(
-    rows: DataFrame, group: str, segment: str, order: Sequence[str], fields: Sequence[str]
+    rows: DataFrame, group: str, order: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
-    """Add `following`, a struct of the `fields` of the group's next row; null for its last row.
+    """Add `following`, a struct of the `fields` of the group's next row; null for its last row."""
+    return _with_neighbour(rows, group, order, fields, "following", step=1)
 
-    Rows are ordered by `segment` and then by `order`, nulls first, which must leave no ties.
-    """
-    in_segment = Window.partitionBy(group, segment).orderBy(*order)
-    in_group = Window.partitionBy(group).orderBy(segment, *order)
-    following = F.lead(F.struct(*fields))
 
-    marked = rows.withColumns(
-        {"following": following.over(in_segment), "_opens": F.row_number().over(in_segment) == 1}
-    )
-    closes = F.col("following").isNull()
-    stitched = (
-        marked.where(F.col("_opens") | closes)
-        .withColumn("_across", following.over(in_group))
-        .where(closes)
-        .withColumn("following", F.col("_across"))
-        .drop("_across")
+def with_previous(
+    rows: DataFrame, group: str, order: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """Add `previous`, a struct of the `fields` of the row before; null for the group's first."""
+    return _with_neighbour(rows, group, order, fields, "previous", step=-1)
+
+
+def _with_neighbour(
+    rows: DataFrame, group: str, order: Sequence[str], fields: Sequence[str], name: str, step: int
+) -> DataFrame:
+    ordinary, sliced = split_groups(rows, [group], order)
+    paired = ordinary.withColumn(name, _neighbour(fields, step, _in_order([group], order)))
+    if sliced is None:
+        return paired
+
+    # Each slice shows one row to the slice beside it.
+    nearest = F.min_by if step > 0 else F.max_by
+    beyond = (
+        sliced.groupBy(group, SLICE)
+        .agg(nearest(F.struct(*fields), F.struct(*order)).alias(name))
+        .withColumn(name, F.lead(name, step).over(_in_order([group], [SLICE])))
     )
-    return marked.where(~closes).unionByName(stitched).drop("_opens")
+    within = _neighbour(fields, step, _in_order([group, SLICE], order))
+    joined = sliced.join(beyond, [group, SLICE]).withColumn(name, F.coalesce(within, name))
+    return paired.unionByName(joined.drop(SLICE))
 
 
 def find_runs(
     rows: DataFrame,
     group: str,
-    segment: str,
     order: Sequence[str],
     continues: Callable[[Column, Column], Column],
     first: Sequence[str],
     last: Sequence[str],
     totals: Sequence[str] = (),
+    keep_singles: bool = True,
 ) -> DataFrame:
     """One row per longest run of consecutive rows of which each continues the one before.
 
@@ -53,50 +61,66 @@ def find_runs(
     structs; null means no. A run has its `group`, its `length`, the sums of `totals`, and
     first_<field> and last_<field> from the rows at its two ends.
     """
-    firsts = {name: f"first_{name}" for name in first}
-    lasts = {name: f"last_{name}" for name in last}
-    sums = ["length", *totals]
-
-    def fields(names: dict[str, str]) -> Column:
-        return F.struct(*(F.col(column).alias(name) for name, column in names.items()))
-
-    def join_up(pieces: DataFrame, keys: list[str], ordering: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*ordering)
-        previous = F.lag(fields(lasts)).over(window)
-        linked = F.col("_opens") & previous.isNotNull() & continues(previous, fields(firsts))
-        numbered = pieces.withColumns(
-            {
-                "_starts": ~F.coalesce(linked, F.lit(False)),
-                "_at_end": F.lead(F.lit(False), 1, True).over(window),
-            }
-        ).withColumns(
-            {
-                "_run": F.count_if("_starts").over(
-                    window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                ),
-                "_ends": F.lead("_starts", 1, True).over(window),
-            }
-        )
+    ordinary, sliced = split_groups(rows, [group], order)
+
+    def join_up(
+        pieces: DataFrame, keys: list[str], ordering: Sequence[str], singles: bool = True
+    ) -> DataFrame:
+        """Join rows into runs, or runs that were found before into longer ones."""
+        of_runs = "_opens" in pieces.columns
+
+        def field(end: str, name: str) -> Column:
+            return F.col(f"{end}_{name}" if of_runs else name)
+
+        window = _in_order(keys, ordering)
+        before = F.struct(*(F.lag(field("last", name)).over(window).alias(name) for name in last))
+        own = F.struct(*(field("first", name).alias(name) for name in first))
+        linked = F.lag(F.lit(True)).over(window) & continues(before, own)
+        numbered = _number_runs(pieces, window, linked & F.col("_opens") if of_runs else linked)
+        if not singles:
+            numbered = numbered.where("NOT (_is_first AND _is_last)")
         return numbered.groupBy(*keys, "_run").agg(
-            *(F.expr(f"max(if(_starts, {name}, NULL)) AS {name}") for name in firsts.values()),
-            *(F.expr(f"max(if(_ends, {name}, NULL)) AS {name}") for name in lasts.values()),
-            *(F.sum(name).alias(name) for name in sums),
-            F.max("_at_end").alias("_closes"),
+            *(
+                F.max(F.when(F.col(f"_is_{end}"), field(end, name))).alias(f"{end}_{name}")
+                for end, names in (("first", first), ("last", last))
+                for name in names
+            ),
+            (F.sum("length") if of_runs else F.count("*")).alias("length"),
+            *(F.sum(name).alias(name) for name in totals),
+            (F.col("_run") == 1).alias("_opens"),
+            F.max("_closes").alias("_closes"),
         )
 
-    singles = rows.selectExpr(
-        group,
-        segment,
-        *order,
-        *(f"{name} AS {column}" for name, column in (*firsts.items(), *lasts.items())),
-        *totals,
-        "1 AS length",
-        "true AS _opens",
+    runs = join_up(ordinary, [group], order, keep_singles)
+    if sliced is not None:
+        # Only a slice's first run can continue an earlier one, and only its last run can go on.
+        cut = join_up(sliced, [group, SLICE], order)
+        at_edge = F.col("_opens") | F.col("_closes")
+        edges = cut.where(at_edge).withColumnRenamed("_run", "_position")
+        mended = join_up(edges, [group], [SLICE, "_position"])
+        mended = mended.unionByName(cut.where(~at_edge).drop(SLICE))
+        runs = runs.unionByName(mended if keep_singles else mended.where("length > 1"))
+    return runs.drop("_run", "_opens", "_closes")
+
+
+def _number_runs(rows: DataFrame, window: WindowSpec, linked: Column) -> DataFrame:
+    """Add the `_run` of each row, whether it is first or last in it, and if it `_closes` all."""
+    next_is_first = F.lead("_is_first").over(window)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_is_first", ~F.coalesce(linked, F.lit(False))).withColumns(
+        {
+            "_run": F.count_if("_is_first").over(so_far),
+            "_is_last": F.coalesce(next_is_first, F.lit(True)),
+            "_closes": next_is_first.isNull(),
+        }
     )
-    # Only a segment's first run can continue an earlier one, and only its last run can go on.
-    runs = join_up(singles, [group, segment], order).withColumn("_opens", F.col("_run") == 1)
-    at_edge = F.col("_opens") | F.col("_closes")
-    edges = runs.where(at_edge).withColumnRenamed("_run", "_position")
-    stitched = join_up(edges, [group], [segment, "_position"])
-    result = [group, *firsts.values(), *lasts.values(), *sums]
-    return runs.where(~at_edge).select(result).union(stitched.select(result))
+
+
+def _in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)
+
+
+def _neighbour(fields: Sequence[str], step: int, window: WindowSpec) -> Column:
+    # Field by field, because a struct would be built before the shuffle and double its bytes.
+    values = (F.lead(name, step).over(window).alias(name) for name in fields)
+    return F.when(F.lead(F.lit(True), step).over(window), F.struct(*values))

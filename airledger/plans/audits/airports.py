@@ -5,8 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.parsing import parse_id, parse_integer
-from airledger.warehouse.staging import airport_mentions, read_staged, typed
+from airledger.functions.parsing import parse_id
+from airledger.schemas import ROUTE
+from airledger.warehouse.staging import SOURCES, airport_mentions, parsed, read_staged
 
 # Result column -> the staged column whose distinct texts it counts.
 _CANDIDATE_KEYS = {
@@ -21,8 +22,8 @@ _CANDIDATE_KEYS = {
 
 def staging_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how many airport codes, ids, sequence ids and markets staging holds."""
-    flight_number = parse_integer("flight_number_reporting_airline")
-    staged = read_staged(spark, data_dir, *_CANDIDATE_KEYS.values(), "flight_number_reporting_airline")
+    flight_number = parsed("flight_number")
+    staged = read_staged(spark, data_dir, *_CANDIDATE_KEYS.values(), SOURCES["flight_number"])
     # Six distinct counts copy their input six times, so they are taken over routes, not rows.
     routes = staged.groupBy(*_CANDIDATE_KEYS.values()).agg(
         F.count("*").alias("rows"),
@@ -42,7 +43,7 @@ def airport_key_instability(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ("airport_id", "airport_seq_id", "iata", "city_name")
     descriptions = (
         airport_mentions(read_staged(spark, data_dir), *fields)
-        .distinct()
+        .drop("mentions")
         .withColumns({name: F.expr(parse_id(name)) for name in fields[:2]})
         .distinct()
     )
@@ -82,6 +83,6 @@ def airport_city_search(spark: SparkSession, data_dir: str, text: str = "port")
 def airport_route_lookup(spark: SparkSession, data_dir: str, airport_id: int = 61234) -> DataFrame:
     """List the staged routes into and out of one airport, with the codes used for both ends."""
     texts = read_staged(spark, data_dir, "origin", "origin_airport_id", "dest", "dest_airport_id")
-    routes = texts.selectExpr("origin", typed("origin_airport_id"), "dest", typed("dest_airport_id"))
+    routes = texts.withColumns({name: F.expr(parsed(name)) for name in ROUTE})
     touches = (F.col("origin_airport_id") == airport_id) | (F.col("dest_airport_id") == airport_id)
     return routes.where(touches).distinct()

@@ -1,6 +1,6 @@
 """Checks of delivered files before they are loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.schemas import RAW_COLUMNS
@@ -10,7 +10,7 @@ from airledger.warehouse.staging import IS_HEADER, IS_STAGED
 
 # Headers spell the raw columns in mixed case and mostly without underscores, except for these.
 _HEADER_SPELLINGS = {"yr": "year", "qtr": "quarter", "mnth": "month"}
-_EXPECTED_HEADER = [_HEADER_SPELLINGS.get(name, name).replace("_", "") for name in RAW_COLUMNS]
+_EXPECTED = [_HEADER_SPELLINGS.get(name, name).replace("_", "") for name in RAW_COLUMNS]
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,35 +40,38 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("odd_width_rows").alias("odd_width_rows"),
     )
 
-    def listed(names) -> str:
-        return f"split('{' '.join(names)}', ' ')"
-
-    expected = listed(_EXPECTED_HEADER)
+    drift = _header_drift(F.col("fields"), F.col("names"))
+    changes = F.array_size("missing_columns") + F.col("extra_columns") + F.col("moved_columns")
     return (
         files.withColumn("fields", all_fields(F.col("header")))
         .withColumn("names", F.expr("transform(fields, field -> lower(replace(field, '_')))"))
-        .selectExpr(
-            "file_name",
-            "header IS NOT NULL AS has_header",
-            f"""if(header IS NULL, NULL, filter({listed(RAW_COLUMNS)},
-                (name, i) -> NOT array_contains(names, {expected}[i]))) AS missing_columns""",
-            f"""array_size(filter(fields,
-                (field, i) -> field <> '' AND NOT array_contains({expected}, names[i])
-            )) AS extra_columns""",
-            f"""if(header IS NULL, NULL, array_size(filter({expected},
-                (name, i) -> array_contains(names, name) AND NOT name <=> get(names, i)
-            ))) AS moved_columns""",
-            "staged_rows",
-            "odd_width_rows",
-        )
-        .selectExpr(
-            "*",
-            """odd_width_rows > 0 OR (has_header
-                AND size(missing_columns) + extra_columns + moved_columns > 0) AS drifted""",
-        )
+        .withColumn("has_header", F.col("header").isNotNull())
+        .withColumns({name: F.when(F.col("has_header"), found) for name, found in drift.items()})
+        .select("file_name", "has_header", *drift, "staged_rows", "odd_width_rows")
+        .withColumn("drifted", F.zeroifnull(changes) + F.col("odd_width_rows") > 0)
     )
 
 
+def _header_drift(fields: Column, names: Column) -> dict[str, Column]:
+    """What a header lacks, adds and moves; `names` are its `fields` in comparable spelling."""
+    raw, expected = (F.split(F.lit(" ".join(each)), " ") for each in (RAW_COLUMNS, _EXPECTED))
+
+    def displaced(i: Column) -> Column:
+        return ~F.get(expected, i).eqNullSafe(F.get(names, i))
+
+    def delivered(i: Column) -> Column:
+        return F.array_contains(names, expected[i])
+
+    def is_extra(field: Column, i: Column) -> Column:
+        return (field != "") & displaced(i) & ~F.array_contains(expected, names[i])
+
+    return {
+        "missing_columns": F.filter(raw, lambda _, i: displaced(i) & ~delivered(i)),
+        "extra_columns": F.array_size(F.filter(fields, is_extra)),
+        "moved_columns": F.array_size(F.filter(raw, lambda _, i: displaced(i) & delivered(i))),
+    }
+
+
 def line_ending_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each file as one text column to find wrong line endings, trailing commas and footers."""
     line, text = F.col("line_text"), F.col("text")

@@ -1,6 +1,6 @@
 """Checks of staging against the fact and its constraints."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import in_months, month_start
@@ -16,14 +16,22 @@ from airledger.warehouse.constraints import (
     month_faults,
     orphans,
 )
-from airledger.warehouse.staging import FIT_COLUMNS, NATURAL_KEY, read_staged, typed_rows
+from airledger.warehouse.staging import (
+    FIT_COLUMNS,
+    NATURAL_KEY,
+    is_dated_in,
+    parsed,
+    read_staged,
+    staged_dates,
+    typed_rows,
+)
 
-_DATED = "flight_date IS NOT NULL"
+_DATED = f"{parsed('flight_date')} IS NOT NULL"
 
 
 def month_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every month that staging spans whether a normal or a forced load would succeed."""
-    staged = typed_rows(read_staged(spark, data_dir), "flight_key", *FIT_COLUMNS).where(_DATED)
+    staged = typed_rows(read_staged(spark, data_dir).where(_DATED), "flight_key", *FIT_COLUMNS)
     flights = read_table(spark, data_dir, "fact_flight")
     loaded = flights.groupBy(month_start()).agg(F.count("*").alias("loaded_rows"))
     forced = f"if(staged_rows = 0, 'no_rows', if({' + '.join(FAULTS)} > 0, 'fail', 'load'))"
@@ -43,33 +51,34 @@ def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that a plain insert would repeat.
 
     One version is a double load, several are conflicting deliveries, and `collision` means that
-    different flights hash to one key.
+    different flights hash to one key. Whole rows are typed only in months with repeated keys.
     """
-    staged = typed_rows(read_staged(spark, data_dir), *FACT_COLUMNS, "scheduled_hhmm").where(_DATED)
-    # A version is a distinct typed row; '2400' and '2401' type alike but are different flights.
-    versions = staged.groupBy(*FACT_COLUMNS).agg(
-        F.count("*").alias("staged_rows"),
-        F.count("scheduled_hhmm").alias("timed_rows"),
-        F.min("scheduled_hhmm").alias("least_hhmm"),
-        F.max("scheduled_hhmm").alias("greatest_hhmm"),
-    )
-    varies = [
-        f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))"
-        for name in NATURAL_KEY[:-1]
-    ]
-    varies.append("min(least_hhmm) < max(greatest_hhmm) OR sum(timed_rows) NOT IN (0, sum(staged_rows))")
-    keys = versions.groupBy("flight_key").agg(
-        F.min("flight_date").alias("first_flight_date"),
-        *totals("staged_rows"),
-        F.count("*").alias("versions"),
-        F.expr(f"coalesce({' OR '.join(varies)}, false) AS collision"),
-    )
+    staged = read_staged(spark, data_dir).where(_DATED)
+    varies = (f"min({part}) < max({part}) OR count({part}) % count(*) > 0" for part in NATURAL_KEY)
     loaded = read_table(spark, data_dir, "fact_flight").selectExpr("flight_key", "true AS in_fact")
-    return (
-        keys.join(loaded, "flight_key", "left")
-        .fillna({"in_fact": False})
+    keys = materialize(
+        typed_rows(staged, "flight_key", *NATURAL_KEY)
+        .groupBy("flight_key")
+        .agg(
+            F.min("flight_date").alias("first_flight_date"),
+            F.max("flight_date").alias("last_flight_date"),
+            F.count("*").alias("staged_rows"),
+            F.expr(" OR ".join(varies)).alias("collision"),
+        )
+        .join(loaded, "flight_key", "left")
         .where("staged_rows > 1 OR in_fact")
-        .select("flight_key", "first_flight_date", "staged_rows", "versions", "in_fact", "collision")
+    )
+    repeated = keys.where("staged_rows > 1")
+    days = repeated.selectExpr("explode(sequence(first_flight_date, last_flight_date)) AS day")
+    has_key = F.expr(f"{parsed('flight_key')} = flight_key")
+    suspects = staged.where(is_dated_in(months_of(days, "day"))).join(repeated, has_key, "semi")
+    distinct_rows = F.count_distinct(F.struct(*FACT_COLUMNS)).alias("versions")
+    versions = typed_rows(suspects).groupBy("flight_key").agg(distinct_rows)
+    defaults = {"versions": 1, "in_fact": False, "collision": False}
+    return (
+        keys.join(versions, "flight_key", "left")
+        .select("flight_key", "first_flight_date", "staged_rows", *defaults)
+        .fillna(defaults)
     )
 
 
@@ -92,27 +101,32 @@ def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove month by month, by counts, keys and values, whether the fact holds what was staged.
 
-    Whole rows are compared only in staged months; the rest of the history is merely counted.
+    Whole rows are compared only in the months that both sides have. Elsewhere staging needs only
+    its keys, and the history is merely counted.
     """
-    staged = materialize(typed_rows(read_staged(spark, data_dir)).where(_DATED))
+    staged = read_staged(spark, data_dir)
     flights = read_table(spark, data_dir, "fact_flight")
-    in_staging = in_months("flight_date", months_of(staged))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        flags = (f"{int(name == each)}L AS {each}" for each in ("staged_rows", "fact_rows"))
-        return rows.selectExpr(*FACT_COLUMNS, *flags)
-
-    # Equal rows of the two sides fall into one group, so no join has to meet a hot key.
-    both = side(staged, "staged_rows").union(side(flights.where(in_staging), "fact_rows"))
-    versions = both.groupBy(*FACT_COLUMNS).agg(*totals("staged_rows", "fact_rows"))
-    keys = versions.groupBy(month_start(), "flight_key").agg(
-        *totals("staged_rows", "fact_rows"), F.expr("bool_or(fact_rows = 0) AS has_other_version")
-    )
-    only_loaded = flights.where(~in_staging).select(
-        month_start(), "flight_key", F.lit(0), F.lit(1), F.lit(False)
-    )
+    staged_months = months_of(staged_dates(staged))
+    shared = months_of(flights.where(in_months("flight_date", staged_months)))
+
+    def side(rows: DataFrame, is_staged: bool) -> DataFrame:
+        counts = (f"{int(is_staged)}L AS staged_rows", f"{int(not is_staged)}L AS fact_rows")
+        return rows.select(month_start(), "flight_key", *map(F.expr, ("struct(*) AS row", *counts)))
+
+    def per_key(rows: DataFrame, *more: Column) -> DataFrame:
+        by_key = rows.groupBy("month_start", "flight_key")
+        return by_key.agg(*totals("staged_rows", "fact_rows"), *more)
+
+    # The rows of both sides fall into one group, so no join has to meet a hot key.
+    delivered = side(typed_rows(staged.where(is_dated_in(shared))), is_staged=True)
+    loaded = side(flights.where(in_months("flight_date", shared)), is_staged=False)
+    compared = per_key(delivered.union(loaded), F.expr("min(row) <> max(row) AS differs"))
+    new = staged.where(is_dated_in(set(staged_months) - set(shared)))
+    only_staged = per_key(side(typed_rows(new, "flight_key", "flight_date"), is_staged=True))
+    only_loaded = side(flights.where(~in_months("flight_date", shared)), is_staged=False)
     return (
-        keys.union(only_loaded)
+        compared.unionByName(only_staged, allowMissingColumns=True)
+        .unionByName(only_loaded.drop("row"), allowMissingColumns=True)
         .groupBy("month_start")
         .agg(
             *totals("staged_rows"),
@@ -121,7 +135,7 @@ def staging_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
             F.expr("count_if(fact_rows = 0) AS staged_only_keys"),
             F.expr("count_if(staged_rows = 0) AS fact_only_keys"),
             F.expr("count_if(staged_rows > 0 AND fact_rows > 0) AS shared_keys"),
-            F.expr("count_if(fact_rows > 0 AND has_other_version) AS changed_keys"),
+            F.expr("count_if(fact_rows > 0 AND differs) AS changed_keys"),
         )
     )
 
@@ -133,9 +147,8 @@ def carrier_code_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("last_flight_date").alias("last_flight_date"),
     )
     ends = ("flight_date AS first_flight_date", "flight_date AS last_flight_date")
-    staged = typed_rows(
-        read_staged(spark, data_dir), "carrier_id", "flight_date", iata="iata_code_reporting_airline"
-    )
+    staged = read_staged(spark, data_dir)
+    staged = typed_rows(staged, "carrier_id", "flight_date", iata="iata_code_reporting_airline")
     carriers = read_table(spark, data_dir, "dim_carrier")
     sightings = (
         staged.selectExpr("carrier_id", "iata", *ends)

@@ -1,30 +1,37 @@
 """Profiles of the staged texts: how values are written, and what typing them would lose."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import parsing
 from airledger.functions.measures import CAUSE_COLUMNS
 from airledger.schemas import RAW_COLUMNS
-from airledger.session import materialize, scratch_folder
+from airledger.session import scratch_folder
 from airledger.sources.json_arrays import write_json_arrays
 from airledger.warehouse.clock_migration import clock_failure_counts
 from airledger.warehouse.quarantine import as_json
 from airledger.warehouse.staging import CLOCK_SOURCES, MEASURES, SOURCES, read_staged, typed_rows
 
+# Spark reads and unpivots narrow rows several times faster per value than a row of 109 columns.
+_COLUMNS_PER_SCAN = 28
+
 
 def text_frequencies(staged: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """How often each text occurs in each of the columns `names`: ordinal, text and `frequency`.
 
-    Null is a text too, and every column has a row for it, if only with frequency 0. Whatever is
-    computed from here on is computed once per distinct text, not once per row.
+    Nulls are not counted; every column has one null row of frequency 0, so that none goes missing.
+    Whatever is computed from here on is computed once per distinct text, not once per row.
     """
-    cells = staged.selectExpr(f"posexplode(array({', '.join(names)})) AS (ordinal, text)", "1")
-    blanks = staged.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL", "0")
+    ordinals = staged.sparkSession.range(len(names), numPartitions=1)
+    cells = ordinals.selectExpr("int(id) AS ordinal", "string(NULL) AS text", "0 AS frequency")
+    scans = math.ceil(len(names) / _COLUMNS_PER_SCAN)
+    for scan in range(scans):
+        texts = staged.select(F.posexplode(F.array(*names[scan::scans]))).where("col IS NOT NULL")
+        cells = cells.union(texts.selectExpr(f"pos * {scans} + {scan}", "col", "1"))
     return (
-        cells.union(blanks)
-        .toDF("ordinal", "text", "frequency")
-        .groupBy("ordinal", "text")
+        cells.groupBy("ordinal", "text")
         .agg(F.sum("frequency").alias("frequency"))
         .selectExpr("*", f"split('{' '.join(names)}', ' ')[ordinal] AS column_name")
     )
@@ -32,9 +39,10 @@ def text_frequencies(staged: DataFrame, names: tuple[str, ...]) -> DataFrame:
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 109 staged columns: nulls, distinct texts, text range and longest text."""
-    texts = text_frequencies(read_staged(spark, data_dir), RAW_COLUMNS)
-    return texts.groupBy("column_name", "ordinal").agg(
-        F.expr("sum(if(text IS NULL, frequency, 0)) AS null_rows"),
+    staged = read_staged(spark, data_dir)
+    profile = text_frequencies(staged, RAW_COLUMNS).groupBy("column_name", "ordinal")
+    return profile.agg(
+        (staged.count() - F.sum("frequency")).alias("null_rows"),
         F.count("text").alias("distinct_values"),
         F.min("text").alias("min_text"),
         F.max("text").alias("max_text"),
@@ -83,9 +91,8 @@ def midnight_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         name: parsing.parse_clock(parsing.midnight_as_zero(text))
         for name, text in CLOCK_SOURCES.items()
     }
-    repaired = typed_rows(
-        read_staged(spark, data_dir), "flight_key", "flight_date", **clocks, repaired_clocks=midnights
-    )
+    staged = read_staged(spark, data_dir)
+    repaired = typed_rows(staged, "flight_key", "flight_date", **clocks, repaired_clocks=midnights)
     return repaired.where("repaired_clocks > 0 AND flight_date IS NOT NULL")
 
 
@@ -136,17 +143,14 @@ def flight_json_export(spark: SparkSession, data_dir: str, target: str | None =
     """
     texts = ", ".join(SOURCES.values())
     staged = read_staged(spark, data_dir, *SOURCES.values())
-    objects = materialize(
-        typed_rows(
-            staged.where("div_airport_landings IS NOT NULL"),
-            "flight_key",
-            "flight_date",
-            field_count=" + ".join(f"int({text} IS NOT NULL)" for text in SOURCES.values()),
-            flight_json=as_json(f"struct({texts})"),
-        )
+    objects = typed_rows(
+        staged.where("div_airport_landings IS NOT NULL"),
+        "flight_key",
+        "flight_date",
+        field_count=" + ".join(f"int({text} IS NOT NULL)" for text in SOURCES.values()),
+        flight_json=as_json(f"struct({texts})"),
     )
-    write_json_arrays(objects, "flight_json", target or scratch_folder(spark, "flight-json"))
-    return objects
+    return write_json_arrays(objects, "flight_json", target or scratch_folder(spark, "flight-json"))
 
 
 def _combinations(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

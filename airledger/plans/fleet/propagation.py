@@ -7,7 +7,7 @@ from airledger.functions.measures import CAUSE_COLUMNS, cause_name, largest_caus
 from airledger.operators.regression import fit_plane
 from airledger.plans.fleet.turnarounds import same_day_turnarounds
 from airledger.sources.tables import read_table
-from airledger.warehouse.legs import leg_runs, with_inbound
+from airledger.warehouse.legs import flown_legs, leg_runs, with_inbound
 
 
 def late_aircraft_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,9 +15,10 @@ def late_aircraft_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     late_aircraft_delay, the carrier's own account, is returned for comparison.
     """
-    legs = with_inbound(read_table(spark, data_dir, "fact_flight"), "flight_key", "arr_delay")
+    flights = read_table(spark, data_dir, "fact_flight")
+    legs = flown_legs(flights, "dep_delay", "arr_delay", "late_aircraft_delay")
     inherited = F.least(positive("inbound.arr_delay"), positive("dep_delay"))
-    return legs.select(
+    return with_inbound(legs, "flight_key", "arr_delay").select(
         "flight_key",
         "tail_number",
         F.col("inbound.flight_key").alias("inbound_flight_key"),
@@ -43,20 +44,23 @@ def delay_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
     causes = [positive(column) for column in CAUSE_COLUMNS]
     cause = F.when(F.greatest(*causes) > 0, largest_cause(causes))
+    flights = read_table(spark, data_dir, "fact_flight").withColumn("cause", cause)
     chains = leg_runs(
-        read_table(spark, data_dir, "fact_flight").withColumn("cause", cause),
+        flown_legs(flights, "late_aircraft_delay", "cause"),
         continues=follows,
         first=["flight_key", "flight_date", "origin_airport_id", "late_aircraft_delay", "cause"],
         last=["flight_date", "dest_airport_id"],
         totals=["late_aircraft_delay"],
+        keep_singles=False,
     )
-    return chains.where("length > 1").select(
+    passed_on = F.col("late_aircraft_delay") - F.zeroifnull("first_late_aircraft_delay")
+    return chains.select(
         F.col("first_flight_key").alias("root_flight_key"),
         "tail_number",
         F.col("first_origin_airport_id").alias("root_airport_id"),
         F.coalesce(cause_name(F.col("first_cause")), F.lit("unknown")).alias("root_cause"),
         F.expr("length - 1 AS followers"),
-        F.expr("late_aircraft_delay - coalesce(first_late_aircraft_delay, 0) AS propagated_minutes"),
+        passed_on.alias("propagated_minutes"),
         F.col("last_dest_airport_id").alias("last_airport_id"),
     )
 

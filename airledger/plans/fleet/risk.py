@@ -6,14 +6,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import date_literal
 from airledger.functions.measures import FLOWN, LATE_MINUTES
 from airledger.session import materialize
 from airledger.sources.tables import read_table
-from airledger.warehouse.legs import ORDER_IN_DAY
+from airledger.warehouse.legs import flown_legs, with_previous_leg
 from airledger.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,14 +43,14 @@ def risk_examples(flights: DataFrame) -> DataFrame:
 
     No feature uses the flight's own outcome, or a leg that was not scheduled strictly before it.
     """
-    # A flight without a tail is a day of its own.
-    alone = F.when(F.col("tail_number").isNull(), F.col("flight_key"))
-    in_day = Window.partitionBy("tail_number", "flight_date", alone).orderBy(*ORDER_IN_DAY)
-    leg = F.struct("sched_dep_time", "sched_arr_time", "dest_airport_id", "arr_delay")
+    legs = flown_legs(flights, "carrier_id", "sched_arr_time", "arr_delay")
+    without_tail = flights.where(f"tail_number IS NULL AND {FLOWN}").select(legs.columns)
+    seen = ("flight_date", "sched_dep_time", "sched_arr_time", "dest_airport_id", "arr_delay")
+    earlier = "previous.flight_date = flight_date AND previous.sched_dep_time < sched_dep_time"
     return (
-        flights.where(FLOWN)
-        .withColumn("previous", F.lag(leg).over(in_day))
-        .withColumn("previous", F.expr("if(previous.sched_dep_time < sched_dep_time, previous, NULL)"))
+        with_previous_leg(legs, *seen)
+        .withColumn("previous", F.expr(f"if({earlier}, previous, NULL)"))
+        .unionByName(without_tail, allowMissingColumns=True)
         .where("arr_delay IS NOT NULL")
         .selectExpr(
             "flight_key",
@@ -96,7 +96,9 @@ def score_risk(examples: DataFrame, model_path: str) -> DataFrame:
     return scored.select("flight_key", "is_late", probability)
 
 
-def late_arrival_risk_model(spark: SparkSession, data_dir: str, scored_months: int = 6) -> DataFrame:
+def late_arrival_risk_model(
+    spark: SparkSession, data_dir: str, scored_months: int = 6
+) -> DataFrame:
     """Train on all but the last months, store the model, and score those months with it.
 
     The mean squared error of the scores is logged and stored as late_risk_error, beside that of
@@ -106,11 +108,11 @@ def late_arrival_risk_model(spark: SparkSession, data_dir: str, scored_months: i
     flights = read_table(spark, data_dir, "fact_flight")
     first_scored = F.add_months(F.trunc(F.max("flight_date"), "month"), 1 - scored_months)
     recent = F.col("flight_date") >= date_literal(flights.agg(first_scored).first()[0])
-    examples = risk_examples(flights)
 
     model_path = f"{warehouse.path}/late_risk_model"
-    late_share = train_risk_model(examples.where(~recent), model_path)
-    scores = warehouse.table("late_risk").replace(score_risk(examples.where(recent), model_path))
+    late_share = train_risk_model(risk_examples(flights.where(~recent)), model_path)
+    scores = score_risk(risk_examples(flights.where(recent)), model_path)
+    scores = warehouse.table("late_risk").replace(scores)
 
     outcome = F.col("is_late").cast("double")
     error = scores.agg(

@@ -18,8 +18,8 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     Clocks are taken as stored, so an arrival after midnight counts for its departure day and time
     zones are ignored; `utc_turnarounds` corrects both.
     """
-    flights = read_table(spark, data_dir, "fact_flight")
-    legs = with_next_leg(flights, "origin_airport_id", "flight_date", "sched_dep_time")
+    legs = flown_legs(read_table(spark, data_dir, "fact_flight"), "sched_arr_time")
+    legs = with_next_leg(legs, "origin_airport_id", "flight_date", "sched_dep_time")
     days = "bigint(datediff(following.flight_date, flight_date))"
     return legs.where(_CONNECTS).selectExpr(
         "flight_key",
@@ -56,11 +56,11 @@ def with_utc_departure(flights: DataFrame, offsets: DataFrame) -> DataFrame:
 def utc_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnarounds measured in UTC, exact across time zones, clock changes and overnight legs."""
     legs = with_utc_departure(
-        flown_legs(read_table(spark, data_dir, "fact_flight")),
+        flown_legs(read_table(spark, data_dir, "fact_flight"), "crs_elapsed_time"),
         read_table(spark, data_dir, "airport_utc_offsets"),
-    ).withColumn("utc_day", F.floor(F.col("departure") / _MINUTES_PER_DAY))
+    )
     order = ["departure", "flight_key"]
-    paired = with_following(legs, "tail_number", "utc_day", order, [*order, "origin_airport_id"])
+    paired = with_following(legs, "tail_number", order, [*order, "origin_airport_id"])
     return paired.where(_CONNECTS).selectExpr(
         "flight_key",
         "tail_number",
@@ -74,7 +74,8 @@ def utc_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_day_turnarounds(flights: DataFrame) -> DataFrame:
     """Departing legs with their inbound leg's arr_delay and non-negative `ground_minutes`."""
-    legs = with_inbound(flights, "sched_arr_time", "arr_delay")
+    arrival = ("sched_arr_time", "arr_delay")
+    legs = with_inbound(flown_legs(flights, "carrier_id", "dep_delay", *arrival), *arrival)
     ground = F.expr("int(sched_dep_time) - inbound.sched_arr_time")
     return legs.withColumn("ground_minutes", ground).where("ground_minutes >= 0")
 

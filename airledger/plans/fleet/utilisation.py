@@ -35,7 +35,7 @@ def airframe_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def airframe_wear_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each carrier's aircraft per year by cycles per day in use; 1 is worked hardest."""
     days = (
-        flown_legs(read_table(spark, data_dir, "fact_flight"))
+        flown_legs(read_table(spark, data_dir, "fact_flight"), "carrier_id", "actual_elapsed_time")
         .groupBy("carrier_id", "tail_number", "flight_date")
         .agg(F.count("*").alias("cycles"), F.sum("actual_elapsed_time").alias("minutes"))
     )
@@ -46,12 +46,10 @@ def airframe_wear_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("active_days"),
             (F.sum("minutes") / 60).alias("block_hours"),
         )
-        .selectExpr(
-            "*", "cycles / active_days AS cycles_per_day", "block_hours / active_days AS hours_per_day"
-        )
+        .withColumn("cycles_per_day", F.expr("cycles / active_days"))
+        .withColumn("hours_per_day", F.expr("block_hours / active_days"))
     )
-    ranked = with_ranks(years, ["carrier_id", "yr"], {"wear_rank": -F.col("cycles_per_day")})
-    return ranked.select(*years.columns, "wear_rank")
+    return with_ranks(years, ["carrier_id", "yr"], {"wear_rank": -F.col("cycles_per_day")})
 
 
 def carrier_station_fleet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.errors import LoadError
 from airledger.schemas import BIGINT, DATE, STRING, columns
@@ -93,14 +94,14 @@ def monthly_load_restart(
     path = Warehouse.working_copy(spark, data_dir, *STAR_SCHEMA).path
     staged = read_staged(spark, data_dir)
     names = (*DIMENSIONS, "fact_flight")
-    readers = [_row_counts(Warehouse(spark, path), names, run=0)]
+    readers = [_labelled_rows(Warehouse(spark, path), names, run=0)]
     for run, opened in enumerate((_StoppingWarehouse, Warehouse, Warehouse), start=1):
         try:
             with suppress(_Stopped):
                 load_staged(opened(spark, path), staged, year, month)
         except LoadError as error:
             log.error("%s", error)
-        readers.append(_row_counts(Warehouse(spark, path), names, run))
+        readers.append(_labelled_rows(Warehouse(spark, path), names, run))
 
     # Stored versions never change, so all four states can be counted in one job.
     rows = reduce(DataFrame.union, readers).groupBy("name", "run").count().collect()
@@ -109,9 +110,10 @@ def monthly_load_restart(
     return local_frame(spark, report, _RESTART_REPORT)
 
 
-def _row_counts(warehouse: Warehouse, names: Collection[str], run: int) -> DataFrame:
-    tables = (warehouse.read(name).selectExpr(f"'{name}' AS name", f"{run} AS run") for name in names)
-    return reduce(DataFrame.union, tables)
+def _labelled_rows(warehouse: Warehouse, names: Collection[str], run: int) -> DataFrame:
+    """One row of table name and run for each row that a reader of the warehouse sees."""
+    tables = (warehouse.read(name).select(F.lit(name).alias("name")) for name in names)
+    return reduce(DataFrame.union, tables).withColumn("run", F.lit(run))
 
 
 def _saved_downloads(spark: SparkSession, data_dir: str) -> str:
@@ -125,13 +127,13 @@ class _Stopped(Exception):
 
 
 class _StoppingTable(Table):
-    def _commit(self, parts, mark=None) -> None:
+    def commit(self, parts, mark=None) -> None:
         raise _Stopped(f"stopped before committing to {self.path}")
 
 
 class _StoppingWarehouse(Warehouse):
     """A warehouse whose fact can be written to, but never committed."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._tables["fact_flight"] = _StoppingTable(spark, f"{path}/fact_flight")
+    def table(self, name: str, *layout) -> Table:
+        table = super().table(name, *layout)
+        return _StoppingTable(self.spark, table.path) if name == "fact_flight" else table

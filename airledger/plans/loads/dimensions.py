@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.errors import NoValidDates
-from airledger.schemas import DIM_CARRIER
+from airledger.schemas import DIM_CARRIER, ROUTE
 from airledger.session import run_together
 from airledger.sources.tables import read_table
 from airledger.sources.versioned import Appended
 from airledger.warehouse import dimensions, statistics
 from airledger.warehouse.airport_history import airport_versions, update_airport_history
 from airledger.warehouse.staging import read_staged
+from airledger.warehouse.star import with_airports
 from airledger.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-_ROUTE = ("origin_airport_id", "dest_airport_id")
-
 # The two ids side by side, which is unique for the 32-bit ids that a load admits.
 _ROUTE_KEY = """CASE
     WHEN try_cast(origin_airport_id AS int) IS NULL OR try_cast(dest_airport_id AS int) IS NULL
@@ -64,20 +63,22 @@ def carrier_attribute_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def airframe_stats_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each aircraft's lifetime utilisation and return the updated dimension."""
     warehouse = Warehouse.working_copy(spark, data_dir, "dim_airframe", "fact_flight")
-    return statistics.update_airframe_statistics(warehouse)
+    figures = statistics.airframe_statistics(statistics.flight_usage(warehouse.read("fact_flight")))
+    return statistics.update_dimension(warehouse, "dim_airframe", figures)
 
 
 def carrier_stats_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each carrier's fleet list and size and return the updated dimension."""
     warehouse = Warehouse.working_copy(spark, data_dir, "dim_carrier", "fact_flight")
-    return statistics.update_carrier_statistics(warehouse).select(DIM_CARRIER.names)
+    fleets = statistics.carrier_fleets(statistics.flight_usage(warehouse.read("fact_flight")))
+    return statistics.update_dimension(warehouse, "dim_carrier", fleets).select(DIM_CARRIER.names)
 
 
 def continuous_hops_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each aircraft's longest and mean run of legs without a break in its itinerary."""
     warehouse = Warehouse.working_copy(spark, data_dir, "dim_airframe", "fact_flight")
-    airframes = statistics.update_continuous_hops(warehouse)
-    return airframes.select("tail_number", "max_continuous_hops", "avg_continuous_hops")
+    hops = statistics.continuous_hops(warehouse.read("fact_flight"))
+    return statistics.update_dimension(warehouse, "dim_airframe", hops).select(hops.columns)
 
 
 def airport_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,26 +105,27 @@ def route_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.working_copy(spark, data_dir)
     flights = read_table(spark, data_dir, "fact_flight")
     routes = route_dimension(flights, read_table(spark, data_dir, "dim_airport"))
+    links = flights.selectExpr("flight_key", _ROUTE_KEY)
     dimension, _ = run_together(
         spark,
         lambda: warehouse.table("dim_route").replace(routes),
-        lambda: warehouse.table("flight_route").replace(flights.selectExpr("flight_key", _ROUTE_KEY)),
+        lambda: warehouse.table("flight_route").replace(links),
     )
     return dimension
 
 
 def route_dimension(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Each route's name, traffic, carriers, period and most frequent distance."""
-    variants = flights.groupBy(*_ROUTE, "carrier_id", "distance").agg(
+    variants = flights.groupBy(*ROUTE, "carrier_id", "distance").agg(
         F.count("*").alias("flights"),
         F.min("flight_date").alias("first_flight_date"),
         F.max("flight_date").alias("last_flight_date"),
     )
-    same_distance = Window.partitionBy(*_ROUTE).orderBy("distance").rangeBetween(0, 0)
+    same_distance = Window.partitionBy(*ROUTE).orderBy("distance").rangeBetween(0, 0)
     votes = F.when(F.col("distance").isNotNull(), F.sum("flights").over(same_distance))
     routes = (
         variants.withColumn("votes", votes)
-        .groupBy(*_ROUTE)
+        .groupBy(*ROUTE)
         .agg(
             F.sum("flights").alias("flights"),
             F.count_distinct("carrier_id").alias("carriers"),
@@ -132,12 +134,9 @@ def route_dimension(flights: DataFrame, airports: DataFrame) -> DataFrame:
             F.expr("min(if(votes IS NULL, NULL, struct(-votes, distance))).distance AS distance"),
         )
     )
-    measures = routes.columns[len(_ROUTE) :]
-    for side in ("origin", "dest"):
-        codes = airports.selectExpr(f"airport_id AS {side}_airport_id", f"iata AS {side}_iata")
-        routes = routes.join(codes, f"{side}_airport_id", "left")
     name = "concat(origin_iata, '-', dest_iata) AS route_name"
-    return routes.selectExpr(*_ROUTE, _ROUTE_KEY, name, *measures)
+    measures = routes.columns[len(ROUTE) :]
+    return with_airports(routes, airports, "iata").selectExpr(*ROUTE, _ROUTE_KEY, name, *measures)
 
 
 def _with_inserted(

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import LoadError
+from airledger.functions.dates import in_months
 from airledger.functions.measures import measure
+from airledger.operators.months import months_of
 from airledger.schemas import FACT_COLUMNS
 from airledger.warehouse import routing
 from airledger.warehouse.clock_migration import build_early_fact, migrate_clocks
@@ -55,7 +57,10 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_staged(spark, data_dir)
     load_dimensions(warehouse, staged)
     actions = upsert(warehouse, staged)
-    merged = warehouse.read("fact_flight").join(actions, "flight_key", "left")
+    # The history outside the staged months is kept as a whole, and stays out of the join.
+    flights, is_staged = warehouse.read("fact_flight"), in_months("flight_date", months_of(actions))
+    merged = flights.where(is_staged).join(actions.drop("flight_date"), "flight_key", "left")
+    merged = merged.unionByName(flights.where(~is_staged), allowMissingColumns=True)
     return merged.selectExpr(*FACT_COLUMNS, "coalesce(action, 'kept') AS action")
 
 

@@ -35,33 +35,40 @@ def exposures(flights: DataFrame) -> DataFrame:
         .agg(F.sum("dep_delay").alias("minutes"), F.count("*").alias("departures"))
         .withColumn("usual", F.sum("minutes").over(month) / F.sum("departures").over(month))
     )
-    visits = Window.partitionBy("tail_number", "flight_date", "origin_airport_id")
-    # Partitioned once for both the window here and the one that finds the inbound leg.
-    legs = flown_legs(flights).repartition("tail_number", "flight_date")
+    legs = with_inbound(flown_legs(flights, "dep_delay"), "origin_airport_id")
+    # A leg counts as a departure from its origin, and as a turnaround behind its inbound's origin.
+    roles = """stack(2, origin_airport_id, NULL, inbound.origin_airport_id, origin_airport_id)
+        AS (source_airport_id, receiver)"""
+    visit = ("tail_number", "flight_date", "source_airport_id")
+    same_visit = Window.partitionBy(*visit)
     own = {
-        "own_minutes": F.coalesce(F.sum("dep_delay").over(visits), F.lit(0)),
-        "own_departures": F.count("dep_delay").over(visits),
+        f"own_{name}": F.sum(F.expr(f"if(receiver IS NULL, {name}, 0)")).over(same_visit)
+        for name in ("legs", "delay")
     }
-    congestion = "(minutes - inbound.own_minutes) / (departures - inbound.own_departures) - usual"
     return (
-        with_inbound(legs.withColumns(own), "origin_airport_id", *own)
-        .withColumn("source_airport_id", F.col("inbound.origin_airport_id"))
-        .where("source_airport_id <> origin_airport_id AND dep_delay IS NOT NULL")
+        legs.where("dep_delay IS NOT NULL")
+        .selectExpr("tail_number", "flight_date", "dep_delay", roles)
+        .where("source_airport_id IS NOT NULL")
+        .groupBy(*visit, "receiver")
+        .agg(F.count("*").alias("legs"), F.sum("dep_delay").alias("delay"))
+        .withColumns(own)
+        .where("receiver <> source_airport_id")
         .join(sources, ["source_airport_id", "flight_date"])
-        .where("departures > inbound.own_departures")
-        .groupBy("flight_date", "source_airport_id", "origin_airport_id")
+        .where("departures > own_legs")
+        .withColumn("congestion", F.expr("(minutes - own_delay) / (departures - own_legs) - usual"))
+        .groupBy("flight_date", "source_airport_id", "receiver")
         .agg(
-            F.count("*").alias("turnarounds"),
-            F.expr(f"sum({congestion}) AS congestion"),
-            F.expr(f"sum(greatest({congestion}, 0)) AS excess_congestion"),
-            F.sum("dep_delay").alias("delay"),
+            F.sum("legs").alias("turnarounds"),
+            F.expr("sum(legs * congestion) AS congestion"),
+            F.expr("sum(legs * greatest(congestion, 0)) AS excess_congestion"),
+            *totals("delay"),
         )
     )
 
 
 def congestion_effects(flights: DataFrame, min_days: int = 30) -> DataFrame:
     """The effects per source airport, and for all together under a null source_airport_id."""
-    same_place = Window.partitionBy("origin_airport_id", "flight_date")
+    same_place = Window.partitionBy("receiver", "flight_date")
     others = {
         f"other_{name}": F.sum(name).over(same_place) - F.col(name)
         for name in ("turnarounds", "congestion", "delay")

@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from airledger.functions.measures import FLOWN, LATE_MINUTES, positive, totals
 from airledger.operators.graphs import fewest_timed_hops, page_rank
+from airledger.schemas import ROUTE
 from airledger.session import materialize
 from airledger.sources.tables import read_table
 
-_ROUTE = ("origin_airport_id", "dest_airport_id")
-
 
 def congestion_spillover(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """Correlate, for each route, the daily mean departure delay of its two airports."""
     route_days = materialize(
         read_table(spark, data_dir, "fact_flight")
         .where(f"{FLOWN} AND dep_delay IS NOT NULL")
-        .groupBy(*_ROUTE, "flight_date")
+        .groupBy(*ROUTE, "flight_date")
         .agg(F.sum("dep_delay").alias("minutes"), F.count("*").alias("flights"))
     )
     airport_days = route_days.groupBy("origin_airport_id", "flight_date").agg(
@@ -28,7 +27,7 @@ def congestion_spillover(spark: SparkSession, data_dir: str, min_days: int = 3)
         days = days.join(congestion, [f"{side}_airport_id", "flight_date"])
     correlation = "covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y))"
     return (
-        days.groupBy(*_ROUTE)
+        days.groupBy(*ROUTE)
         .agg(
             F.count("*").alias("day_count"),
             F.avg("x").alias("origin_congestion"),
@@ -48,7 +47,7 @@ def airport_delay_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = F.expr(f"{FLOWN} AND origin_airport_id <> dest_airport_id")
     routes = materialize(
         read_table(spark, data_dir, "fact_flight")
-        .groupBy(*_ROUTE)
+        .groupBy(*ROUTE)
         .agg(F.sum(F.when(counted, positive("arr_delay")).otherwise(0)).alias("minutes"))
     )
     ends = """stack(2, origin_airport_id, minutes, 0L, dest_airport_id, 0L, minutes)

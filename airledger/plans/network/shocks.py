@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from airledger.functions.dates import date_literal, month_start
 from airledger.functions.measures import FLOWN, rate, summarize, totals
 from airledger.operators.months import beside_prior_year, fill_months
+from airledger.schemas import ROUTE
 from airledger.session import materialize
 from airledger.sources.tables import read_table
 
-_ROUTE = ("origin_airport_id", "dest_airport_id")
-
 
 def shock_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic and cancellations over the whole history, with changes and record lows."""
@@ -71,12 +70,12 @@ def network_shape_change(spark: SparkSession, data_dir: str) -> DataFrame:
     route_similarity is the share of routes in both; traffic_overlap also weighs them by flights.
     """
     flown = read_table(spark, data_dir, "fact_flight").where(FLOWN)
-    counts = materialize(summarize(flown, [month_start(), *_ROUTE], "flights"))
+    counts = materialize(summarize(flown, [month_start(), *ROUTE], "flights"))
     months = counts.groupBy("month_start").agg(F.sum("flights").alias("month_flights"))
     shares = counts.join(months, "month_start").withColumn("share", F.expr("flights / month_flights"))
     kept = "current IS NOT NULL AND prior IS NOT NULL"
     return (
-        beside_prior_year(shares, _ROUTE, "share")
+        beside_prior_year(shares, ROUTE, "share")
         .groupBy("month_start")
         .agg(
             F.expr(f"count_if({kept}) AS kept_routes"),

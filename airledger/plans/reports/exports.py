@@ -1,42 +1,17 @@
 """The star schema flattened for reporting tools."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.sources.tables import read_table
+from airledger.warehouse.star import AIRPORT_ATTRIBUTES, star_join
 from airledger.warehouse.store import Warehouse
 
-_AIRPORT_ATTRIBUTES = ("iata", "city_name", "state_name")
-
-
-def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight with its calendar, carrier and aircraft, and its airports in both roles.
-
-    A missing dimension row gives nulls, never a lost flight. Spark broadcasts each dimension that
-    is small enough; for a larger one it shuffles and splits the partitions of hot keys.
-    """
-
-    def table(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name)
-
-    airframes = table("dim_airframe").selectExpr(
-        "tail_number", "first_flight_date AS airframe_first_flight_date"
-    )
-    flights = (
-        table("fact_flight")
-        .join(table("dim_date"), "flight_date", "left")
-        .join(table("dim_carrier").select("carrier_id", "airline_name"), "carrier_id", "left")
-        .join(airframes, "tail_number", "left")
-    )
-    airports = table("dim_airport")
-    for side in ("origin", "dest"):
-        role = (f"{name} AS {side}_{name}" for name in ("airport_id", *_AIRPORT_ATTRIBUTES))
-        flights = flights.join(airports.selectExpr(*role), f"{side}_airport_id", "left")
-    return flights
-
 
 def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every flight with the attributes that reports slice by, replacing the last export."""
-    export = star_join(spark, data_dir).select(
+    export = star_join(partial(read_table, spark, data_dir)).select(
         "flight_key",
         "flight_date",
         "yr",
@@ -45,7 +20,7 @@ def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_weekend",
         "carrier_id",
         "airline_name",
-        *(f"{side}_{name}" for side in ("origin", "dest") for name in _AIRPORT_ATTRIBUTES),
+        *(f"{side}_{name}" for side in ("origin", "dest") for name in AIRPORT_ATTRIBUTES),
         "tail_number",
         "airframe_first_flight_date",
         "dep_delay",

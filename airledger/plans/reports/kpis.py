@@ -77,16 +77,28 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the measures for every combination of year, carrier and origin; null means all.
 
-    Flights are counted once, per tail at the finest grain, and only those counts are multiplied
-    into the eight combinations. Keeping the tail makes the distinct airframes exact.
+    Flights are reduced to the finest grain first, and only those rows are multiplied into the eight
+    combinations. Distinct airframes do not add up, so they are counted apart from the sums, and
+    without the origin from the far fewer distinct tails per year and carrier.
     """
     slicers = ("yr", "carrier_id", "origin_airport_id")
     counts = (*_VOLUMES, *_ON_TIME, *CAUSE_COLUMNS)
     flights = read_table(spark, data_dir, "fact_flight").select("*", year_of())
+
+    def airframes(*origin: str) -> DataFrame:
+        keys = (*slicers[:2], *origin)
+        subsets = [(*some, *origin) for some in ((), keys[:1], keys[1:2], keys[:2])]
+        tails = flights.select(*keys, "tail_number").distinct().groupingSets(subsets, *keys)
+        return tails.agg(F.count_distinct("tail_number").alias("airframes"))
+
     summary = (
-        summarize(flights, [*slicers, "tail_number"], *counts)
+        summarize(flights, slicers, *counts)
         .cube(*slicers)
-        .agg(*totals(*counts), F.count_distinct("tail_number").alias("airframes"))
+        .agg(*totals(*counts))
+        .unionByName(airframes(), allowMissingColumns=True)
+        .unionByName(airframes("origin_airport_id"), allowMissingColumns=True)
+        .groupBy(*slicers)
+        .agg(*totals(*counts, "airframes"))
         .select(
             *slicers,
             *_VOLUMES,

@@ -1,73 +1,80 @@
 """Who performs worst. Rank 1 is the worst, and ties share a rank."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import year_of
 from airledger.functions.measures import FLOWN, positive, summarize, totals
-from airledger.operators.ranking import with_ranks, with_running_totals
+from airledger.operators.ranking import rank_among, with_ranks, with_running_totals
+from airledger.schemas import ROUTE
 from airledger.sources.tables import read_table
+from airledger.warehouse.star import with_airports
 
-_ROUTE = ("origin_airport_id", "dest_airport_id")
 _RANKS = ("on_time_rank", "cancellation_rank")
 
 
 def worst_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank origin airports on departure punctuality and on cancellations."""
+    """Rank origin airports on departure punctuality and on cancellations.
+
+    There are a few thousand airports at most, however many flights, so one window ranks them.
+    """
     figures = ("flights", "flown", "on_time_dep_rate", "cancellation_rate")
-    airports = summarize(read_table(spark, data_dir, "fact_flight"), ["origin_airport_id"], *figures)
-    names = read_table(spark, data_dir, "dim_airport").withColumnRenamed(
-        "airport_id", "origin_airport_id"
+    names = read_table(spark, data_dir, "dim_airport").selectExpr(
+        "airport_id AS origin_airport_id", "iata", "city_name"
     )
-    return airports.join(names, "origin_airport_id", "left").select(
-        "origin_airport_id", "iata", "city_name", *figures, *_member_ranks([], "on_time_dep_rate")
+    scores = _scores("on_time_dep_rate")
+    return (
+        summarize(read_table(spark, data_dir, "fact_flight"), ["origin_airport_id"], *figures)
+        .join(names, "origin_airport_id", "left")
+        .select(*names.columns, *figures)
+        .withColumns({name: rank_among([], score) for name, score in scores.items()})
     )
 
 
 def worst_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each year's carriers on arrival punctuality and on cancellations."""
+    """Rank each year's carriers on arrival punctuality and on cancellations.
+
+    Carriers that merged or share a code stay separate; see `merged_carrier_reliability`.
+    """
     figures = ("flights", "flown", "on_time_arr_rate", "cancellation_rate")
-    years = summarize(read_table(spark, data_dir, "fact_flight"), [year_of(), "carrier_id"], *figures)
-    return years.join(read_table(spark, data_dir, "dim_carrier"), "carrier_id", "left").select(
-        "yr", "carrier_id", "airline_name", *figures, *_member_ranks(["yr"], "on_time_arr_rate")
+    scores = _scores("on_time_arr_rate")
+    return (
+        summarize(read_table(spark, data_dir, "fact_flight"), [year_of(), "carrier_id"], *figures)
+        .join(read_table(spark, data_dir, "dim_carrier"), "carrier_id", "left")
+        .select("yr", "carrier_id", "airline_name", *figures)
+        .withColumns({name: rank_among(["yr"], score) for name, score in scores.items()})
     )
 
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank directed routes on arrival punctuality and on cancellations.
 
-    Routes grow with the square of the airports, so they are ranked without a single sort.
+    Routes grow with the square of the airports, so their number decides how they are ranked.
     """
     figures = ("flights", "flown", "on_time_arr_rate", "cancellation_rate")
-    routes = summarize(read_table(spark, data_dir, "fact_flight"), _ROUTE, *figures)
-    scores = (F.col("on_time_arr_rate"), -F.col("cancellation_rate"))
-    routes = with_ranks(routes, [], dict(zip(_RANKS, scores, strict=True)))
-    airports = read_table(spark, data_dir, "dim_airport")
-    for side in ("origin", "dest"):
-        codes = airports.selectExpr(f"airport_id AS {side}_airport_id", f"iata AS {side}_iata")
-        routes = routes.join(codes, f"{side}_airport_id", "left")
-    return routes.select(*_ROUTE, "origin_iata", "dest_iata", *figures, *_RANKS)
+    routes = summarize(read_table(spark, data_dir, "fact_flight"), ROUTE, *figures)
+    ranked = with_ranks(routes, [], _scores("on_time_arr_rate"))
+    named = with_airports(ranked, read_table(spark, data_dir, "dim_airport"), "iata")
+    return named.select(*ROUTE, "origin_iata", "dest_iata", *figures, *_RANKS)
 
 
 def delay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all arrival delay, and of all flights, the worst airports and routes hold."""
     flown = read_table(spark, data_dir, "fact_flight").where(FLOWN)
-    routes = flown.groupBy(*_ROUTE).agg(
+    routes = flown.groupBy(*ROUTE).agg(
         F.count("*").alias("flown"), F.sum(positive("arr_delay")).alias("delay_minutes")
     )
     groups = (
-        routes.groupingSets([_ROUTE[:1], _ROUTE], *_ROUTE)
+        routes.groupingSets([ROUTE[:1], ROUTE], *ROUTE)
         .agg(*totals("flown", "delay_minutes"))
         .selectExpr("*", "if(dest_airport_id IS NULL, 'airport', 'route') AS level", "1 AS groups")
     )
-    order = [F.desc("delay_minutes"), *_ROUTE]
+    order = [F.desc("delay_minutes"), *ROUTE]
     ranked = with_running_totals(groups, ["level"], order, ["groups", "delay_minutes", "flown"])
     return ranked.selectExpr(
         "level",
         "running_groups AS rank_no",
-        *_ROUTE,
+        *ROUTE,
         "flown",
         "delay_minutes",
         "try_divide(running_delay_minutes, total_delay_minutes) AS cumulative_delay_share",
@@ -75,11 +82,6 @@ def delay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _member_ranks(within: Sequence[str], on_time_rate: str) -> list[Column]:
-    """Both ranks by a plain window, for one row per airport or carrier: a few thousand at most."""
-    peers = Window.partitionBy(*within)
-    punctuality = F.rank().over(peers.orderBy(F.asc_nulls_last(on_time_rate)))
-    return [
-        F.when(F.col(on_time_rate).isNotNull(), punctuality).alias("on_time_rank"),
-        F.rank().over(peers.orderBy(F.desc("cancellation_rate"))).alias("cancellation_rank"),
-    ]
+def _scores(on_time_rate: str) -> dict[str, Column]:
+    """What each rank orders by, lowest first."""
+    return dict(zip(_RANKS, (F.col(on_time_rate), -F.col("cancellation_rate")), strict=True))

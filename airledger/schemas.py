@@ -96,6 +96,7 @@ FACT_FLIGHT = columns(
     longest_add_gtime=SMALLINT,
 )
 FACT_COLUMNS = tuple(FACT_FLIGHT.names)
+ROUTE = ("origin_airport_id", "dest_airport_id")
 
 DIM_DATE = columns(
     flight_date=DATE,

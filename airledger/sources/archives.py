@@ -37,6 +37,11 @@ class Archive(NamedTuple):
     size: int
     month: date | None
 
+    @property
+    def name(self) -> str:
+        """The name as downloaded, before it was escaped to be safe as a file name."""
+        return unquote(self.file_name)
+
 
 def save_downloads(downloads: DataFrame, folder: str) -> None:
     """Write each row of archive_name and zip_bytes to a file in `folder`."""

@@ -36,20 +36,20 @@ def without_final_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def split_lines(lines: DataFrame, *keep: str) -> DataFrame:
+def split_lines(lines: DataFrame, *keep: str, only: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """The raw columns of each `line_text`, whatever a header says, after the columns in `keep`.
 
     Missing and empty fields are null, surplus ones are dropped, and long values are cut.
     """
-    line = F.col("line_text")
+    line = F.col("_line")
+    lines = lines.withColumn("_line", without_final_cr(F.col("line_text")))
     leading_fields = F.regexp_extract(line, rf"(?s)\A(?:{_FIELD}(?:,|\z)){{0,110}}", 0)
-    lines = lines.withColumn("line_text", without_final_cr(line))
     safe_line = F.when(F.octet_length(line) < _SAFE_LINE_BYTES, line).otherwise(leading_fields)
     # The spare column takes the empty field after the usual trailing comma.
     layout = ", ".join(f"{name} string" for name in (*RAW_COLUMNS, "spare"))
     # As a generator, the parser runs once per line however many filters follow.
     fields = lines.select(*keep, F.inline(F.array(F.from_csv(safe_line, layout, _CSV_OPTIONS))))
-    cut = (f"substr({name}, 1, {MAX_VALUE_LENGTH}) AS {name}" for name in RAW_COLUMNS)
+    cut = (f"substr({name}, 1, {MAX_VALUE_LENGTH}) AS {name}" for name in only)
     return fields.selectExpr(*keep, *cut)
 
 
@@ -64,7 +64,9 @@ def first_field(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    return F.regexp_count(F.concat(line, F.lit(",")), F.lit(rf"(?s){_FIELD},"))
+    """One more than the commas outside quotes."""
+    bare = F.regexp_replace(line, rf'(?s)"(?<![^,]"){_QUOTED[1:]}', "")
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def _unquoted(field: Column) -> Column:

@@ -9,8 +9,7 @@ class Folder:
     """A folder on the local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
         self._store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._location = self._store.makeQualified(location)
@@ -40,7 +39,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._child(name))
         try:
-            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 

@@ -3,20 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.session import materialize
+
+# monotonically_increasing_id counts the rows of a partition in its low 33 bits.
+_POSITION = f"monotonically_increasing_id() & {2**33 - 1}"
+
 
 def write_json_arrays(
-    rows: DataFrame, column: str, folder: str, objects_per_file: int = 10_000
-) -> None:
+    rows: DataFrame, column: str, folder: str, objects_per_file: int = 100_000
+) -> DataFrame:
     """Write the JSON objects in `column` to a new folder of files, each one valid array.
 
-    Objects are bundled by their position, not their content, so no file and no task holds more
-    than `objects_per_file` of them at once, however often one repeats.
+    Objects are streamed one per line, with a bracket on the first and last line of each file, so
+    nothing is shuffled or gathered. `rows` are stored first, which fixes how they are divided
+    among tasks, and are returned as stored.
     """
+    rows = materialize(rows)
     if rows.isEmpty():
-        arrays = rows.sparkSession.range(1, numPartitions=1).select(F.lit("[]"))
-    else:
-        position = F.monotonically_increasing_id()
-        bundles = rows.select(column, F.floor(position / objects_per_file).alias("bundle"))
-        objects = bundles.groupBy("bundle").agg(F.collect_list(column).alias("objects"))
-        arrays = objects.selectExpr("concat('[', array_join(objects, ','), ']')")
-    arrays.write.option("maxRecordsPerFile", 1).text(folder)
+        rows.sparkSession.range(1, numPartitions=1).select(F.lit("[]")).write.text(folder)
+        return rows
+
+    numbered = rows.selectExpr(column, "spark_partition_id() AS task", f"{_POSITION} AS position")
+    # One row per task.
+    ends = numbered.groupBy("task").agg(F.max("position").alias("last_position"))
+    opens = f"position % {objects_per_file} = 0"
+    closes = f"(position + 1) % {objects_per_file} = 0 OR position = last_position"
+    lines = numbered.join(F.broadcast(ends), "task").selectExpr(
+        f"concat(if({opens}, '[', ','), {column}, if({closes}, ']', ''))"
+    )
+    lines.write.option("maxRecordsPerFile", objects_per_file).text(folder)
+    return rows

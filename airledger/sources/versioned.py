@@ -69,7 +69,7 @@ class Table:
         self._versions = Folder(spark, f"{self.path}/versions")
         published = [name for name in self._versions.names() if name.endswith(".json")]
         if published:
-            self._open(published[-1])
+            self._open(int(published[-1].removesuffix(".json")))
 
     @property
     def exists(self) -> bool:
@@ -78,7 +78,7 @@ class Table:
     def create(self, parts: Collection[Part] = ()) -> None:
         """Create the table unless it exists, starting from existing files without copying them."""
         if not self.exists:
-            self._commit(list(parts))
+            self.commit(list(parts))
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of `months`; the folders of other months are not even listed."""
@@ -88,20 +88,33 @@ class Table:
         parts = [part for part in self.parts if part.month in wanted]
         return self._scan(parts).where(in_months(self.month_column, months))
 
+    def months_changed_since(self, version: int) -> list[date] | None:
+        """The months whose rows may differ from those of `version`; None if any month's may."""
+        if not version:
+            return None
+        old = [Part(**part) for part in self._content(version)["parts"]]
+        if {p.path for p in old if not p.month} != {p.path for p in self.parts if not p.month}:
+            return None
+        before, now = (
+            {(part.path, month) for part in parts for month in (part.month, *part.replaced_months)}
+            for parts in (old, self.parts)
+        )
+        return sorted({date.fromisoformat(month) for _, month in before ^ now})
+
     def append(self, rows: DataFrame, mark: dict | None = None) -> Appended:
         """Add rows; columns they lack are null. Without rows the table gets no new version."""
         parts = self._write(rows)
         stored = self._scan(parts)
         count = stored.count()
         if count:
-            self._commit(self.parts + parts, mark)
+            self.commit(self.parts + parts, mark)
         return Appended(stored, count)
 
     def replace(self, rows: DataFrame, mark: dict | None = None) -> DataFrame:
         """Replace all rows, also by rows computed from the table itself, and read them back."""
         if not self._fixed_schema:
             self.schema = rows.schema.toNullable()
-        self._commit(self._write(rows), mark)
+        self.commit(self._write(rows), mark)
         return self.read()
 
     def replace_months(
@@ -120,7 +133,22 @@ class Table:
             for part in self.parts
             if part.month not in names
         ]
-        self._commit(kept + parts, mark)
+        self.commit(kept + parts, mark)
+
+    def commit(self, parts: list[Part], mark: dict | None = None) -> None:
+        """Publish `parts` as the next version, unless another job has done so first."""
+        marks = self.marks | (mark or {})
+        content = {
+            "schema": self.schema.jsonValue(),
+            "month_column": self.month_column,
+            "parts": [asdict(part) for part in parts],
+            "marks": marks,
+        }
+        try:
+            self._versions.publish_text(f"{self.version + 1:010}.json", json.dumps(content))
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"{self.path} changed after version {self.version}") from error
+        self.version, self.parts, self.marks = self.version + 1, parts, marks
 
     def _scan(self, parts: list[Part]) -> DataFrame:
         def files(*paths: str) -> DataFrame:
@@ -153,24 +181,13 @@ class Table:
             if name.startswith(f"{_MONTH}=")
         ]
 
-    def _open(self, name: str) -> None:
-        stored = json.loads(self._versions.read_text(name))
-        self.version = int(name.removesuffix(".json"))
+    def _content(self, version: int) -> dict:
+        return json.loads(self._versions.read_text(f"{version:010}.json"))
+
+    def _open(self, version: int) -> None:
+        stored = self._content(version)
+        self.version = version
         self.schema = self.schema or StructType.fromJson(stored["schema"])
         self.month_column = self.month_column or stored["month_column"]
         self.parts = [Part(**part) for part in stored["parts"]]
         self.marks = stored["marks"]
-
-    def _commit(self, parts: list[Part], mark: dict | None = None) -> None:
-        marks = self.marks | (mark or {})
-        content = {
-            "schema": self.schema.jsonValue(),
-            "month_column": self.month_column,
-            "parts": [asdict(part) for part in parts],
-            "marks": marks,
-        }
-        try:
-            self._versions.publish_text(f"{self.version + 1:010}.json", json.dumps(content))
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.path} changed after version {self.version}") from error
-        self.version, self.parts, self.marks = self.version + 1, parts, marks

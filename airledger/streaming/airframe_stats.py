@@ -24,7 +24,7 @@ AIRFRAME_STATE = columns(
     last_dep_time=SMALLINT,
     last_flight_key=BIGINT,
 )
-_LATEST = ("last_flight_date", "last_dep_time", "last_flight_key", "last_airport_id", "last_carrier_id")
+_LEG_ORDER = ("last_flight_date", "last_dep_time", "last_flight_key")
 
 
 def maintain_airframe_stats(
@@ -36,7 +36,7 @@ def maintain_airframe_stats(
     and sums, so a batch costs its own size plus one row per aircraft.
     """
     state = warehouse.table("airframe_state", AIRFRAME_STATE)
-    singles = flown_legs(flights).selectExpr(
+    singles = flown_legs(flights, "carrier_id", "actual_elapsed_time", "distance").selectExpr(
         "tail_number",
         "flight_date AS first_flight_date",
         "flight_date AS last_flight_date",
@@ -59,7 +59,7 @@ def maintain_airframe_stats(
             .agg(
                 F.min("first_flight_date").alias("first_flight_date"),
                 *totals("total_flights", "total_block_minutes", "total_distance"),
-                F.max(F.struct(*_LATEST)).alias("latest"),
+                F.max(F.struct(*_LEG_ORDER, "last_airport_id", "last_carrier_id")).alias("latest"),
             )
         )
         state.replace(merged.select("*", "latest.*"), batch.mark)
@@ -70,5 +70,6 @@ def maintain_airframe_stats(
 def stream_airframe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fact into each aircraft's lifetime statistics and last known position."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    maintain_airframe_stats(warehouse, stream_table(spark, data_dir, "fact_flight")).awaitTermination()
+    flights = stream_table(spark, data_dir, "fact_flight")
+    maintain_airframe_stats(warehouse, flights).awaitTermination()
     return warehouse.read("airframe_state").drop("last_dep_time", "last_flight_key")

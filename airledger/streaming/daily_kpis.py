@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.measures import summarize
 from airledger.operators.months import months_of
-from airledger.schemas import BIGINT, DATE, FACT_COLUMNS, FACT_FLIGHT, columns
+from airledger.schemas import BIGINT, BINARY, DATE, FACT_COLUMNS, FACT_FLIGHT, columns
 from airledger.session import materialize
 from airledger.sources.tables import stream_table
 from airledger.streaming.batches import Batch, start
@@ -22,6 +22,12 @@ _COUNTS = (
 )
 DAILY_KPIS = columns(flight_date=DATE, carrier_id=BIGINT, **dict.fromkeys(_COUNTS, BIGINT))
 
+# Of each distinct typed row only what the counts need is remembered, with a digest of all of it.
+_COUNTED = ("flight_date", "carrier_id", "cancelled", "diverted", "dep_delay", "arr_delay")
+SEEN_FLIGHTS = columns(digest=BINARY, **{name: FACT_FLIGHT[name].dataType for name in _COUNTED})
+# The tail is the only free text, and the last field tells a null tail from the tail 'null'.
+_DIGEST = f"unhex(sha2(string(struct({', '.join(FACT_COLUMNS)}, tail_number IS NULL)), 256))"
+
 
 def maintain_daily_kpis(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None
@@ -31,18 +37,20 @@ def maintain_daily_kpis(
     Each batch adds its unseen rows to seen_flights and summarises its months again from there.
     Both steps give the same result when repeated, so a batch delivered twice does no harm.
     """
-    seen = warehouse.table("seen_flights", FACT_FLIGHT, "flight_date")
+    seen = warehouse.table("seen_flights", SEEN_FLIGHTS, "flight_date")
     kpis = warehouse.table("daily_kpis", DAILY_KPIS, "flight_date")
 
     def fold(batch: Batch) -> None:
-        rows = materialize(batch.rows)
+        rows = materialize(batch.rows).where("fit").drop("fit")
         months = months_of(rows)
         if months:
-            seen.append(rows.subtract(seen.read(months).select(*FACT_COLUMNS)))
+            seen.append(rows.distinct().join(seen.read(months), "digest", "left_anti"))
             days = summarize(seen.read(months), ["flight_date", "carrier_id"], *_COUNTS)
             kpis.replace_months(days, months)
 
-    return start(typed_rows(staged_rows(raw)).where(FIT), kpis, fold, every)
+    flights = typed_rows(staged_rows(raw))
+    digests = flights.selectExpr(f"{_DIGEST} AS digest", *_COUNTED, f"{FIT} AS fit")
+    return start(digests, kpis, fold, every)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

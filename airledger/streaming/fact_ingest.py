@@ -11,13 +11,15 @@ from airledger.sources.csv_lines import split_lines
 from airledger.sources.tables import stream_table
 from airledger.streaming.batches import Batch, start
 from airledger.warehouse.quarantine import FITNESS_RULES, append_rejects, as_json, first_broken
-from airledger.warehouse.staging import SOURCE_ROW, staged_rows, typed_rows
+from airledger.warehouse.staging import FIT, SOURCE_ROW, SOURCES, staged_rows, typed_rows
 from airledger.warehouse.store import Warehouse
 
 CURRENT_FLIGHTS = columns(FACT_FLIGHT, file_name=STRING, line_no=BIGINT, deliveries=BIGINT)
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_lines(
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of file_name, line_no and line_text into current_flights.
 
     Of the lines with one key, the last line of the greatest file name wins whenever it arrives.
@@ -26,20 +28,17 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
     """
     flights = warehouse.table("current_flights", CURRENT_FLIGHTS, "flight_date")
     quarantine = warehouse.table("bad_rows")
-    staged = staged_rows(split_lines(lines, "file_name", "line_no"))
-    judged = typed_rows(staged, file_name="file_name", line_no="line_no", source_row=SOURCE_ROW)
-    judged = judged.withColumn("failed_rule", F.expr(first_broken(FITNESS_RULES))).selectExpr(
-        *CURRENT_FLIGHTS.names[:-1],
-        "1L AS deliveries",
-        "failed_rule",
-        f"if(failed_rule IS NULL, NULL, {as_json('source_row')}) AS row_data",
-    )
+    origin = {name: name for name in ("file_name", "line_no", "line_text")}
+    staged = staged_rows(split_lines(lines, *origin, only=("yr", *SOURCES.values())))
+    # Only an unfit row keeps its line, to be split in full for the quarantine.
+    unfit_line = F.expr(f"if({FIT}, NULL, line_text)")
+    judged = typed_rows(staged, **origin, deliveries="1L").withColumn("line_text", unfit_line)
 
     def fold(batch: Batch) -> None:
         rows = materialize(batch.rows)
 
         def merge_flights() -> None:
-            fit = rows.where("failed_rule IS NULL").select(CURRENT_FLIGHTS.names)
+            fit = rows.where("line_text IS NULL").select(CURRENT_FLIGHTS.names)
             months = [] if batch.is_in(flights) else months_of(fit)
             if months:
                 merged = _winners(flights.read(months).union(fit))
@@ -47,9 +46,13 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
 
         def file_unfit() -> None:
             if not batch.is_in(quarantine):
-                unfit = rows.where("failed_rule IS NOT NULL")
-                source = F.lit("flight_csv_lines")
-                append_rejects(quarantine, unfit.withColumn("source_table", source), batch.mark)
+                unfit = split_lines(rows.where("line_text IS NOT NULL"))
+                rejects = staged_rows(unfit).selectExpr(
+                    "'flight_csv_lines' AS source_table",
+                    f"{first_broken(FITNESS_RULES)} AS failed_rule",
+                    f"{as_json(SOURCE_ROW)} AS row_data",
+                )
+                append_rejects(quarantine, rejects, batch.mark)
 
         run_together(warehouse.spark, merge_flights, file_unfit)
 
@@ -57,7 +60,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
 
 
 def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream flight files into an empty table; returns each flight's winning line and deliveries."""
+    """Stream flight files into an empty table; returns each flight as its winning line has it."""
     warehouse = Warehouse.working_copy(spark, data_dir)
     ingest_lines(warehouse, stream_table(spark, data_dir, "flight_csv_lines")).awaitTermination()
     return warehouse.read("current_flights")

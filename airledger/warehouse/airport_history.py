@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.parsing import parse_id, parse_integer
 from airledger.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, columns
 from airledger.session import materialize
-from airledger.warehouse.staging import airport_mentions, typed
+from airledger.warehouse.staging import airport_mentions, parsed
 from airledger.warehouse.store import Warehouse
 
 TRACKED = ("iata", "city_name", "state_name")
@@ -23,13 +23,13 @@ AIRPORT_HISTORY = columns(
 
 def daily_airport_states(staged: DataFrame) -> DataFrame:
     """Each airport's most mentioned code, city and state on each day; the greatest on ties."""
-    mentions = airport_mentions(staged, "airport_id", *TRACKED, keep=F.expr(typed("flight_date")))
+    mentions = airport_mentions(staged, "airport_id", *TRACKED, keep=["flight_date"])
     airport_id = F.expr(parse_id("airport_id")).alias("airport_id")
     return (
-        mentions.groupBy(airport_id, "flight_date", *TRACKED)
-        .count()
-        .groupBy("airport_id", F.col("flight_date").alias("valid_from"))
-        .agg(F.max(F.struct("count", *TRACKED)).alias("state"))
+        mentions.groupBy(airport_id, F.expr(parsed("flight_date")).alias("valid_from"), *TRACKED)
+        .agg(F.sum("mentions").alias("mentions"))
+        .groupBy("airport_id", "valid_from")
+        .agg(F.max(F.struct("mentions", *TRACKED)).alias("state"))
         .dropna(subset=["airport_id", "valid_from"])
         .select("airport_id", "valid_from", *(f"state.{name}" for name in TRACKED))
     )
@@ -71,7 +71,7 @@ def airport_versions(staged: DataFrame) -> DataFrame:
     seq_repeated marks the sequence ids that have several, and so cannot serve as a key.
     """
     fields = ("airport_seq_id", "city_market_id", "iata", "city_name", "wac", "state_fips")
-    texts = airport_mentions(staged, *fields, "state_code", "state_name").distinct()
+    texts = airport_mentions(staged, *fields, "state_code", "state_name")
     city = "left(city_name, length(rtrim(city_name)) - 4)"
     descriptions = texts.selectExpr(
         f"{parse_id('airport_seq_id')} AS airport_seq_id",

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from airledger.functions.dates import in_months, month_start
 from airledger.operators.months import months_of
-from airledger.session import run_together
+from airledger.session import materialize, run_together
 from airledger.sources.csv_lines import split_lines
 from airledger.warehouse.dimensions import load_dimensions
-from airledger.warehouse.fact import rejected_rows, resolve_versions
-from airledger.warehouse.quarantine import file_rejects
-from airledger.warehouse.staging import FIT, typed_rows
+from airledger.warehouse.fact import quarantine_refused, resolve_versions
+from airledger.warehouse.staging import is_dated_in, staged_dates, typed_rows
 from airledger.warehouse.statistics import update_statistics
 from airledger.warehouse.store import Warehouse
 
@@ -30,32 +29,38 @@ def backfill(warehouse: Warehouse, lines: DataFrame, months_per_commit: int = 24
     warehouse.setup()
     fact = warehouse.table("fact_flight")
     staged = warehouse.land(split_lines(lines))
+    counts = staged_dates(staged).groupBy(month_start()).agg(F.sum("count").alias("staged_rows"))
+    counts = materialize(counts)
+    staged_months = months_of(counts, "month_start")
+    finished = months_of(fact.read(staged_months))
+    pending = staged.where(~is_dated_in(finished))
     _, versions = run_together(
         warehouse.spark,
         lambda: load_dimensions(warehouse, staged),
-        lambda: resolve_versions(typed_rows(staged)),
+        lambda: resolve_versions(typed_rows(pending)),
     )
+    quarantine_refused(warehouse, pending, versions)
 
-    staged_months = months_of(versions.distinct)
-    finished = months_of(fact.read(staged_months))
-    skipped = F.coalesce(in_months("flight_date", finished), F.lit(False))
-    rejects = rejected_rows(staged, versions.conflicts).where(~skipped)
-    file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights")
-
+    accepted = versions.where("NOT conflict")
     for months in batched(sorted(set(staged_months) - set(finished)), months_per_commit):
-        fact.replace_months(versions.accepted.where(in_months("flight_date", months)), months)
+        fact.replace_months(accepted.where(in_months("flight_date", months)), months)
         log.info("backfilled %s to %s", months[0], months[-1])
     update_statistics(warehouse)
 
-    conflicts = versions.conflicts.withColumn("conflict", F.lit(True))
-    outcomes = versions.distinct.join(conflicts, "flight_key", "left").withColumns(
-        {"skipped": skipped, "loaded": ~skipped & F.expr(f"{FIT} AND conflict IS NULL")}
+    loaded = accepted.groupBy(month_start()).agg(
+        F.expr("sum(copies - 1) AS repeated_rows"),
+        F.count("*").alias("loaded_rows"),
+        F.bit_xor("flight_key").alias("key_xor"),
     )
-    return outcomes.groupBy(month_start()).agg(
-        F.expr("sum(copies) AS staged_rows"),
-        F.expr("sum(if(skipped, copies, 0)) AS skipped_rows"),
-        F.expr("sum(if(skipped OR loaded, 0, copies)) AS quarantined_rows"),
-        F.expr("sum(if(loaded, copies - 1, 0)) AS repeated_rows"),
-        F.expr("count_if(loaded) AS loaded_rows"),
-        F.expr("bit_xor(if(loaded, flight_key, 0)) AS key_xor"),
+    skipped = F.when(in_months("month_start", finished), F.col("staged_rows"))
+    return (
+        counts.withColumn("skipped_rows", skipped)
+        .join(loaded, "month_start", "left")
+        .fillna(0)
+        .selectExpr(
+            *counts.columns,
+            "skipped_rows",
+            "staged_rows - skipped_rows - repeated_rows - loaded_rows AS quarantined_rows",
+            *loaded.columns[1:],
+        )
     )

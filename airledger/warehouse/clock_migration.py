@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import parsing
-from airledger.schemas import FACT_COLUMNS
+from airledger.session import run_together
 from airledger.warehouse.quarantine import WHEELS_RULE, as_json, file_rejects
-from airledger.warehouse.staging import CLOCK_SOURCES, MEASURES, MISSING_KEY, UNDATED, typed
+from airledger.warehouse.staging import CLOCK_SOURCES, MEASURES, REQUIRED, SOURCES, parsed
 from airledger.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,14 +34,15 @@ def clock_failure_counts() -> list[Column]:
 
 def build_early_fact(warehouse: Warehouse, staged: DataFrame) -> None:
     """Store the staged rows that have a date and all keys, numbered, with their clocks as text."""
-    early = (
-        {name: f"{parsing.parse_unrounded_measure(name)} AS {name}" for name in MEASURES}
-        | {"tail_number": f"{parsing.empty_as_null('trim(tail_number)')} AS tail_number"}
-        | CLOCK_SOURCES
+    values = (
+        {name: parsed(name) for name in SOURCES if name not in CLOCK_SOURCES}
+        | {name: parsing.parse_unrounded_measure(name) for name in MEASURES}
+        | {"tail_number": parsing.empty_as_null("trim(tail_number)")}
     )
-    values = (early.get(name) or typed(name) for name in FACT_COLUMNS[1:])
-    rows = staged.selectExpr(*values).where(f"NOT ({UNDATED} OR {MISSING_KEY})")
-    warehouse.table(EARLY_FACT).replace(rows.selectExpr("monotonically_increasing_id() AS row_id", "*"))
+    keyed = staged.where(" AND ".join(f"{parsed(name)} IS NOT NULL" for name in REQUIRED))
+    row_id = "monotonically_increasing_id() AS row_id"
+    rows = keyed.selectExpr(row_id, *parsing.projection(values), *CLOCK_SOURCES.values())
+    warehouse.table(EARLY_FACT).replace(rows)
 
 
 def migrate_clocks(warehouse: Warehouse) -> DataFrame:
@@ -59,7 +60,12 @@ def migrate_clocks(warehouse: Warehouse) -> DataFrame:
     lost = " + ".join(f"int({parsing.unreadable_clock(text)})" for text in _COUNTERS)
     clocks = (f"{parsing.parse_clock(text)} AS {name}" for name, text in CLOCK_SOURCES.items())
     both = early.selectExpr("*", *clocks, f"{lost} AS failed_clocks")
-    log.warning("unreadable clocks: %s", early.agg(*clock_failure_counts()).first().asDict())
-    rejects = both.selectExpr(f"{WHEELS_RULE} AS failed_rule", f"{as_json('struct(*)')} AS row_data")
-    file_rejects(warehouse.table("bad_rows"), rejects.dropna(), EARLY_FACT)
+    rejects = both.selectExpr(f"{WHEELS_RULE} AS failed_rule", f"{as_json('struct(*)')} row_data")
+    rejects = rejects.where("failed_rule IS NOT NULL")
+    failures, _ = run_together(
+        warehouse.spark,
+        early.agg(*clock_failure_counts()).first,
+        lambda: file_rejects(warehouse.table("bad_rows"), rejects, EARLY_FACT),
+    )
+    log.warning("unreadable clocks: %s", failures.asDict())
     return table.replace(both.drop(*_COUNTERS))

@@ -17,7 +17,7 @@ from airledger.operators.merging import merge
 from airledger.schemas import CARRIER_REFERENCE
 from airledger.session import materialize, run_together
 from airledger.sources.versioned import Appended
-from airledger.warehouse.staging import airport_mentions, typed, typed_rows
+from airledger.warehouse.staging import airport_mentions, staged_dates, typed, typed_rows
 from airledger.warehouse.store import DIMENSIONS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,8 +43,7 @@ def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 def load_dates(warehouse: Warehouse, staged: DataFrame) -> Appended:
     """Add every missing day from the first to the last staged date, with flights or without."""
-    dates = typed_rows(staged, "flight_date")
-    first, last = dates.agg(F.min("flight_date"), F.max("flight_date")).first()
+    first, last = staged_dates(staged).agg(F.min("flight_date"), F.max("flight_date")).first()
     if first is None:
         raise NoValidDates("staging holds no valid flight date")
     return _add_missing(warehouse, "dim_date", calendar(warehouse.spark, first, last))
@@ -75,7 +74,6 @@ def load_airports(warehouse: Warehouse, staged: DataFrame) -> Appended:
     attributes = ("iata", "city_name", "state_fips", "state_name")
     airports = (
         airport_mentions(staged, "airport_id", *attributes)
-        .distinct()
         .groupBy(F.expr(parse_id("airport_id")).alias("airport_id"))
         .agg(*(F.max(name).alias(name) for name in attributes))
         .withColumn("state_fips", F.expr(parse_integer("state_fips", "smallint")))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.errors import ConstraintViolation, NoRowsForMonth
-from airledger.functions.dates import date_literal
+from airledger.functions.dates import date_literal, in_months
 from airledger.operators.months import months_of
 from airledger.schemas import FACT_COLUMNS
 from airledger.session import materialize, run_together
+from airledger.sources.versioned import Table
 from airledger.warehouse.constraints import ENFORCED_REFERENCES, FAULTS, month_faults, orphans
 from airledger.warehouse.quarantine import (
     CONFLICT_RULE,
@@ -20,7 +21,14 @@ from airledger.warehouse.quarantine import (
     file_rejects,
     first_broken,
 )
-from airledger.warehouse.staging import FIT, FIT_COLUMNS, SOURCE_ROW, typed_rows
+from airledger.warehouse.staging import (
+    FIT,
+    FIT_COLUMNS,
+    SOURCE_ROW,
+    is_dated_in,
+    parsed,
+    typed_rows,
+)
 from airledger.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,19 +41,9 @@ class MonthLoad(NamedTuple):
     flights: int
 
 
-class Versions(NamedTuple):
-    """Typed rows reduced to distinct versions with their `copies`, and the keys in conflict."""
-
-    distinct: DataFrame
-    conflicts: DataFrame
-
-    @property
-    def accepted(self) -> DataFrame:
-        """The fit flights of which there is exactly one version."""
-        return self.distinct.where(FIT).join(self.conflicts, "flight_key", "left_anti")
-
-
-def load_month(warehouse: Warehouse, staged: DataFrame, month: date, force=False) -> MonthLoad:
+def load_month(
+    warehouse: Warehouse, staged: DataFrame, month: date, force: bool = False
+) -> MonthLoad:
     """Store the staged flights dated in `month`, all or none. Load the dimensions first.
 
     A month that already has flights is skipped, or with `force` replaced. Everything is checked
@@ -53,7 +51,7 @@ def load_month(warehouse: Warehouse, staged: DataFrame, month: date, force=False
     breaks a constraint raises `ConstraintViolation`.
     """
     fact = warehouse.table("fact_flight")
-    batch = typed_rows(staged).where(F.trunc("flight_date", "month") == date_literal(month))
+    batch = staged.where(is_dated_in([month]))
     no_rows = NoRowsForMonth(f"staging has no rows for {month:%Y-%m}")
     if not force and not fact.read([month]).isEmpty():
         if batch.isEmpty():
@@ -61,10 +59,11 @@ def load_month(warehouse: Warehouse, staged: DataFrame, month: date, force=False
         log.info("%s is already loaded", f"{month:%Y-%m}")
         return MonthLoad("skipped", 0)
 
+    keys = typed_rows(batch, "flight_key", *FIT_COLUMNS)
     faults, strangers = run_together(
         warehouse.spark,
-        lambda: month_faults(batch).collect(),
-        lambda: orphans(batch, warehouse.read, ENFORCED_REFERENCES).take(5),
+        lambda: month_faults(keys).collect(),
+        lambda: orphans(keys, warehouse.read, ENFORCED_REFERENCES).take(5),
     )
     if not faults:
         raise no_rows
@@ -73,61 +72,82 @@ def load_month(warehouse: Warehouse, staged: DataFrame, month: date, force=False
     if problems:
         raise ConstraintViolation(f"{month:%Y-%m} refused: {', '.join(problems)}")
 
-    fact.replace_months(batch, [month])
+    fact.replace_months(typed_rows(batch), [month])
     log.info("%s loaded with %d flights", f"{month:%Y-%m}", faults[0].staged_rows)
     return MonthLoad("loaded", faults[0].staged_rows)
 
 
-def resolve_versions(flights: DataFrame) -> Versions:
-    """Tell repeats of a typed row from different rows under one key.
+def resolve_versions(flights: DataFrame) -> DataFrame:
+    """One stored row per key of the fit `flights`, with its `copies` and whether they `conflict`.
 
-    Both steps are aggregations that combine within each task first, so a flight delivered a
-    billion times, in one version or in many, never gathers in one place.
+    The rows of a key are all equal exactly if their least equals their greatest. Both combine
+    within each task first, so a flight delivered a billion times, in one version or in many,
+    never gathers in one place. The rows in conflict lie from flight_date to `last_date`.
     """
-    distinct = materialize(flights.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies")))
-    conflicts = distinct.where(FIT).groupBy("flight_key").count().where("count > 1")
-    return Versions(distinct, materialize(conflicts.select("flight_key")))
-
-
-def rejected_rows(staged: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Staged rows that are unfit or hold a key in `conflicts`: flight_date, rule and JSON."""
-    rows = typed_rows(staged, "flight_key", *FIT_COLUMNS, source_row=SOURCE_ROW)
-    flagged = rows.join(conflicts.withColumn("conflict", F.lit(True)), "flight_key", "left")
-    return flagged.selectExpr(
-        "flight_date",
-        f"{first_broken(FITNESS_RULES | {CONFLICT_RULE: 'conflict'})} AS failed_rule",
-        f"{as_json('source_row')} AS row_data",
-    ).where("failed_rule IS NOT NULL")
+    # Unfit rows are dropped by the aggregation; a filter before it would parse their keys twice.
+    row = F.when(F.expr(FIT), F.struct(*FACT_COLUMNS[1:]))
+    keys = (
+        flights.select("flight_key", row.alias("row"))
+        .groupBy("flight_key")
+        .agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count("row").alias("copies"))
+    )
+    verdict = ("copies", "low <> high AS conflict", "high.flight_date AS last_date")
+    return materialize(keys.where("copies > 0").selectExpr("flight_key", "low.*", *verdict))
+
+
+def quarantine_refused(warehouse: Warehouse, staged: DataFrame, versions: DataFrame) -> None:
+    """File the staged rows that are unfit, or whose key is in conflict in `versions`."""
+    conflicts = versions.where("conflict")
+    conflicts = materialize(conflicts.select("flight_key", "conflict", "flight_date", "last_date"))
+    period = conflicts.agg(F.min("flight_date"), F.max("last_date")).first()
+    in_period = F.expr(parsed("flight_date")).between(*map(date_literal, period))
+    rule = f"coalesce(unfit, if(conflict, '{CONFLICT_RULE}', NULL))"
+    rejects = (
+        staged.withColumn("unfit", F.expr(first_broken(FITNESS_RULES)))
+        .where(F.col("unfit").isNotNull() | in_period)
+        .withColumn("flight_key", F.expr(parsed("flight_key")))
+        .join(conflicts.select("flight_key", "conflict"), "flight_key", "left")
+        .selectExpr(f"{rule} AS failed_rule", f"{as_json(SOURCE_ROW)} AS row_data")
+        .where("failed_rule IS NOT NULL")
+    )
+    file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights")
 
 
 def upsert(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge staged flights into the fact by key, in one commit. Load the dimensions first.
 
     Unfit and conflicting rows go to quarantine. Of the history, only keys and dates are scanned;
-    only months in which something differs are rewritten. Returns flight_key and action for the
-    accepted flights: 'inserted', 'updated' or 'unchanged'.
+    only months in which something differs are rewritten. Returns flight_key, flight_date and
+    action for the accepted flights: 'inserted', 'updated' or 'unchanged'.
     """
     fact = warehouse.table("fact_flight")
     versions = resolve_versions(typed_rows(staged))
-    source = versions.accepted.drop("copies")
-
-    def compare() -> DataFrame:
-        matches = fact.read().join(source, "flight_key", "left_semi")
-        stored = fact.read(months_of(matches)).selectExpr("flight_key", "struct(*) AS stored")
-        same = " AND ".join(f"{name} <=> stored.{name}" for name in FACT_COLUMNS)
-        action = f"if(stored IS NULL, 'inserted', if({same}, 'unchanged', 'updated')) AS action"
-        joined = source.join(stored, "flight_key", "left")
-        return materialize(joined.selectExpr(*FACT_COLUMNS, action, "stored.flight_date AS was_on"))
-
-    rejects = rejected_rows(staged, versions.conflicts)
-    compared, _ = run_together(
-        warehouse.spark,
-        compare,
-        lambda: file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights"),
+    source = versions.where("NOT conflict").select(*FACT_COLUMNS)
+
+    def merge() -> DataFrame:
+        actions = _compare(fact, source)
+        changes = actions.where("action <> 'unchanged'")
+        months = months_of(changes.selectExpr("explode(array(flight_date, was_on)) AS flight_date"))
+        if months:
+            kept = fact.read(months).join(source, "flight_key", "left_anti")
+            fact.replace_months(kept.union(source.where(in_months("flight_date", months))), months)
+        return actions.drop("was_on")
+
+    actions, _ = run_together(
+        warehouse.spark, merge, lambda: quarantine_refused(warehouse, staged, versions)
+    )
+    return actions
+
+
+def _compare(fact: Table, source: DataFrame) -> DataFrame:
+    """Each source flight's action, and the date it `was_on` before, if the fact has its key."""
+    shared = months_of(fact.read().join(source, "flight_key", "left_semi"))
+    stored = fact.read(shared).selectExpr("flight_key", "struct(*) AS stored")
+    # A flight of another month cannot equal a stored one, so its values need not be shuffled.
+    values = F.when(in_months("flight_date", shared), F.struct(*FACT_COLUMNS)).alias("staged")
+    action = "if(stored IS NULL, 'inserted', if(stored <=> staged, 'unchanged', 'updated'))"
+    return materialize(
+        source.select("flight_key", "flight_date", values)
+        .join(stored, "flight_key", "left")
+        .selectExpr("flight_key", "flight_date", f"{action} AS action", "stored.flight_date was_on")
     )
-    changes = compared.where("action <> 'unchanged'")
-    months = months_of(changes.selectExpr("explode(array(flight_date, was_on)) AS flight_date"))
-    if months:
-        untouched = fact.read(months).join(changes, "flight_key", "left_anti")
-        fact.replace_months(untouched.union(changes.select(*FACT_COLUMNS)), months)
-    return compared.select("flight_key", "action")

@@ -1,51 +1,51 @@
 """An aircraft's itinerary: its flown legs in the order of their scheduled departure.
 
-No step sorts all the legs of one tail together. Legs are ordered within the tail's day, and days
-are stitched to each other where an analysis crosses midnight, so a placeholder tail that carries
-a large share of all flights is still spread over the whole cluster.
+A placeholder tail that carries a large share of all flights is still spread over the cluster; see
+`airledger.operators.skew`. Its legs are stored on the way, so callers name the columns they need.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import FLOWN
-from airledger.operators.sequences import find_runs, with_following
+from airledger.operators.sequences import find_runs, with_following, with_previous
+from airledger.schemas import ROUTE
 
-ORDER_IN_DAY = ("sched_dep_time", "flight_key")
+LEG_ORDER = ("flight_date", "sched_dep_time", "flight_key")
 
 
-def flown_legs(flights: DataFrame) -> DataFrame:
-    """The flights that a known aircraft really flew."""
-    return flights.where(f"tail_number IS NOT NULL AND {FLOWN}")
+def flown_legs(flights: DataFrame, *names: str) -> DataFrame:
+    """The flights that a known aircraft really flew, with tail, order, route and `names`."""
+    kept = dict.fromkeys(("tail_number", *LEG_ORDER, *ROUTE, *names))
+    return flights.where(f"tail_number IS NOT NULL AND {FLOWN}").select(*kept)
 
 
-def with_previous_in_day(flights: DataFrame, *fields: str) -> DataFrame:
-    """Flown legs with `previous`, the `fields` of the leg just before on the same day, or null."""
-    in_day = Window.partitionBy("tail_number", "flight_date").orderBy(*ORDER_IN_DAY)
-    return flown_legs(flights).withColumn("previous", F.lag(F.struct(*fields)).over(in_day))
+def with_previous_leg(legs: DataFrame, *fields: str) -> DataFrame:
+    """Legs with `previous`, the `fields` of the leg just before, however much earlier."""
+    return with_previous(legs, "tail_number", LEG_ORDER, fields)
 
 
-def with_inbound(flights: DataFrame, *fields: str) -> DataFrame:
-    """Flown legs with `inbound`: the same day's leg just before, if it landed at this origin."""
-    legs = with_previous_in_day(flights, "dest_airport_id", *fields)
-    inbound = F.expr("if(previous.dest_airport_id = origin_airport_id, previous, NULL)")
-    return legs.withColumn("inbound", inbound).drop("previous")
+def with_next_leg(legs: DataFrame, *fields: str) -> DataFrame:
+    """Legs with `following`, the `fields` of the next leg, however much later."""
+    return with_following(legs, "tail_number", LEG_ORDER, fields)
 
 
-def with_next_leg(flights: DataFrame, *fields: str) -> DataFrame:
-    """Flown legs with `following`, the `fields` of the next leg, however much later."""
-    return with_following(flown_legs(flights), "tail_number", "flight_date", ORDER_IN_DAY, fields)
+def with_inbound(legs: DataFrame, *fields: str) -> DataFrame:
+    """Legs with `inbound`: the leg just before, if it is of that day and landed at this origin."""
+    paired = with_previous_leg(legs, "flight_date", "dest_airport_id", *fields)
+    connects = "previous.flight_date = flight_date AND previous.dest_airport_id = origin_airport_id"
+    return paired.withColumn("inbound", F.expr(f"if({connects}, previous, NULL)")).drop("previous")
 
 
 def leg_runs(
-    flights: DataFrame,
+    legs: DataFrame,
     continues: Callable[[Column, Column], Column],
     first: Sequence[str],
     last: Sequence[str],
     totals: Sequence[str] = (),
+    keep_singles: bool = True,
 ) -> DataFrame:
-    """The runs of consecutive flown legs; see `find_runs`."""
-    legs = flown_legs(flights)
-    return find_runs(legs, "tail_number", "flight_date", ORDER_IN_DAY, continues, first, last, totals)
+    """The runs of consecutive legs; see `find_runs`."""
+    return find_runs(legs, "tail_number", LEG_ORDER, continues, first, last, totals, keep_singles)

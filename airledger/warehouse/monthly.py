@@ -6,14 +6,16 @@ same month again.
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from airledger.errors import BadArchive, LoadError
-from airledger.sources.archives import Archive, extract_archives, list_archives
+from airledger.session import run_together
+from airledger.sources.archives import ARCHIVE_NAME, Archive, extract_archives, list_archives
 from airledger.sources.csv_lines import read_lines, split_lines
 from airledger.warehouse.dimensions import load_dimensions
 from airledger.warehouse.fact import load_month
@@ -22,6 +24,8 @@ from airledger.warehouse.store import DIMENSIONS, Warehouse
 
 log = logging.getLogger(__name__)
 
+_Members = dict[date, list[Row]]
+
 
 @dataclass
 class MonthReport:
@@ -35,29 +39,42 @@ class MonthReport:
 
 
 def load_archives(
-    warehouse: Warehouse, folder: str, year: int, month: int, force: bool = False
+    warehouse: Warehouse,
+    folder: str,
+    year: int,
+    month: int,
+    force: bool = False,
+    pattern: str = ARCHIVE_NAME,
 ) -> MonthReport:
-    """Load one month from its archives in `folder`; raise a `LoadError` if it is refused."""
+    """Load one month from its archives in `folder`; raise a `LoadError` if it is refused.
+
+    `pattern` matches the name of an archive, with year and month as its first two groups.
+    """
     warehouse.setup()
     report = MonthReport(date(year, month, 1))
-    staged = _stage(warehouse, folder, list_archives(warehouse.spark, folder), report.month)
-    _load(warehouse, staged, report, force)
+    archives = list_archives(warehouse.spark, folder, pattern)
+    members = _unpack(warehouse, folder, [each for each in archives if each.month == report.month])
+    _load(warehouse, _land(warehouse, members, report.month), report, force)
     update_statistics(warehouse)
     return report
 
 
-def load_all_archives(warehouse: Warehouse, folder: str, force: bool = False) -> list[MonthReport]:
+def load_all_archives(
+    warehouse: Warehouse, folder: str, force: bool = False, pattern: str = ARCHIVE_NAME
+) -> list[MonthReport]:
     """Load every month that has archives in `folder`, in calendar order.
 
-    A refused month is logged as an error and reported, and does not hold up the later ones.
+    A refused month is logged as an error and reported, and does not hold up the later ones. One
+    archive cannot be shared among tasks, so those of all months are unpacked together, up front.
     Statistics depend only on the final fact, so they are updated once, at the end.
     """
     warehouse.setup()
-    archives = list_archives(warehouse.spark, folder)
-    reports = [MonthReport(month) for month in sorted({each.month for each in archives} - {None})]
+    archives = [each for each in list_archives(warehouse.spark, folder, pattern) if each.month]
+    members = _unpack(warehouse, folder, archives)
+    reports = [MonthReport(month) for month in sorted({each.month for each in archives})]
     for report in reports:
         try:
-            _load(warehouse, _stage(warehouse, folder, archives, report.month), report, force)
+            _load(warehouse, _land(warehouse, members, report.month), report, force)
         except LoadError as error:
             log.error("%s", error)
             report.status = error.status
@@ -77,21 +94,28 @@ def load_staged(
     return report
 
 
-def _stage(warehouse: Warehouse, folder: str, archives: Sequence[Archive], month: date) -> DataFrame:
-    """Unpack the month's archives and land their .csv members."""
-    target = f"{warehouse.path}/extracted/{month:%Y-%m}-{uuid.uuid4().hex}"
-    own = [archive for archive in archives if archive.month == month]
-    listing = extract_archives(warehouse.spark, folder, own, target)
+def _unpack(warehouse: Warehouse, folder: str, archives: Sequence[Archive]) -> _Members:
+    """Unpack the archives; returns each month's .csv members and unreadable archives."""
+    target = f"{warehouse.path}/extracted/{uuid.uuid4().hex}"
+    listing = extract_archives(warehouse.spark, folder, archives, target)
+    months = {archive.name: archive.month for archive in archives}
+    members = defaultdict(list)
     # One row per file, as in the listing that precedes any scan.
-    files = listing.where("status = 'unreadable' OR endswith(member_name, '.csv')").collect()
-    damaged = sorted(file.archive_name for file in files if file.status == "unreadable")
+    for file in listing.where("status = 'unreadable' OR endswith(member_name, '.csv')").collect():
+        members[months[file.archive_name]].append(file)
+    return members
+
+
+def _land(warehouse: Warehouse, members: _Members, month: date) -> DataFrame:
+    damaged = sorted(file.archive_name for file in members[month] if file.status == "unreadable")
     if damaged:
         raise BadArchive(f"{month:%Y-%m} refused: cannot unpack {', '.join(damaged)}")
-    lines = read_lines(warehouse.spark, [file.member_path for file in files])
+    lines = read_lines(warehouse.spark, [file.member_path for file in members[month]])
     return warehouse.land(split_lines(lines))
 
 
 def _load(warehouse: Warehouse, staged: DataFrame, report: MonthReport, force: bool) -> None:
-    report.staged_rows = staged.count()
-    report.members_added = load_dimensions(warehouse, staged)
+    report.staged_rows, report.members_added = run_together(
+        warehouse.spark, staged.count, lambda: load_dimensions(warehouse, staged)
+    )
     report.status, report.flights_added = load_month(warehouse, staged, report.month, force)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from airledger.functions.parsing import unreadable_clock
 from airledger.session import materialize
 from airledger.sources.versioned import Table
-from airledger.warehouse.staging import LONG_TAIL, MISSING_KEY, UNDATED
+from airledger.warehouse.staging import LONG_TAIL, REQUIRED, parsed
 
-# Rule name -> the condition on a typed row that breaks it.
+# Rule name -> the condition on a staged row that breaks it; none is ever null.
 FITNESS_RULES = {
-    "unparseable FlightDate": UNDATED,
-    "missing key": MISSING_KEY,
+    "unparseable FlightDate": f"{parsed('flight_date')} IS NULL",
+    "missing key": " OR ".join(f"{parsed(name)} IS NULL" for name in REQUIRED[1:]),
     "tail too long": LONG_TAIL,
 }
 CONFLICT_RULE = "conflicting versions"

@@ -8,35 +8,34 @@ from airledger.schemas import FACT_COLUMNS, RAW_COLUMNS
 from airledger.session import materialize, run_together
 from airledger.warehouse.dimensions import load_dimensions
 from airledger.warehouse.quarantine import FITNESS_RULES, WHEELS_RULE, as_json, file_rejects
-from airledger.warehouse.staging import FIT, FIT_COLUMNS, SOURCE_ROW, typed_rows
+from airledger.warehouse.staging import FIT, SOURCE_ROW, typed_rows
 from airledger.warehouse.store import Warehouse
 
-# Rule name -> the condition, on a typed row with its `source_row`, that breaks it.
+# Rule name -> the condition on a staged row that breaks it; none is ever null.
 ROUTING_RULES = FITNESS_RULES | {
-    "unknown tail": f"source_row.tail_number <=> '{parsing.UNKNOWN_TAIL}'",
-    "unparseable WheelsOff": parsing.unreadable_clock("source_row.wheels_off"),
-    "unparseable WheelsOn": parsing.unreadable_clock("source_row.wheels_on"),
+    "unknown tail": f"tail_number <=> '{parsing.UNKNOWN_TAIL}'",
+    "unparseable WheelsOff": parsing.unreadable_clock("wheels_off"),
+    "unparseable WheelsOn": parsing.unreadable_clock("wheels_on"),
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def route_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Quarantine each staged row once per rule it breaks; store the rest as accepted_flights.
+    """Quarantine each staged row once per rule it breaks; type the rest into accepted_flights.
 
     Returns the rejected rows with their key and their date and tail as delivered.
     """
-    rows = typed_rows(staged, "flight_key", *FIT_COLUMNS, source_row=SOURCE_ROW)
     breaks_any = F.expr(" OR ".join(ROUTING_RULES.values()))
     broken = ", ".join(f"if({test}, {name!r}, NULL)" for name, test in ROUTING_RULES.items())
-    rejects = rows.where(breaks_any).selectExpr(
-        f"explode(array_compact(array({broken}))) AS failed_rule",
-        "flight_key",
-        "source_row.flight_date AS flight_date_text",
-        "source_row.tail_number AS tail_text",
-        f"{as_json('source_row')} AS row_data",
-    )
-    accepted = rows.where(~breaks_any).select("source_row.*")
+    shown = {
+        "flight_date_text": "flight_date",
+        "tail_text": "tail_number",
+        "row_data": as_json(SOURCE_ROW),
+    }
+    rejects = typed_rows(staged.where(breaks_any), "flight_key", rules=f"array({broken})", **shown)
+    rejects = rejects.selectExpr("explode(array_compact(rules)) failed_rule", "flight_key", *shown)
+    accepted = typed_rows(staged.where(~breaks_any))
     filed, _ = run_together(
         warehouse.spark,
         lambda: file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights"),

@@ -4,10 +4,14 @@ A *staged* row is a landed row that is no header and not blank, with empty text
 row is a staged row in the columns of the fact. A typed row is *fit* if the fact would accept it.
 """
 
+from collections.abc import Collection, Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import parsing
+from airledger.functions.dates import date_literal
 from airledger.schemas import AIRPORT_FIELDS, FACT_COLUMNS, FACT_FLIGHT, RAW_COLUMNS, SMALLINT
 from airledger.sources.tables import read_table
 
@@ -45,14 +49,13 @@ PARSERS = {
 
 # What tells one scheduled flight from another; scheduled_hhmm is the clock read as an integer.
 NATURAL_KEY = ("flight_date", "carrier_id", "flight_number", "origin_airport_id", "scheduled_hhmm")
-_FLIGHT_KEY = parsing.hash_key("replace(CAST(flight_date AS string), '-')", *NATURAL_KEY[1:])
 
 # Conditions on typed rows; none is ever null.
-UNDATED = "flight_date IS NULL"
 MISSING_KEY = "(carrier_id IS NULL OR origin_airport_id IS NULL OR dest_airport_id IS NULL)"
 LONG_TAIL = f"coalesce(length(tail_number) > {MAX_TAIL_LENGTH}, false)"
-FIT = f"NOT ({UNDATED} OR {MISSING_KEY} OR {LONG_TAIL})"
-FIT_COLUMNS = ("flight_date", "carrier_id", "origin_airport_id", "dest_airport_id", "tail_number")
+FIT = f"NOT (flight_date IS NULL OR {MISSING_KEY} OR {LONG_TAIL})"
+REQUIRED = ("flight_date", "carrier_id", "origin_airport_id", "dest_airport_id")
+FIT_COLUMNS = (*REQUIRED, "tail_number")
 
 # Conditions on landed rows.
 IS_HEADER = "lower(rtrim(yr)) = 'year'"
@@ -76,9 +79,28 @@ def read_staged(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return staged_rows(read_table(spark, data_dir, "raw_flights"), *names)
 
 
+def parsed(name: str) -> str:
+    """The SQL that reads a fact column, or a part of the natural key, from a staged row."""
+    if name == "flight_key":
+        return _flight_key(*map(parsed, NATURAL_KEY))
+    if name == "scheduled_hhmm":
+        return parsing.parse_integer("crs_dep_time")
+    return PARSERS[name](SOURCES[name])
+
+
 def typed(name: str) -> str:
-    """The SQL that reads the fact column `name` from a staged row."""
-    return f"{PARSERS[name](SOURCES[name])} AS {name}"
+    return f"{parsed(name)} AS {name}"
+
+
+def is_dated_in(months: Collection[date]) -> Column:
+    """Whether a staged row's date lies in one of `months`, whatever yr and mnth say; never null."""
+    month = F.trunc(F.expr(parsed("flight_date")), "month")
+    return F.coalesce(month.isin(*map(date_literal, months)), F.lit(False))
+
+
+def staged_dates(staged: DataFrame) -> DataFrame:
+    """The flight_date and `count` of each distinct date text, which is parsed only once."""
+    return staged.groupBy("flight_date").count().selectExpr(typed("flight_date"), "count")
 
 
 def typed_rows(staged: DataFrame, *names: str, **extras: str) -> DataFrame:
@@ -88,19 +110,25 @@ def typed_rows(staged: DataFrame, *names: str, **extras: str) -> DataFrame:
     """
     names = names or FACT_COLUMNS
     needed = dict.fromkeys((*names, *NATURAL_KEY) if "flight_key" in names else names)
-    values = [typed(name) for name in needed if name in SOURCES]
-    if "scheduled_hhmm" in needed:
-        values.append(f"{parsing.parse_integer('crs_dep_time')} AS scheduled_hhmm")
-    parsed = staged.selectExpr(*values, *(f"{sql} AS {name}" for name, sql in extras.items()))
-    output = (f"{_FLIGHT_KEY} AS flight_key" if name == "flight_key" else name for name in names)
-    return parsed.selectExpr(*output, *extras)
+    values = parsing.projection({name: parsed(name) for name in needed if name != "flight_key"})
+    more = (f"{sql} AS {name}" for name, sql in extras.items())
+    key = f"{_flight_key(*NATURAL_KEY)} AS flight_key"
+    output = (key if name == "flight_key" else name for name in names)
+    return staged.selectExpr(*values, *more).selectExpr(*output, *extras)
+
 
+def airport_mentions(staged: DataFrame, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The distinct text `fields` of origins and destinations, with their number of `mentions`.
 
-def airport_mentions(staged: DataFrame, *fields: str, keep: Column | None = None) -> DataFrame:
-    """Two rows per staged row, for its origin and its destination, with their text `fields`."""
+    `keep` names further staged columns that tell mentions apart.
+    """
     sides = (
         ", ".join(f"{AIRPORT_FIELDS[field].format(side=side)} AS {field}" for field in fields)
         for side in ("origin", "dest")
     )
-    both = F.expr("inline(array(struct({}), struct({})))".format(*sides))
-    return staged.select(both) if keep is None else staged.select(keep, both)
+    both = staged.selectExpr(*keep, "inline(array(struct({}), struct({})))".format(*sides))
+    return both.groupBy(*keep, *fields).agg(F.count("*").alias("mentions"))
+
+
+def _flight_key(day: str, *numbers: str) -> str:
+    return parsing.hash_key(f"replace(CAST({day} AS string), '-')", *numbers)

@@ -2,50 +2,78 @@
 
 A member with flights takes the new values, nulls included. A member without keeps what it has,
 and no member is added here.
+
+Lifetime figures are sums of *usage*: what one aircraft flew for one carrier. A single flight is a
+usage, and so is a month. The loads keep usage per month in a table of its own, so that after a
+change they read only the changed months of the fact instead of the whole history.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.measures import joined_list, rounded_mean
+from airledger.functions.dates import in_months, month_start
+from airledger.functions.measures import FLOWN, joined_list, rounded_mean, totals
 from airledger.operators.merging import update_matched
 from airledger.session import run_together
 from airledger.warehouse.legs import flown_legs, leg_runs
 from airledger.warehouse.store import Warehouse
 
-
-def airframe_statistics(flights: DataFrame) -> DataFrame:
-    """Each aircraft's lifetime utilisation. Cancelled flights cause no wear and do not count."""
-    block_minutes = F.sum("actual_elapsed_time")
+# What one flown flight adds. Cancelled flights cause no wear and add nothing.
+_FLIGHT_USAGE = {
+    "first_flight_date": "flight_date",
+    "last_flight_date": "flight_date",
+    "total_flights": "1",
+    "timed_flights": "int(actual_elapsed_time IS NOT NULL)",
+    "total_block_minutes": "actual_elapsed_time",
+    "total_distance": "distance",
+}
+
+
+def flight_usage(flights: DataFrame) -> DataFrame:
+    """Each flight of a known aircraft as a usage."""
+    figures = (F.expr(f"if({FLOWN}, {sql}, NULL) AS {name}") for name, sql in _FLIGHT_USAGE.items())
+    known = flights.where("tail_number IS NOT NULL")
+    return known.select(month_start(), "carrier_id", "tail_number", *figures)
+
+
+def monthly_usage(warehouse: Warehouse) -> DataFrame:
+    """The stored usage per month, brought up to date with the months in which the fact changed."""
+    fact, usage = warehouse.table("fact_flight"), warehouse.table("airframe_usage")
+    counted = usage.marks.get("fact_version", 0)
+    if usage.exists and counted == fact.version:
+        return usage.read()
+    months = fact.months_changed_since(counted)
+    flights = flight_usage(fact.read(months))
+    current = flights.groupBy("month_start", "carrier_id", "tail_number").agg(*_added_up())
+    if months is not None:
+        current = current.union(usage.read().where(~in_months("month_start", months)))
+    return usage.replace(current, {"fact_version": fact.version})
+
+
+def airframe_statistics(usage: DataFrame) -> DataFrame:
+    """The lifetime utilisation of each aircraft that has flown."""
+    mean = rounded_mean(F.col("total_block_minutes"), F.col("timed_flights"))
     return (
-        flown_legs(flights)
+        usage.where("total_flights > 0")
         .groupBy("tail_number")
-        .agg(
-            F.min("flight_date").alias("first_flight_date"),
-            F.max("flight_date").alias("last_flight_date"),
-            F.count("*").cast("int").alias("total_flights"),
-            block_minutes.alias("total_block_minutes"),
-            F.sum("distance").alias("total_distance"),
-            rounded_mean(block_minutes, F.count("actual_elapsed_time")).alias(
-                "avg_block_minutes_per_cycle"
-            ),
-        )
+        .agg(*_added_up())
+        .withColumn("avg_block_minutes_per_cycle", mean)
+        .drop("timed_flights")
     )
 
 
-def carrier_fleets(flights: DataFrame) -> DataFrame:
+def carrier_fleets(usage: DataFrame) -> DataFrame:
     """Each carrier's sorted tail list and its length.
 
     Tails are made distinct first, so the list is as long as the fleet, not as the traffic.
     """
     return (
-        flights.select("carrier_id", "tail_number")
-        .dropna()
+        usage.select("carrier_id", "tail_number")
         .distinct()
         .groupBy("carrier_id")
         .agg(
             joined_list(F.sort_array(F.collect_list("tail_number"))).alias("tail_numbers"),
-            F.count("*").cast("int").alias("total_airframes"),
+            F.count("*").alias("total_airframes"),
         )
     )
 
@@ -53,39 +81,33 @@ def carrier_fleets(flights: DataFrame) -> DataFrame:
 def continuous_hops(flights: DataFrame) -> DataFrame:
     """Each aircraft's longest and mean run of legs that start where the one before ended."""
     runs = leg_runs(
-        flights,
+        flown_legs(flights),
         continues=lambda before, leg: before.dest_airport_id == leg.origin_airport_id,
         first=["origin_airport_id"],
         last=["dest_airport_id"],
     )
     return runs.groupBy("tail_number").agg(
-        F.max("length").cast("int").alias("max_continuous_hops"),
+        F.max("length").alias("max_continuous_hops"),
         rounded_mean(F.sum("length"), F.count("*")).alias("avg_continuous_hops"),
     )
 
 
-def update_airframe_statistics(warehouse: Warehouse) -> DataFrame:
-    return _update(warehouse, "dim_airframe", airframe_statistics(warehouse.read("fact_flight")))
-
-
-def update_carrier_statistics(warehouse: Warehouse) -> DataFrame:
-    return _update(warehouse, "dim_carrier", carrier_fleets(warehouse.read("fact_flight")))
-
-
-def update_continuous_hops(warehouse: Warehouse) -> DataFrame:
-    return _update(warehouse, "dim_airframe", continuous_hops(warehouse.read("fact_flight")))
+def update_dimension(warehouse: Warehouse, name: str, changes: DataFrame) -> DataFrame:
+    """Put the columns of `changes` into the members that it names, and return the dimension."""
+    table = warehouse.table(name)
+    return table.replace(update_matched(table.read(), changes, key=table.schema.names[0]))
 
 
 def update_statistics(warehouse: Warehouse) -> None:
     """Bring airframe and carrier statistics up to date after the fact has changed."""
-    warehouse.table("fact_flight")
+    usage = monthly_usage(warehouse)
     run_together(
         warehouse.spark,
-        lambda: update_airframe_statistics(warehouse),
-        lambda: update_carrier_statistics(warehouse),
+        lambda: update_dimension(warehouse, "dim_airframe", airframe_statistics(usage)),
+        lambda: update_dimension(warehouse, "dim_carrier", carrier_fleets(usage)),
     )
 
 
-def _update(warehouse: Warehouse, name: str, changes: DataFrame) -> DataFrame:
-    table = warehouse.table(name)
-    return table.replace(update_matched(table.read(), changes, key=table.schema.names[0]))
+def _added_up() -> list[Column]:
+    first, last, *amounts = _FLIGHT_USAGE
+    return [F.min(first).alias(first), F.max(last).alias(last), *totals(*amounts)]

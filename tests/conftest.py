@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from airledger.operators.skew import MAX_GROUP_ROWS_SETTING
 from airledger.session import get_session
 from airledger.warehouse.store import Warehouse
 from tests import made_up
@@ -49,3 +50,17 @@ def warehouse(spark, tmp_path) -> Warehouse:
     created = Warehouse(spark, tmp_path / "ware house")
     created.setup()
     return created
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Treat modest groups as too large for one task, and keep Spark from merging their slices."""
+    settings = {
+        MAX_GROUP_ROWS_SETTING: "120",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

@@ -30,6 +30,7 @@ NUMBER_TEXTS = (
     *("-5.99", "5.996", "5.994", "12.75", "0.004", "9.995", "10.00", "255.99", "256.00", "-1.00"),
     *("32767.99", "32767.995", "-32768.99", "-32769", "40000.00", "2147483647", "2147483648"),
     *("-2147483648", "9" * 45, "0" * 45 + "5", "1." + "0" * 45, "1,204.00", "1e2", "1.2.3", "."),
+    *("1５.00", "1５1", "1e2.00", "1.5.00", ".00", "-.00", "/.00", "1 1", "1\x7f", "9" * 45 + ".00"),
     *("-", "- 5", "5 .00", "\t5", "5\n", "５", "NA", "NaN", "5d", " ", "", None),
 )
 CLOCK_TEXTS = (

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ from airledger.warehouse.clock_migration import EARLY_FACT, build_early_fact, mi
 from airledger.warehouse.fact import load_month, upsert
 from airledger.warehouse.report_summary import rebuild_summary, refresh_summary
 from airledger.warehouse.staging import CLOCK_SOURCES, staged_rows
+from airledger.warehouse.statistics import update_statistics
 from airledger.warehouse.store import ALL_TABLES, US_CARRIERS, Warehouse
 from tests import made_up, plain
 from tests.compare import assert_same_rows, rows_of
@@ -170,6 +172,24 @@ def test_a_stopped_backfill_resumes_to_the_same_warehouse(spark, warehouse, tmp_
         assert_same_rows(resumed, expected)
 
 
+def test_statistics_read_only_changed_months_yet_cover_the_history(warehouse, stage):
+    def lifetime() -> tuple:
+        update_statistics(warehouse)
+        airframe = warehouse.read("dim_airframe").where("tail_number = 'N1'").first()
+        fleet = warehouse.read("dim_carrier").where("carrier_id = 1").first().tail_numbers
+        return airframe.total_flights, airframe.total_block_minutes, fleet
+
+    load(warehouse, stage(raw("2006-01-01")))
+    assert lifetime() == (1, 60, "N1")
+    for file in warehouse.read("fact_flight").inputFiles():
+        Path.from_uri(file).write_bytes(b"made-up damage, which any read of January would meet")
+
+    load(warehouse, stage(raw("2006-02-01"), raw("2006-02-02", tail_number="N2")), FEBRUARY)
+    assert lifetime() == lifetime() == (2, 120, "N1, N2")
+    load(warehouse, stage(raw("2006-02-01", actual_elapsed_time="10.00")), FEBRUARY, force=True)
+    assert lifetime() == (2, 70, "N1")
+
+
 def test_routing_accepts_or_files_each_row_once(warehouse, stage):
     twice_wrong = raw(number=2, tail_number="UNKNOW", wheels_on="2400")
     for rows in ([raw(), twice_wrong, twice_wrong], [raw(), twice_wrong, twice_wrong, raw(None)]):
@@ -178,7 +198,7 @@ def test_routing_accepts_or_files_each_row_once(warehouse, stage):
     assert len({row.quarantine_id for row in filed}) == 5
     assert filed[-1].failed_rule == "unparseable FlightDate"
     assert json.loads(filed[0].row_data) == {k: v for k, v in twice_wrong.items() if v}
-    assert rows_of(reopened(warehouse).read("accepted_flights")) == [raw()]
+    assert rows_of(reopened(warehouse).read("accepted_flights")) == [plain.typed_row(raw())]
 
 
 def test_replay_loads_a_flight_once_and_keeps_what_is_still_bad(warehouse, stage):

@@ -1,4 +1,4 @@
-"""The general operators against brute force, on groups that span many segments and slices."""
+"""The general operators against brute force, on whole groups and on groups cut into slices."""
 
 import random
 from itertools import groupby
@@ -11,7 +11,8 @@ from airledger.operators import quantiles
 from airledger.operators.graphs import fewest_timed_hops, follow_to_end, page_rank
 from airledger.operators.ranking import with_ranks, with_running_totals
 from airledger.operators.regression import controlled_slope, fit_plane
-from airledger.operators.sequences import find_runs, with_following
+from airledger.operators.sequences import find_runs, with_following, with_previous
+from airledger.operators.skew import SLICE, split_groups
 from airledger.schemas import BIGINT, DOUBLE, columns
 from airledger.session import local_frame
 
@@ -20,46 +21,61 @@ def numbers(spark, names: str, rows, kind=BIGINT):
     return local_frame(spark, rows, columns(**dict.fromkeys(names.split(), kind)))
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep Spark from merging the small partitions, as it could not on a large input."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+@pytest.fixture(params=["whole", "sliced"])
+def any_group_size(request):
+    if request.param == "sliced":
+        request.getfixturevalue("small_tasks")
 
 
 @pytest.fixture(scope="module")
 def events():
-    """Sorted (group, segment, position, value); group 0 is hot and group 9 a single row."""
+    """Sorted (group, segment, position, value).
+
+    Group 0 is hot, group 3 is a single long run within one segment, and group 9 a single row.
+    """
     rng = random.Random(3)
+    values = (1, 1, 1, 1, 2, None)
     rows = [
-        (rng.choice((0, 0, 0, 1, 2)), rng.randrange(60), position, rng.choice((1, 1, 1, 1, 2, None)))
+        (rng.choice((0, 0, 0, 1, 2)), rng.randrange(60), position, rng.choice(values))
         for position in range(500)
     ]
-    return sorted([*rows, (9, 0, 500, 1)], key=lambda row: row[:3])
+    rows += [(9, 0, 500, 1), *((3, 7, position, 2) for position in range(501, 651))]
+    return sorted(rows, key=lambda row: row[:3])
+
+
+def test_only_large_groups_are_sliced_and_evenly(spark, small_tasks, events):
+    rows = numbers(spark, "g segment position value", events)
+    ordinary, sliced = split_groups(rows, ["g"], ["segment", "position"])
+    assert {row.g for row in ordinary.collect()} == {1, 2, 9}
+    slices = [row[SLICE] for row in sorted(sliced.collect(), key=lambda row: row[:3])]
+    assert slices == sorted(slices) and len(slices) + ordinary.count() == len(events)
+    assert max(map(slices.count, slices)) < len(slices) / 3
 
 
-def test_following_crosses_segments(spark, events):
+@pytest.mark.parametrize(("operator", "step"), [(with_following, 1), (with_previous, -1)])
+def test_neighbours_cross_slices(spark, any_group_size, events, operator, step):
     rows = numbers(spark, "g segment position value", events)
-    paired = with_following(rows, "g", "segment", ["position"], ["position", "value"]).collect()
+    paired = operator(rows, "g", ["segment", "position"], ["position", "value"]).collect()
+    walked = events[::step]
     expected = {
-        row[2]: after[2:] if after and after[0] == row[0] else None
-        for row, after in zip(events, [*events[1:], None])
+        row[2]: beside[2:] if beside and beside[0] == row[0] else None
+        for row, beside in zip(walked, [*walked[1:], None])
     }
     assert len(paired) == len(events)
-    assert {row.position: row.following and tuple(row.following) for row in paired} == expected
+    assert {row.position: row[-1] and tuple(row[-1]) for row in paired} == expected
 
 
-def test_runs_cross_segments(spark, events):
+@pytest.mark.parametrize("keep_singles", [True, False])
+def test_runs_cross_slices(spark, any_group_size, events, keep_singles):
     runs = find_runs(
         numbers(spark, "g segment position value", events),
         "g",
-        "segment",
-        ["position"],
+        ["segment", "position"],
         continues=lambda before, row: before.value == row.value,
         first=["position", "value"],
         last=["position", "value"],
         totals=["value"],
+        keep_singles=keep_singles,
     )
     expected = []
     for _, members in groupby(events, key=lambda row: (row[0], row[3] or -row[2] - 1)):
@@ -67,10 +83,10 @@ def test_runs_cross_segments(spark, events):
         value = run[0][3]
         expected.append((run[0][0], run[0][2], run[-1][2], len(run), value and value * len(run)))
     found = runs.select("g", "first_position", "last_position", "length", "value").collect()
-    assert sorted(map(tuple, found)) == sorted(expected)
+    assert sorted(map(tuple, found)) == sorted(r for r in expected if keep_singles or r[3] > 1)
 
 
-def test_running_totals_cross_slices(spark, many_partitions, events):
+def test_running_totals_cross_slices(spark, any_group_size, events):
     rows = numbers(spark, "g segment position value", events)
     summed = with_running_totals(rows, ["g"], [F.desc("position")], ["segment"]).collect()
     assert len(summed) == len(events)
@@ -80,7 +96,7 @@ def test_running_totals_cross_slices(spark, many_partitions, events):
         assert row.running_segment == sum(peer[1] for peer in peers if peer[2] >= row.position)
 
 
-def test_ranks_share_ties_and_skip_nulls(spark, many_partitions, events):
+def test_ranks_share_ties_and_skip_nulls(spark, any_group_size, events):
     rows = numbers(spark, "g segment position value", events)
     ranked = with_ranks(rows, ["g"], {"low": F.col("value"), "high": -F.col("segment")}).collect()
     assert len(ranked) == len(events)

@@ -4,8 +4,23 @@ import pytest
 
 from airledger import sql
 from airledger.catalog import QUERIES
+from airledger.operators.skew import MAX_GROUP_ROWS_SETTING
 from tests.compare import assert_same_table, duckdb_result
 
+# Query -> a limit on group size under which some groups of the awkward tables are sliced.
+SLICING = {
+    "aircraft_turnarounds": 120,
+    "airframe_wear_ranking": 3,
+    "airport_turnaround_summary": 120,
+    "continuous_hops_update": 120,
+    "delay_carryover_regression": 120,
+    "delay_chain_roots": 120,
+    "delay_concentration": 10,
+    "late_aircraft_propagation": 120,
+    "utc_turnarounds": 80,
+    "worst_routes": 10,
+}
+
 
 @pytest.mark.parametrize("name", sorted(sql.statement_files()))
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -14,3 +29,10 @@ def test_query_matches_its_sql(spark, request, name, tables):
     expected = duckdb_result(sql.statement(name), data_dir)
     assert expected.num_rows > 0 or tables == "empty_dir"
     assert_same_table(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", SLICING)
+def test_slicing_large_groups_changes_no_result(spark, awkward_dir, small_tasks, name):
+    spark.conf.set(MAX_GROUP_ROWS_SETTING, SLICING[name])
+    expected = duckdb_result(sql.statement(name), awkward_dir)
+    assert_same_table(QUERIES[name](spark, awkward_dir), expected)

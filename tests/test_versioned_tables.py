@@ -52,6 +52,18 @@ def test_adopted_files_are_hidden_by_month_but_never_changed(spark, opened, rows
     assert values(spark.read.parquet(str(tmp_path / "source"))) == [1, 2, 3]
 
 
+def test_a_table_tells_which_months_changed(opened, rows, tmp_path):
+    rows((JANUARY, 1), (FEBRUARY, 2)).write.parquet(str(tmp_path / "source"))
+    table = opened()
+    table.create([Part(str(tmp_path / "source"))])
+    table.replace_months(rows(), [FEBRUARY])
+    table.append(rows((MARCH, 3)))
+    changed = [table.months_changed_since(version) for version in range(4)]
+    assert changed == [None, [FEBRUARY, MARCH], [MARCH], []]
+    table.replace(table.read())
+    assert table.months_changed_since(3) is None
+
+
 def test_a_failed_write_changes_nothing(opened, rows):
     opened().append(rows((JANUARY, 1)))
     failing = rows((JANUARY, 2), (JANUARY, 3)).repartition(2)
