@@ -17,6 +17,7 @@ from airledger.plans.audits.keys import (
 )
 from airledger.plans.audits.values import (
     cancellation_code_profile,
+    conversion_losses,
     delay_cause_spot_check,
     diversion_shapes,
     flight_json_export,
@@ -34,6 +35,7 @@ __all__ = [
     "airport_seq_conflicts",
     "cancellation_code_profile",
     "carrier_code_reuse",
+    "conversion_losses",
     "delay_cause_spot_check",
     "diversion_shapes",
     "duplicate_flight_keys",

@@ -1,6 +1,7 @@
 """Profiles of the staged texts: how values are written, and what typing them would lose."""
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,14 @@ from airledger.session import scratch_folder
 from airledger.sources.json_arrays import write_json_arrays
 from airledger.warehouse.clock_migration import clock_failure_counts
 from airledger.warehouse.quarantine import as_json
-from airledger.warehouse.staging import CLOCK_SOURCES, MEASURES, SOURCES, read_staged, typed_rows
+from airledger.warehouse.staging import (
+    CLOCK_SOURCES,
+    MEASURES,
+    PARSERS,
+    SOURCES,
+    read_staged,
+    typed_rows,
+)
 
 # Spark reads and unpivots narrow rows several times faster per value than a row of 109 columns.
 _COLUMNS_PER_SCAN = 28
@@ -75,6 +83,24 @@ def numeric_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every text that the load turns into null, per source column of the fact, with its rows.
+
+    The load never fails on a value. These are the values on which a strict one would.
+    """
+    sources = defaultdict(list)
+    for name, source in SOURCES.items():
+        sources[PARSERS[name]].append(source)
+    is_lost = (
+        F.when(F.col("column_name").isin(names), F.expr(parse("text")).isNull())
+        for parse, names in sources.items()
+    )
+    texts = text_frequencies(read_staged(spark, data_dir), tuple(SOURCES.values()))
+    # Spark would move a test of the text alone before the count, and so parse every row.
+    lost_rows = F.when(F.coalesce(*is_lost), F.col("frequency")).alias("lost_rows")
+    return texts.select("column_name", "text", lost_rows).where("lost_rows > 0")
+
+
 def time_conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each of the four clock columns, the texts that conversion would lose."""
     staged = read_staged(spark, data_dir, *CLOCK_SOURCES.values())

@@ -1,5 +1,6 @@
 """Analyses that follow aircraft and carriers: use, turnarounds and inherited delay."""
 
+from airledger.plans.fleet.itineraries import airframe_operator_history, itinerary_breaks
 from airledger.plans.fleet.mergers import merged_carrier_reliability
 from airledger.plans.fleet.propagation import (
     delay_carryover_regression,
@@ -22,12 +23,14 @@ from airledger.plans.fleet.utilisation import (
 __all__ = [
     "aircraft_turnarounds",
     "airframe_cycles",
+    "airframe_operator_history",
     "airframe_wear_ranking",
     "airport_turnaround_summary",
     "carrier_fleet_roster",
     "carrier_station_fleet",
     "delay_carryover_regression",
     "delay_chain_roots",
+    "itinerary_breaks",
     "late_aircraft_propagation",
     "late_arrival_risk_model",
     "merged_carrier_reliability",

@@ -7,6 +7,7 @@ starts as the data folder's tables, and returns what it left there. The data fol
 from airledger.plans.loads.deliveries import (
     archive_extract,
     history_backfill,
+    landing_load,
     monthly_load_restart,
     monthly_warehouse_load,
 )
@@ -50,6 +51,7 @@ __all__ = [
     "fact_month_load",
     "fact_upsert",
     "history_backfill",
+    "landing_load",
     "monthly_load_restart",
     "monthly_warehouse_load",
     "quarantine_replay",

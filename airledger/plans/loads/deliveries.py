@@ -12,6 +12,7 @@ from airledger.errors import LoadError
 from airledger.schemas import BIGINT, DATE, STRING, columns
 from airledger.session import local_frame, scratch_folder
 from airledger.sources.archives import extract_archives, list_archives, named_month, save_downloads
+from airledger.sources.csv_lines import split_lines
 from airledger.sources.tables import read_table
 from airledger.sources.versioned import Table
 from airledger.warehouse.backfill import backfill
@@ -59,6 +60,15 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split delivered lines by position, refill the landing table, and return the staged view.
+
+    All 109 columns stay text. Headers and blank lines land too, but are not part of the view.
+    """
+    lines = read_table(spark, data_dir, "flight_csv_lines")
+    return Warehouse.working_copy(spark, data_dir, "raw_flights").land(split_lines(lines))
+
+
 def monthly_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each month's archives through landing, dimensions, fact and statistics.
 

@@ -1,12 +1,21 @@
 """The reporting layer: measures, benchmarks, rankings, causes and exports."""
 
-from airledger.plans.reports.benchmarks import cancellation_benchmark, carrier_airport_benchmark
+from airledger.plans.reports.benchmarks import (
+    cancellation_benchmark,
+    carrier_airport_benchmark,
+    mix_adjusted_carrier_ranking,
+)
 from airledger.plans.reports.causes import (
     delay_cause_attribution,
     delay_cause_coverage,
     dominant_cause_by_season,
     worst_cause_drilldown,
 )
+from airledger.plans.reports.disruptions import (
+    cancellation_reasons,
+    diversion_airports,
+    diversion_outcomes,
+)
 from airledger.plans.reports.distributions import (
     airport_delay_box,
     approx_delay_percentiles,
@@ -17,11 +26,11 @@ from airledger.plans.reports.kpis import (
     airport_role_performance,
     cancel_divert_gauges,
     dashboard_refresh,
-    diversion_outcomes,
     flights_year_over_year,
     holiday_performance,
     kpi_cards,
     on_time_performance,
+    sliced_kpi_cards,
 )
 from airledger.plans.reports.rankings import (
     delay_concentration,
@@ -37,17 +46,21 @@ __all__ = [
     "approx_fleet_counts",
     "cancel_divert_gauges",
     "cancellation_benchmark",
+    "cancellation_reasons",
     "carrier_airport_benchmark",
     "dashboard_refresh",
     "delay_cause_attribution",
     "delay_cause_coverage",
     "delay_concentration",
+    "diversion_airports",
     "diversion_outcomes",
     "dominant_cause_by_season",
     "flights_year_over_year",
     "holiday_performance",
     "kpi_cards",
+    "mix_adjusted_carrier_ranking",
     "on_time_performance",
+    "sliced_kpi_cards",
     "star_schema_export",
     "worst_airports",
     "worst_carriers",

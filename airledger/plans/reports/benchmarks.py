@@ -7,8 +7,9 @@ per carrier like any other airport.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.dates import year_of
-from airledger.functions.measures import FLOWN, rate, summarize
+from airledger.functions.dates import month_start, year_of
+from airledger.functions.measures import FLOWN, rate, summarize, totals
+from airledger.operators.ranking import rank_among
 from airledger.session import materialize
 from airledger.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def cancellation_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
             "*",
             F.try_divide("cancelled_flights", "all_carriers_cancelled").alias("cancellation_share"),
             rate("cancellation_rate"),
-            F.try_divide("all_carriers_cancelled", "all_carriers_flights").alias("all_carriers_rate"),
+            F.expr("all_carriers_cancelled / all_carriers_flights AS all_carriers_rate"),
         )
     )
 
@@ -56,3 +57,28 @@ def carrier_airport_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
         rate_within("carrier_id").alias("carrier_rate"),
         network.alias("network_rate"),
     )
+
+
+def mix_adjusted_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each year's carriers on departure punctuality, allowing for where and when they fly.
+
+    A carrier based at congested airports looks bad even if it beats everyone there. expected_rate
+    is what it would reach if each of its flights did as well as all flights from that airport in
+    that month. adjusted_rank orders by the `gap` to that, plain_rank by the rate; 1 is the worst.
+    """
+    flown = read_table(spark, data_dir, "fact_flight").where(FLOWN)
+    keys = [month_start(), "origin_airport_id", "carrier_id"]
+    peers = Window.partitionBy("month_start", "origin_airport_id")
+    usual = F.sum("on_time_departures").over(peers) / F.sum("flown").over(peers)
+    return (
+        summarize(flown, keys, "flown", "on_time_departures")
+        .withColumn("expected", F.col("flown") * usual)
+        .groupBy(year_of("month_start"), "carrier_id")
+        .agg(*totals("flown", "on_time_departures", "expected"))
+        .withColumn("expected_rate", F.expr("expected / flown"))
+        .select("yr", "carrier_id", "flown", rate("on_time_dep_rate"), "expected_rate")
+        # Rounded, so that the order in which tasks add up cannot break a tie.
+        .withColumn("gap", F.expr("round(on_time_dep_rate - expected_rate, 12)"))
+        .withColumn("plain_rank", rank_among(["yr"], F.col("on_time_dep_rate")))
+        .withColumn("adjusted_rank", rank_among(["yr"], F.col("gap")))
+    )

@@ -5,27 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.sources.tables import read_table
-from airledger.warehouse.star import AIRPORT_ATTRIBUTES, star_join
+from airledger.warehouse.star import star_join
 from airledger.warehouse.store import Warehouse
 
+EXPORTED = (
+    *("flight_key", "flight_date", "yr", "qtr", "day_name", "is_weekend"),
+    *("carrier_id", "airline_name"),
+    *("origin_iata", "origin_city_name", "origin_state_name"),
+    *("dest_iata", "dest_city_name", "dest_state_name"),
+    *("tail_number", "airframe_first_flight_date"),
+    *("dep_delay", "arr_delay", "cancelled", "diverted"),
+)
+
 
 def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every flight with the attributes that reports slice by, replacing the last export."""
-    export = star_join(partial(read_table, spark, data_dir)).select(
-        "flight_key",
-        "flight_date",
-        "yr",
-        "qtr",
-        "day_name",
-        "is_weekend",
-        "carrier_id",
-        "airline_name",
-        *(f"{side}_{name}" for side in ("origin", "dest") for name in AIRPORT_ATTRIBUTES),
-        "tail_number",
-        "airframe_first_flight_date",
-        "dep_delay",
-        "arr_delay",
-        "cancelled",
-        "diverted",
-    )
+    export = star_join(partial(read_table, spark, data_dir), EXPORTED).select(*EXPORTED)
     return Warehouse.working_copy(spark, data_dir).table("flight_export").replace(export)

@@ -1,5 +1,8 @@
 """Volume, punctuality, cancellation and diversion figures for the dashboard."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from airledger.operators.months import beside_prior_year
 from airledger.session import materialize
 from airledger.sources.tables import read_table
 from airledger.warehouse.dimensions import mark_holidays, with_holiday_flag
+from airledger.warehouse.star import star_join
 from airledger.warehouse.store import Warehouse
 
 _VOLUMES = ("flights", "flown", "cancelled_flights", "diverted_flights")
@@ -64,14 +68,19 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
         summarize(flights, [year_of(), "carrier_id"], *_VOLUMES, *_ON_TIME)
         .groupingSets([["yr", "carrier_id"], ["yr"]], "yr", "carrier_id")
         .agg(*totals(*_VOLUMES, *_ON_TIME))
-        .select("*", *map(rate, RATES))
-    )
-    year_before = Window.partitionBy("carrier_id", "kpi").orderBy("yr").rangeBetween(-1, -1)
-    return (
-        years.unpivot(["yr", "carrier_id"], list(_KPIS), "kpi", "cy")
-        .withColumn("py", F.max("cy").over(year_before))
-        .withColumn("yoy", F.expr("try_divide(cy - py, py)"))
     )
+    return _cards(years, ["carrier_id"])
+
+
+def sliced_kpi_cards(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("dest_state_name", "is_weekend")
+) -> DataFrame:
+    """The KPI cards per year for any slicers: fact columns or attributes of any dimension.
+
+    See `star_join` for the attributes' names. Flights that lack an attribute form a null slice.
+    """
+    flights = star_join(partial(read_table, spark, data_dir), by)
+    return _cards(summarize(flights, [year_of(), *by], *_VOLUMES, *_ON_TIME), by)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +125,9 @@ def cancel_divert_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ("flights", "cancelled_flights", "diverted_flights")
     quarter = F.quarter("flight_date").alias("qtr")
     airport = F.col("origin_airport_id").alias("airport_id")
+    flights = read_table(spark, data_dir, "fact_flight")
     return (
-        summarize(read_table(spark, data_dir, "fact_flight"), [year_of(), quarter, airport], *counts)
+        summarize(flights, [year_of(), quarter, airport], *counts)
         .join(read_table(spark, data_dir, "dim_airport"), "airport_id", "left")
         .groupBy("yr", "qtr", "state_name")
         .agg(*totals(*counts))
@@ -188,17 +198,12 @@ def holiday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def diversion_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per intended destination: whether diverted flights got there, how late, or how far off."""
-    extra_minutes = "int(div_actual_elapsed_time) - crs_elapsed_time"
-    diverted = read_table(spark, data_dir, "fact_flight").where("diverted")
-    return diverted.groupBy("dest_airport_id").agg(
-        F.count("*").alias("diverted_flights"),
-        F.expr("count_if(div_reached_dest) AS reached"),
-        F.expr("count_if(NOT div_reached_dest) AS not_reached"),
-        F.expr("count_if(div_reached_dest IS NULL) AS outcome_unknown"),
-        F.expr("count_if(div_airport_landings BETWEEN 2 AND 5) AS multi_stop"),
-        F.expr("avg(if(div_reached_dest, div_arr_delay, NULL)) AS mean_arr_delay"),
-        F.expr(f"avg(if(div_reached_dest, {extra_minutes}, NULL)) AS mean_extra_minutes"),
-        F.expr("avg(if(NOT div_reached_dest, div_distance, NULL)) AS mean_miles_short"),
+def _cards(years: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Yearly counts as one row per `kpi`: this year (cy), the year before (py) and the change."""
+    year_before = Window.partitionBy(*by, "kpi").orderBy("yr").rangeBetween(-1, -1)
+    return (
+        years.select("*", *map(rate, RATES))
+        .unpivot(["yr", *by], list(_KPIS), "kpi", "cy")
+        .withColumn("py", F.max("cy").over(year_before))
+        .withColumn("yoy", F.expr("try_divide(cy - py, py)"))
     )

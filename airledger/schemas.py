@@ -33,6 +33,8 @@ AIRPORT_FIELDS = {
     "wac": "{side}_wac",
 }
 
+DIVERSION_STOPS = range(1, 6)
+
 # The 109 fields of a delivered line, in file order.
 RAW_COLUMNS = (
     *"yr qtr mnth day_of_month day_of_week flight_date reporting_airline".split(),
@@ -49,7 +51,7 @@ RAW_COLUMNS = (
     "div_distance",
     *(
         f"div{stop}_{field}"
-        for stop in range(1, 6)
+        for stop in DIVERSION_STOPS
         for field in (
             *"airport airport_id airport_seq_id wheels_on".split(),
             *"total_gtime longest_gtime wheels_off tail_num".split(),

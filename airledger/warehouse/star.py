@@ -4,31 +4,44 @@ No join is hinted. Spark broadcasts a dimension only while its size allows it; b
 shuffles, and splits the partitions of hot keys.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-AIRPORT_ATTRIBUTES = ("iata", "city_name", "state_name")
+from airledger.schemas import TABLES
+from airledger.warehouse.constraints import REFERENCES
+
+# Fact column -> the prefix of its dimension's attributes. The one dimension that grows comes
+# first, so that a shuffle would move the narrowest rows.
+_PREFIXES = {
+    "tail_number": "airframe_",
+    "flight_date": "",
+    "carrier_id": "",
+    "origin_airport_id": "origin_",
+    "dest_airport_id": "dest_",
+}
+
+
+def star_join(read: Callable[[str], DataFrame], attributes: Collection[str]) -> DataFrame:
+    """Every flight with the named `attributes`; dimensions that supply none are not joined.
+
+    `read` gives a table by name. Calendar and carrier attributes go by their own names, the others
+    by role, as in airframe_total_flights, origin_iata and dest_state_name.
+    """
+    flights = read("fact_flight")
+    for column, prefix in _PREFIXES.items():
+        dimension, key = REFERENCES[column]
+        wanted = [name for name in TABLES[dimension].names[1:] if prefix + name in attributes]
+        if wanted:
+            named = (f"{name} AS {prefix}{name}" for name in wanted)
+            members = read(dimension).selectExpr(f"{key} AS {column}", *named)
+            flights = flights.join(members, column, "left")
+    return flights
 
 
 def with_airports(rows: DataFrame, airports: DataFrame, *attributes: str) -> DataFrame:
-    """Add origin_<attribute> and dest_<attribute> for the two airport ids of each row."""
+    """Add origin_<attribute> and dest_<attribute> to rows that have both airport ids."""
     for side in ("origin", "dest"):
         role = (f"{name} AS {side}_{name}" for name in ("airport_id", *attributes))
         rows = rows.join(airports.selectExpr(*role), f"{side}_airport_id", "left")
     return rows
-
-
-def star_join(read: Callable[[str], DataFrame]) -> DataFrame:
-    """Every flight with its aircraft, calendar, carrier and both airports; `read` gives a table."""
-    airframes = read("dim_airframe").selectExpr(
-        "tail_number", "first_flight_date AS airframe_first_flight_date"
-    )
-    # The one dimension that grows comes first, so that a shuffle would move the narrowest rows.
-    flights = (
-        read("fact_flight")
-        .join(airframes, "tail_number", "left")
-        .join(read("dim_date"), "flight_date", "left")
-        .join(read("dim_carrier").select("carrier_id", "airline_name"), "carrier_id", "left")
-    )
-    return with_airports(flights, read("dim_airport"), *AIRPORT_ATTRIBUTES)

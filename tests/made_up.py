@@ -199,6 +199,17 @@ def _awkward_staging(rng: random.Random) -> list[dict]:
             **texts,
         )
 
+    def stops(n: int) -> dict:
+        stop = f"div{1 + n % 5}"
+        return {
+            "div5_airport_id": "10",
+            f"{stop}_airport": ("CCC", "ccc", "")[n % 3],
+            f"{stop}_airport_id": ("30", " 030", "40", "x", "", None, "30")[n % 7],
+            f"{stop}_total_gtime": NUMBER_TEXTS[n],
+            f"{stop}_wheels_off": ("0900", "")[n % 2],
+            f"{stop}_tail_num": TAIL_TEXTS[n % len(TAIL_TEXTS)],
+        }
+
     months = ("2005-12", "2006-01", "2006-03")
     rows = [row(f"{month}-0{1 + n % 3}", n) for month in months for n in range(40)]
     march = rows[-40:]
@@ -215,6 +226,10 @@ def _awkward_staging(rng: random.Random) -> list[dict]:
         *(raw("2006-05-01", n, dest_airport_id=text) for n, text in enumerate(NUMBER_TEXTS)),
         raw("2006-05-02", dot_id_reporting_airline="43", iata_code_reporting_airline=None),
         raw("2006-05-03", dot_id_reporting_airline="1.00"),
+        *(
+            raw("2006-05-07", n, cancelled="1.00", cancellation_code="ABCDa "[n % 6], **stops(n))
+            for n in range(len(NUMBER_TEXTS))
+        ),
         raw("2006-05-04", yr=" "),
         raw("2006-05-05", yr=""),
         raw("2006-05-06", yr="YEAR  "),

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airledger.errors import BadArchive
-from airledger.plans.loads import archive_extract, monthly_warehouse_load
+from airledger.plans.loads import archive_extract, landing_load, monthly_warehouse_load
 from airledger.sources.archives import extract_archives, list_archives, save_downloads
 from airledger.sources.tables import read_table
 from airledger.warehouse.monthly import load_archives
@@ -62,6 +62,13 @@ def test_extraction_writes_exactly_the_listed_bytes_and_can_be_repeated(spark, a
         assert len(list(target.iterdir())) == len({row.archive_name for row in members})
 
 
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_landing_matches_lines_split_in_plain_python(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    landed = (plain.raw_row(line["line_text"]) for line in table(data_dir, "flight_csv_lines"))
+    assert_same_rows(rows_of(landing_load(spark, data_dir)), list(filter(plain.is_staged, landed)))
+
+
 @pytest.mark.parametrize("tables", FOLDERS)
 def test_monthly_load_matches_a_load_in_plain_python(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
