@@ -1,15 +1,17 @@
 """The command line: ``python -m airledger --help``."""
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from airledger.catalog import QUERIES
 from airledger.errors import LoadError
 from airledger.session import get_session
+from airledger.sources.archives import ARCHIVE_NAME
 from airledger.sources.csv_lines import read_lines, split_lines
 from airledger.warehouse.backfill import backfill
 from airledger.warehouse.dimensions import load_dimensions
@@ -22,90 +24,141 @@ from airledger.warehouse.store import Warehouse
 
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="airledger", description="A flight on-time warehouse.")
-    commands = root.add_subparsers(dest="command", required=True)
+    commands = root.add_subparsers(required=True)
 
-    def command(name: str, summary: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("warehouse", help="the warehouse folder")
+    def command(name: str, run: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        if on_warehouse:
+            sub.add_argument("warehouse", help="the warehouse folder")
         return sub
 
-    commands.add_parser("list", help="list the ready-made queries")
-
-    query = commands.add_parser("query", help="run a ready-made query")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name")
-    query.add_argument("data", help="a warehouse, or a folder of <table>.parquet")
-    query.add_argument("--out", help="a new folder for the result as Parquet; else it is shown")
-
-    setup = command("setup", "create the tables that are missing")
+    setup = command("setup", _setup)
     setup.add_argument("--adopt", help="start from the <table>.parquet files in this folder")
 
-    load = command("load", "load one month, or every month, from ZIP archives")
+    load = command("load", _load)
     load.add_argument("archives", help="the folder of downloaded archives")
     load.add_argument("--month", nargs=2, type=int, metavar=("YEAR", "MONTH"))
     load.add_argument("--force", action="store_true", help="replace months that are loaded")
+    load.add_argument(
+        "--pattern", default=ARCHIVE_NAME, help="archive names, with year and month as two groups"
+    )
 
-    for name, summary in (
-        ("backfill", "load the months that are missing from CSV files"),
-        ("upsert", "merge corrections and late rows from CSV files by flight key"),
-    ):
-        command(name, summary).add_argument("files", nargs="+", help="files, folders or patterns")
-
-    command("replay", "repair quarantined rows and load those that now pass")
-    return root
+    for sub in (command("backfill", _backfill), command("upsert", _upsert)):
+        sub.add_argument("files", nargs="+", help="files, folders or patterns")
+    command("replay", _replay)
+    command("list", _list, on_warehouse=False)
 
+    query = command("query", _query, on_warehouse=False)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name")
+    query.add_argument("data", help="a warehouse, or a folder of <table>.parquet")
+    query.add_argument("options", nargs="*", metavar="option=value", help="as shown by 'list'")
 
-def run(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Carry out a command and return its exit status."""
-    if args.command == "query":
-        result = QUERIES[args.name](spark, args.data)
-        if args.out:
-            result.write.parquet(args.out)
-        else:
-            _show(result)
-        return 0
-
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.command == "setup" and args.adopt:
-        warehouse.adopt(args.adopt)
-    warehouse.setup()
-    if args.command == "load":
-        if args.month:
-            reports = [load_archives(warehouse, args.archives, *args.month, args.force)]
-        else:
-            reports = load_all_archives(warehouse, args.archives, args.force)
-        for report in reports:
-            print(f"{report.month:%Y-%m} {report.status}, {report.flights_added} flights added")
-        return int(any(report.status not in ("loaded", "skipped") for report in reports))
-    if args.command == "backfill":
-        _show(backfill(warehouse, read_lines(spark, args.files)).orderBy("month_start"))
-    elif args.command == "upsert":
-        staged = warehouse.land(split_lines(read_lines(spark, args.files)))
-        load_dimensions(warehouse, staged)
-        _show(upsert(warehouse, staged).groupBy("action").count())
-        update_statistics(warehouse)
-    elif args.command == "replay":
-        _show(replay(warehouse).groupBy("outcome").count())
-        update_statistics(warehouse)
-    return 0
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    for sub in (query, sql):
+        sub.add_argument("--out", help="a new folder for the result as Parquet; else it is shown")
+    return root
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Carry out a command and return its exit status."""
     args = parser().parse_args(argv)
-    if args.command == "list":
-        for name, query in sorted(QUERIES.items()):
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
-        return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
     try:
-        return run(get_session(), args)
+        args.run(args)
     except LoadError as error:
         print(f"{error.status}: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _setup(args: argparse.Namespace) -> None:
+    """Create the tables that are missing."""
+    warehouse = Warehouse(get_session(), args.warehouse)
+    if args.adopt:
+        warehouse.adopt(args.adopt)
+    warehouse.setup()
+
+
+def _load(args: argparse.Namespace) -> None:
+    """Load one month, or every month, from ZIP archives."""
+    warehouse = _opened(args)
+    if args.month:
+        reports = [load_archives(warehouse, args.archives, *args.month, args.force, args.pattern)]
+    else:
+        reports = load_all_archives(warehouse, args.archives, args.force, args.pattern)
+    for report in reports:
+        print(f"{report.month:%Y-%m} {report.status}, {report.flights_added} flights added")
+    if refused := [f"{report.month:%Y-%m}" for report in reports if not report.succeeded]:
+        raise LoadError(f"not loaded: {', '.join(refused)}")
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Load the months that are missing from CSV files."""
+    warehouse = _opened(args)
+    _deliver(backfill(warehouse, read_lines(warehouse.spark, args.files)).orderBy("month_start"))
+
+
+def _upsert(args: argparse.Namespace) -> None:
+    """Merge corrections and late rows from CSV files by flight key."""
+    warehouse = _opened(args)
+    staged = warehouse.land(split_lines(read_lines(warehouse.spark, args.files)))
+    load_dimensions(warehouse, staged)
+    _deliver(upsert(warehouse, staged).groupBy("action").count())
+    update_statistics(warehouse)
+
+
+def _replay(args: argparse.Namespace) -> None:
+    """Repair quarantined rows and load those that now pass."""
+    warehouse = _opened(args)
+    _deliver(replay(warehouse).groupBy("outcome").count())
+    update_statistics(warehouse)
+
+
+def _list(args: argparse.Namespace) -> None:
+    """List the ready-made queries and their options."""
+    for name, query in sorted(QUERIES.items()):
+        options = "".join(f" [{key}={value}]" for key, value in _defaults(query).items())
+        print(f"{name:30}{query.__doc__.splitlines()[0]}{options}")
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a ready-made query."""
+    query = QUERIES[args.name]
+    options = _defaults(query)
+    for key, _, text in (option.partition("=") for option in args.options):
+        if key not in options:
+            raise SystemExit(f"{args.name} has no option {key}")
+        kind = type(options[key])
+        options[key] = text.split(",") if kind is tuple else int(text) if kind is int else text
+    _deliver(query(get_session(), args.data, **options), args.out)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run a SQL query over the tables and the view staged_flights."""
+    warehouse = Warehouse(get_session(), args.warehouse)
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(args.statement), args.out)
+
+
+def _opened(args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(get_session(), args.warehouse)
+    warehouse.setup()
+    return warehouse
+
+
+def _defaults(query: Callable) -> dict:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(100, truncate=40)
+def _deliver(rows: DataFrame, folder: str | None = None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        rows.show(100, truncate=40)
 
 
 if __name__ == "__main__":

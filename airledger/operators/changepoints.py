@@ -59,5 +59,6 @@ def level_shifts(
     return (
         candidates.withColumn("wins", merit == F.coalesce(*rivals))
         .where("wins")
-        .selectExpr(*series, "day", "span", "score", "before / span AS before", "after / span AS after")
+        .withColumns({side: F.col(side) / F.col("span") for side in ("before", "after")})
+        .select(*series, "day", "span", "score", "before", "after")
     )

@@ -52,7 +52,8 @@ def airport_delay_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ends = """stack(2, origin_airport_id, minutes, 0L, dest_airport_id, 0L, minutes)
         AS (node, sent_minutes, received_minutes)"""
-    airports = routes.selectExpr(ends).groupBy("node").agg(*totals("sent_minutes", "received_minutes"))
+    minutes = totals("sent_minutes", "received_minutes")
+    airports = routes.selectExpr(ends).groupBy("node").agg(*minutes)
     links = routes.where("minutes > 0").selectExpr(
         "dest_airport_id AS node", "origin_airport_id AS target", "minutes AS weight"
     )

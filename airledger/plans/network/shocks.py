@@ -14,12 +14,12 @@ from airledger.sources.tables import read_table
 def shock_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic and cancellations over the whole history, with changes and record lows."""
     flights = read_table(spark, data_dir, "fact_flight")
-    months = fill_months(summarize(flights, [month_start()], "flights", "flown", "cancelled_flights"))
+    counts = summarize(flights, [month_start()], "flights", "flown", "cancelled_flights")
     # One row per month, so the calendar bounds this window.
     in_time = Window.orderBy("month_start")
     changes = {"change_from_prior_month": 1, "change_from_prior_year": 12}
     prior_low = F.min("flown").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return months.select(
+    return fill_months(counts).select(
         "month_start",
         F.col("flights").alias("scheduled"),
         "flown",
@@ -47,12 +47,12 @@ def shock_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("min_by(month_start, struct(current / prior, month_start))"))
         .first()[0]
     )
-    year_before = "sum(if(since BETWEEN -12 AND -1, flights, 0)) OVER (PARTITION BY origin_airport_id)"
+    year_before = F.expr("sum(if(since BETWEEN -12 AND -1, flights, 0))")
     recovered = "min(if(since > 0 AND flights * 12 >= year_before, since, NULL))"
     return (
         counts.withColumn("shock_month", date_literal(shock_month))
         .withColumn("since", F.months_between("month_start", "shock_month").cast("int"))
-        .withColumn("year_before", F.expr(year_before))
+        .withColumn("year_before", year_before.over(Window.partitionBy("origin_airport_id")))
         .where("year_before > 0")
         .groupBy("origin_airport_id", "shock_month")
         .agg(
@@ -71,8 +71,8 @@ def network_shape_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flown = read_table(spark, data_dir, "fact_flight").where(FLOWN)
     counts = materialize(summarize(flown, [month_start(), *ROUTE], "flights"))
-    months = counts.groupBy("month_start").agg(F.sum("flights").alias("month_flights"))
-    shares = counts.join(months, "month_start").withColumn("share", F.expr("flights / month_flights"))
+    months = counts.groupBy("month_start").agg(F.sum("flights").alias("total"))
+    shares = counts.join(months, "month_start").withColumn("share", F.expr("flights / total"))
     kept = "current IS NOT NULL AND prior IS NOT NULL"
     return (
         beside_prior_year(shares, ROUTE, "share")

@@ -18,6 +18,7 @@ from airledger.functions.measures import (
 from airledger.sources.tables import read_table
 
 _ALL_CAUSES = " + ".join(f"bigint(coalesce({column}, 0))" for column in CAUSE_COLUMNS)
+_SHARE = f"try_divide({{}}, {_ALL_CAUSES})"
 _SEASONS = ("winter", "spring", "summer", "autumn")
 
 
@@ -43,9 +44,7 @@ def delay_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.expr(f"count_if({column} > 0) AS {column}_flights") for column in CAUSE_COLUMNS),
         )
     )
-    causes = _per_cause(
-        minutes="{}", affected_flights="{}_flights", minutes_share=f"try_divide({{}}, {_ALL_CAUSES})"
-    )
+    causes = _per_cause(minutes="{}", affected_flights="{}_flights", minutes_share=_SHARE)
     return months.selectExpr("carrier_id", "month_start", causes)
 
 
@@ -80,15 +79,14 @@ def worst_cause_drilldown(spark: SparkSession, data_dir: str, top: int = 10) ->
         .agg(*totals(*counts))
         .select("*", F.expr(level).alias("level"), rate("on_time_arr_rate"))
     )
+    figures = ("flown", "on_time_arr_rate", "minutes", "minutes_share")
     # Spark applies the limit within each task before it gathers a level.
     worst_first = Window.partitionBy("level").orderBy("on_time_arr_rate", F.desc("flown"), *keys)
     return (
         groups.withColumn("rank_no", F.row_number().over(worst_first))
         .where(F.col("rank_no") <= top)
-        .selectExpr("*", _per_cause(minutes="{}", minutes_share=f"try_divide({{}}, {_ALL_CAUSES})"))
-        .select(
-            "level", "rank_no", "cause", *keys, "flown", "on_time_arr_rate", "minutes", "minutes_share"
-        )
+        .selectExpr("*", _per_cause(minutes="{}", minutes_share=_SHARE))
+        .select("level", "rank_no", "cause", *keys, *figures)
     )
 
 
@@ -97,11 +95,11 @@ def dominant_cause_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Winter is December to February. differs_from_year compares with the whole year's largest.
     """
-    season = F.get(F.lit(list(_SEASONS)), F.expr("int(month(flight_date) % 12 / 3)")).alias("season")
-    flights = read_table(spark, data_dir, "fact_flight")
+    season = F.get(F.lit(list(_SEASONS)), F.expr("int(month(flight_date) % 12 / 3)"))
+    flights = read_table(spark, data_dir, "fact_flight").withColumn("season", season)
     levels = "stack(2, 'carrier', carrier_id, 'airport', origin_airport_id) AS (level, entity_id)"
     seasons = (
-        summarize(flights, ["carrier_id", "origin_airport_id", season], *CAUSE_COLUMNS)
+        summarize(flights, ["carrier_id", "origin_airport_id", "season"], *CAUSE_COLUMNS)
         .selectExpr(levels, "*")
         .groupBy("level", "entity_id", "season")
         .agg(*totals(*CAUSE_COLUMNS))

@@ -37,6 +37,10 @@ class MonthReport:
     members_added: dict[str, int] = field(default_factory=lambda: dict.fromkeys(DIMENSIONS, 0))
     flights_added: int = 0
 
+    @property
+    def succeeded(self) -> bool:
+        return self.status in ("loaded", "skipped")
+
 
 def load_archives(
     warehouse: Warehouse,
@@ -78,7 +82,7 @@ def load_all_archives(
         except LoadError as error:
             log.error("%s", error)
             report.status = error.status
-    if any(report.status in ("loaded", "skipped") for report in reports):
+    if any(report.succeeded for report in reports):
         update_statistics(warehouse)
     return reports
 

@@ -31,7 +31,8 @@ def refresh_summary(warehouse: Warehouse, since: date) -> DataFrame:
     table = _table(warehouse)
     start = date_literal(since.replace(day=1))
     recent = F.col("month_start") >= start
-    fresh = materialize(_summary(warehouse.read("fact_flight").where(F.col("flight_date") >= start)))
+    flights = warehouse.read("fact_flight").where(F.col("flight_date") >= start)
+    fresh = materialize(_summary(flights))
     months = months_of(fresh.union(table.read().where(recent)), "month_start")
     if months:
         table.replace_months(fresh, months)

@@ -21,9 +21,10 @@ from tests import plain
 NOON = datetime(2006, 8, 1, 12, tzinfo=UTC)
 
 DATE_TEXTS = (
-    *("2006-01-05", " 2006-01-05 ", "20060105", "1/5/2006", "01/05/2006", "2004-02-29", "0001-01-01"),
-    *("2006-02-30", "2005-02-29", "2006-13-01", "0000-01-01", "2006", "2006-1-5", "13/1/2006"),
-    *("2006-01-05 00:00", "2006-01-05\n", "\t2006-01-05", "1/5/06", "٢٠٠٦-01-05", "unknown", "", None),
+    *("2006-01-05", " 2006-01-05 ", "20060105", "1/5/2006", "01/05/2006", "2004-02-29"),
+    *("0001-01-01", "2006-02-30", "2005-02-29", "2006-13-01", "0000-01-01", "2006", "2006-1-5"),
+    *("13/1/2006", "2006-01-05 00:00", "2006-01-05\n", "\t2006-01-05", "1/5/06", "٢٠٠٦-01-05"),
+    *("unknown", "", None),
 )
 NUMBER_TEXTS = (
     *("15.00", "-5.00", "0.00", "-0.00", "1.00", "1", "007", " 7 ", "+7", "5.", ".5", "-.995"),
@@ -39,8 +40,8 @@ CLOCK_TEXTS = (
 )
 TAIL_TEXTS = ("N1", "n1", "N1 ", " N1", "Ñ2", "   ", "UNKNOW", "unknow", "UNKNOW ", "", None)
 CITY_TEXTS = (
-    *("Portvale, QA", "NEWPORT, QB", "Pört, QC", 'Old "Field", QD', "Back\\slash, QE", "QF", "😀, QG"),
-    *("Trailing, QH  ", "x" * 255, "", None),
+    *("Portvale, QA", "NEWPORT, QB", "Pört, QC", 'Old "Field", QD', "Back\\slash, QE", "QF"),
+    *("😀, QG", "Trailing, QH  ", "x" * 255, "", None),
 )
 
 HEADER = {name: name.title().replace("_", "") for name in RAW_COLUMNS} | {
@@ -144,11 +145,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 _AIRPORTS = (10, 20, 30, 40, 61234, 61234, 61234)
+_SEQ_IDS = ("6123401", "06123401", "77", "-123456", "x", "")
 
 
 def _awkward_flights(rng: random.Random) -> list[dict]:
-    starts = ((2003, 11, 29), (2003, 12, 30), (2004, 3, 1), (2004, 11, 29), (2005, 1, 1), (2005, 7, 4))
-    days = [date(*start) + timedelta(offset) for start in starts for offset in (0, 1, 2, 4)]
+    starts = "2003-11-29 2003-12-30 2004-03-01 2004-11-29 2005-01-01 2005-07-04".split()
+    days = [date.fromisoformat(day) + timedelta(later) for day in starts for later in (0, 1, 2, 4)]
     delays = (None, -32768, -11, -10, 0, 10, 11, 14, 15, 15, 20, 60, 60, 32767)
     clocks = (None, 0, 300, 300, 420, 600, 601, 780, 900, 1200, 1439)
     rows = [
@@ -182,7 +184,7 @@ def _awkward_staging(rng: random.Random) -> list[dict]:
             airport = rng.choice(("10", " 20", "+020", "61234", "61234", "77", "88"))
             texts |= {
                 f"{side}_airport_id": airport,
-                f"{side}_airport_seq_id": rng.choice(("6123401", "06123401", "77", "-123456", "x", "")),
+                f"{side}_airport_seq_id": rng.choice(_SEQ_IDS),
                 f"{side}_city_market_id": rng.choice(("1", "01", None)),
                 side: rng.choice(("AAA", "aaa", "TOOLONG", "", None)),
                 f"{side}_city_name": rng.choice(CITY_TEXTS),
@@ -241,14 +243,15 @@ def _awkward_staging(rng: random.Random) -> list[dict]:
 
 def _awkward_lines(staged: list[dict]) -> list[dict]:
     header, rows = csv_line(HEADER), [csv_line(row) for row in staged]
-    drifted = header.replace("Qtr", "X").replace("DepDelay,DepDelayMinutes", "DepDelayMinutes,dep_DELAY")
+    drifted = header.replace("DepDelay,DepDelayMinutes", "DepDelayMinutes,dep_DELAY")
+    drifted = drifted.replace("TaxiIn", "Taxi") + "More,,__"
     files = {
         "a.csv": [header, *rows[:100], "", header],
         "B.csv": [f"{line}\r" for line in (header, *rows[100:])],
         "corrected.csv": [csv_line(row | {"distance": "1.00"}) for row in staged[45:50]],
         "cr_only.csv": ["\r".join([header, *rows, *rows]) + "\r"],
         "cr_only_headless.csv": ["\r".join(rows[60:] * 3)],
-        "drifted.csv": [drifted.replace("TaxiIn", "Taxi") + "More,,__", rows[70] + ",,", rows[71][:-1]],
+        "drifted.csv": [drifted, rows[70] + ",,", rows[71][:-1]],
         "mixed.csv": [rows[72] + "\r", ",".join(rows[73].split(",")[:7]), "\r", header],
         "renamed_only.csv": [header.replace("Year", '"year "', 1)],
         "long.csv": [csv_line(raw("2006-07-01", origin_city_name="é, " * 9000, distance="3.00"))],
@@ -313,6 +316,7 @@ def _awkward_dimensions() -> dict[str, list[dict]]:
         return [dict(zip(TABLES[name].names, row)) for row in values]
 
     old = date(2001, 1, 1)
+    stale = (old, old, 1, 1, 1, Decimal(1), 1, Decimal(1))
     return {
         "dim_date": rows(
             "dim_date",
@@ -346,7 +350,7 @@ def _awkward_dimensions() -> dict[str, list[dict]]:
         ),
         "dim_airframe": rows(
             "dim_airframe",
-            *((tail, old, old, 1, 1, 1, Decimal(1), 1, Decimal(1)) for tail in ("IDLE", "ONCE", "HOT")),
+            *((tail, *stale) for tail in ("IDLE", "ONCE", "HOT")),
             *((tail,) for tail in ("N1", "N1 ", "")),
         ),
         "airport_utc_offsets": rows(

@@ -50,7 +50,7 @@ def test_listing_matches_zipfile(spark, request, tables):
     assert_same_rows(rows_of(archive_extract(spark, data_dir)), expected)
 
 
-def test_extraction_writes_exactly_the_listed_bytes_and_can_be_repeated(spark, awkward_dir, tmp_path):
+def test_every_extraction_writes_exactly_the_listed_bytes(spark, awkward_dir, tmp_path):
     downloads, target = str(tmp_path / "down loads"), tmp_path / "out" / "extracted"
     save_downloads(read_table(spark, awkward_dir, "flight_archives"), downloads)
     for _ in range(2):
@@ -86,7 +86,8 @@ def test_monthly_load_matches_a_load_in_plain_python(spark, request, tables):
     archives = table(data_dir, "flight_archives")
     expected = []
     for month in sorted({month_in(archive["archive_name"]) for archive in archives} - {None}):
-        own = [plain.members(a["zip_bytes"]) for a in archives if month_in(a["archive_name"]) == month]
+        of_month = (archive for archive in archives if month_in(archive["archive_name"]) == month)
+        own = [plain.members(archive["zip_bytes"]) for archive in of_month]
         report = {"month_start": month, "status": "bad_archive", "staged_rows": 0}
         report |= dict.fromkeys([*known, "flights_added"], 0)
         expected.append(report)
@@ -106,8 +107,10 @@ def test_monthly_load_matches_a_load_in_plain_python(spark, request, tables):
         for (name, members), values in zip(known.items(), named):
             report[name] = len(values - members - {None})
             members |= values
-        batch = [row for row in rows if row["flight_date"] and row["flight_date"].replace(day=1) == month]
-        valid = all(map(plain.is_fit, batch)) and len({row["flight_key"] for row in batch}) == len(batch)
+        dated = (row for row in rows if row["flight_date"])
+        batch = [row for row in dated if row["flight_date"].replace(day=1) == month]
+        unique = len({row["flight_key"] for row in batch}) == len(batch)
+        valid = unique and all(map(plain.is_fit, batch))
         status = "skipped" if month in loaded else "loaded" if valid else "failed"
         report |= {"status": status if batch else "no_rows", "staged_rows": len(rows)}
         report["flights_added"] = len(batch) if report["status"] == "loaded" else 0

@@ -31,3 +31,23 @@ def test_a_warehouse_is_loaded_corrected_and_queried(spark, tmp_path, capsys):
     months = pq.read_table(out).to_pylist()
     rates = {f"{row['month_start']:%Y-%m}": row["on_time_arr_rate"] for row in months}
     assert rates == {"2005-01": 1.0, "2006-01": 0.5, "2006-03": 1.0}
+
+    statement = "SELECT iata, count(*) AS n FROM fact_flight JOIN dim_carrier USING (carrier_id)"
+    assert main(["sql", warehouse, f"{statement} GROUP BY iata", "--out", f"{out}-sql"]) == 0
+    assert pq.read_table(f"{out}-sql").to_pylist() == [{"iata": "Q1", "n": 4}]
+
+    by = "by=origin_iata,month_name"
+    assert main(["query", "sliced_kpi_cards", warehouse, by, "--out", f"{out}-cards"]) == 0
+    cards = [tuple(row.values()) for row in pq.read_table(f"{out}-cards").to_pylist()]
+    assert (2006, "AAA", "January", "flights", 2, 1, 1) in cards
+
+
+def test_archives_may_be_named_otherwise(spark, tmp_path, capsys):
+    (tmp_path / "Flights (2006-1).zip").write_bytes(made_up.zipped_rows([raw()]))
+    (tmp_path / "Flights (2006-2).zip").write_bytes(b"made-up damage")
+    pattern = r"Flights \((\d+)-(\d+)\)\.zip"
+    assert main(["load", str(tmp_path / "warehouse"), str(tmp_path), "--pattern", pattern]) == 1
+    assert capsys.readouterr().out.splitlines() == [
+        "2006-01 loaded, 1 flights added",
+        "2006-02 bad_archive, 0 flights added",
+    ]

@@ -9,6 +9,7 @@ import pytest
 
 from airledger.plans import audits, fleet, network, reports
 from airledger.plans.fleet.risk import risk_examples
+from airledger.schemas import ROUTE
 from airledger.sources.json_arrays import write_json_arrays
 from tests import made_up
 from tests.compare import duckdb_result, rows_of
@@ -58,7 +59,8 @@ def test_influence_solves_its_equation(spark, awkward_dir):
             minutes[origin, dest] += max(row["arr_delay"] or 0, 0)
     received = minutes.sum(axis=0)
     credit = np.where(received > 0, minutes / np.maximum(received, 1), 1 / len(ids))
-    influence = np.linalg.solve(np.eye(len(ids)) - 0.85 * credit, np.full(len(ids), 0.15 / len(ids)))
+    base = np.full(len(ids), 0.15 / len(ids))
+    influence = np.linalg.solve(np.eye(len(ids)) - 0.85 * credit, base)
     found = np.array(sorted(network.airport_delay_influence(spark, awkward_dir).collect()))
     assert found == pytest.approx(np.column_stack([ids, minutes.sum(axis=1), received, influence]))
 
@@ -101,9 +103,11 @@ def test_breaks_are_found_where_they_were_put_and_nowhere_else(spark, tmp_path):
         for day in np.repeat(days, rng.poisson(level))
     ]
     rows = [flight(key, day, origin_airport_id=at) for key, (day, at) in enumerate(departures)]
-    breaks = network.structural_break_detection(spark, made_up.write_tables(tmp_path, fact_flight=rows))
+    data_dir = made_up.write_tables(tmp_path, fact_flight=rows)
+    breaks = network.structural_break_detection(spark, data_dir)
     found = sorted(breaks.where("level = 'airport'").collect(), key=lambda row: row.entity_id)
-    assert [(row.entity_id, row.direction) for row in found] == [(1, "drop"), (2, "drop"), (3, "rise")]
+    directions = [(row.entity_id, row.direction) for row in found]
+    assert directions == [(1, "drop"), (2, "drop"), (3, "rise")]
     assert [(row.break_date - START).days for row in found] == pytest.approx([200, 300, 120], abs=5)
     assert found[0].relative_change == pytest.approx(-0.5, abs=0.07)
 
@@ -126,11 +130,13 @@ def test_causal_effect_is_not_fooled_by_shared_weather_or_schedule(spark, tmp_pa
                 tail, hub = f"{source}-{aircraft}", 8 + aircraft % 2
                 tight_schedule = 20 * (source == 2)
                 onward = weather + effect * congestion + tight_schedule
-                for time, origin, dest, delay in ((400, source, hub, congestion), (700, hub, 99, onward)):
-                    leg = {"origin_airport_id": origin, "dest_airport_id": dest, "sched_dep_time": time}
+                legs = ((400, source, hub, congestion), (700, hub, 99, onward))
+                for time, *route, delay in legs:
+                    leg = dict(zip(ROUTE, route), sched_dep_time=time)
                     delay = round(delay + rng.normal(0, 3))
                     rows.append(flight(len(rows), day, tail_number=tail, dep_delay=delay, **leg))
-    effects = network.congestion_causal_effect(spark, made_up.write_tables(tmp_path, fact_flight=rows))
+    data_dir = made_up.write_tables(tmp_path, fact_flight=rows)
+    effects = network.congestion_causal_effect(spark, data_dir)
     found = {row.source_airport_id: row for row in effects.collect()}
     assert {source: found[source].effect for source in true_effects} == pytest.approx(
         true_effects, abs=0.08
@@ -143,7 +149,8 @@ def test_risk_model_beats_the_constant_on_held_out_months(spark, sample_dir):
     scores = rows_of(fleet.late_arrival_risk_model(spark, sample_dir))
     flights = pq.read_table(f"{sample_dir}/fact_flight.parquet").to_pylist()
     known = [row for row in flights if row["cancelled"] is False and row["arr_delay"] is not None]
-    held_out = {row["flight_key"]: row["arr_delay"] >= 15 for row in known if row["flight_date"] >= date(2005, 7, 1)}
+    recent = (row for row in known if row["flight_date"] >= date(2005, 7, 1))
+    held_out = {row["flight_key"]: row["arr_delay"] >= 15 for row in recent}
     share = np.mean([row["arr_delay"] >= 15 for row in known if row["flight_key"] not in held_out])
 
     assert len(scores) == len(held_out)

@@ -48,7 +48,7 @@ def test_setup_seeds_carriers_and_keeps_what_exists(spark, warehouse, stage):
     again = reopened(warehouse)
     again.setup()
     again.register_views()
-    assert spark.sql("SELECT count(*) FROM fact_flight JOIN dim_date USING (flight_date)").first()[0] == 1
+    assert spark.sql("SELECT * FROM fact_flight JOIN dim_date USING (flight_date)").count() == 1
     assert stored(warehouse, "dim_carrier", "carrier_id") == [1, *(row[0] for row in US_CARRIERS)]
     assert all(again.table(name).exists for name in ALL_TABLES)
 
@@ -63,21 +63,21 @@ def test_dimension_loads_add_nothing_the_second_time(warehouse, stage):
 
 def test_the_carrier_list_resolves_placeholders(spark, warehouse, stage):
     dimensions.load_carriers(warehouse, stage(raw()))
-    assert [row.airline_name for row in warehouse.read("dim_carrier").where("is_inferred").collect()] == [
-        "Unknown carrier 1"
-    ]
+    placeholders = warehouse.read("dim_carrier").where("is_inferred").collect()
+    assert [row.airline_name for row in placeholders] == ["Unknown carrier 1"]
     listed = [{"carrier_id": 1, "iata": "Q1", "airline_name": "One"}]
     warehouse.table("carrier_reference").append(made_up.frame(spark, "carrier_reference", listed))
     for expected in ({"updated", "unchanged"}, {"unchanged"}):
-        assert {row.action for row in dimensions.merge_carrier_list(warehouse).collect()} == expected
+        merged = dimensions.merge_carrier_list(warehouse)
+        assert {row.action for row in merged.collect()} == expected
     assert reopened(warehouse).read("dim_carrier").where("is_inferred").isEmpty()
 
 
 def test_holidays_are_set_and_unset(spark, warehouse, stage):
     dimensions.load_dates(warehouse, stage(raw("2006-01-01"), raw("2006-01-03")))
     for day in (2, 3):
-        holidays = made_up.frame(spark, "holiday_calendar", [{"holiday_date": date(2006, 1, day)}] * 2)
-        dimensions.mark_holidays(warehouse, holidays)
+        holidays = [{"holiday_date": date(2006, 1, day)}] * 2
+        dimensions.mark_holidays(warehouse, made_up.frame(spark, "holiday_calendar", holidays))
         flags = reopened(warehouse).read("dim_date").select("dt", "is_holiday").collect()
         assert sorted(flags) == [(each, each == day) for each in (1, 2, 3)]
 
@@ -113,7 +113,8 @@ def test_refused_months_show_the_fact_as_it_was(spark, tmp_path, caplog):
     data_dir = made_up.write_tables(tmp_path, raw_flights=rows, fact_flight=[old])
     assert fact_month_load(spark, data_dir).isEmpty()
     assert [row.key_xor for row in fact_forced_reload(spark, data_dir).collect()] == [7]
-    assert [record.levelname for record in caplog.records if "refused" in record.message] == ["ERROR"] * 2
+    refusals = [record.levelname for record in caplog.records if "refused" in record.message]
+    assert refusals == ["ERROR"] * 2
 
 
 def test_upsert_rewrites_only_months_that_differ(warehouse, stage):
@@ -144,7 +145,8 @@ def test_upsert_rewrites_only_months_that_differ(warehouse, stage):
 
 def test_a_stopped_backfill_resumes_to_the_same_warehouse(spark, warehouse, tmp_path, monkeypatch):
     rows = [raw(f"2006-0{month}-01", month) for month in (1, 1, 2, 3)]
-    rows += [raw("2006-01-02", tail_number="ELEVENCHARS"), raw("2006-03-02", dest_airport_id=""), raw(None)]
+    rows += [raw("2006-01-02", tail_number="ELEVENCHARS")]
+    rows += [raw("2006-03-02", dest_airport_id=""), raw(None)]
     lines = made_up.frame(
         spark, "flight_csv_lines", made_up.file_lines("f", list(map(made_up.csv_line, rows)))
     )
@@ -160,7 +162,8 @@ def test_a_stopped_backfill_resumes_to_the_same_warehouse(spark, warehouse, tmp_
         backfill(warehouse, lines, months_per_commit=1)
     assert stored(warehouse, "fact_flight", "flight_number") == [1]
 
-    report = backfill(reopened(warehouse), lines).select("month_start", "skipped_rows", "loaded_rows")
+    report = backfill(reopened(warehouse), lines)
+    report = report.select("month_start", "skipped_rows", "loaded_rows")
     assert set(report.collect()) == {(JANUARY, 3, 0), (FEBRUARY, 0, 1), (MARCH, 0, 1), (None, 0, 0)}
     undisturbed = Warehouse(spark, tmp_path / "undisturbed")
     backfill(undisturbed, lines)
@@ -213,7 +216,7 @@ def test_replay_loads_a_flight_once_and_keeps_what_is_still_bad(warehouse, stage
 
 
 def test_airport_history_grows_only_with_new_changes(warehouse, stage):
-    first = stage(raw("2006-01-01"), raw("2006-01-02", origin="NEW"), raw("2006-01-03", origin="NEW"))
+    first = stage(raw("2006-01-01"), *(raw(f"2006-01-0{day}", origin="NEW") for day in (2, 3)))
     later = stage(raw("2006-02-01"))
     for staged, versions in ((first, 2), (first, 2), (later, 3), (first, 3)):
         history = update_airport_history(reopened(warehouse), staged).where("airport_id = 10")
@@ -244,7 +247,8 @@ def test_migrated_rows_match_plain_python(spark, awkward_dir):
         typed = plain.typed_row(row | {"tail_number": None})
         if plain.is_fit(typed):
             typed["tail_number"] = (row["tail_number"] or "").strip(" ") or None
-            typed |= {n: plain.whole(plain.exact_decimal(row[n])) for n in ("dep_delay", "arr_delay")}
+            for name in ("dep_delay", "arr_delay"):
+                typed[name] = plain.whole(plain.exact_decimal(row[name]))
             lost = (row[text] and typed[name] is None for name, text in CLOCK_SOURCES.items())
             typed["failed_clocks"] = sum(map(bool, lost))
             expected.append({name: typed[name] for name in migrated[0]})
@@ -253,7 +257,8 @@ def test_migrated_rows_match_plain_python(spark, awkward_dir):
 
 def test_a_refresh_rewrites_only_recent_months(spark, warehouse):
     def flights(*days: date):
-        return made_up.frame(spark, "fact_flight", [made_up.flight(*each) for each in enumerate(days)])
+        rows = [made_up.flight(key, day) for key, day in enumerate(days)]
+        return made_up.frame(spark, "fact_flight", rows)
 
     old = rebuild_summary(warehouse, flights(JANUARY, FEBRUARY, MARCH))
     warehouse.table("fact_flight").append(flights(JANUARY, JANUARY, FEBRUARY, date(2006, 2, 20)))

@@ -117,8 +117,8 @@ def test_quantiles_are_exact(spark, events):
 
 def test_long_chains_are_followed_to_their_end(spark):
     links = [*((node, node + 1) for node in range(150)), (1000, 75), (2000, 2001)]
-    ends = dict(follow_to_end(numbers(spark, "node successor", links)).select("node", "end").collect())
-    assert ends == {node: 150 for node, _ in links} | {2000: 2001}
+    ends = follow_to_end(numbers(spark, "node successor", links)).select("node", "end")
+    assert dict(ends.collect()) == {node: 150 for node, _ in links} | {2000: 2001}
 
 
 def test_a_longer_but_earlier_path_opens_later_edges(spark):
@@ -152,7 +152,9 @@ def test_page_rank_solves_its_equation(spark, max_local_size):
 
 def test_plane_fit_is_null_exactly_when_it_is_not_unique(spark):
     rng = random.Random(5)
-    noisy = [(1, n % 7, rng.randint(-99, 99), rng.randrange(50), rng.randrange(50)) for n in range(99)]
+    noisy = [
+        (1, n % 7, rng.randint(-99, 99), rng.randrange(50), rng.randrange(50)) for n in range(99)
+    ]
     collinear = [(2, 0, n * n, 30000 + n, 3 * n) for n in range(9)]
     constant = [(3, 0, 4, n, n * n) for n in range(9)]
     rows = numbers(spark, "g chunk y u v", [*noisy, *collinear, *constant])

@@ -50,7 +50,8 @@ def test_a_stream_survives_a_stop_after_its_writes(spark, awkward_dir, tmp_path,
         return batches.start(stream, table, fold_then_stop, every)
 
     deliver(0, 1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+    stopped = pytest.raises(StreamingQueryException, match="made-up stop")
+    with monkeypatch.context() as patch, stopped:
         patch.setattr(f"{job.__module__}.start", start_and_stop_in_second_batch)
         catch_up()
     deliver(2)

@@ -67,7 +67,8 @@ def test_a_table_tells_which_months_changed(opened, rows, tmp_path):
 def test_a_failed_write_changes_nothing(opened, rows):
     opened().append(rows((JANUARY, 1)))
     failing = rows((JANUARY, 2), (JANUARY, 3)).repartition(2)
-    failing = failing.selectExpr("day", "if(value = 3, raise_error('made-up failure'), value) value")
+    fault = "if(value = 3, raise_error('made-up failure'), value) AS value"
+    failing = failing.selectExpr("day", fault)
     with pytest.raises(Exception, match="made-up failure|TASK_WRITE_FAILED"):
         opened().replace(failing)
     with pytest.raises(ValueError, match="outside the months"):
