@@ -123,4 +123,6 @@ def hash_key(*parts: str) -> str:
     The same parts give the same key in every run and in every engine.
     """
     joined = ", ".join(f"CAST({part} AS string)" for part in parts)
-    return f"CAST(conv(substr(sha2(concat_ws('|', {joined}), 256), 49), 16, -10) AS bigint)"
+    key = f"CAST(conv(substr(sha2(concat_ws('|', {joined}), 256), 49), 16, -10) AS bigint)"
+    # It is never null, but unless Spark knows that, a join hashes each row once more to check.
+    return f"coalesce({key}, 0)"

@@ -28,7 +28,7 @@ def with_previous(
 def _with_neighbour(
     rows: DataFrame, group: str, order: Sequence[str], fields: Sequence[str], name: str, step: int
 ) -> DataFrame:
-    ordinary, sliced = split_groups(rows, [group], order)
+    ordinary, sliced = split_groups(rows, group, order)
     paired = ordinary.withColumn(name, _neighbour(fields, step, _in_order([group], order)))
     if sliced is None:
         return paired
@@ -61,7 +61,7 @@ def find_runs(
     structs; null means no. A run has its `group`, its `length`, the sums of `totals`, and
     first_<field> and last_<field> from the rows at its two ends.
     """
-    ordinary, sliced = split_groups(rows, [group], order)
+    ordinary, sliced = split_groups(rows, group, order)
 
     def join_up(
         pieces: DataFrame, keys: list[str], ordering: Sequence[str], singles: bool = True

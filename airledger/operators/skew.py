@@ -16,6 +16,7 @@ from airledger.session import materialize
 # The default is about as many legs as the busiest real aircraft flies in its life.
 MAX_GROUP_ROWS_SETTING = "spark.airledger.maxGroupRows"
 MAX_GROUP_ROWS = 100_000
+MAX_LISTED_GROUPS = 1000
 
 SLICE = "_slice"
 
@@ -41,13 +42,13 @@ def slice_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def split_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Groups:
-    """Slice the large groups of `rows` along `order`. The columns of `group` must not be null."""
-    large = large_groups(rows, group)
-    if large.isEmpty():
+def split_groups(rows: DataFrame, group: str, order: Sequence[str]) -> Groups:
+    """Slice the large groups of `rows` along `order`. The column `group` must not be null.
+
+    A few large groups are picked out by a filter. If there are too many to list, all are sliced.
+    """
+    keys = [key for (key,) in large_groups(rows, [group]).take(MAX_LISTED_GROUPS + 1)]
+    if not keys:
         return Groups(rows, None)
-    large = materialize(large)
-    ordinary, oversized = (
-        rows.join(large, list(group), how).select(rows.columns) for how in ("anti", "semi")
-    )
-    return Groups(ordinary, slice_evenly(oversized, [*group, *order]))
+    is_large = F.col(group).isin(keys) if len(keys) <= MAX_LISTED_GROUPS else F.lit(True)
+    return Groups(rows.where(~is_large), slice_evenly(rows.where(is_large), [group, *order]))

@@ -55,17 +55,14 @@ def airframe_wear_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_station_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which aircraft each carrier schedules out of each airport, and its total of such pairings."""
     station = ("carrier_id", "origin_airport_id")
-    return (
-        read_table(spark, data_dir, "fact_flight")
-        .select(*station, "tail_number")
-        .distinct()
-        .groupBy(*station)
-        .agg(
-            F.count("tail_number").alias("airframes"),
-            joined_list(F.sort_array(F.collect_list("tail_number"))).alias("tail_numbers"),
-        )
-        .withColumn("carrier_pairings", F.sum("airframes").over(Window.partitionBy("carrier_id")))
+    pairings = read_table(spark, data_dir, "fact_flight").select(*station, "tail_number").distinct()
+    stations = pairings.groupBy(*station).agg(
+        F.count("tail_number").alias("airframes"),
+        joined_list(F.sort_array(F.collect_list("tail_number"))).alias("tail_numbers"),
     )
+    # A window would gather all the lists of a carrier in one task.
+    carriers = pairings.groupBy("carrier_id").agg(F.count("tail_number").alias("carrier_pairings"))
+    return stations.join(carriers, "carrier_id")
 
 
 def carrier_fleet_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """A few file operations on any store that the session's Hadoop configuration can reach."""
 
+import re
 import uuid
+from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -27,9 +31,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._store.exists(self._child(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._store.isFile(self._child(name))
-
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""
         if not self._store.exists(self._location):
@@ -56,3 +57,19 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(self._location, name)
+
+
+def stream_files(
+    spark: SparkSession, schema: StructType, files_per_batch: int, *paths: str
+) -> DataFrame:
+    """The Parquet files or folders at `paths` as one stream, including files that arrive later."""
+    # A stream follows one folder or pattern, so the paths of each store are joined in a pattern.
+    stores = defaultdict(list)
+    for path in paths:
+        root, rest = re.fullmatch(r"([^/]*(?://[^/]*)?/)(.*)", Folder(spark, path).path).groups()
+        stores[root].append(re.sub(r"([\\{},*?\[\]])", r"\\\1", rest))
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    )
+    streams = (reader.parquet(f"{root}{{{','.join(rests)}}}") for root, rests in stores.items())
+    return reduce(DataFrame.union, streams)

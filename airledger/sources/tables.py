@@ -7,13 +7,13 @@ library. Every query accepts both.
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.schemas import TABLES
-from airledger.sources.files import Folder
+from airledger.sources.files import Folder, stream_files
 from airledger.sources.versioned import Part, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, with its declared schema."""
-    if Folder(spark, data_dir).has(f"{name}/versions"):
+    if _is_versioned(spark, data_dir, name):
         return Table(spark, f"{data_dir}/{name}", TABLES[name]).read()
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
@@ -29,10 +29,11 @@ def table_parts(spark: SparkSession, data_dir: str, name: str) -> list[Part]:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files of the table `name` as a stream, including those that arrive later."""
-    path = f"{data_dir}/{name}.parquet"
-    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
-        # A stream follows a folder or a pattern, so a single file is named as a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The table `name` as a stream. A Parquet folder also yields the files that arrive later."""
+    if _is_versioned(spark, data_dir, name):
+        return Table(spark, f"{data_dir}/{name}", TABLES[name]).stream(files_per_batch)
+    return stream_files(spark, TABLES[name], files_per_batch, f"{data_dir}/{name}.parquet")
+
+
+def _is_versioned(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).has(f"{name}/versions")

@@ -8,10 +8,10 @@ is ever rewritten in place or deleted, so readers are not disturbed by a running
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.errors import ConcurrentWrite
-from airledger.functions.dates import in_months
+from airledger.functions.dates import date_literal, in_months
 from airledger.session import empty_frame
-from airledger.sources.files import Folder
+from airledger.sources.files import Folder, stream_files
 
 _MONTH = "part_month"
 
@@ -88,6 +88,16 @@ class Table:
         parts = [part for part in self.parts if part.month in wanted]
         return self._scan(parts).where(in_months(self.month_column, months))
 
+    def read_from(self, month: date) -> DataFrame:
+        """The rows of `month` and all later ones."""
+        parts = [part for part in self.parts if not part.month or part.month >= str(month)]
+        return self._scan(parts).where(F.col(self.month_column) >= date_literal(month))
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The rows of this version as a stream."""
+        files = partial(stream_files, self.spark, self.schema, files_per_batch)
+        return self._scan(self.parts or [Part(f"{self.path}/data/none")], files)
+
     def months_changed_since(self, version: int) -> list[date] | None:
         """The months whose rows may differ from those of `version`; None if any month's may."""
         if not version:
@@ -150,10 +160,11 @@ class Table:
             raise ConcurrentWrite(f"{self.path} changed after version {self.version}") from error
         self.version, self.parts, self.marks = self.version + 1, parts, marks
 
-    def _scan(self, parts: list[Part]) -> DataFrame:
-        def files(*paths: str) -> DataFrame:
-            return self.spark.read.schema(self.schema).parquet(*paths)
+    def _files(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _scan(self, parts: list[Part], files: Callable[..., DataFrame] | None = None) -> DataFrame:
+        files = files or self._files
         scans = [
             files(part.path).where(~in_months(self.month_column, part.replaced_months))
             for part in parts

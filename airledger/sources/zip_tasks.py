@@ -5,11 +5,9 @@ This module is sent to the executors with each job, so it imports nothing from t
 
 import hashlib
 import io
-import lzma
 import shutil
 import uuid
 import zipfile
-import zlib
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
@@ -27,8 +25,9 @@ LISTING = pa.schema(
     ]
 )
 
-# What damaged, encrypted or unsupported archives raise.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+# On an object store every read is a request, so few and large ones are made.
+_CHUNK_BYTES = 4 << 20
+_MAX_NAME_LENGTH = 200
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -71,11 +70,15 @@ def extract(
 
 def _extract_one(stream, archive_name: str, store: fs.FileSystem, root: str) -> list[dict]:
     # Everything is unpacked once without writing, so that a damaged archive leaves nothing.
+    source = io.BufferedReader(_Seekable(stream), _CHUNK_BYTES)
     try:
-        archive = zipfile.ZipFile(_Seekable(stream))
+        archive = zipfile.ZipFile(source)
         entries = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
         members = {entry.filename: (entry, _digest(archive, entry)) for entry in entries}
-    except _DAMAGE:
+    except (_StoreFault, MemoryError):
+        raise
+    except Exception:
+        # Each decompressor reports damage in its own way; a fault of the store is retried instead.
         return [{"archive_name": archive_name, "member_name": "", "status": "unreadable"}]
     if not members:
         return [{"archive_name": archive_name, "member_name": "", "status": "empty"}]
@@ -85,13 +88,21 @@ def _extract_one(stream, archive_name: str, store: fs.FileSystem, root: str) ->
     listing = []
     for member_name, (entry, (size, sha256)) in members.items():
         with archive.open(entry) as content:
-            _put(store, f"{root}/{folder}", file_name(member_name), content)
-        path = f"{folder}/{file_name(member_name)}"
+            _put(store, f"{root}/{folder}", _member_file(member_name), content)
+        path = f"{folder}/{_member_file(member_name)}"
         row = (archive_name, member_name, "ok", size, sha256, path)
         listing.append(dict(zip(LISTING.names, row, strict=True)))
     return listing
 
 
+def _member_file(member_name: str) -> str:
+    """The member's file name; one too long for a file system keeps its end behind a hash."""
+    name = file_name(member_name)
+    if 0 < len(name) <= _MAX_NAME_LENGTH:
+        return name
+    return f"{hashlib.sha256(name.encode()).hexdigest()}+{name[-_MAX_NAME_LENGTH // 2 :]}"
+
+
 def _digest(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, str]:
     with archive.open(entry) as content:
         digest = hashlib.file_digest(content, "sha256")
@@ -102,29 +113,39 @@ def _put(store: fs.FileSystem, folder: str, name: str, content) -> None:
     # A lost or repeated task must never leave half a file under the final name.
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as out:
-        shutil.copyfileobj(content, out, 1 << 20)
+        shutil.copyfileobj(content, out, _CHUNK_BYTES)
     store.move(draft, f"{folder}/{name}")
 
 
+class _StoreFault(Exception):
+    """The store failed to deliver bytes, which says nothing about the archive."""
+
+
 class _Seekable(io.RawIOBase):
-    """An Arrow file on which an offset outside the file counts as damage, not as an I/O fault."""
+    """An Arrow file that tells faults of the store from offsets that a damaged archive names."""
 
     def __init__(self, stream: pa.NativeFile):
-        self._stream, self._size = stream, stream.size()
+        self._stream, self._size, self._position = stream, stream.size(), 0
 
     def seekable(self) -> bool:
         return True
 
-    def read(self, size: int = -1) -> bytes:
-        left = self._size - self._stream.tell()
-        return self._stream.read(left if size < 0 else min(size, left))
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            content = self._stream.read_at(wanted, self._position)
+        except OSError as error:
+            raise _StoreFault(error) from error
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + (0, self._stream.tell(), self._size)[whence]
+        position = offset + (0, self._position, self._size)[whence]
         if not 0 <= position <= self._size:
-            raise _OutsideFile(position)
-        return self._stream.seek(position)
-
-
-class _OutsideFile(OSError, ValueError):
-    """An `OSError` for `zipfile`, which probes with such offsets, and damage for everyone else."""
+            raise OSError(f"offset {position} lies outside the archive")
+        self._position = position
+        return position

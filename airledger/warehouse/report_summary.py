@@ -29,10 +29,9 @@ def refresh_summary(warehouse: Warehouse, since: date) -> DataFrame:
     Returns the stored summary, with `refreshed` true for the months that were replaced.
     """
     table = _table(warehouse)
-    start = date_literal(since.replace(day=1))
-    recent = F.col("month_start") >= start
-    flights = warehouse.read("fact_flight").where(F.col("flight_date") >= start)
-    fresh = materialize(_summary(flights))
+    start = since.replace(day=1)
+    recent = F.col("month_start") >= date_literal(start)
+    fresh = materialize(_summary(warehouse.table("fact_flight").read_from(start)))
     months = months_of(fresh.union(table.read().where(recent)), "month_start")
     if months:
         table.replace_months(fresh, months)

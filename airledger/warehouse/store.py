@@ -14,7 +14,7 @@ from airledger.warehouse.staging import staged_rows
 
 DIMENSIONS = ("dim_date", "dim_carrier", "dim_airport", "dim_airframe")
 STAR_SCHEMA = ("carrier_reference", *DIMENSIONS, "fact_flight")
-ALL_TABLES = ("raw_flights", *STAR_SCHEMA, "bad_rows")
+ALL_TABLES = ("raw_flights", *STAR_SCHEMA, "bad_rows", "holiday_calendar", "airport_utc_offsets")
 STAGING_VIEW = "staged_flights"
 
 # is_inferred marks placeholder carriers that still wait for their real name.

@@ -277,6 +277,7 @@ def _awkward_archives(staged: list[dict]) -> list[dict]:
         "_odd name/%41:é.zip": zipped(("d/", ""), ("d/x", "old"), ("d/x", "new\r\n"), ("d", "")),
         "..": zipped(("only/", "")),
         "bad_checksum.zip": stored.replace(b"0123456789", b"0123456780"),
+        "long_name.zip": zipped(("é" * 120 + ".csv", "a"), ("è" + "é" * 119 + ".csv", "b")),
         "headless.zip": january[40:],
     }
     return [

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import zipfile
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -62,6 +63,22 @@ def test_every_extraction_writes_exactly_the_listed_bytes(spark, awkward_dir, tm
         assert len(list(target.iterdir())) == len({row.archive_name for row in members})
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_STORED])
+def test_damage_to_any_byte_is_reported_and_never_fails_the_job(spark, tmp_path, method):
+    whole = made_up.zipped(("a.csv", "made-up text " * 9), ("b.csv", "more"), method=method)
+    damaged = {
+        f"{at}.zip": whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :]
+        for at in range(len(whole))
+    }
+    for name, content in damaged.items():
+        (tmp_path / name).write_bytes(content)
+    archives = list_archives(spark, str(tmp_path))
+    listing = extract_archives(spark, str(tmp_path), archives, str(tmp_path / "out")).collect()
+    assert {row.archive_name: row.status == "unreadable" for row in listing} == {
+        name: plain.members(content) is None for name, content in damaged.items()
+    }
+
+
 @pytest.mark.parametrize("tables", FOLDERS)
 def test_landing_matches_lines_split_in_plain_python(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -21,10 +21,12 @@ def numbers(spark, names: str, rows, kind=BIGINT):
     return local_frame(spark, rows, columns(**dict.fromkeys(names.split(), kind)))
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def any_group_size(request):
-    if request.param == "sliced":
+@pytest.fixture(params=["whole", "large_sliced", "all_sliced"])
+def any_group_size(request, monkeypatch):
+    if request.param != "whole":
         request.getfixturevalue("small_tasks")
+    if request.param == "all_sliced":
+        monkeypatch.setattr("airledger.operators.skew.MAX_LISTED_GROUPS", 1)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,7 @@ def events():
 
 def test_only_large_groups_are_sliced_and_evenly(spark, small_tasks, events):
     rows = numbers(spark, "g segment position value", events)
-    ordinary, sliced = split_groups(rows, ["g"], ["segment", "position"])
+    ordinary, sliced = split_groups(rows, "g", ["segment", "position"])
     assert {row.g for row in ordinary.collect()} == {1, 2, 9}
     slices = [row[SLICE] for row in sorted(sliced.collect(), key=lambda row: row[:3])]
     assert slices == sorted(slices) and len(slices) + ordinary.count() == len(events)

@@ -1,15 +1,19 @@
 """Every query that SQL can state gives the same columns and rows as DuckDB."""
 
+from datetime import date
+
 import pytest
 
 from airledger import sql
 from airledger.catalog import QUERIES
 from airledger.operators.skew import MAX_GROUP_ROWS_SETTING
+from airledger.warehouse.store import Warehouse
 from tests.compare import assert_same_table, duckdb_result
 
 # Query -> a limit on group size under which some groups of the awkward tables are sliced.
 SLICING = {
     "aircraft_turnarounds": 120,
+    "airframe_operator_history": 120,
     "airframe_wear_ranking": 3,
     "airport_turnaround_summary": 120,
     "continuous_hops_update": 120,
@@ -36,3 +40,20 @@ def test_slicing_large_groups_changes_no_result(spark, awkward_dir, small_tasks,
     spark.conf.set(MAX_GROUP_ROWS_SETTING, SLICING[name])
     expected = duckdb_result(sql.statement(name), awkward_dir)
     assert_same_table(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["holiday_performance", "utc_turnarounds", "stream_airframe_stats", "fact_forced_reload"],
+)
+def test_a_warehouse_answers_like_the_files_it_holds(spark, awkward_dir, tmp_path, name):
+    warehouse = Warehouse(spark, tmp_path / "ware, house")
+    warehouse.adopt(awkward_dir)
+    fact, months = warehouse.table("fact_flight"), [date(2004, 3, 1), date(2005, 1, 1)]
+    fact.replace_months(fact.read(months), months)
+    expected = duckdb_result(sql.statement(name), awkward_dir)
+    assert_same_table(QUERIES[name](spark, warehouse.path), expected)
+
+
+def test_an_empty_warehouse_streams_nothing(spark, warehouse):
+    assert QUERIES["stream_airframe_stats"](spark, warehouse.path).isEmpty()
