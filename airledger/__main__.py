@@ -5,11 +5,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from airledger.catalog import QUERIES
-from airledger.errors import LoadError
+from airledger.errors import LoadError, NoRowsForMonth
 from airledger.session import get_session
 from airledger.sources.archives import ARCHIVE_NAME
 from airledger.sources.csv_lines import read_lines, split_lines
@@ -22,6 +23,11 @@ from airledger.warehouse.statistics import update_statistics
 from airledger.warehouse.store import Warehouse
 
 
+def month(text: str) -> tuple[int, int]:
+    first = datetime.strptime(text, "%Y-%m")
+    return first.year, first.month
+
+
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="airledger", description="A flight on-time warehouse.")
     commands = root.add_subparsers(required=True)
@@ -38,7 +44,7 @@ def parser() -> argparse.ArgumentParser:
 
     load = command("load", _load)
     load.add_argument("archives", help="the folder of downloaded archives")
-    load.add_argument("--month", nargs=2, type=int, metavar=("YEAR", "MONTH"))
+    load.add_argument("--month", type=month, metavar="YYYY-MM", help="else every month is loaded")
     load.add_argument("--force", action="store_true", help="replace months that are loaded")
     load.add_argument(
         "--pattern", default=ARCHIVE_NAME, help="archive names, with year and month as two groups"
@@ -89,6 +95,8 @@ def _load(args: argparse.Namespace) -> None:
         reports = [load_archives(warehouse, args.archives, *args.month, args.force, args.pattern)]
     else:
         reports = load_all_archives(warehouse, args.archives, args.force, args.pattern)
+    if not reports:
+        raise NoRowsForMonth(f"{args.archives} holds no archive named like {args.pattern}")
     for report in reports:
         print(f"{report.month:%Y-%m} {report.status}, {report.flights_added} flights added")
     if refused := [f"{report.month:%Y-%m}" for report in reports if not report.succeeded]:
@@ -129,9 +137,9 @@ def _query(args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     options = _defaults(query)
     for key, _, text in (option.partition("=") for option in args.options):
-        if key not in options:
-            raise SystemExit(f"{args.name} has no option {key}")
-        kind = type(options[key])
+        kind = type(options.get(key))
+        if key not in options or (kind is int and not text.isdecimal()):
+            raise SystemExit(f"{args.name} cannot take {key}={text}; its options are {options}")
         options[key] = text.split(",") if kind is tuple else int(text) if kind is int else text
     _deliver(query(get_session(), args.data, **options), args.out)
 

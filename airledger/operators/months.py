@@ -15,6 +15,12 @@ def months_of(rows: DataFrame, column: str = "flight_date") -> list[date]:
     return sorted(month for (month,) in months if month)
 
 
+def months_spanned(rows: DataFrame, first: str, last: str) -> list[date]:
+    """The months that any row touches between its dates `first` and `last`."""
+    months = f"explode(sequence(trunc({first}, 'month'), {last}, INTERVAL 1 MONTH)) AS month"
+    return months_of(rows.selectExpr(months), "month")
+
+
 def fill_months(counts: DataFrame) -> DataFrame:
     """Add the months missing between the first and the last, with zero for every count.
 

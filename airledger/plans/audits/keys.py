@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.dates import in_months, month_start
 from airledger.functions.measures import totals
-from airledger.operators.months import fill_months, months_of
+from airledger.operators.months import fill_months, months_of, months_spanned
 from airledger.schemas import FACT_COLUMNS
 from airledger.session import materialize
 from airledger.sources.tables import read_table
@@ -69,9 +69,9 @@ def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("staged_rows > 1 OR in_fact")
     )
     repeated = keys.where("staged_rows > 1")
-    days = repeated.selectExpr("explode(sequence(first_flight_date, last_flight_date)) AS day")
+    months = months_spanned(repeated, "first_flight_date", "last_flight_date")
     has_key = F.expr(f"{parsed('flight_key')} = flight_key")
-    suspects = staged.where(is_dated_in(months_of(days, "day"))).join(repeated, has_key, "semi")
+    suspects = staged.where(is_dated_in(months)).join(repeated, has_key, "semi")
     distinct_rows = F.count_distinct(F.struct(*FACT_COLUMNS)).alias("versions")
     versions = typed_rows(suspects).groupBy("flight_key").agg(distinct_rows)
     defaults = {"versions": 1, "in_fact": False, "collision": False}

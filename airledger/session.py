@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and typing a wide row generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A month's load generates more than the default 100 classes, which the next month can reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Lists and sketches are built for hundreds of groups per task; the default sorts after 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -81,3 +86,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def run_ahead(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]]
+) -> Iterator[list[Future[Result]]]:
+    """Run Spark jobs one after another in the background, while the caller uses their results."""
+    pool = ThreadPoolExecutor(1)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    finally:
+        pool.shutdown(cancel_futures=True)

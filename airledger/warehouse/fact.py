@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.errors import ConstraintViolation, NoRowsForMonth
-from airledger.functions.dates import date_literal, in_months
-from airledger.operators.months import months_of
+from airledger.functions.dates import in_months
+from airledger.operators.months import months_of, months_spanned
 from airledger.schemas import FACT_COLUMNS
 from airledger.session import materialize, run_together
 from airledger.sources.versioned import Table
@@ -99,12 +99,11 @@ def quarantine_refused(warehouse: Warehouse, staged: DataFrame, versions: DataFr
     """File the staged rows that are unfit, or whose key is in conflict in `versions`."""
     conflicts = versions.where("conflict")
     conflicts = materialize(conflicts.select("flight_key", "conflict", "flight_date", "last_date"))
-    period = conflicts.agg(F.min("flight_date"), F.max("last_date")).first()
-    in_period = F.expr(parsed("flight_date")).between(*map(date_literal, period))
+    may_conflict = is_dated_in(months_spanned(conflicts, "flight_date", "last_date"))
     rule = f"coalesce(unfit, if(conflict, '{CONFLICT_RULE}', NULL))"
     rejects = (
         staged.withColumn("unfit", F.expr(first_broken(FITNESS_RULES)))
-        .where(F.col("unfit").isNotNull() | in_period)
+        .where(F.col("unfit").isNotNull() | may_conflict)
         .withColumn("flight_key", F.expr(parsed("flight_key")))
         .join(conflicts.select("flight_key", "conflict"), "flight_key", "left")
         .selectExpr(f"{rule} AS failed_rule", f"{as_json(SOURCE_ROW)} AS row_data")

@@ -10,11 +10,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from airledger.errors import BadArchive, LoadError
-from airledger.session import run_together
+from airledger.session import run_ahead, run_together
 from airledger.sources.archives import ARCHIVE_NAME, Archive, extract_archives, list_archives
 from airledger.sources.csv_lines import read_lines, split_lines
 from airledger.warehouse.dimensions import load_dimensions
@@ -76,12 +77,15 @@ def load_all_archives(
     archives = [each for each in list_archives(warehouse.spark, folder, pattern) if each.month]
     members = _unpack(warehouse, folder, archives)
     reports = [MonthReport(month) for month in sorted({each.month for each in archives})]
-    for report in reports:
-        try:
-            _load(warehouse, _land(warehouse, members, report.month), report, force)
-        except LoadError as error:
-            log.error("%s", error)
-            report.status = error.status
+    # Each load keeps its own version of the landing table while the next month lands.
+    landings = (partial(_land, warehouse, members, report.month) for report in reports)
+    with run_ahead(warehouse.spark, landings) as landed:
+        for report, staged in zip(reports, landed, strict=True):
+            try:
+                _load(warehouse, staged.result(), report, force)
+            except LoadError as error:
+                log.error("%s", error)
+                report.status = error.status
     if any(report.succeeded for report in reports):
         update_statistics(warehouse)
     return reports

@@ -22,7 +22,8 @@ def test_a_warehouse_is_loaded_corrected_and_queried(spark, tmp_path, capsys):
 
     assert main(["load", warehouse, str(tmp_path)]) == 0
     assert "2006-01 loaded, 2 flights added" in capsys.readouterr().out
-    assert main(["load", warehouse, str(tmp_path), "--month", "2006", "2"]) == 1
+    assert main(["load", warehouse, str(tmp_path), "--month", "2006-02"]) == 1
+    assert main(["load", warehouse, str(tmp_path / "mistyped")]) == 1
     assert main(["backfill", warehouse, csv_file("old.csv", raw("2005-01-01"), undated)]) == 0
     assert main(["upsert", warehouse, csv_file("fix.csv", raw(number=2, arr_delay="50.00"))]) == 0
     assert main(["replay", warehouse]) == 0
