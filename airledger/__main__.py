@@ -15,7 +15,6 @@ from airledger.session import get_session
 from airledger.sources.archives import ARCHIVE_NAME
 from airledger.sources.csv_lines import read_lines, split_lines
 from airledger.warehouse.backfill import backfill
-from airledger.warehouse.dimensions import load_dimensions
 from airledger.warehouse.fact import upsert
 from airledger.warehouse.monthly import load_all_archives, load_archives
 from airledger.warehouse.routing import replay
@@ -24,6 +23,7 @@ from airledger.warehouse.store import Warehouse
 
 
 def month(text: str) -> tuple[int, int]:
+    """Year and month from a text like '2006-01'."""
     first = datetime.strptime(text, "%Y-%m")
     return first.year, first.month
 
@@ -113,7 +113,6 @@ def _upsert(args: argparse.Namespace) -> None:
     """Merge corrections and late rows from CSV files by flight key."""
     warehouse = _opened(args)
     staged = warehouse.land(split_lines(read_lines(warehouse.spark, args.files)))
-    load_dimensions(warehouse, staged)
     _deliver(upsert(warehouse, staged).groupBy("action").count())
     update_statistics(warehouse)
 

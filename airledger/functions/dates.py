@@ -13,10 +13,12 @@ def date_literal(day: date | None) -> Column:
 
 
 def month_start(day: str = "flight_date") -> Column:
+    """The first day of the month of `day`, as month_start."""
     return F.expr(f"trunc({day}, 'month') AS month_start")
 
 
 def year_of(day: str = "flight_date") -> Column:
+    """The calendar year of `day`, as yr."""
     return F.expr(f"year({day}) AS yr")
 
 

@@ -21,7 +21,11 @@ _CANDIDATE_KEYS = {
 
 
 def staging_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how many airport codes, ids, sequence ids and markets staging holds."""
+    """Compare how many airport codes, ids, sequence ids and markets staging holds.
+
+    Far more sequence ids than airport ids mean that only the latter make a stable key. The range of
+    flight numbers is given to size that column.
+    """
     flight_number = parsed("flight_number")
     staged = read_staged(spark, data_dir, *_CANDIDATE_KEYS.values(), SOURCES["flight_number"])
     # Six distinct counts copy their input six times, so they are taken over routes, not rows.
@@ -39,7 +43,11 @@ def staging_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_key_instability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find airports that appear under more than one sequence id, code or city name."""
+    """Find airports that appear under more than one sequence id, code or city name.
+
+    A dimension keyed by any of these would split such an airport. `variants` counts its distinct
+    descriptions as origin or destination; the other columns count each attribute alone.
+    """
     fields = ("airport_id", "airport_seq_id", "iata", "city_name")
     descriptions = (
         airport_mentions(read_staged(spark, data_dir), *fields)
@@ -57,7 +65,11 @@ def airport_key_instability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_seq_conflicts(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Show the destination sequence ids shared by the most airport ids; each should have one."""
+    """Show the destination sequence ids shared by the most airport ids; each should have one.
+
+    repeated_ids lists the airport ids seen more than once under the sequence id, which tells a real
+    clash from a single mistyped row. Ties go to the smaller sequence id.
+    """
     keys = ("dest_airport_seq_id", "dest_airport_id")
     pairs = read_staged(spark, data_dir, *keys).groupBy(*keys).count()
     groups = pairs.groupBy("dest_airport_seq_id").agg(
@@ -81,7 +93,11 @@ def airport_city_search(spark: SparkSession, data_dir: str, text: str = "port")
 
 
 def airport_route_lookup(spark: SparkSession, data_dir: str, airport_id: int = 61234) -> DataFrame:
-    """List the staged routes into and out of one airport, with the codes used for both ends."""
+    """List the staged routes into and out of one airport, with the codes used for both ends.
+
+    Each direction is a route of its own, and so is each spelling of a code, which shows how an
+    airport's code changed.
+    """
     texts = read_staged(spark, data_dir, "origin", "origin_airport_id", "dest", "dest_airport_id")
     routes = texts.withColumns({name: F.expr(parsed(name)) for name in ROUTE})
     touches = (F.col("origin_airport_id") == airport_id) | (F.col("dest_airport_id") == airport_id)

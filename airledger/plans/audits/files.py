@@ -73,7 +73,11 @@ def _header_drift(fields: Column, names: Column) -> dict[str, Column]:
 
 
 def line_ending_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each file as one text column to find wrong line endings, trailing commas and footers."""
+    """Read each file as one text column to find wrong line endings, trailing commas and footers.
+
+    This works on files that will not load. A file whose lines end in CR alone arrives as one very
+    long line, and gets the terminator 'CR'.
+    """
     line, text = F.col("line_text"), F.col("text")
     lines = read_table(spark, data_dir, "flight_csv_lines").withColumn(
         "text", without_final_cr(line)

@@ -30,7 +30,11 @@ _DATED = f"{parsed('flight_date')} IS NOT NULL"
 
 
 def month_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every month that staging spans whether a normal or a forced load would succeed."""
+    """Tell for every month that staging spans whether a normal or a forced load would succeed.
+
+    Nothing is written. A verdict is 'load', 'no_rows', 'fail' for the reasons counted beside it,
+    or, without force, 'skip' for a month that the fact already has.
+    """
     staged = typed_rows(read_staged(spark, data_dir).where(_DATED), "flight_key", *FIT_COLUMNS)
     flights = read_table(spark, data_dir, "fact_flight")
     loaded = flights.groupBy(month_start()).agg(F.count("*").alias("loaded_rows"))
@@ -83,7 +87,11 @@ def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dates, carriers, airports and tails that flights name but the dimensions lack."""
+    """List the dates, carriers, airports and tails that flights name but the dimensions lack.
+
+    Staging and the fact are both checked, with one row per missing value. Every kind but a tail
+    would block a load that ran before the dimension loads.
+    """
 
     def report(source: str, flights: DataFrame) -> DataFrame:
         missing = orphans(flights, lambda name: read_table(spark, data_dir, name), (*REFERENCES,))
@@ -141,7 +149,11 @@ def staging_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def carrier_code_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find two-character codes that stand for several airlines, with the period each one flew."""
+    """Find two-character codes that stand for several airlines, with the period each one flew.
+
+    Codes are handed out again after a merger, which is why carriers are keyed by id. `holders`
+    counts the ids seen with the code in staging or in the dimension.
+    """
     span = (
         F.min("first_flight_date").alias("first_flight_date"),
         F.max("last_flight_date").alias("last_flight_date"),

@@ -46,7 +46,11 @@ def text_frequencies(staged: DataFrame, names: tuple[str, ...]) -> DataFrame:
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile all 109 staged columns: nulls, distinct texts, text range and longest text."""
+    """Profile all 109 staged columns: nulls, distinct texts, text range and longest text.
+
+    It serves to choose types and sizes. Distinct counts are exact, and the range is that of the
+    texts, so '999.00' is greater than '2475.00'.
+    """
     staged = read_staged(spark, data_dir)
     profile = text_frequencies(staged, RAW_COLUMNS).groupBy("column_name", "ordinal")
     return profile.agg(
@@ -59,7 +63,11 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per measure, count the texts that a strict cast or the tolerant load would lose or change."""
+    """Per measure, count the texts that a strict cast or the tolerant load would lose or change.
+
+    This is the evidence that measures fit small whole numbers. strict_failures are no integers,
+    not_numeric no decimals either; `fractional` ones are cut, and out_of_range ones become null.
+    """
     texts = text_frequencies(read_staged(spark, data_dir, *MEASURES), MEASURES)
     # Three places decide the rounding, so this also works for numbers that fit no type.
     fraction = r"CAST(concat('0.', regexp_extract(text, r'\.(\d{0,3})'), '0') AS decimal(3, 2))"
@@ -102,7 +110,10 @@ def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each of the four clock columns, the texts that conversion would lose."""
+    """Count, for each of the four clock columns, the texts that conversion would lose.
+
+    Run it before the text is dropped. An absent clock is no failure; '2400' and '930' are.
+    """
     staged = read_staged(spark, data_dir, *CLOCK_SOURCES.values())
     return staged.agg(F.count("*").alias("staged_rows"), *clock_failure_counts())
 
@@ -123,7 +134,11 @@ def midnight_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count staged tail numbers by length, to size the column and spot placeholders and junk."""
+    """Count staged tail numbers by length, to size the column and spot placeholders and junk.
+
+    Trailing blanks do not count. Rows without a tail have a null length, and sentinel_rows are
+    those that say the aircraft is unknown.
+    """
     tails = read_staged(spark, data_dir, "tail_number").groupBy("tail_number").count()
     return tails.groupBy(F.length(F.rtrim("tail_number")).alias("tail_length")).agg(
         F.sum("count").alias("staged_rows"),
@@ -133,7 +148,11 @@ def tail_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancellation_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the cancelled flag is written and whether cancellation codes go with it."""
+    """Show how the cancelled flag is written and whether cancellation codes go with it.
+
+    One row per pair of texts. A pair is `consistent` if it has a code exactly when the flag is
+    '1.00'. flag_rows counts all rows with the same flag text.
+    """
     pairs = _combinations(spark, data_dir, "cancelled", "cancellation_code")
     return pairs.selectExpr(
         "*",
@@ -143,7 +162,11 @@ def cancellation_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diversion_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the combinations in which the diversion summary columns are filled."""
+    """Count the combinations in which the diversion summary columns are filled.
+
+    The patterns show what the columns mean, such as which stay empty when a flight never arrives.
+    Texts are compared as written.
+    """
     return _combinations(
         spark,
         data_dir,
@@ -157,7 +180,11 @@ def diversion_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_cause_spot_check(spark: SparkSession, data_dir: str, examples: int = 20) -> DataFrame:
-    """Preview different examples of how arrival delay and its five causes are written."""
+    """Preview different examples of how arrival delay and its five causes are written.
+
+    Only rows that report a cause are shown. Which of them is left to Spark, and may change between
+    runs.
+    """
     staged = read_staged(spark, data_dir, "arr_delay", *CAUSE_COLUMNS)
     return staged.where("carrier_delay IS NOT NULL").distinct().limit(examples)
 

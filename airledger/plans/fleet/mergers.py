@@ -34,7 +34,11 @@ def successors(carriers: DataFrame) -> DataFrame:
 
 
 def merged_carrier_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly reliability under each surviving airline, counting all that it absorbed."""
+    """Yearly reliability under each surviving airline, counting all that it absorbed.
+
+    Mergers are followed through any number of buyers, and a carrier's flights count for its
+    survivor also before the merger, so that years stay comparable.
+    """
     carriers = read_table(spark, data_dir, "dim_carrier")
     survivors = follow_to_end(successors(carriers)).withColumnRenamed("node", "carrier_id")
     names = carriers.selectExpr("carrier_id AS surviving_carrier_id", "airline_name")

@@ -9,7 +9,7 @@ WITH linked AS (
     FROM legs
 ),
 chained AS (
-    SELECT *, count(*) FILTER (NOT follows) OVER (PARTITION BY tail_number ORDER BY leg_no) AS chain
+    SELECT *, sum((NOT follows)::INT) OVER (PARTITION BY tail_number ORDER BY leg_no) AS chain
     FROM linked
 )
 SELECT arg_min(flight_key, leg_no) AS root_flight_key, tail_number,

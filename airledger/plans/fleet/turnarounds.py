@@ -54,7 +54,11 @@ def with_utc_departure(flights: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def utc_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turnarounds measured in UTC, exact across time zones, clock changes and overnight legs."""
+    """Turnarounds measured in UTC, exact across time zones, clock changes and overnight legs.
+
+    A leg departs at its local time less its origin's offset on that day, and arrives its scheduled
+    duration later. Legs without a clock or an offset are left out before pairing.
+    """
     legs = with_utc_departure(
         flown_legs(read_table(spark, data_dir, "fact_flight"), "crs_elapsed_time"),
         read_table(spark, data_dir, "airport_utc_offsets"),
@@ -81,7 +85,11 @@ def same_day_turnarounds(flights: DataFrame) -> DataFrame:
 
 
 def airport_turnaround_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's same-day turnarounds at each airport, and how many a late arrival used up."""
+    """Each carrier's same-day turnarounds at each airport, and how many a late arrival used up.
+
+    A turnaround belongs to the carrier of the departing leg. It is overrun when the inbound delay
+    exceeds the scheduled ground time.
+    """
     turnarounds = same_day_turnarounds(read_table(spark, data_dir, "fact_flight"))
     return quantiles.by_histogram(
         turnarounds.withColumnRenamed("origin_airport_id", "airport_id"),

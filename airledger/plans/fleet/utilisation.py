@@ -33,7 +33,11 @@ def airframe_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airframe_wear_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each carrier's aircraft per year by cycles per day in use; 1 is worked hardest."""
+    """Rank each carrier's aircraft per year by cycles per day in use; 1 is worked hardest.
+
+    Take-offs and landings, not hours, age an airframe. An aircraft that changed hands has a row
+    under each carrier, and ties share a rank.
+    """
     days = (
         flown_legs(read_table(spark, data_dir, "fact_flight"), "carrier_id", "actual_elapsed_time")
         .groupBy("carrier_id", "tail_number", "flight_date")
@@ -53,7 +57,11 @@ def airframe_wear_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_station_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which aircraft each carrier schedules out of each airport, and its total of such pairings."""
+    """Which aircraft each carrier schedules out of each airport, and its total of such pairings.
+
+    Cancelled flights count. An aircraft adds to carrier_pairings once for every airport that it
+    leaves from.
+    """
     station = ("carrier_id", "origin_airport_id")
     pairings = read_table(spark, data_dir, "fact_flight").select(*station, "tail_number").distinct()
     stations = pairings.groupBy(*station).agg(
@@ -66,7 +74,11 @@ def carrier_station_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_fleet_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each carrier's aircraft in the order of joining, and count those taken from others."""
+    """List each carrier's aircraft in the order of joining, and count those taken from others.
+
+    An aircraft joins with its first scheduled flight for the carrier, and is taken_over if another
+    carrier had scheduled it on an earlier day.
+    """
     joinings = (
         read_table(spark, data_dir, "fact_flight")
         .groupBy("carrier_id", "tail_number")

@@ -28,17 +28,29 @@ END AS route_key"""
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the calendar over every day in staging; returns it with `inserted` on new days."""
+    """Extend the calendar over every day in staging; returns it with `inserted` on new days.
+
+    Days without flights are added too, so that time series have no holes. Staging without any valid
+    date is logged as an error and adds nothing.
+    """
     return _with_inserted(spark, data_dir, "dim_date", dimensions.load_dates)
 
 
 def dim_airport_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add unseen origin and destination airports; returns all with `inserted` on new ones."""
+    """Add unseen origin and destination airports; returns all with `inserted` on new ones.
+
+    Known airports keep the attributes that they were first seen with. Where mentions of a new one
+    disagree, each attribute takes its greatest text, so row order cannot matter.
+    """
     return _with_inserted(spark, data_dir, "dim_airport", dimensions.load_airports)
 
 
 def dim_airframe_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add unseen tail numbers ahead of the fact; returns all with `inserted` on new ones."""
+    """Add unseen tail numbers ahead of the fact; returns all with `inserted` on new ones.
+
+    Tails are taken exactly as written, apart from the placeholder for an unknown aircraft. New rows
+    have no statistics yet.
+    """
     return _with_inserted(spark, data_dir, "dim_airframe", dimensions.load_airframes)
 
 
@@ -55,40 +67,65 @@ def dim_carrier_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_attribute_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite carrier names, codes and mergers from the hand-kept list, keeping fleet data."""
+    """Overwrite carrier names, codes and mergers from the hand-kept list, keeping fleet data.
+
+    No history is kept. Returns the dimension with each row's action: 'inserted', 'updated',
+    'unchanged', or 'kept' for a carrier that the list lacks.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir, "dim_carrier", "carrier_reference")
     return dimensions.merge_carrier_list(warehouse).select(*DIM_CARRIER.names, "action")
 
 
 def airframe_stats_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute each aircraft's lifetime utilisation and return the updated dimension."""
+    """Recompute each aircraft's lifetime utilisation and return the updated dimension.
+
+    Only flown flights count, since a cancelled one has a scheduled distance but causes no wear. An
+    aircraft without any keeps its old figures.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir, "dim_airframe", "fact_flight")
     figures = statistics.airframe_statistics(statistics.flight_usage(warehouse.read("fact_flight")))
     return statistics.update_dimension(warehouse, "dim_airframe", figures)
 
 
 def carrier_stats_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute each carrier's fleet list and size and return the updated dimension."""
+    """Recompute each carrier's fleet list and size and return the updated dimension.
+
+    A fleet is every tail ever scheduled for the carrier, sorted and joined by ', '. A carrier
+    without any keeps its old list.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir, "dim_carrier", "fact_flight")
     fleets = statistics.carrier_fleets(statistics.flight_usage(warehouse.read("fact_flight")))
     return statistics.update_dimension(warehouse, "dim_carrier", fleets).select(DIM_CARRIER.names)
 
 
 def continuous_hops_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each aircraft's longest and mean run of legs without a break in its itinerary."""
+    """Store each aircraft's longest and mean run of legs without a break in its itinerary.
+
+    A run goes on while each leg leaves from where the one before it landed, however long the
+    aircraft stood. Returns both figures for every aircraft in the dimension.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir, "dim_airframe", "fact_flight")
     hops = statistics.continuous_hops(warehouse.read("fact_flight"))
     return statistics.update_dimension(warehouse, "dim_airframe", hops).select(hops.columns)
 
 
 def airport_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track changes of airport code, city and state as versions with valid_from and valid_to."""
+    """Track changes of airport code, city and state as versions with valid_from and valid_to.
+
+    Old flights can then be reported under the name that the airport had at the time. Each day is
+    described by its most frequent spelling, so a stray typo opens no version. valid_to is
+    exclusive.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir, "dim_airport")
     return update_airport_history(warehouse, read_staged(spark, data_dir))
 
 
 def airport_version_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the airport dimension keyed by sequence id, and flag where that key repeats."""
+    """Build the airport dimension keyed by sequence id, and flag where that key repeats.
+
+    The source issues a new sequence id whenever an airport changes, so each should have exactly one
+    description. City names lose their state suffix.
+    """
     table = Warehouse.working_copy(spark, data_dir).table("dim_airport_version")
     versions = table.replace(airport_versions(read_staged(spark, data_dir)))
     repeated = versions.where("seq_repeated").select("airport_seq_id").distinct().count()

@@ -54,9 +54,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the fact with each flight's action: 'inserted', 'updated', 'unchanged' or 'kept'.
     """
     warehouse = Warehouse.working_copy(spark, data_dir, *STAR_SCHEMA, "bad_rows")
-    staged = read_staged(spark, data_dir)
-    load_dimensions(warehouse, staged)
-    actions = upsert(warehouse, staged)
+    actions = upsert(warehouse, read_staged(spark, data_dir))
     # The history outside the staged months is kept as a whole, and stays out of the join.
     flights, is_staged = warehouse.read("fact_flight"), in_months("flight_date", months_of(actions))
     merged = flights.where(is_staged).join(actions.drop("flight_date"), "flight_key", "left")
@@ -65,7 +63,11 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_time_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the early fact with text clocks and migrate it to typed ones, losing no row."""
+    """Build the early fact with text clocks and migrate it to typed ones, losing no row.
+
+    The early layout numbers its rows instead of keying them, trims tails and cuts measures without
+    rounding. failed_clocks counts a row's clock texts that could not be read.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir)
     build_early_fact(warehouse, read_staged(spark, data_dir))
     return migrate_clocks(warehouse).select(
@@ -84,13 +86,21 @@ def clock_time_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine staged rows under every load rule they break; returns the rejected rows."""
+    """Quarantine staged rows under every load rule they break; returns the rejected rows.
+
+    Nothing is filtered out silently: a row is either typed into accepted_flights or filed as JSON,
+    once per rule in `ROUTING_RULES`. A rerun files nothing twice.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir, "bad_rows")
     return routing.route_rows(warehouse, read_staged(spark, data_dir))
 
 
 def wheels_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a JSON copy of each row with an unreadable take-off or landing time; returns those."""
+    """Keep a JSON copy of each row with an unreadable take-off or landing time; returns those.
+
+    Such flights still load, with a null clock, so the copy is the only record of what was
+    delivered. Scheduled times never cause it.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir, "bad_rows")
     filed = routing.quarantine_wheels_times(warehouse, read_staged(spark, data_dir))
     return filed.select(

@@ -1,6 +1,6 @@
 -- uses: legs
 WITH numbered AS (
-    SELECT tail_number, count(*) FILTER (previous.dest_airport_id IS DISTINCT FROM origin_airport_id)
+    SELECT tail_number, sum((previous.dest_airport_id IS DISTINCT FROM origin_airport_id)::INT)
         OVER (PARTITION BY tail_number ORDER BY leg_no) AS run_no
     FROM legs
 ),

@@ -11,7 +11,11 @@ from airledger.sources.tables import read_table
 
 
 def congestion_spillover(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
-    """Correlate, for each route, the daily mean departure delay of its two airports."""
+    """Correlate, for each route, the daily mean departure delay of its two airports.
+
+    A day counts once if the route was flown on it. Shared weather correlates too;
+    `congestion_causal_effect` tells the two apart.
+    """
     route_days = materialize(
         read_table(spark, data_dir, "fact_flight")
         .where(f"{FLOWN} AND dep_delay IS NOT NULL")

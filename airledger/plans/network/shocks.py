@@ -12,7 +12,11 @@ from airledger.sources.tables import read_table
 
 
 def shock_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly traffic and cancellations over the whole history, with changes and record lows."""
+    """Monthly traffic and cancellations over the whole history, with changes and record lows.
+
+    Changes compare flown flights with the month and the year before. Months without flights appear
+    with zeros, so that a grounding cannot hide.
+    """
     flights = read_table(spark, data_dir, "fact_flight")
     counts = summarize(flights, [month_start()], "flights", "flown", "cancelled_flights")
     # One row per month, so the calendar bounds this window.

@@ -15,7 +15,11 @@ from airledger.sources.tables import read_table
 
 
 def cancellation_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's cancellations at an airport against those of all carriers there that year."""
+    """Each carrier's cancellations at an airport against those of all carriers there that year.
+
+    The baseline includes the carrier itself. It separates a carrier's own trouble from that of the
+    airport.
+    """
     flights = read_table(spark, data_dir, "fact_flight")
     keys = [year_of(), "origin_airport_id", "carrier_id"]
     all_carriers = Window.partitionBy("yr", "origin_airport_id")

@@ -49,7 +49,11 @@ def delay_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_cause_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per month and carrier whether late arrivals have a breakdown that adds up."""
+    """Check per month and carrier whether late arrivals have a breakdown that adds up.
+
+    Causes were not always recorded, and zeros may stand for 'not recorded', so read this before
+    trusting an attribution. stray_flights report a cause although they were not late.
+    """
     flights = read_table(spark, data_dir, "fact_flight").selectExpr(
         "*",
         f"coalesce(arr_delay >= {LATE_MINUTES}, false) AS late",
@@ -69,7 +73,11 @@ def delay_cause_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_cause_drilldown(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The least punctual airports, carriers and routes, each with its minutes per cause."""
+    """The least punctual airports, carriers and routes, each with its minutes per cause.
+
+    This is the headline report: who performs worst, and why. Each level keeps its `top` groups by
+    arrival punctuality, the busier first on ties, with five rows each.
+    """
     keys = ("carrier_id", "origin_airport_id", "dest_airport_id")
     counts = ("flown", "on_time_arrivals", *CAUSE_COLUMNS)
     level = "if(carrier_id IS NULL, if(dest_airport_id IS NULL, 'airport', 'route'), 'carrier')"

@@ -38,7 +38,11 @@ def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diversion_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per intended destination: whether diverted flights got there, how late, or how far off."""
+    """Per intended destination: whether diverted flights got there, how late, or how far off.
+
+    Delay and extra minutes are averaged over the flights that got there, miles short over those
+    that did not. multi_stop leaves out the code 9, which means cancelled after take-off.
+    """
     extra_minutes = "int(div_actual_elapsed_time) - crs_elapsed_time"
     diverted = read_table(spark, data_dir, "fact_flight").where("diverted")
     return diverted.groupBy("dest_airport_id").agg(

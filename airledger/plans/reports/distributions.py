@@ -13,7 +13,11 @@ _SKETCH_BITS = 14
 
 
 def airport_delay_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact box-and-whisker figures of departure and arrival delay for each origin airport."""
+    """Exact box-and-whisker figures of departure and arrival delay for each origin airport.
+
+    Flown flights with a known delay count, early ones and outliers included. Quartiles are
+    interpolated between neighbouring values.
+    """
     flown = read_table(spark, data_dir, "fact_flight").where(FLOWN)
     delays = flown.unpivot("origin_airport_id", ["dep_delay", "arr_delay"], "measure", "delay")
     figures = {

@@ -29,7 +29,11 @@ _KPIS = ("flights", "cancelled_flights", "diverted_flights", *RATES)
 
 
 def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's monthly share of flown flights within ten minutes of schedule, either way."""
+    """Each carrier's monthly share of flown flights within ten minutes of schedule, either way.
+
+    Cancelled flights do not count. A flight with an unknown delay, such as a diverted one, counts
+    as not on time.
+    """
     return summarize(
         read_table(spark, data_dir, "fact_flight"),
         ["carrier_id", month_start()],
@@ -62,7 +66,11 @@ def flights_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every KPI's value, prior-year value and change, per carrier and (null) for the network."""
+    """Every KPI's value, prior-year value and change, per carrier and (null) for the network.
+
+    One row per year, carrier and `kpi`, with the values as cy and py and their relative change as
+    yoy. That is null without a prior year, or where the prior value is zero.
+    """
     flights = read_table(spark, data_dir, "fact_flight")
     years = (
         summarize(flights, [year_of(), "carrier_id"], *_VOLUMES, *_ON_TIME)
@@ -121,7 +129,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancel_divert_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cancellation and diversion rates for each quarter and state of origin."""
+    """Cancellation and diversion rates for each quarter and state of origin.
+
+    Both are fractions of all scheduled flights. Airports without a known state form a null state,
+    so the rows add up to the whole fact.
+    """
     counts = ("flights", "cancelled_flights", "diverted_flights")
     quarter = F.quarter("flight_date").alias("qtr")
     airport = F.col("origin_airport_id").alias("airport_id")
@@ -136,7 +148,11 @@ def cancel_divert_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_role_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's performance as a destination next to its performance as an origin."""
+    """Each airport's performance as a destination next to its performance as an origin.
+
+    Departures are judged by departure delay and arrivals by arrival delay, which tells an airport
+    that sends delay from one that receives it.
+    """
     flights = read_table(spark, data_dir, "fact_flight")
     routes = summarize(flights, ["origin_airport_id", "dest_airport_id"], *_VOLUMES, *_ON_TIME)
     ends = "stack(2, true, origin_airport_id, false, dest_airport_id) AS (departs, airport_id)"
@@ -166,7 +182,11 @@ def airport_role_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the calendar's holiday flag, and compare each carrier's holidays with its other days."""
+    """Set the calendar's holiday flag, and compare each carrier's holidays with its other days.
+
+    The holiday list alone decides, also for flights on days that the calendar lacks. Volumes are
+    given per day, because holidays are few.
+    """
     holidays = read_table(spark, data_dir, "holiday_calendar")
     mark_holidays(Warehouse.working_copy(spark, data_dir, "dim_date"), holidays)
 

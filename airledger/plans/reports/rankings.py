@@ -59,7 +59,11 @@ def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of all arrival delay, and of all flights, the worst airports and routes hold."""
+    """How much of all arrival delay, and of all flights, the worst airports and routes hold.
+
+    Each level is ranked by its minutes of late arrival. Where the cumulative share of delay runs
+    ahead of that of flights, delay clusters beyond what size explains.
+    """
     flown = read_table(spark, data_dir, "fact_flight").where(FLOWN)
     routes = flown.groupBy(*ROUTE).agg(
         F.count("*").alias("flown"), F.sum(positive("arr_delay")).alias("delay_minutes")

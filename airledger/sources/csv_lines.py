@@ -33,6 +33,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def without_final_cr(line: Column) -> Column:
+    """The line without the CR of a CRLF ending."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
@@ -60,6 +61,7 @@ def all_fields(line: Column) -> Column:
 
 
 def first_field(line: Column) -> Column:
+    """The first field of a line, unquoted."""
     return _unquoted(F.regexp_extract(line, rf"(?s)\A{_FIELD}", 0))
 
 

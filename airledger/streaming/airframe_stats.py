@@ -68,7 +68,11 @@ def maintain_airframe_stats(
 
 
 def stream_airframe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the fact into each aircraft's lifetime statistics and last known position."""
+    """Stream the fact into each aircraft's lifetime statistics and last known position.
+
+    The last position is that of the latest scheduled leg, not of the row that arrived last. The
+    stream stops when it has caught up; `maintain_airframe_stats` can keep it running.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir)
     flights = stream_table(spark, data_dir, "fact_flight")
     maintain_airframe_stats(warehouse, flights).awaitTermination()

@@ -28,6 +28,9 @@ SEEN_FLIGHTS = columns(digest=BINARY, **{name: FACT_FLIGHT[name].dataType for na
 # The tail is the only free text, and the last field tells a null tail from the tail 'null'.
 _DIGEST = f"unhex(sha2(string(struct({', '.join(FACT_COLUMNS)}, tail_number IS NULL)), 256))"
 
+# Every batch adds files to its months, so now and then they are rewritten into few.
+BATCHES_PER_COMPACTION = 50
+
 
 def maintain_daily_kpis(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None
@@ -45,6 +48,8 @@ def maintain_daily_kpis(
         months = months_of(rows)
         if months:
             seen.append(rows.distinct().join(seen.read(months), "digest", "left_anti"))
+            if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+                seen.replace_months(seen.read(months), months)
             days = summarize(seen.read(months), ["flight_date", "carrier_id"], *_COUNTS)
             kpis.replace_months(days, months)
 
@@ -54,7 +59,11 @@ def maintain_daily_kpis(
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staged rows into a stored summary per day and carrier, and return it."""
+    """Stream the staged rows into a stored summary per day and carrier, and return it.
+
+    Unfit rows are left out. The stream stops when it has caught up; `maintain_daily_kpis` can keep
+    it running.
+    """
     warehouse = Warehouse.working_copy(spark, data_dir)
     maintain_daily_kpis(warehouse, stream_table(spark, data_dir, "raw_flights")).awaitTermination()
     return warehouse.read("daily_kpis")

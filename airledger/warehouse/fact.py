@@ -14,6 +14,7 @@ from airledger.schemas import FACT_COLUMNS
 from airledger.session import materialize, run_together
 from airledger.sources.versioned import Table
 from airledger.warehouse.constraints import ENFORCED_REFERENCES, FAULTS, month_faults, orphans
+from airledger.warehouse.dimensions import load_dimensions
 from airledger.warehouse.quarantine import (
     CONFLICT_RULE,
     FITNESS_RULES,
@@ -113,14 +114,18 @@ def quarantine_refused(warehouse: Warehouse, staged: DataFrame, versions: DataFr
 
 
 def upsert(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Merge staged flights into the fact by key, in one commit. Load the dimensions first.
+    """Extend the dimensions, then merge the staged flights into the fact by key, in one commit.
 
     Unfit and conflicting rows go to quarantine. Of the history, only keys and dates are scanned;
     only months in which something differs are rewritten. Returns flight_key, flight_date and
     action for the accepted flights: 'inserted', 'updated' or 'unchanged'.
     """
     fact = warehouse.table("fact_flight")
-    versions = resolve_versions(typed_rows(staged))
+    _, versions = run_together(
+        warehouse.spark,
+        lambda: load_dimensions(warehouse, staged),
+        lambda: resolve_versions(typed_rows(staged)),
+    )
     source = versions.where("NOT conflict").select(*FACT_COLUMNS)
 
     def merge() -> DataFrame:

@@ -89,6 +89,7 @@ def parsed(name: str) -> str:
 
 
 def typed(name: str) -> str:
+    """`parsed`, under the name of the fact column."""
     return f"{parsed(name)} AS {name}"
 
 

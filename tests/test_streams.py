@@ -26,6 +26,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stream_survives_a_stop_after_its_writes(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("airledger.streaming.daily_kpis.BATCHES_PER_COMPACTION", 2)
     job, source, target = JOBS[name]
     rows = made_up.awkward_tables()[source]
     random.Random(8).shuffle(rows)
