@@ -97,7 +97,9 @@ def replay(warehouse: Warehouse) -> DataFrame:
 
     firsts = rows.where(FIT).groupBy("flight_key").agg(F.min("quarantine_id").alias("first_id"))
     firsts = materialize(firsts)
-    loaded = fact.read().join(firsts, "flight_key", "left_semi")
+    loaded = fact.read().join(firsts, "flight_key", "semi").selectExpr("flight_key", "true loaded")
+    # Stored, so that the rows meet it in a single join, in which Spark can split a hot key.
+    keys = materialize(firsts.join(loaded, "flight_key", "left"))
     outcome = f"""CASE
         WHEN NOT readable THEN 'unreadable'
         WHEN NOT ({FIT}) THEN 'unfit'
@@ -106,9 +108,7 @@ def replay(warehouse: Warehouse) -> DataFrame:
         ELSE 'replayed'
     END AS outcome"""
     outcomes = materialize(
-        rows.join(firsts, "flight_key", "left")
-        .join(loaded.selectExpr("flight_key", "true AS loaded"), "flight_key", "left")
-        .selectExpr(
+        rows.join(keys, "flight_key", "left").selectExpr(
             "quarantine_id",
             outcome,
             "if(readable, flight_key, NULL) AS flight_key",

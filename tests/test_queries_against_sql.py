@@ -1,12 +1,14 @@
 """Every query that SQL can state gives the same columns and rows as DuckDB."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
 from airledger import sql
 from airledger.catalog import QUERIES
 from airledger.operators.skew import MAX_GROUP_ROWS_SETTING
+from airledger.session import run_together
 from airledger.warehouse.store import Warehouse
 from tests.compare import assert_same_table, duckdb_result
 
@@ -27,12 +29,14 @@ SLICING = {
 
 
 @pytest.mark.parametrize("name", sorted(sql.statement_files()))
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = duckdb_result(sql.statement(name), data_dir)
-    assert expected.num_rows > 0 or tables == "empty_dir"
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        expected = duckdb_result(sql.statement(name), data_dir)
+        assert expected.num_rows > 0 or data_dir == empty_dir
+        assert_same_table(QUERIES[name](spark, data_dir), expected)
+
+    # Jobs this small mostly wait, so the three folders are checked side by side.
+    run_together(spark, *(partial(compare, each) for each in (sample_dir, awkward_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("name", SLICING)
