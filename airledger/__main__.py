@@ -20,6 +20,7 @@ from airledger.warehouse.monthly import load_all_archives, load_archives
 from airledger.warehouse.routing import replay
 from airledger.warehouse.statistics import update_statistics
 from airledger.warehouse.store import Warehouse
+from airledger.warehouse.upkeep import enrich_dimensions
 
 
 def month(text: str) -> tuple[int, int]:
@@ -53,6 +54,7 @@ def parser() -> argparse.ArgumentParser:
     for sub in (command("backfill", _backfill), command("upsert", _upsert)):
         sub.add_argument("files", nargs="+", help="files, folders or patterns")
     command("replay", _replay)
+    command("enrich", _enrich)
     command("list", _list, on_warehouse=False)
 
     query = command("query", _query, on_warehouse=False)
@@ -124,6 +126,11 @@ def _replay(args: argparse.Namespace) -> None:
     update_statistics(warehouse)
 
 
+def _enrich(args: argparse.Namespace) -> None:
+    """Update carrier names, holidays, airport versions and aircraft statistics."""
+    enrich_dimensions(_opened(args))
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the ready-made queries and their options."""
     for name, query in sorted(QUERIES.items()):

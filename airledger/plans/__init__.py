@@ -1 +1,5 @@
-"""Ready-made queries. Each takes a Spark session and a data folder and returns a DataFrame."""
+"""Ready-made queries. Each takes a Spark session and a data folder and returns a DataFrame.
+
+None changes the data folder. Those that store a table of their own put it into the warehouse that
+`target` names, or without one into a new warehouse in scratch space.
+"""

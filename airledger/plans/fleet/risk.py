@@ -1,6 +1,7 @@
 """The risk that a flight arrives late, given its schedule and its aircraft's previous leg."""
 
 import logging
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -97,22 +98,22 @@ def score_risk(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def late_arrival_risk_model(
-    spark: SparkSession, data_dir: str, scored_months: int = 6
+    spark: SparkSession, data_dir: str, scored_months: int = 6, target: str | None = None
 ) -> DataFrame:
     """Train on all but the last months, store the model, and score those months with it.
 
     The mean squared error of the scores is logged and stored as late_risk_error, beside that of
     always predicting the late share of the training flights.
     """
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse(spark, target)
     flights = read_table(spark, data_dir, "fact_flight")
     first_scored = F.add_months(F.trunc(F.max("flight_date"), "month"), 1 - scored_months)
     recent = F.col("flight_date") >= date_literal(flights.agg(first_scored).first()[0])
 
-    model_path = f"{warehouse.path}/late_risk_model"
+    model_path = f"{warehouse.path}/late_risk_models/{uuid.uuid4().hex}"
     late_share = train_risk_model(risk_examples(flights.where(~recent)), model_path)
     scores = score_risk(risk_examples(flights.where(recent)), model_path)
-    scores = warehouse.table("late_risk").replace(scores)
+    scores = warehouse.table("late_risk").replace(scores, {"model": model_path})
 
     outcome = F.col("is_late").cast("double")
     error = scores.agg(

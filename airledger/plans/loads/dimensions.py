@@ -120,13 +120,15 @@ def airport_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_airport_history(warehouse, read_staged(spark, data_dir))
 
 
-def airport_version_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_version_dimension(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Build the airport dimension keyed by sequence id, and flag where that key repeats.
 
     The source issues a new sequence id whenever an airport changes, so each should have exactly one
     description. City names lose their state suffix.
     """
-    table = Warehouse.working_copy(spark, data_dir).table("dim_airport_version")
+    table = Warehouse(spark, target).table("dim_airport_version")
     versions = table.replace(airport_versions(read_staged(spark, data_dir)))
     repeated = versions.where("seq_repeated").select("airport_seq_id").distinct().count()
     if repeated:
@@ -134,12 +136,14 @@ def airport_version_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions
 
 
-def route_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_dimension_build(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Build one row per directed route, and a table that gives every flight its route_key.
 
     The key is computed from the two airport ids, so relating the flights takes no join.
     """
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse(spark, target)
     flights = read_table(spark, data_dir, "fact_flight")
     routes = route_dimension(flights, read_table(spark, data_dir, "dim_airport"))
     links = flights.selectExpr("flight_key", _ROUTE_KEY)

@@ -68,7 +68,7 @@ def clock_time_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     The early layout numbers its rows instead of keying them, trims tails and cuts measures without
     rounding. failed_clocks counts a row's clock texts that could not be read.
     """
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse(spark)
     build_early_fact(warehouse, read_staged(spark, data_dir))
     return migrate_clocks(warehouse).select(
         "row_id",

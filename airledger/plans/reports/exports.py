@@ -18,11 +18,11 @@ EXPORTED = (
 )
 
 
-def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_schema_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every flight with the attributes that reports slice by, replacing the last export.
 
     The airport dimension appears twice, as origin and as destination. The export has exactly the
     fact's rows.
     """
     export = star_join(partial(read_table, spark, data_dir), EXPORTED).select(*EXPORTED)
-    return Warehouse.working_copy(spark, data_dir).table("flight_export").replace(export)
+    return Warehouse(spark, target).table("flight_export").replace(export)

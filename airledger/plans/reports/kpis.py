@@ -91,7 +91,7 @@ def sliced_kpi_cards(
     return _cards(summarize(flights, [year_of(), *by], *_VOLUMES, *_ON_TIME), by)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the measures for every combination of year, carrier and origin; null means all.
 
     Flights are reduced to the finest grain first, and only those rows are multiplied into the eight
@@ -125,7 +125,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             *CAUSE_COLUMNS,
         )
     )
-    return Warehouse.working_copy(spark, data_dir).table("dashboard_summary").replace(summary)
+    return Warehouse(spark, target).table("dashboard_summary").replace(summary)
 
 
 def cancel_divert_gauges(spark: SparkSession, data_dir: str) -> DataFrame:

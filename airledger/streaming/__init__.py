@@ -1,4 +1,8 @@
-"""Structured Streaming jobs that keep stored tables current as data arrives."""
+"""Structured Streaming jobs that keep stored tables current as data arrives.
+
+A job that is given the same `target` warehouse again resumes with the files that are new since.
+Its source must therefore only grow: rewritten files would be counted a second time.
+"""
 
 from airledger.streaming.airframe_stats import stream_airframe_stats
 from airledger.streaming.daily_kpis import stream_daily_kpis

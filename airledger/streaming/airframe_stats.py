@@ -67,13 +67,15 @@ def maintain_airframe_stats(
     return start(singles, state, fold, every)
 
 
-def stream_airframe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airframe_stats(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stream the fact into each aircraft's lifetime statistics and last known position.
 
     The last position is that of the latest scheduled leg, not of the row that arrived last. The
     stream stops when it has caught up; `maintain_airframe_stats` can keep it running.
     """
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse(spark, target)
     flights = stream_table(spark, data_dir, "fact_flight")
     maintain_airframe_stats(warehouse, flights).awaitTermination()
     return warehouse.read("airframe_state").drop("last_dep_time", "last_flight_key")

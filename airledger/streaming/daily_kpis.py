@@ -58,12 +58,12 @@ def maintain_daily_kpis(
     return start(digests, kpis, fold, every)
 
 
-def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the staged rows into a stored summary per day and carrier, and return it.
 
     Unfit rows are left out. The stream stops when it has caught up; `maintain_daily_kpis` can keep
     it running.
     """
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse(spark, target)
     maintain_daily_kpis(warehouse, stream_table(spark, data_dir, "raw_flights")).awaitTermination()
     return warehouse.read("daily_kpis")

@@ -59,13 +59,13 @@ def ingest_lines(
     return start(judged, flights, fold, every)
 
 
-def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream flight files into an empty table; returns each flight as its winning line has it.
 
     `deliveries` counts the lines that reported the flight. The stream stops when it has caught up;
     `ingest_lines` can keep it running.
     """
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse(spark, target)
     ingest_lines(warehouse, stream_table(spark, data_dir, "flight_csv_lines")).awaitTermination()
     return warehouse.read("current_flights")
 

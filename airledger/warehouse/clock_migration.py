@@ -39,10 +39,9 @@ def build_early_fact(warehouse: Warehouse, staged: DataFrame) -> None:
         | {name: parsing.parse_unrounded_measure(name) for name in MEASURES}
         | {"tail_number": parsing.empty_as_null("trim(tail_number)")}
     )
-    keyed = staged.where(" AND ".join(f"{parsed(name)} IS NOT NULL" for name in REQUIRED))
     row_id = "monotonically_increasing_id() AS row_id"
-    rows = keyed.selectExpr(row_id, *parsing.projection(values), *CLOCK_SOURCES.values())
-    warehouse.table(EARLY_FACT).replace(rows)
+    rows = staged.selectExpr(row_id, *parsing.projection(values), *CLOCK_SOURCES.values())
+    warehouse.table(EARLY_FACT).replace(rows.dropna(subset=REQUIRED))
 
 
 def migrate_clocks(warehouse: Warehouse) -> DataFrame:

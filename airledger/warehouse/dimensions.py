@@ -22,6 +22,12 @@ from airledger.warehouse.store import DIMENSIONS, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Looked up, because date_format goes through the session's time zone, which may have skipped a day.
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+
 
 def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     """The calendar rows of every day from `first` to `last`; none is a holiday yet."""
@@ -34,8 +40,8 @@ def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
         "smallint(weekofyear(flight_date)) AS week_of_year",
         "smallint(month(flight_date)) AS mnth",
         "smallint(day(flight_date)) AS dt",
-        "date_format(flight_date, 'EEEE') AS day_name",
-        "date_format(flight_date, 'MMMM') AS month_name",
+        f"elt(weekday(flight_date) + 1, {', '.join(map(repr, _DAY_NAMES))}) AS day_name",
+        f"elt(month(flight_date), {', '.join(map(repr, _MONTH_NAMES))}) AS month_name",
         "weekday(flight_date) >= 5 AS is_weekend",
         "false AS is_holiday",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.parsing import unreadable_clock
-from airledger.session import materialize
+from airledger.session import materialize, run_together
 from airledger.sources.versioned import Table
 from airledger.warehouse.staging import LONG_TAIL, REQUIRED, parsed
 
@@ -41,13 +41,18 @@ def file_rejects(quarantine: Table, rejects: DataFrame, source_table: str) -> Da
     """File rows with a failed_rule and row_data, and return them as stored in scratch space.
 
     What the quarantine already holds for the same source and rule is not filed again, so a job
-    can be rerun. The comparison shuffles digests of the filed rows, not their text.
+    can be rerun. Filed rows are compared by their distinct digests, which are stored first so that
+    Spark can split the join where one row is rejected over and over.
     """
-    rejects = materialize(rejects.withColumn("source_table", F.lit(source_table)))
     digest = F.expr("unhex(sha2(concat(failed_rule, ':', row_data), 256))").alias("digest")
-    filed = quarantine.read().where(F.col("source_table") == source_table).select(digest)
-    append_rejects(quarantine, rejects.select("*", digest).join(filed, "digest", "left_anti"))
-    return rejects
+    digests = quarantine.read().where(F.col("source_table") == source_table).select(digest)
+    stored, filed = run_together(
+        quarantine.spark,
+        lambda: materialize(rejects.withColumn("source_table", F.lit(source_table))),
+        lambda: materialize(digests.distinct()),
+    )
+    append_rejects(quarantine, stored.select("*", digest).join(filed, "digest", "left_anti"))
+    return stored
 
 
 def append_rejects(quarantine: Table, rejects: DataFrame, mark: dict | None = None) -> int:

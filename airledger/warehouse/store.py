@@ -37,11 +37,14 @@ US_CARRIERS = (
 
 
 class Warehouse:
-    """The tables under `path`. Each is read as of the moment this object first touches it."""
+    """The tables under `path`, or without one in a new folder in scratch space.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Each table is read as of the moment this object first touches it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = str(path or scratch_folder(spark, "warehouse")).rstrip("/")
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -50,7 +53,7 @@ class Warehouse:
 
         No data is copied, and no change reaches `data_dir`.
         """
-        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark)
         warehouse.adopt(data_dir, names)
         return warehouse
 

@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 
 from airledger.__main__ import main
 from airledger.catalog import QUERIES
+from airledger.warehouse.store import Warehouse
 from tests import made_up
 from tests.made_up import raw
 
@@ -37,6 +38,14 @@ def test_a_warehouse_is_loaded_corrected_and_queried(spark, tmp_path, capsys):
     assert main(["sql", warehouse, f"{statement} GROUP BY iata", "--out", f"{out}-sql"]) == 0
     assert pq.read_table(f"{out}-sql").to_pylist() == [{"iata": "Q1", "n": 4}]
 
+    assert main(["enrich", warehouse]) == 0
+    assert Warehouse(spark, warehouse).read("dim_airframe").first().max_continuous_hops == 1
+    assert Warehouse(spark, warehouse).read("dim_airport_history").count() == 2
+
+    for _ in range(2):
+        assert main(["query", "star_schema_export", warehouse, f"target={out}-reporting"]) == 0
+    assert Warehouse(spark, f"{out}-reporting").read("flight_export").count() == 4
+
     by = "by=origin_iata,month_name"
     assert main(["query", "sliced_kpi_cards", warehouse, by, "--out", f"{out}-cards"]) == 0
     cards = [tuple(row.values()) for row in pq.read_table(f"{out}-cards").to_pylist()]

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,14 @@ def test_dimension_loads_add_nothing_the_second_time(warehouse, stage):
         dimensions.load_dates(warehouse, stage(raw("bad")))
 
 
+def test_the_calendar_has_a_day_that_the_time_zone_skipped(spark, request):
+    setting = "spark.sql.session.timeZone"
+    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
+    spark.conf.set(setting, "Pacific/Apia")
+    day = dimensions.calendar(spark, date(2011, 12, 30), date(2011, 12, 30)).first()
+    assert (day.day_name, day.month_name, day.is_weekend) == ("Friday", "December", False)
+
+
 def test_the_carrier_list_resolves_placeholders(spark, warehouse, stage):
     dimensions.load_carriers(warehouse, stage(raw()))
     placeholders = warehouse.read("dim_carrier").where("is_inferred").collect()
