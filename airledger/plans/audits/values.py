@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airledger.functions import parsing
 from airledger.functions.measures import CAUSE_COLUMNS
 from airledger.schemas import RAW_COLUMNS
-from airledger.session import scratch_folder
+from airledger.session import materialize, scratch_folder
 from airledger.sources.json_arrays import write_json_arrays
 from airledger.warehouse.clock_migration import clock_failure_counts
 from airledger.warehouse.quarantine import as_json
@@ -189,10 +189,10 @@ def delay_cause_spot_check(spark: SparkSession, data_dir: str, examples: int = 2
     return staged.where("carrier_delay IS NOT NULL").distinct().limit(examples)
 
 
-def flight_json_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def flight_json_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the fact's source texts as JSON for the staged rows that report on diversions.
 
-    The objects are written to the new folder `target` as files of one JSON array each.
+    The objects are written to the new `folder` as files of one JSON array each.
     """
     texts = ", ".join(SOURCES.values())
     staged = read_staged(spark, data_dir, *SOURCES.values())
@@ -203,7 +203,9 @@ def flight_json_export(spark: SparkSession, data_dir: str, target: str | None =
         field_count=" + ".join(f"int({text} IS NOT NULL)" for text in SOURCES.values()),
         flight_json=as_json(f"struct({texts})"),
     )
-    return write_json_arrays(objects, "flight_json", target or scratch_folder(spark, "flight-json"))
+    stored = materialize(objects)
+    write_json_arrays(stored, "flight_json", folder or scratch_folder(spark, "flight-json"))
+    return stored
 
 
 def _combinations(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

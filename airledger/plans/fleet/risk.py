@@ -79,7 +79,7 @@ def train_risk_model(examples: DataFrame, model_path: str) -> float | None:
         weightCol="count",
         regParam=_PRIOR_STRENGTH / ((flights or 0) + 2),
         standardization=False,
-        maxIter=30,
+        maxIter=20,
         tol=1e-4,
     )
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 15)

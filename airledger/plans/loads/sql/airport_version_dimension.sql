@@ -6,7 +6,8 @@ WITH numbers AS (
     FROM mentions
 ),
 descriptions AS (
-    SELECT DISTINCT seq_id::BIGINT AS airport_seq_id, left(seq_id::VARCHAR, 5)::BIGINT AS airport_id,
+    SELECT DISTINCT seq_id::BIGINT AS airport_seq_id,
+        left(seq_id::VARCHAR, 5)::BIGINT AS airport_id,
         market_id::BIGINT AS city_market_id, left(iata, 5) AS iata,
         left(left(rtrim(city_name, ' '), -4), 50) AS city_name, wac, state_fips,
         left(state_code, 5) AS state_code, left(state_name, 30) AS state_name

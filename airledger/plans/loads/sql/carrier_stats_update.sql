@@ -1,5 +1,6 @@
 SELECT dim_carrier.* REPLACE (
-    coalesce(tails, tail_numbers) AS tail_numbers, coalesce(fleet, total_airframes) AS total_airframes
+    coalesce(tails, tail_numbers) AS tail_numbers,
+    coalesce(fleet, total_airframes) AS total_airframes
 )
 FROM dim_carrier LEFT JOIN (
     SELECT carrier_id, string_agg(DISTINCT tail_number, ', ' ORDER BY tail_number) AS tails,

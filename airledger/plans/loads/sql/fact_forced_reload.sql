@@ -1,5 +1,6 @@
 -- uses: raw_text, staged, typed
-WITH batch AS (SELECT * FROM fact_shaped WHERE date_trunc('month', flight_date) = DATE '2005-12-01'),
+WITH batch AS (SELECT * FROM fact_shaped
+    WHERE date_trunc('month', flight_date) = DATE '2005-12-01'),
 verdict AS (
     SELECT coalesce(bool_and(fit), false) AND count(*) = count(DISTINCT flight_key) FROM batch
 ),

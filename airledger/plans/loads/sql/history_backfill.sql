@@ -5,7 +5,8 @@ WITH dated AS (
 ),
 judged AS (
     SELECT month_start, flight_key, CASE
-        WHEN month_start IN (SELECT date_trunc('month', flight_date) FROM fact_flight) THEN 'skipped'
+        WHEN month_start IN (SELECT date_trunc('month', flight_date)
+            FROM fact_flight) THEN 'skipped'
         WHEN NOT fit OR count(DISTINCT version) OVER same_key > 1 THEN 'quarantined'
         WHEN row_number() OVER same_key > 1 THEN 'repeated'
         ELSE 'loaded'

@@ -4,7 +4,8 @@ SELECT source.quarantine_id::BIGINT AS quarantine_id,
         WHEN source.readable = 'false' THEN 'unreadable'
         WHEN NOT fit THEN 'unfit'
         WHEN flight_key IN (SELECT flight_key FROM fact_flight) THEN 'already_loaded'
-        WHEN row_number() OVER (PARTITION BY flight_key, fit ORDER BY source.quarantine_id::BIGINT) > 1
+        WHEN row_number() OVER (PARTITION BY flight_key,
+            fit ORDER BY source.quarantine_id::BIGINT) > 1
             THEN 'repeat'
         ELSE 'replayed'
     END AS outcome,

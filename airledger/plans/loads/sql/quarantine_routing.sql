@@ -7,7 +7,8 @@ SELECT * FROM (
             if(length(tail_number) > 10, 'tail too long', NULL),
             if(source.wheels_off IS NOT NULL AND wheels_off_time IS NULL,
                 'unparseable WheelsOff', NULL),
-            if(source.wheels_on IS NOT NULL AND wheels_on_time IS NULL, 'unparseable WheelsOn', NULL)
+            if(source.wheels_on IS NOT NULL AND wheels_on_time IS NULL, 'unparseable WheelsOn',
+                NULL)
         ]) AS failed_rule,
         flight_key, source.flight_date AS flight_date_text, source.tail_number AS tail_text,
         json_merge_patch('{}', to_json(source))::VARCHAR AS row_data

@@ -1,9 +1,6 @@
 """A sink for consumers that want JSON arrays rather than JSON lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from airledger.session import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _POSITION = f"monotonically_increasing_id() & {2**33 - 1}"
@@ -11,25 +8,24 @@ _POSITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 def write_json_arrays(
     rows: DataFrame, column: str, folder: str, objects_per_file: int = 100_000
-) -> DataFrame:
+) -> None:
     """Write the JSON objects in `column` to a new folder of files, each one valid array.
 
-    Objects are streamed one per line, with a bracket on the first and last line of each file, so
-    nothing is shuffled or gathered. `rows` are stored first, which fixes how they are divided
-    among tasks, and are returned as stored.
+    Objects are streamed one per line, so nothing is shuffled or gathered. A task cannot know which
+    of its objects is the last, so the first of each file brings the closing bracket along, and a
+    sort within the task moves that behind the others.
     """
-    rows = materialize(rows)
     if rows.isEmpty():
-        rows.sparkSession.range(1, numPartitions=1).select(F.lit("[]")).write.text(folder)
-        return rows
+        rows.sparkSession.range(1, numPartitions=1).selectExpr("'[]'").write.text(folder)
+        return
 
-    numbered = rows.selectExpr(column, "spark_partition_id() AS task", f"{_POSITION} AS position")
-    # One row per task.
-    ends = numbered.groupBy("task").agg(F.max("position").alias("last_position"))
     opens = f"position % {objects_per_file} = 0"
-    closes = f"(position + 1) % {objects_per_file} = 0 OR position = last_position"
-    lines = numbered.join(F.broadcast(ends), "task").selectExpr(
-        f"concat(if({opens}, '[', ','), {column}, if({closes}, ']', ''))"
+    own = f"struct(2 * position AS place, concat(if({opens}, '[', ','), {column}) AS line)"
+    end = f"struct(2 * (position + {objects_per_file}) - 1 AS place, ']' AS line)"
+    lines = (
+        rows.selectExpr(column, f"{_POSITION} AS position")
+        .selectExpr(f"inline(if({opens}, array({own}, {end}), array({own})))")
+        .sortWithinPartitions("place")
+        .select("line")
     )
-    lines.write.option("maxRecordsPerFile", objects_per_file).text(folder)
-    return rows
+    lines.write.option("maxRecordsPerFile", objects_per_file + 1).text(folder)

@@ -50,7 +50,7 @@ PARSERS = {
 # What tells one scheduled flight from another; scheduled_hhmm is the clock read as an integer.
 NATURAL_KEY = ("flight_date", "carrier_id", "flight_number", "origin_airport_id", "scheduled_hhmm")
 
-# Conditions on typed rows; none is ever null.
+# Conditions on typed rows, the one on tails also on staged rows; none is ever null.
 MISSING_KEY = "(carrier_id IS NULL OR origin_airport_id IS NULL OR dest_airport_id IS NULL)"
 LONG_TAIL = f"coalesce(length(tail_number) > {MAX_TAIL_LENGTH}, false)"
 FIT = f"NOT (flight_date IS NULL OR {MISSING_KEY} OR {LONG_TAIL})"
@@ -61,7 +61,7 @@ FIT_COLUMNS = (*REQUIRED, "tail_number")
 IS_HEADER = "lower(rtrim(yr)) = 'year'"
 IS_STAGED = f"yr <> '' AND NOT {IS_HEADER}"
 
-# The staged row as a struct, to carry along for the quarantine.
+# The staged row as a struct, for the quarantine.
 SOURCE_ROW = f"struct({', '.join(RAW_COLUMNS)})"
 
 

@@ -79,9 +79,10 @@ def test_exported_files_are_json_arrays_of_bounded_length(spark, awkward_dir, tm
 
     exported = audits.flight_json_export(spark, awkward_dir, str(tmp_path / "whole"))
     write_json_arrays(exported, "flight_json", str(tmp_path / "split"), objects_per_file=7)
+    write_json_arrays(exported.repartition(5), "flight_json", str(tmp_path / "tasks"), 10)
     write_json_arrays(exported.limit(0), "flight_json", str(tmp_path / "none"))
     expected = sorted(json.dumps(json.loads(row.flight_json)) for row in exported.collect())
-    for name in ("whole", "split"):
+    for name in ("whole", "split", "tasks"):
         assert sorted(json.dumps(each) for array in arrays(name) for each in array) == expected
     assert max(map(len, arrays("split"))) == 7
     assert arrays("none") == [[]]
