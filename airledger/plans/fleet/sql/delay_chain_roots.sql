@@ -2,8 +2,10 @@
 WITH linked AS (
     SELECT *, coalesce(late_aircraft_delay > 0 AND previous.dest_airport_id = origin_airport_id
             AND flight_date - previous.flight_date <= 1, false) AS follows,
-        CASE greatest(carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay, 0)
-            WHEN 0 THEN 'unknown' WHEN carrier_delay THEN 'carrier' WHEN weather_delay THEN 'weather'
+        CASE greatest(carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay,
+            0)
+            WHEN 0 THEN 'unknown' WHEN carrier_delay THEN 'carrier'
+            WHEN weather_delay THEN 'weather'
             WHEN nas_delay THEN 'nas' WHEN security_delay THEN 'security' ELSE 'late_aircraft'
         END AS cause
     FROM legs

@@ -4,7 +4,8 @@ SELECT flight_key, tail_number, inbound.flight_key AS inbound_flight_key,
     least(greatest(inbound.arr_delay, 0), greatest(dep_delay, 0))::INT AS inherited_minutes,
     greatest(dep_delay, 0) - inherited_minutes AS originated_minutes, late_aircraft_delay
 FROM (
-    SELECT *, if(previous.flight_date = flight_date AND previous.dest_airport_id = origin_airport_id,
+    SELECT *, if(previous.flight_date = flight_date
+        AND previous.dest_airport_id = origin_airport_id,
         previous, NULL) AS inbound
     FROM legs
 )

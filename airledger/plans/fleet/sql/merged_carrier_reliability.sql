@@ -11,7 +11,8 @@ WITH RECURSIVE links AS (
 chains AS (
     SELECT carrier_id, successor AS reached, 1 AS steps FROM links
     UNION ALL
-    SELECT chains.carrier_id, successor, steps + 1 FROM chains JOIN links ON links.carrier_id = reached
+    SELECT chains.carrier_id, successor,
+        steps + 1 FROM chains JOIN links ON links.carrier_id = reached
 ),
 flights AS (
     SELECT *, coalesce(survivor, carrier_id) AS surviving_carrier_id

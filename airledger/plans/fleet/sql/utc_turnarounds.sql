@@ -7,7 +7,8 @@ WITH timed AS (
     WHERE tail_number IS NOT NULL AND NOT cancelled AND sched_dep_time IS NOT NULL
 ),
 paired AS (
-    SELECT *, lead(timed) OVER (PARTITION BY tail_number ORDER BY departure, flight_key) AS following
+    SELECT *, lead(timed) OVER (PARTITION BY tail_number ORDER BY departure, flight_key)
+        AS following
     FROM timed
 )
 SELECT flight_key, tail_number, dest_airport_id AS turnaround_airport_id,

@@ -10,4 +10,5 @@ SELECT level, row_number() OVER ranked AS rank_no, * EXCLUDE (level),
         AS cumulative_delay_share,
     sum(flown) OVER ranked / sum(flown) OVER (PARTITION BY level) AS cumulative_flight_share
 FROM groups
-WINDOW ranked AS (PARTITION BY level ORDER BY delay_minutes DESC, origin_airport_id, dest_airport_id)
+WINDOW ranked AS (PARTITION BY level ORDER BY delay_minutes DESC, origin_airport_id,
+    dest_airport_id)

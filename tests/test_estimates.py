@@ -1,7 +1,9 @@
 """Queries without one exact answer, tested on made-up traffic whose truth is known."""
 
 import json
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +11,8 @@ import pytest
 
 from airledger.plans import audits, fleet, network, reports
 from airledger.plans.fleet.risk import risk_examples
+from airledger.plans.network.breaks import daily_traffic
+from airledger.plans.network.causal import exposures
 from airledger.schemas import ROUTE
 from airledger.sources.json_arrays import write_json_arrays
 from tests import made_up
@@ -146,6 +150,70 @@ def test_causal_effect_is_not_fooled_by_shared_weather_or_schedule(spark, tmp_pa
     assert found[None].turnarounds == 150 * 24 and 0 < found[None].standard_error < 0.05
 
 
+def test_exposures_match_brute_force(spark, small_tasks):
+    flights = made_up.awkward_tables()["fact_flight"]
+    flown = [row for row in flights if row["cancelled"] is False]
+    timed = [row for row in flown if row["dep_delay"] is not None]
+
+    def place(row: dict) -> tuple:
+        clock = -1 if row["sched_dep_time"] is None else row["sched_dep_time"]
+        return row["tail_number"], row["flight_date"], clock, row["flight_key"]
+
+    expected = defaultdict(lambda: np.zeros(4))
+    legs = sorted((row for row in flown if row["tail_number"] is not None), key=place)
+    for inbound, leg in pairwise(legs):
+        tail, day = place(leg)[:2]
+        source, receiver = (inbound[side] for side in ROUTE)
+        connects = place(inbound)[:2] == (tail, day) and receiver == leg["origin_airport_id"]
+        of_source = (row for row in timed if row["origin_airport_id"] == source)
+        month = [row for row in of_source if f"{row['flight_date']:%Y%m}" == f"{day:%Y%m}"]
+        others = [row for row in month if row["flight_date"] == day and row["tail_number"] != tail]
+        if connects and source != receiver and leg["dep_delay"] is not None and others:
+            today, usual = (np.mean([row["dep_delay"] for row in rows]) for rows in (others, month))
+            excess = today - usual
+            expected[day, source, receiver] += (1, excess, max(excess, 0), leg["dep_delay"])
+
+    found = exposures(made_up.frame(spark, "fact_flight", flights)).collect()
+    assert {row[:3] for row in found} == set(expected) and len(found) > 20
+    assert all(row[3:] == pytest.approx(expected[row[:3]]) for row in found)
+
+
+def test_daily_traffic_has_every_day_and_counts_only_flown_flights(spark):
+    flights = made_up.awkward_tables()["fact_flight"]
+    expected = Counter(
+        (level, row.get(key), row["flight_date"])
+        for row in flights
+        for level, key in (("network", None), ("carrier", "carrier_id"), ("airport", ROUTE[0]))
+        if row["cancelled"] is False
+    )
+    found = daily_traffic(made_up.frame(spark, "fact_flight", flights)).collect()
+    assert {row[:3]: row[3] for row in found if row[3]} == expected
+    days = [row["flight_date"] for row in flights]
+    assert set(Counter(row[:2] for row in found).values()) == {(max(days) - min(days)).days + 1}
+
+
+def test_risk_model_learns_a_planted_rule_and_scores_odd_rows_too(spark, tmp_path):
+    rng = np.random.default_rng(11)
+    rows = made_up.awkward_tables()["fact_flight"]
+    rows.append(flight(9, date(2005, 12, 1), carrier_id=777, origin_airport_id=888, arr_delay=0))
+    for offset in range(720):
+        aircraft = {"tail_number": "SHUTTLE", "arr_delay": int(rng.choice((0, 90)))}
+        for leg in (0, 1):
+            times = {"sched_dep_time": 500 + 100 * leg, "sched_arr_time": 570 + 100 * leg}
+            key, day = 10 + 2 * offset + leg, START + timedelta(offset)
+            rows.append(flight(key, day, dest_airport_id=10, **aircraft, **times))
+    data_dir = made_up.write_tables(tmp_path, fact_flight=rows)
+    scores = fleet.late_arrival_risk_model(spark, data_dir).collect()
+
+    known = (row for row in rows if row["cancelled"] is False and row["arr_delay"] is not None)
+    recent = [row["flight_key"] for row in known if row["flight_date"] >= date(2005, 7, 1)]
+    assert sorted(row.flight_key for row in scores) == sorted(recent)
+    assert all(0 <= row.late_probability <= 1 for row in scores)
+    second_legs = [row for row in scores if row.flight_key in range(11, 1450, 2)]
+    assert len(second_legs) > 100
+    assert all((row.late_probability > 0.5) == row.is_late for row in second_legs)
+
+
 def test_risk_model_beats_the_constant_on_held_out_months(spark, sample_dir):
     scores = rows_of(fleet.late_arrival_risk_model(spark, sample_dir))
     flights = pq.read_table(f"{sample_dir}/fact_flight.parquet").to_pylist()
