@@ -22,12 +22,12 @@ _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?([^/?#:]*)
 
 
 def extract_main_text(
-    pages: DataFrame, reach: int = 3, min_article_witnesses: int = 4
+    pages: DataFrame, reach: int = 4, min_article_witnesses: int = 4
 ) -> DataFrame:
     """Replace `html` by the main `text` of each page, its blocks joined by line feeds.
 
     A page's witnesses are the `reach` pages before and after it by `url` path within its host,
-    except copies, which hold all of its content. A line is shared if it aligns with more than
+    except copies, which hold all of its content. A line is shared if it aligns with at least
     half of them. Within an <article> it must align with all, and they must number at least
     `min_article_witnesses`, so that a passage which two articles happen to quote stays. Of the
     other lines those in the articles remain, failing that those in <main>, failing that all
@@ -40,13 +40,13 @@ def extract_main_text(
     """
     key, nearby, packed = (spare_name(pages, name) for name in ("key", "nearby", "packed"))
     identity = F.unhex(F.md5(F.concat_ws(" ", F.length("url"), "url", "html")))
-    witnesses = _nearest_pages(pages, identity, reach).toDF(key, nearby)
+    align = F.arrow_udf(_align, "array<array<int>>")
+    neighbours = _nearest_pages(pages, identity, reach)
+    witnesses = store(neighbours.select("key", align("lines", "nearby")).toDF(key, nearby))
 
-    def extract(compressed: pa.Array, neighbours: pa.Array) -> pa.Array:
+    def extract(compressed: pa.Array, alignments: pa.Array) -> pa.Array:
         htmls = (zstandard.decompress(page.as_py()).decode() for page in compressed)
-        lists = (
-            [hashes.values.to_numpy().tolist() for hashes in row.values or ()] for row in neighbours
-        )
+        lists = (row.as_py() or [] for row in alignments)
         fields = {"text": pa.string(), "n_witnesses": pa.int32(), "n_shared_lines": pa.int32()}
         found = [_difference(*pair, min_article_witnesses) for pair in zip(htmls, lists)]
         return pa.array(found, pa.struct(fields))
@@ -60,7 +60,7 @@ def extract_main_text(
 
 
 def _nearest_pages(pages: DataFrame, identity: Column, reach: int) -> DataFrame:
-    """Per distinct page, the line hashes of its neighbours.
+    """Per distinct page: its key, the hashes of its `lines`, and those of the pages `nearby`.
 
     The pages are sorted into ranges, which cut through large hosts. Each range is lent the pages
     just beyond its two ends, so the result does not depend on where the cuts fall.
@@ -90,7 +90,7 @@ def _nearest_pages(pages: DataFrame, identity: Column, reach: int) -> DataFrame:
     steps = [step for step in range(-reach, reach + 1) if step]
     nearby = F.array_compact(F.array(*(F.lead("lines", step).over(in_range) for step in steps)))
     both = ranged.withColumn("own", F.lit(True)).unionByName(lent)
-    return store(both.withColumn("nearby", nearby).where("own").select("key", "nearby"))
+    return both.withColumn("nearby", nearby).where("own")
 
 
 def _compress(htmls: pa.Array) -> pa.Array:
@@ -107,23 +107,30 @@ def _hashes(lines: list[tuple[str, int]]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines]
 
 
+def _align(outlines: pa.Array, neighbours: pa.Array) -> pa.Array:
+    """Per page and neighbour, the places of the page's lines that align with it."""
+    alignments = []
+    for outline, others in zip(outlines, neighbours):
+        mine, *theirs = (lines.values.to_numpy().tolist() for lines in (outline, *others))
+        alignments.append([aligned_places(mine, other) for other in theirs])
+    return pa.array(alignments, pa.list_(pa.list_(pa.int32())))
+
+
 def _difference(
-    html: str, neighbours: list[list[int]], min_article_witnesses: int
+    html: str, alignments: list[list[int]], min_article_witnesses: int
 ) -> tuple[str, int, int]:
     lines = visible_lines(html)
-    hashes = _hashes(lines)
     content = {place for place, (_, region) in enumerate(lines) if region != FURNITURE}
-    alignments = (aligned_places(hashes, other) for other in neighbours)
     witnesses = [places for places in alignments if not content.issubset(places)]
     votes = [0] * len(lines)
     for places in witnesses:
         for place in places:
             votes[place] += 1
-    majority, unanimity = len(witnesses) // 2 + 1, max(len(witnesses), min_article_witnesses)
+    half, unanimity = max(len(witnesses) / 2, 1), max(len(witnesses), min_article_witnesses)
     own = [
         (text, region)
         for (text, region), count in zip(lines, votes)
-        if count < (unanimity if region == ARTICLE else majority)
+        if count < (unanimity if region == ARTICLE else half)
     ]
     best = max([UNMARKED, *(region for _, region in own)])
     text = "\n".join(text for text, region in own if region == best)
