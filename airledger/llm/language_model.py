@@ -18,6 +18,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,7 @@ _END = "\n"
 # A held-out token is summed up, per order, by its bucket and its estimate's binary exponent.
 _BUCKET_BITS, _EXPONENT_BITS = 5, 6
 _MAX_ORDER = 3
+_CELL_FIGURES = ("tokens", "unigram_sum", "bigram_sum", "trigram_sum")
 _EM_STEPS, _EM_TOLERANCE = 200, 1e-4
 
 
@@ -134,17 +136,19 @@ def count_ngrams(
 def fit_weights(counts: NgramCounts) -> np.ndarray:
     """The mixture weights: a row per order, and a column per power of 4 of the context's count.
 
-    All training tokens are held out, a document at a time, and counted by their buckets and their
-    estimates rounded to powers of 2. Only that table is collected; its size depends on the
-    logarithm of the corpus. Column 0, for unseen contexts, is 0. Without evidence a weight is 1/2.
+    All training tokens are held out, a document at a time. Those with the same buckets and with
+    estimates within the same powers of 2 are counted as one cell, at their mean estimates. Only the
+    cells are collected, whose number depends on the logarithm of the corpus. Column 0, for unseen
+    contexts, is 0. Without evidence a weight is 1/2.
     """
     tally = partial(_tally, order=counts.order, tokens=counts.tokens, documents=counts.documents)
-    cells = _per_block(counts, tally, "cell long, tokens long").groupBy("cell").sum("tokens")
-    codes, tokens = (column.to_numpy() for column in cells.toArrow().sort_by("cell").columns)
+    figures = _CELL_FIGURES[: counts.order + 1]
+    cells = _per_block(counts, tally, ", ".join(["cell long", *(f"{x} double" for x in figures)]))
+    cells = cells.groupBy("cell").sum(*figures).toArrow().sort_by("cell")
+    codes, tokens, *sums = (column.to_numpy() for column in cells.columns)
     fields = [codes >> n * (_BUCKET_BITS + _EXPONENT_BITS) for n in range(counts.order)]
     buckets = [(field >> _EXPONENT_BITS) % (1 << _BUCKET_BITS) for field in fields]
-    exponents = [field % (1 << _EXPONENT_BITS) for field in fields]
-    estimates = [np.where(exponent > 0, 2.0 ** (1 - exponent), 0) for exponent in exponents]
+    estimates = [total / tokens for total in sums]
 
     weights = np.full((counts.order, 1 << _BUCKET_BITS), 0.5)
     weights[:, 0] = 0
@@ -153,7 +157,7 @@ def fit_weights(counts: NgramCounts) -> np.ndarray:
         for row, bucket, estimate in zip(weights, buckets, estimates):
             mixed = row[bucket] * estimate + (1 - row[bucket]) * mixed
             shares.append(row[bucket] * estimate / mixed)
-        reaching = tokens.astype(float)
+        reaching = tokens
         for n in reversed(range(counts.order)):
             explained = reaching * shares[n]
             won, seen = (np.bincount(buckets[n], x, len(weights[n])) for x in (explained, reaching))
@@ -269,12 +273,16 @@ def _bucket(context_counts: np.ndarray) -> np.ndarray:
 def _tally(block: _Block, totals: pa.Table, order: int, tokens: int, documents: int) -> pa.Table:
     """Count the block's training tokens by what all other documents estimate for them."""
     trains = np.repeat(block.trains, block.lengths)
-    codes, context = 0, np.repeat(tokens - block.lengths * block.trains, block.lengths)
+    context = np.repeat(tokens - block.lengths * block.trains, block.lengths)
+    codes, estimates = 0, []
     for n in range(1, order + 1):
         _, places = block.ngrams(n)
         seen = _totals(totals, n)[places] - block.own_counts(places) * trains
-        exponent = np.frexp(np.sqrt(2) * context / np.maximum(seen, 1))[1] * (seen > 0)
-        field = (_bucket(context) << _EXPONENT_BITS | exponent).astype(np.int64)
+        estimates.append((seen / np.maximum(context, 1))[trains])
+        exponent = (2 - np.frexp(estimates[-1])[1]) * (estimates[-1] > 0)
+        field = (_bucket(context[trains]) << _EXPONENT_BITS | exponent).astype(np.int64)
         codes = codes | field << (n - 1) * (_BUCKET_BITS + _EXPONENT_BITS)
         context = block.previous(seen, max(documents - 1, 0))
-    return pa.table([*np.unique_counts(codes[trains])], ["cell", "tokens"])
+    places, cells = pd.factorize(codes)
+    sums = (np.bincount(places, values).astype(float) for values in (None, *estimates))
+    return pa.table({"cell": cells, **dict(zip(_CELL_FIGURES, sums))})
