@@ -4,16 +4,13 @@ Each loop chains a few steps into one plan and then materializes its state, whic
 and lets a lost executor restart from the last saved state rather than from the beginning.
 """
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.schemas import BIGINT, DOUBLE, columns
-from airledger.session import local_frame, materialize
+from airledger.session import materialize
 
 _STEPS_PER_SAVE = 4
+_RANK_STEPS_PER_SAVE = 10
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -73,53 +70,41 @@ def _relax(state: DataFrame, edges: DataFrame, step: int) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_local_size: int = 500_000,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """The `score` of each `node` under weighted links (node, target, weight > 0), adding up to 1.
 
-    A node without links spreads its score evenly. A graph with at most `max_local_size` nodes and
-    links together is a few megabytes and is solved in memory, which spares a hundred tiny jobs;
-    a larger one is iterated with joins. Both inputs are read repeatedly and should be stored.
+    A node without links spreads its score evenly. That and the undamped share pass through one
+    extra node, the null node, which links to all. A step is then one join and one sum, needs no
+    total, and loses no score, so it converges as fast as the graph mixes rather than at the rate
+    of the damping. It stops when a step moves less than `tolerance` in all. Both inputs are read
+    repeatedly and should be stored.
     """
     node_count = nodes.count()
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
+    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
+    if not node_count:
+        return scores
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
-    links = edges.join(totals, "node").selectExpr("node", "target", "weight / total AS share")
-    if node_count == 0 or node_count + edges.count() <= max_local_size:
-        return _page_rank_in_memory(nodes, links, damping, steps)
-
-    # Scores are proportional to 1 + damping * inflow, whatever nodes without links give back.
-    links = materialize(links)
-    scores = pending = nodes.selectExpr("node", "1d AS score")
-    for _ in range(0, steps, _STEPS_PER_SAVE):
-        waves = []
-        for _ in range(_STEPS_PER_SAVE):
-            passed = pending.join(links, "node").groupBy(F.col("target").alias("node"))
-            pending = passed.agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
-            waves.append(pending)
-        scores = scores.withColumn("last", F.lit(0.0))
-        for wave in waves:
-            scores = scores.union(wave.withColumn("last", F.col("score") * int(wave is pending)))
-        sums = [F.sum(name).alias(name) for name in ("score", "last")]
-        saved = materialize(scores.groupBy("node").agg(*sums))
-        total, remaining = saved.agg(*sums).first()
-        scores, pending = saved.drop("last"), saved.selectExpr("node", "last AS score")
-        if remaining <= tolerance * total:
-            break
-    return scores.select("node", (F.col("score") / total).alias("score"))
-
-
-def _page_rank_in_memory(nodes: DataFrame, links: DataFrame, damping: float, steps: int):
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    table = links.toArrow().sort_by([("node", "ascending"), ("target", "ascending")])
-    start, end = (np.searchsorted(ids, table[name].to_numpy()) for name in ("node", "target"))
-    share = table["share"].to_numpy()
-    scores = np.ones(len(ids))
-    for _ in range(steps):
-        scores = 1 + damping * np.bincount(end, scores[start] * share, len(ids))
-    rows = zip(ids.tolist(), (scores / max(scores.sum(), 1)).tolist(), strict=True)
-    return local_frame(nodes.sparkSession, rows, columns(node=BIGINT, score=DOUBLE))
+    along = edges.join(totals, "node").selectExpr("node", "target", f"{damping}d * weight / total")
+    # The null node keeps a third, or score could swing between it and the others for ever.
+    around = nodes.join(totals, "node", "left").selectExpr(
+        f"""stack(2, node, NULL, if(total IS NULL, 1d, 1 - {damping}d),
+            NULL, node, 2d / (3 * {node_count}L))"""
+    )
+    kept = nodes.sparkSession.sql("SELECT NULL, NULL, 1d / 3")
+    links = materialize(along.union(around).union(kept).toDF("start", "target", "share"))
+
+    def step(current: DataFrame) -> DataFrame:
+        """The steps of one plan share a single exchange of the links."""
+        passed = current.join(links, F.expr("node <=> start"))
+        return passed.groupBy(F.expr("target AS node")).agg(F.expr("sum(score * share) AS score"))
+
+    moved = float("inf")
+    while moved >= tolerance:
+        for _ in range(_RANK_STEPS_PER_SAVE):
+            scores = step(scores)
+        scores = materialize(scores)
+        changes = step(scores).union(scores.selectExpr("node", "-score")).groupBy("node")
+        (moved,) = changes.agg(F.expr("abs(sum(score)) AS moved")).agg(F.sum("moved")).first()
+    scores = scores.where("node IS NOT NULL")
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())

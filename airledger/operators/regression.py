@@ -59,13 +59,16 @@ def controlled_slope(
     """Per `group`: the weighted `slope` of `y` on `x`, holding `control` and a constant fixed.
 
     Its `standard_error` allows for any correlation among the rows of one `cluster`, of which
-    there are `clusters`. Rows are reduced to one set of sums per cluster in a single pass, and
-    the residuals are worked out from those sums, so a window sees only one row per cluster.
+    there are `clusters`. It is widened for few clusters and rows, and is null where those leave
+    nothing to estimate it from. The slope is null only if `x` does not vary apart from `control`.
+    Rows are reduced to one set of sums per cluster in a single pass, and the residuals are worked
+    out from those sums, so a window sees only one row per cluster.
     """
     terms = {"n": "1d", "x": x, "z": control, "y": y}
     pairs = [a + b for a, b in combinations_with_replacement(terms, 2)]
     sums = rows.groupBy(group, cluster).agg(
-        *(F.expr(f"sum({weight} * {terms[a]} * {terms[b]}) AS {a + b}") for a, b in pairs)
+        *(F.expr(f"sum({weight} * {terms[a]} * {terms[b]}) AS {a + b}") for a, b in pairs),
+        F.count("*").alias("samples"),
     )
     overall = (f"sum({pair}) OVER (PARTITION BY {group}) AS all_{pair}" for pair in pairs)
     centred = (
@@ -84,6 +87,8 @@ def controlled_slope(
         for a in free_x
         for b in residual
     )
+    widening = """if(count(*) > 1 AND sum(samples) > 3,
+        count(*) / (count(*) - 1) * (sum(samples) - 1) / (sum(samples) - 3), NULL)"""
     return (
         sums.selectExpr("*", *overall)
         .selectExpr("*", *centred)
@@ -95,6 +100,6 @@ def controlled_slope(
         .agg(
             F.count("*").alias("clusters"),
             F.max("slope").alias("slope"),
-            F.expr(f"sqrt(sum(pow({score}, 2))) / max(spread) AS standard_error"),
+            F.expr(f"sqrt({widening} * sum(pow({score}, 2))) / max(spread) AS standard_error"),
         )
     )

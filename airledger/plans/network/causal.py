@@ -66,7 +66,7 @@ def exposures(flights: DataFrame) -> DataFrame:
     )
 
 
-def congestion_effects(flights: DataFrame, min_days: int = 30) -> DataFrame:
+def congestion_effects(flights: DataFrame, reliable_days: int = 30) -> DataFrame:
     """The effects per source airport, and for all together under a null source_airport_id."""
     same_place = Window.partitionBy("receiver", "flight_date")
     others = {
@@ -91,22 +91,25 @@ def congestion_effects(flights: DataFrame, min_days: int = 30) -> DataFrame:
     sources = cells.groupBy("source_airport_id").agg(
         *totals("turnarounds", "excess_congestion"), naive.alias("unadjusted_effect")
     )
-    enough = f"clusters >= {min_days}"
     return sources.join(fits, F.expr("source_airport_id <=> fitted"), "left").selectExpr(
         "source_airport_id",
         "turnarounds",
         "coalesce(clusters, 0) AS compared_days",
-        f"if({enough}, slope, NULL) AS effect",
-        f"if({enough}, standard_error, NULL) AS standard_error",
-        f"if({enough}, slope * excess_congestion, NULL) AS caused_minutes",
+        "slope AS effect",
+        "standard_error",
+        f"standard_error IS NOT NULL AND clusters >= {reliable_days} AS reliable",
+        "slope * excess_congestion AS caused_minutes",
         "unadjusted_effect",
     )
 
 
-def congestion_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_causal_effect(
+    spark: SparkSession, data_dir: str, reliable_days: int = 30
+) -> DataFrame:
     """Minutes of departure delay elsewhere per minute of congestion at each source airport.
 
-    `effect` is null with fewer than 30 days to compare. caused_minutes applies it to all the
-    source's days of more than usual congestion; unadjusted_effect is the plain, confounded slope.
+    Every effect that the comparisons determine is given, however few they are; `reliable` marks
+    those from at least `reliable_days` days. caused_minutes applies it to all the source's days of
+    more than usual congestion; unadjusted_effect is the plain, confounded slope.
     """
-    return congestion_effects(read_table(spark, data_dir, "fact_flight"))
+    return congestion_effects(read_table(spark, data_dir, "fact_flight"), reliable_days)

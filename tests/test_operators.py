@@ -134,17 +134,16 @@ def test_a_longer_but_earlier_path_opens_later_edges(spark):
     }
 
 
-@pytest.mark.parametrize("max_local_size", [1000, 0])
-def test_page_rank_solves_its_equation(spark, max_local_size):
+@pytest.mark.parametrize("links", [30, 1, 0])
+def test_page_rank_solves_its_equation(spark, links):
     rng = random.Random(4)
     weights = np.zeros((12, 12), dtype=int)
-    for _ in range(30):
+    for _ in range(links):
         weights[rng.randrange(8), rng.randrange(11)] = rng.randint(1, 9)
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in np.argwhere(weights)]
     scores = page_rank(
         numbers(spark, "node", [[node] for node in range(12)]),
         numbers(spark, "node target weight", edges),
-        max_local_size=max_local_size,
     )
     totals = weights.sum(axis=1, keepdims=True)
     moves = np.where(totals > 0, weights / np.maximum(totals, 1), 1 / 12)
