@@ -5,60 +5,86 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Days before and after a possible shift. Whole weeks cancel the weekly rhythm. Long spans give thin
+# series enough events, and a long one before a short one shows a dip that does not last.
+SPANS = ((28, 28), (91, 91), (182, 182), (364, 364), (364, 28), (364, 91))
+
 
 def level_shifts(
     counts: DataFrame,
     series: Sequence[str],
-    spans: Sequence[int] = (28, 91),
+    spans: Sequence[tuple[int, int]] = SPANS,
     min_score: float = 5.0,
     min_change: float = 0.2,
 ) -> DataFrame:
     """The days on which a series, given as `day` and `count` without gaps, moves to a new level.
 
-    For each day the `span` days before it are compared with the `span` days from it on, by a
-    Poisson likelihood ratio. Spans are whole weeks, which cancels the weekly rhythm; a long one
-    gives thin series enough events. The `score` is in standard deviations, scaled by how much the
-    series moves from one week to the next anyway. A shift must also be at least `min_change` of
-    the higher level, since in a busy series every season is significant, and must outscore all
-    days within its span. Returns day, span, score and the daily means `before` and `after`.
+    For each day and pair of spans, the days before it are compared with the days from it on, by a
+    Poisson likelihood ratio. The `score` is in standard deviations, scaled by how much the series
+    moves from one week to the next anyway. A shift must also be at least `min_change` of the
+    higher level, since in a busy series every season is significant, and must outscore all days
+    within its spans.
+
+    Each shift gives status 'break', day, days_before, days_after, score and the daily means
+    `before` and `after`. A series without any gives one row of just a status: 'steady' if a
+    halving in mid-history would be expected to show, and otherwise 'too_thin'.
     """
     whole = Window.partitionBy(*series)
     in_time = whole.orderBy("day")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until, earlier = F.col("until"), F.col("until") - F.col("count")
+    view_fields = ("days_before", "days_after", "before", "after")
 
-    def around(span: int) -> Column:
-        before = earlier - F.lag(earlier, span).over(in_time)
-        after = F.lead(until, span - 1).over(in_time) - earlier
-        return F.struct(F.lit(span).alias("span"), before.alias("before"), after.alias("after"))
+    def around(days_before: int, days_after: int) -> Column:
+        before = (earlier - F.lag(earlier, days_before).over(in_time)) / days_before
+        after = (F.lead(until, days_after - 1).over(in_time) - earlier) / days_after
+        values = F.lit(days_before), F.lit(days_after), before, after
+        return F.struct(*(value.alias(name) for name, value in zip(view_fields, values)))
 
     noise = F.try_divide(
-        F.sum(F.expr("pow(week.after - week.before, 2)")).over(whole),
+        F.sum(F.expr("7 * pow(week.after - week.before, 2)")).over(whole),
         F.sum(F.expr("week.after + week.before")).over(whole),
     )
-    deviance = " + ".join(
-        f"if({side} > 0, 2 * {side} * ln(2d * {side} / (before + after)), 0)"
-        for side in ("before", "after")
+    level = F.avg("count").over(whole)
+    reach = F.least(F.count("*").over(whole) / 2, F.lit(max(map(min, spans))))
+    significant = (F.col("score") >= min_score) & F.expr(
+        f"abs(after - before) >= {min_change} * greatest(before, after)"
     )
+    # Each series keeps one row besides its candidates, to carry its status.
     candidates = (
         counts.withColumn("until", F.sum("count").over(so_far))
-        .withColumns({"week": around(7), "views": F.array(*map(around, spans))})
+        .withColumns({"week": around(7, 7), "views": F.array(*(around(*pair) for pair in spans))})
         .withColumn("noise", F.greatest(noise, F.lit(1.0)))
-        .select(*series, "day", "noise", F.inline("views"))
-        .where(f"abs(after - before) >= {min_change} * greatest(before, after)")
-        .withColumn("score", F.expr(f"sqrt(({deviance}) / noise)"))
-        .where(F.col("score") >= min_score)
+        .withColumn("judged", _score(reach, reach, level * 4 / 3, level * 2 / 3) >= min_score)
+        .withColumn("opens", F.row_number().over(in_time) == 1)
+        .select("*", F.posexplode("views").alias("place", "view"))
+        .selectExpr(*series, "day", "noise", "judged", "opens AND place = 0 AS spare", "view.*")
+        .withColumn("score", _score(*map(F.col, view_fields)))
+        .where(F.col("spare") | significant)
     )
 
-    merit = F.struct("score", -F.unix_date("day"), "span")
+    merit = F.struct("score", -F.unix_date("day"), "days_before", "days_after")
     on_axis = whole.orderBy(F.unix_date("day"))
     rivals = (
-        F.when(F.col("span") == span, F.max(merit).over(on_axis.rangeBetween(-span, span)))
-        for span in spans
+        F.when(
+            F.expr(f"days_before = {before} AND days_after = {after}"),
+            F.max(merit).over(on_axis.rangeBetween(-before, after)),
+        )
+        for before, after in spans
     )
-    return (
-        candidates.withColumn("wins", merit == F.coalesce(*rivals))
-        .where("wins")
-        .withColumns({side: F.col(side) / F.col("span") for side in ("before", "after")})
-        .select(*series, "day", "span", "score", "before", "after")
+    is_break = ~F.col("spare")
+    shown = F.when(is_break, merit == F.coalesce(*rivals)).otherwise(F.count("*").over(whole) == 1)
+    status = F.when(is_break, "break").when(F.col("judged"), "steady").otherwise("too_thin")
+    figures = (F.when(is_break, F.col(name)).alias(name) for name in ("day", *view_fields, "score"))
+    rows = candidates.withColumn("shown", shown).where("shown")
+    return rows.select(*series, status.alias("status"), *figures)
+
+
+def _score(days_before: Column, days_after: Column, before: Column, after: Column) -> Column:
+    """How many standard deviations apart two daily means are, given the series' `noise`."""
+    pooled = (days_before * before + days_after * after) / (days_before + days_after)
+    first, second = (
+        F.when(mean > 0, 2 * days * mean * F.log(mean / pooled)).otherwise(mean)
+        for days, mean in ((days_before, before), (days_after, after))
     )
+    return F.sqrt(F.abs(first + second) / F.col("noise"))

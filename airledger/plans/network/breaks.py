@@ -42,16 +42,19 @@ def daily_traffic(flights: DataFrame) -> DataFrame:
 def structural_break_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the network's, a carrier's or an airport's traffic moves to a new level.
 
-    One row per break, with the mean daily flights over window_days on either side, and a score in
-    standard deviations. month_start joins it to the shock timeline.
+    One row per break, with the mean daily flights over days_before and days_after, and a score in
+    standard deviations. month_start joins it to the shock timeline. A series without a break has
+    one row whose status tells 'steady' traffic from traffic 'too_thin' to show even a halving.
     """
     shifts = level_shifts(daily_traffic(read_table(spark, data_dir, "fact_flight")), _SERIES)
     return shifts.select(
         *_SERIES,
+        "status",
         F.col("day").alias("break_date"),
         month_start("day"),
-        F.expr("if(after < before, 'drop', 'rise') AS direction"),
-        F.col("span").alias("window_days"),
+        F.expr("if(after < before, 'drop', if(after > before, 'rise', NULL)) AS direction"),
+        "days_before",
+        "days_after",
         F.col("before").alias("flights_per_day_before"),
         F.col("after").alias("flights_per_day_after"),
         F.expr("try_divide(after, before) - 1 AS relative_change"),

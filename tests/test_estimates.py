@@ -101,6 +101,8 @@ def test_breaks_are_found_where_they_were_put_and_nowhere_else(spark, tmp_path):
         "halved": 30 * usual * np.where(days < 200, 1, 0.5),
         "closed": 2 * usual * (days < 300),
         "opened": 2 * usual * (days >= 120),
+        "thin and halved": 1.5 * usual * np.where(days < 250, 1, 0.5),
+        "too thin": 0.05 * usual,
     }
     departures = [
         (START + timedelta(int(day)), airport)
@@ -111,10 +113,12 @@ def test_breaks_are_found_where_they_were_put_and_nowhere_else(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, fact_flight=rows)
     breaks = network.structural_break_detection(spark, data_dir)
     found = sorted(breaks.where("level = 'airport'").collect(), key=lambda row: row.entity_id)
-    directions = [(row.entity_id, row.direction) for row in found]
-    assert directions == [(1, "drop"), (2, "drop"), (3, "rise")]
-    assert [(row.break_date - START).days for row in found] == pytest.approx([200, 300, 120], abs=5)
-    assert found[0].relative_change == pytest.approx(-0.5, abs=0.07)
+    outcomes = [(row.entity_id, row.direction or row.status) for row in found]
+    assert outcomes == list(enumerate(["steady", "drop", "drop", "rise", "drop", "too_thin"]))
+    break_days = [(row.break_date - START).days for row in found if row.status == "break"]
+    assert break_days[:3] == pytest.approx([200, 300, 120], abs=5)
+    assert break_days[3] == pytest.approx(250, abs=30)
+    assert found[1].relative_change == pytest.approx(-0.5, abs=0.07)
 
 
 def test_the_collapse_in_the_sample_is_the_networks_strongest_break(spark, sample_dir):
@@ -123,11 +127,10 @@ def test_the_collapse_in_the_sample_is_the_networks_strongest_break(spark, sampl
     assert (strongest.month_start, strongest.direction) == (date(2004, 6, 1), "drop")
 
 
-def test_causal_effect_is_not_fooled_by_shared_weather_or_schedule(spark, tmp_path):
+def planted_effects(spark, tmp_path, true_effects: dict[int, float], days: int) -> dict:
     rng = np.random.default_rng(10)
-    true_effects = {1: 0.6, 2: 0.0, 3: 0.0, 4: 0.0}
     rows = []
-    for offset in range(150):
+    for offset in range(days):
         day, weather = START + timedelta(offset), rng.normal(0, 25)
         for source, effect in true_effects.items():
             congestion = weather + rng.normal(0, 15)
@@ -142,7 +145,19 @@ def test_causal_effect_is_not_fooled_by_shared_weather_or_schedule(spark, tmp_pa
                     rows.append(flight(len(rows), day, tail_number=tail, dep_delay=delay, **leg))
     data_dir = made_up.write_tables(tmp_path, fact_flight=rows)
     effects = network.congestion_causal_effect(spark, data_dir)
-    found = {row.source_airport_id: row for row in effects.collect()}
+    return {row.source_airport_id: row for row in effects.collect()}
+
+
+def test_ten_days_give_an_estimate_that_is_marked_unreliable(spark, tmp_path):
+    source = planted_effects(spark, tmp_path, {1: 0.6, 2: 0.0}, days=10)[1]
+    assert (source.compared_days, source.reliable) == (10, False)
+    assert abs(source.effect - 0.6) < 3 * source.standard_error < 0.3 and source.caused_minutes > 0
+
+
+def test_causal_effect_is_not_fooled_by_shared_weather_or_schedule(spark, tmp_path):
+    true_effects = {1: 0.6, 2: 0.0, 3: 0.0, 4: 0.0}
+    found = planted_effects(spark, tmp_path, true_effects, days=150)
+    assert all(row.reliable for row in found.values())
     assert {source: found[source].effect for source in true_effects} == pytest.approx(
         true_effects, abs=0.08
     )
