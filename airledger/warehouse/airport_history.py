@@ -19,6 +19,9 @@ AIRPORT_HISTORY = columns(
     valid_to=DATE,
     is_current=BOOLEAN,
 )
+AIRPORT_DAYS = columns(
+    airport_id=BIGINT, valid_from=DATE, mentions=BIGINT, **dict.fromkeys(TRACKED, STRING)
+)
 
 
 def daily_airport_states(staged: DataFrame) -> DataFrame:
@@ -31,32 +34,36 @@ def daily_airport_states(staged: DataFrame) -> DataFrame:
         .groupBy("airport_id", "valid_from")
         .agg(F.max(F.struct("mentions", *TRACKED)).alias("state"))
         .dropna(subset=["airport_id", "valid_from"])
-        .select("airport_id", "valid_from", *(f"state.{name}" for name in TRACKED))
+        .select("airport_id", "valid_from", "state.*")
     )
 
 
 def update_airport_history(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Extend the dated versions of every airport, closing old and opening new ones in one commit.
+    """Bring the dated versions of every airport up to date, all in one commit.
 
-    An airport without history starts from its dim_airport row. Closed versions are final: only
-    days after the start of the current version can open a new one, so a rerun adds none.
+    Each airport's state on each day is kept in airport_days and the versions are derived from
+    there, so a day that arrives late takes its place and a rerun adds no version. Of two deliveries
+    of one day, the state with more mentions counts, on a tie the newer. An airport without history
+    starts from its dim_airport row.
     """
     history = warehouse.table("dim_airport_history", AIRPORT_HISTORY)
-    known = history.read().select("airport_id", "valid_from", *TRACKED)
+    days = warehouse.table("airport_days", AIRPORT_DAYS)
+    known = days.read().union(history.read().to(AIRPORT_DAYS))
     first_seen = warehouse.read("dim_airport").join(known, "airport_id", "left_anti")
-    known = known.union(first_seen.select("airport_id", F.lit(None).cast(DATE), *TRACKED))
+    states = days.replace(
+        known.union(first_seen.to(AIRPORT_DAYS))
+        .withColumn("is_new", F.lit(False))
+        .unionByName(daily_airport_states(staged).withColumn("is_new", F.lit(True)))
+        .groupBy("airport_id", "valid_from")
+        .agg(F.max(F.struct("mentions", "is_new", *TRACKED)).alias("state"))
+        .select("airport_id", "valid_from", "state.*")
+    )
 
-    # An airport has at most one row per day from here on, however busy it is.
-    airport = Window.partitionBy("airport_id")
-    in_time = airport.orderBy("valid_from")
-    settled = F.max(F.when(F.col("stored"), F.col("valid_from"))).over(airport)
+    # An airport has at most one row per day here, however busy it is.
+    in_time = Window.partitionBy("airport_id").orderBy("valid_from")
     state = F.struct(*TRACKED)
     versions = (
-        known.withColumn("stored", F.lit(True))
-        .unionByName(daily_airport_states(staged).withColumn("stored", F.lit(False)))
-        .withColumn("settled", settled)
-        .where("stored OR settled IS NULL OR valid_from > settled")
-        .withColumn("repeats", state.eqNullSafe(F.lag(state).over(in_time)))
+        states.withColumn("repeats", state.eqNullSafe(F.lag(state).over(in_time)))
         .where("NOT repeats")
         .withColumn("version_no", F.row_number().over(in_time))
         .withColumn("valid_to", F.lead("valid_from").over(in_time))
