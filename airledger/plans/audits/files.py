@@ -6,11 +6,7 @@ from pyspark.sql import functions as F
 from airledger.schemas import RAW_COLUMNS
 from airledger.sources.csv_lines import all_fields, field_count, first_field, without_final_cr
 from airledger.sources.tables import read_table
-from airledger.warehouse.staging import IS_HEADER, IS_STAGED
-
-# Headers spell the raw columns in mixed case and mostly without underscores, except for these.
-_HEADER_SPELLINGS = {"yr": "year", "qtr": "quarter", "mnth": "month"}
-_EXPECTED = [_HEADER_SPELLINGS.get(name, name).replace("_", "") for name in RAW_COLUMNS]
+from airledger.warehouse.staging import HEADER_NAMES, IS_HEADER, IS_STAGED
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +50,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _header_drift(fields: Column, names: Column) -> dict[str, Column]:
     """What a header lacks, adds and moves; `names` are its `fields` in comparable spelling."""
-    raw, expected = (F.split(F.lit(" ".join(each)), " ") for each in (RAW_COLUMNS, _EXPECTED))
+    raw, expected = (F.split(F.lit(" ".join(each)), " ") for each in (RAW_COLUMNS, HEADER_NAMES))
 
     def displaced(i: Column) -> Column:
         return ~F.get(expected, i).eqNullSafe(F.get(names, i))

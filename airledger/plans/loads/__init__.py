@@ -6,10 +6,13 @@ starts as the data folder's tables, and returns what it left there. The data fol
 
 from airledger.plans.loads.deliveries import (
     archive_extract,
+    drift_checked_load,
     history_backfill,
     landing_load,
     monthly_load_restart,
     monthly_warehouse_load,
+    new_archive_intake,
+    strict_file_load,
 )
 from airledger.plans.loads.dimensions import (
     airframe_stats_update,
@@ -47,6 +50,7 @@ __all__ = [
     "dim_airport_load",
     "dim_carrier_load",
     "dim_date_load",
+    "drift_checked_load",
     "fact_forced_reload",
     "fact_month_load",
     "fact_upsert",
@@ -54,8 +58,10 @@ __all__ = [
     "landing_load",
     "monthly_load_restart",
     "monthly_warehouse_load",
+    "new_archive_intake",
     "quarantine_replay",
     "quarantine_routing",
     "route_dimension_build",
+    "strict_file_load",
     "wheels_time_quarantine",
 ]

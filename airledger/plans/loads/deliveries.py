@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from airledger.errors import LoadError
 from airledger.schemas import BIGINT, DATE, STRING, columns
 from airledger.session import local_frame, scratch_folder
-from airledger.sources.archives import extract_archives, list_archives, named_month, save_downloads
-from airledger.sources.csv_lines import split_lines
+from airledger.sources.archives import extract_archives, list_archives, save_downloads
+from airledger.sources.csv_lines import read_numbered_lines, save_lines, split_lines
 from airledger.sources.tables import read_table
 from airledger.sources.versioned import Table
 from airledger.warehouse.backfill import backfill
+from airledger.warehouse.file_loads import load_checked_files, load_strictly, take_in_archives
 from airledger.warehouse.monthly import load_all_archives, load_staged
 from airledger.warehouse.staging import read_staged
 from airledger.warehouse.store import DIMENSIONS, STAR_SCHEMA, Warehouse
@@ -49,15 +50,38 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     downloads = _saved_downloads(spark, data_dir)
     target = scratch_folder(spark, "extracted")
-    listing = extract_archives(spark, downloads, list_archives(spark, downloads), target)
-    return listing.select(
-        "archive_name",
-        "member_name",
-        named_month("archive_name").alias("month_start"),
-        "status",
-        "member_bytes",
-        "member_sha256",
-    )
+    return extract_archives(list_archives(spark, downloads), downloads, target).drop("member_path")
+
+
+def new_archive_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the numbered lines of the archives whose month is not loaded, opening no other.
+
+    One row per line with status 'ok', or one row for an archive that is 'ignored' for its name,
+    'skipped' for its month, 'unreadable' or 'empty'.
+    """
+    warehouse = Warehouse.working_copy(spark, data_dir, "fact_flight")
+    return take_in_archives(warehouse, _saved_downloads(spark, data_dir))
+
+
+def drift_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder of CSV files, holding back each file that cannot be read by position.
+
+    One row per file with its verdict ('bad_terminator', 'shifted', 'ragged' or 'accepted'), its
+    staged, unfit and loaded rows, and the exclusive or of the loaded keys as a checksum.
+    """
+    warehouse = Warehouse.working_copy(spark, data_dir, *STAR_SCHEMA)
+    delivery = scratch_folder(spark, "delivery")
+    save_lines(read_table(spark, data_dir, "flight_csv_lines"), delivery)
+    return load_checked_files(warehouse, read_numbered_lines(spark, delivery))
+
+
+def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files strictly: one unconvertible value refuses its file, and is named with its line.
+
+    One row per file with its status ('no_rows', 'refused' or 'loaded'), its faults and the first
+    of them, and its loaded rows with the exclusive or of their keys.
+    """
+    return load_strictly(Warehouse(spark), read_table(spark, data_dir, "flight_csv_lines"))
 
 
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +170,6 @@ class _StoppingWarehouse(Warehouse):
 
     def table(self, name: str, *layout) -> Table:
         table = super().table(name, *layout)
-        return _StoppingTable(self.spark, table.path) if name == "fact_flight" else table
+        if name != "fact_flight":
+            return table
+        return _StoppingTable(self.spark, table.path, table.schema, table.month_column)

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from itertools import chain, pairwise
 from typing import TypeVar
 
 import pyarrow as pa
@@ -88,13 +88,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return [step.result() for step in running]
 
 
-@contextmanager
-def run_ahead(
+def one_ahead(
     spark: SparkSession, steps: Iterable[Callable[[], Result]]
-) -> Iterator[list[Future[Result]]]:
-    """Run Spark jobs one after another in the background, while the caller uses their results."""
-    pool = ThreadPoolExecutor(1)
-    try:
-        yield [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    finally:
-        pool.shutdown(cancel_futures=True)
+) -> Iterator[Future[Result]]:
+    """Run Spark jobs in turn in the background, each while the caller uses the one before."""
+    with ThreadPoolExecutor(1) as pool:
+        started = (pool.submit(inheritable_thread_target(spark)(step)) for step in steps)
+        for current, _ in pairwise(chain(started, [None])):
+            yield current

@@ -4,25 +4,17 @@ A task only streams an archive's bytes to files. Splitting and typing the lines
 scan of those files, which shares even one enormous member among all executors.
 """
 
-import re
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airledger.schemas import STRING, columns
-from airledger.session import local_frame, materialize
-from airledger.sources import zip_tasks
-from airledger.sources.files import Folder
-
-cloudpickle.register_pickle_by_value(zip_tasks)
+from airledger.session import materialize
+from airledger.sources import file_tasks
+from airledger.sources.files import Folder, save_files
 
 # ontime_YEAR_MONTH_SERIAL.zip, with the month written without a leading zero.
 ARCHIVE_NAME = r"ontime_((?!0000)[0-9]{4})_([1-9]|1[0-2])_[0-9]+\.zip"
@@ -30,61 +22,51 @@ ARCHIVE_NAME = r"ontime_((?!0000)[0-9]{4})_([1-9]|1[0-2])_[0-9]+\.zip"
 _BYTES_PER_TASK = 16 << 20
 
 
-class Archive(NamedTuple):
-    """A downloaded file, and the month that its name stands for, if any."""
-
-    file_name: str
-    size: int
-    month: date | None
-
-    @property
-    def name(self) -> str:
-        """The name as downloaded, before it was escaped to be safe as a file name."""
-        return unquote(self.file_name)
-
-
 def save_downloads(downloads: DataFrame, folder: str) -> None:
     """Write each row of archive_name and zip_bytes to a file in `folder`."""
-    task = partial(zip_tasks.save, target=Folder(downloads.sparkSession, folder).uri)
-    saved = downloads.select("archive_name", "zip_bytes").mapInArrow(task, "archive_name string")
-    saved.write.format("noop").mode("append").save()
+    save_files(downloads.select("archive_name", "zip_bytes"), folder)
 
 
-def list_archives(spark: SparkSession, folder: str, pattern: str = ARCHIVE_NAME) -> list[Archive]:
-    """The files in `folder`; `pattern` finds year and month in their names.
+def list_archives(spark: SparkSession, folder: str, pattern: str = ARCHIVE_NAME) -> DataFrame:
+    """The files in `folder`: archive_name, size, and the month_start that `pattern` finds, if any.
 
     Unlike Spark's file sources this sees empty files, which are failed downloads.
     """
-    store, path = zip_tasks.open_store(Folder(spark, folder).uri)
-    archives = []
-    for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        if entry.is_file and not entry.base_name.startswith((".", "_")):
-            named = re.fullmatch(pattern, unquote(entry.base_name))
-            month = date(int(named[1]), int(named[2]), 1) if named else None
-            archives.append(Archive(entry.base_name, entry.size, month))
-    return sorted(archives)
+    task = partial(file_tasks.list_folder, source=Folder(spark, folder).uri, pattern=pattern)
+    once = spark.range(1, numPartitions=1)
+    return materialize(once.mapInArrow(task, from_arrow_schema(file_tasks.ARCHIVES)))
 
 
 def extract_archives(
-    spark: SparkSession, folder: str, archives: Sequence[Archive], target: str
+    archives: DataFrame, folder: str, target: str, by_month: bool = False
 ) -> DataFrame:
-    """Unpack `archives` of `folder` into one folder each under `target`, and list their members.
+    """Unpack listed `archives` of `folder` into one folder each, and list their members.
 
-    An archive gives one row per file member with status 'ok', or a single row with status
+    These folders lie under `target`, or `by_month` under a folder there such as 2006-01-01. An
+    archive gives one row per file member with status 'ok', or a single row with status
     'unreadable' or 'empty' and no folder. member_path is where the member now lies.
     """
-    destination = Folder(spark, target)
-    names = local_frame(spark, [[each.file_name] for each in archives], columns(file_name=STRING))
-    tasks = min(len(archives), sum(each.size for each in archives) // _BYTES_PER_TASK)
-    if tasks > spark.sparkContext.defaultParallelism:
-        names = names.repartition(tasks)
-    task = partial(zip_tasks.extract, source=Folder(spark, folder).uri, target=destination.uri)
-    listing = materialize(names.mapInArrow(task, from_arrow_schema(zip_tasks.LISTING)))
+    destination = Folder(archives.sparkSession, target)
+    task = partial(file_tasks.extract, target=destination.uri, by_month=by_month)
+    listing = _unpack(archives, folder, task, file_tasks.LISTING)
     return listing.withColumn("member_path", F.concat(F.lit(f"{destination.path}/"), "member_path"))
 
 
-def named_month(name: str, pattern: str = ARCHIVE_NAME) -> Column:
-    """The first day of the month in an archive's name; null for other names."""
-    whole = rf"\A(?:{pattern})\z"
-    year, month = (F.regexp_extract(name, whole, group).try_cast("int") for group in (1, 2))
-    return F.make_date(year, month, F.lit(1))
+def archive_lines(archives: DataFrame, folder: str) -> DataFrame:
+    """The lines of the .csv members of listed `archives`, numbered from 1, with status 'ok'.
+
+    An archive that is 'unreadable' or 'empty' gives a single row with that status instead.
+    """
+    rows = _unpack(archives, folder, file_tasks.read_lines, file_tasks.LINES)
+    unusable = materialize(rows.where("status <> 'ok'"))
+    return rows.join(unusable, "archive_name", "left_anti").union(unusable)
+
+
+def _unpack(archives: DataFrame, folder: str, task: Callable, result: pa.Schema) -> DataFrame:
+    """Share the archives among tasks by their bytes, and store what `task` makes of them."""
+    spark = archives.sparkSession
+    count, size = archives.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)))
+    shared = archives.repartitionById(tasks, (F.col("position") * tasks).cast("int"))
+    task = partial(task, source=Folder(spark, folder).uri)
+    return materialize(shared.mapInArrow(task, from_arrow_schema(result)))

@@ -7,11 +7,12 @@ examined as one column of text.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.schemas import RAW_COLUMNS, STRING, columns
-from airledger.session import empty_frame
+from airledger.schemas import RAW_COLUMNS, STRING, TABLES, columns
+from airledger.session import empty_frame, materialize
+from airledger.sources.files import Folder, literal_pattern, save_files
 
 MAX_VALUE_LENGTH = 255
 
@@ -32,6 +33,42 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.selectExpr("_metadata.file_name", "value AS line_text")
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of `folder` as file_name, line_no (from 1) and line_text.
+
+    A large file is still shared among tasks. Each numbers its own stretch, and only the stretches'
+    line counts are added up in order. Escapes in file names, as `save_lines` writes, are undone.
+    """
+    if not Folder(spark, folder).names():
+        return empty_frame(spark, TABLES["flight_csv_lines"])
+    name = "_metadata.file_name"
+    # Spark gives the name as part of a URI, which is one more level of escapes.
+    for _ in range(2):
+        name = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+    lines = materialize(
+        spark.read.text(literal_pattern(folder), lineSep="\n").selectExpr(
+            f"{name} AS file_name",
+            "_metadata.file_block_start AS stretch",
+            "monotonically_increasing_id() AS place",
+            "value AS line_text",
+        )
+    )
+    through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("stretch"))
+    stretches = materialize(
+        lines.groupBy("file_name", "stretch")
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select("file_name", "stretch", (through - F.col("last_place")).alias("shift"))
+    )
+    numbered = lines.join(stretches, ["file_name", "stretch"])
+    return numbered.selectExpr("file_name", "place + shift AS line_no", "line_text")
+
+
+def save_lines(lines: DataFrame, folder: str) -> None:
+    """Write numbered lines back as the files that they came from, each file by one task."""
+    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    save_files(in_order.selectExpr("file_name", "binary(concat(line_text, '\\n'))"), folder)
+
+
 def without_final_cr(line: Column) -> Column:
     """The line without the CR of a CRLF ending."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

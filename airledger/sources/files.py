@@ -3,11 +3,16 @@
 import re
 import uuid
 from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airledger.sources import file_tasks
+
+cloudpickle.register_pickle_by_value(file_tasks)
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store. It need not exist yet."""
@@ -59,6 +64,20 @@ class Folder:
         return self._new_path(self._location, name)
 
 
+def save_files(parts: DataFrame, folder: str) -> None:
+    """Write rows of a name and bytes to files in `folder`, under that name made harmless.
+
+    The parts of one file must follow each other within a partition.
+    """
+    task = partial(file_tasks.save, target=Folder(parts.sparkSession, folder).uri)
+    parts.mapInArrow(task, "unused int").write.format("noop").mode("append").save()
+
+
+def literal_pattern(path: str) -> str:
+    """The Hadoop glob pattern that matches just `path`."""
+    return re.sub(r"([\\{},*?\[\]])", r"\\\1", path)
+
+
 def stream_files(
     spark: SparkSession, schema: StructType, files_per_batch: int, *paths: str
 ) -> DataFrame:
@@ -67,7 +86,7 @@ def stream_files(
     stores = defaultdict(list)
     for path in paths:
         root, rest = re.fullmatch(r"([^/]*(?://[^/]*)?/)(.*)", Folder(spark, path).path).groups()
-        stores[root].append(re.sub(r"([\\{},*?\[\]])", r"\\\1", rest))
+        stores[root].append(literal_pattern(rest))
     reader = spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
     )

@@ -4,6 +4,9 @@ A data folder either holds ``<name>.parquet`` files or folders, or is a warehous
 library. Every query accepts both.
 """
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.schemas import TABLES
@@ -11,10 +14,16 @@ from airledger.sources.files import Folder, stream_files
 from airledger.sources.versioned import Part, Table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name`, with its declared schema."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, wanted: Callable[[date], bool] | None = None
+) -> DataFrame:
+    """The table `name`, with its declared schema.
+
+    If it is stored by month, the folders of months that are not `wanted` are left unread.
+    """
     if _is_versioned(spark, data_dir, name):
-        return Table(spark, f"{data_dir}/{name}", TABLES[name]).read()
+        table = Table(spark, f"{data_dir}/{name}", TABLES[name])
+        return table.read_pruned(wanted) if wanted else table.read()
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -28,10 +37,14 @@ def table_parts(spark: SparkSession, data_dir: str, name: str) -> list[Part]:
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """The table `name` as a stream. A Parquet folder also yields the files that arrive later."""
+) -> DataFrame | Table:
+    """The table `name` as the source of a streaming job.
+
+    A Parquet folder gives the stream of its files, those that arrive later too. A warehouse gives
+    the table itself, of which the job follows the published versions.
+    """
     if _is_versioned(spark, data_dir, name):
-        return Table(spark, f"{data_dir}/{name}", TABLES[name]).stream(files_per_batch)
+        return Table(spark, f"{data_dir}/{name}", TABLES[name])
     return stream_files(spark, TABLES[name], files_per_batch, f"{data_dir}/{name}.parquet")
 
 

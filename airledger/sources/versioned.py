@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from airledger.errors import ConcurrentWrite
 from airledger.functions.dates import date_literal, in_months
 from airledger.session import empty_frame
-from airledger.sources.files import Folder, stream_files
+from airledger.sources.files import Folder, literal_pattern
 
 _MONTH = "part_month"
 
@@ -35,6 +35,13 @@ class Part:
     replaced_months: list[str] = field(default_factory=list)
 
 
+class Draft(NamedTuple):
+    """Rows that are written for a table, so that they can be examined, but not yet part of it."""
+
+    parts: list[Part]
+    rows: DataFrame
+
+
 class Appended(NamedTuple):
     """The rows that an append stored, and their number."""
 
@@ -90,19 +97,38 @@ class Table:
 
     def read_from(self, month: date) -> DataFrame:
         """The rows of `month` and all later ones."""
-        parts = [part for part in self.parts if not part.month or part.month >= str(month)]
-        return self._scan(parts).where(F.col(self.month_column) >= date_literal(month))
+        rows = self.read_pruned(lambda stored: stored >= month)
+        return rows.where(F.col(self.month_column) >= date_literal(month))
+
+    def read_pruned(self, wanted: Callable[[date], bool]) -> DataFrame:
+        """At least the rows of the `wanted` months; folders that hold another are left out."""
+        return self._scan(
+            [p for p in self.parts if not p.month or wanted(date.fromisoformat(p.month))]
+        )
+
+    def reopened(self) -> "Table":
+        """The table as of now."""
+        return Table(self.spark, self.path, self.schema, self.month_column)
+
+    def version_stream(self, versions_per_batch: int = 1000) -> DataFrame:
+        """A stream with one row for each `version` that is or will be published."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", versions_per_batch)
+        files = reader.text(f"{literal_pattern(self._versions.path)}/*.json")
+        return files.selectExpr("int(substring_index(_metadata.file_name, '.', 1)) AS version")
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The rows of this version as a stream."""
-        files = partial(stream_files, self.spark, self.schema, files_per_batch)
-        return self._scan(self.parts or [Part(f"{self.path}/data/none")], files)
+    def added_in(self, versions: Collection[int]) -> DataFrame:
+        """The rows that these versions wrote, whether or not they were replaced since."""
+        added = []
+        for version in versions:
+            before = {part.path for part in self._parts_of(version - 1)}
+            added += [part for part in self._parts_of(version) if part.path not in before]
+        return self._scan(added)
 
     def months_changed_since(self, version: int) -> list[date] | None:
         """The months whose rows may differ from those of `version`; None if any month's may."""
         if not version:
             return None
-        old = [Part(**part) for part in self._content(version)["parts"]]
+        old = self._parts_of(version)
         if {p.path for p in old if not p.month} != {p.path for p in self.parts if not p.month}:
             return None
         before, now = (
@@ -111,10 +137,14 @@ class Table:
         )
         return sorted({date.fromisoformat(month) for _, month in before ^ now})
 
-    def append(self, rows: DataFrame, mark: dict | None = None) -> Appended:
+    def draft(self, rows: DataFrame, regroup: bool = True) -> Draft:
+        """Write rows for `append` or `replace_months`. Those of one month need no `regroup`."""
+        parts = self._write(rows, regroup)
+        return Draft(parts, self._scan(parts))
+
+    def append(self, rows: DataFrame | Draft, mark: dict | None = None) -> Appended:
         """Add rows; columns they lack are null. Without rows the table gets no new version."""
-        parts = self._write(rows)
-        stored = self._scan(parts)
+        parts, stored = rows if isinstance(rows, Draft) else self.draft(rows)
         count = stored.count()
         if count:
             self.commit(self.parts + parts, mark)
@@ -128,11 +158,11 @@ class Table:
         return self.read()
 
     def replace_months(
-        self, rows: DataFrame, months: Collection[date], mark: dict | None = None
+        self, rows: DataFrame | Draft, months: Collection[date], mark: dict | None = None
     ) -> None:
         """Replace exactly `months` by `rows`. A month without rows becomes empty."""
         names = set(map(str, months))
-        parts = self._write(rows, regroup=len(names) > 1)
+        parts = rows.parts if isinstance(rows, Draft) else self._write(rows, len(names) > 1)
         strays = sorted({part.month for part in parts} - names)
         if strays:
             raise ValueError(f"rows lie outside the months to replace: {strays}")
@@ -163,16 +193,15 @@ class Table:
     def _files(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _scan(self, parts: list[Part], files: Callable[..., DataFrame] | None = None) -> DataFrame:
-        files = files or self._files
+    def _scan(self, parts: list[Part]) -> DataFrame:
         scans = [
-            files(part.path).where(~in_months(self.month_column, part.replaced_months))
+            self._files(part.path).where(~in_months(self.month_column, part.replaced_months))
             for part in parts
             if part.replaced_months
         ]
         whole = [part.path for part in parts if not part.replaced_months]
         if whole:
-            scans.append(files(*whole))
+            scans.append(self._files(*whole))
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, self.schema)
 
     def _write(self, rows: DataFrame, regroup: bool = True) -> list[Part]:
@@ -195,6 +224,9 @@ class Table:
     def _content(self, version: int) -> dict:
         return json.loads(self._versions.read_text(f"{version:010}.json"))
 
+    def _parts_of(self, version: int) -> list[Part]:
+        return [Part(**part) for part in self._content(version)["parts"]] if version else []
+
     def _open(self, version: int) -> None:
         stored = self._content(version)
         self.version = version

@@ -1,12 +1,14 @@
-"""Lifetime aircraft statistics maintained from new flights alone."""
+"""Lifetime aircraft statistics maintained from new and changed flights alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.functions.dates import month_start
 from airledger.functions.measures import totals
 from airledger.schemas import BIGINT, DATE, SMALLINT, STRING, columns
 from airledger.sources.tables import stream_table
+from airledger.sources.versioned import Table
 from airledger.streaming.batches import Batch, start
 from airledger.warehouse.legs import flown_legs
 from airledger.warehouse.store import Warehouse
@@ -28,43 +30,34 @@ _LEG_ORDER = ("last_flight_date", "last_dep_time", "last_flight_key")
 
 
 def maintain_airframe_stats(
-    warehouse: Warehouse, flights: DataFrame, every: str | None = None
+    warehouse: Warehouse, flights: DataFrame | Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep airframe_state current from a stream of loaded flights, in any order.
+    """Keep airframe_state current from a stream of new flights, in any order, or from a fact table.
 
     A flight is the state of an aircraft that flew only once, and states merge by minima, maxima
-    and sums, so a batch costs its own size plus one row per aircraft.
+    and sums, so a batch costs its own size plus one row per aircraft. Loads also replace months of
+    a fact table. For one, a state per month is therefore kept in airframe_months, and that of a
+    changed month is replaced, not added to.
     """
     state = warehouse.table("airframe_state", AIRFRAME_STATE)
-    singles = flown_legs(flights, "carrier_id", "actual_elapsed_time", "distance").selectExpr(
-        "tail_number",
-        "flight_date AS first_flight_date",
-        "flight_date AS last_flight_date",
-        "1 AS total_flights",
-        "actual_elapsed_time AS total_block_minutes",
-        "distance AS total_distance",
-        "dest_airport_id AS last_airport_id",
-        "carrier_id AS last_carrier_id",
-        "sched_dep_time AS last_dep_time",
-        "flight_key AS last_flight_key",
-    )
 
-    def fold(batch: Batch) -> None:
-        if batch.is_in(state):
-            return
-        merged = (
-            state.read()
-            .unionByName(batch.rows)
-            .groupBy("tail_number")
-            .agg(
-                F.min("first_flight_date").alias("first_flight_date"),
-                *totals("total_flights", "total_block_minutes", "total_distance"),
-                F.max(F.struct(*_LEG_ORDER, "last_airport_id", "last_carrier_id")).alias("latest"),
-            )
-        )
-        state.replace(merged.select("*", "latest.*"), batch.mark)
+    def add_flights(batch: Batch) -> None:
+        if not batch.is_in(state):
+            state.replace(_merged(state.read().unionByName(_singles(batch.rows))), batch.mark)
 
-    return start(singles, state, fold, every)
+    def replace_months(_: Batch) -> None:
+        fact = flights.reopened()
+        monthly = warehouse.table("airframe_months", AIRFRAME_STATE, "last_flight_date")
+        changed = fact.months_changed_since(monthly.marks.get("fact_version", 0))
+        fresh = _merged(_singles(fact.read(changed)), month_start("last_flight_date"))
+        if changed is None:
+            monthly.replace(fresh, {"fact_version": fact.version})
+        elif changed:
+            monthly.replace_months(fresh, changed, {"fact_version": fact.version})
+        state.replace(_merged(monthly.read()))
+
+    fold = replace_months if isinstance(flights, Table) else add_flights
+    return start(flights, state, fold, every)
 
 
 def stream_airframe_stats(
@@ -79,3 +72,27 @@ def stream_airframe_stats(
     flights = stream_table(spark, data_dir, "fact_flight")
     maintain_airframe_stats(warehouse, flights).awaitTermination()
     return warehouse.read("airframe_state").drop("last_dep_time", "last_flight_key")
+
+
+def _singles(flights: DataFrame) -> DataFrame:
+    return flown_legs(flights, "carrier_id", "actual_elapsed_time", "distance").selectExpr(
+        "tail_number",
+        "flight_date AS first_flight_date",
+        "flight_date AS last_flight_date",
+        "1 AS total_flights",
+        "actual_elapsed_time AS total_block_minutes",
+        "distance AS total_distance",
+        "dest_airport_id AS last_airport_id",
+        "carrier_id AS last_carrier_id",
+        "sched_dep_time AS last_dep_time",
+        "flight_key AS last_flight_key",
+    )
+
+
+def _merged(states: DataFrame, *apart: Column) -> DataFrame:
+    merged = states.groupBy("tail_number", *apart).agg(
+        F.min("first_flight_date").alias("first_flight_date"),
+        *totals("total_flights", "total_block_minutes", "total_distance"),
+        F.max(F.struct(*_LEG_ORDER, "last_airport_id", "last_carrier_id")).alias("latest"),
+    )
+    return merged.select("*", "latest.*")

@@ -31,17 +31,25 @@ class Batch(NamedTuple):
 
 
 def start(
-    stream: DataFrame, table: Table, fold: Callable[[Batch], None], every: str | None = None
+    source: DataFrame | Table, table: Table, fold: Callable[[Batch], None], every: str | None = None
 ) -> StreamingQuery:
     """Pass each batch to `fold`, keeping the stream's progress in the folder of `table`.
 
-    With an interval such as '5 minutes' the stream runs until it is stopped; without one it ends
-    when it has caught up. Either way it resumes where the last run left off.
+    `source` is a stream of rows, or a table, whose batches hold the rows that its new versions
+    wrote. With an interval such as '5 minutes' the stream runs until it is stopped; without one it
+    ends when it has caught up. Either way it resumes where the last run left off.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    name = table.path.rsplit("/", 1)[-1]
+    name, by_version = table.path.rsplit("/", 1)[-1], isinstance(source, Table)
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        if by_version:
+            rows = source.added_in([row.version for row in rows.collect()])
+        fold(Batch(name, number, rows))
+
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: fold(Batch(name, number, rows)))
+        (source.version_stream() if by_version else source)
+        .writeStream.foreachBatch(deliver)
         .option("checkpointLocation", f"{table.path}/stream")
         .trigger(**trigger)
         .start()

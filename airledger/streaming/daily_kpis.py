@@ -8,6 +8,7 @@ from airledger.operators.months import months_of
 from airledger.schemas import BIGINT, BINARY, DATE, FACT_COLUMNS, FACT_FLIGHT, columns
 from airledger.session import materialize
 from airledger.sources.tables import stream_table
+from airledger.sources.versioned import Table
 from airledger.streaming.batches import Batch, start
 from airledger.warehouse.staging import FIT, staged_rows, typed_rows
 from airledger.warehouse.store import Warehouse
@@ -33,9 +34,9 @@ BATCHES_PER_COMPACTION = 50
 
 
 def maintain_daily_kpis(
-    warehouse: Warehouse, raw: DataFrame, every: str | None = None
+    warehouse: Warehouse, raw: DataFrame | Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily_kpis current from a stream of landed rows; equal typed rows count once.
+    """Keep daily_kpis current from a stream or table of landed rows; equal typed rows count once.
 
     Each batch adds its unseen rows to seen_flights and summarises its months again from there.
     Both steps give the same result when repeated, so a batch delivered twice does no harm.
@@ -44,7 +45,9 @@ def maintain_daily_kpis(
     kpis = warehouse.table("daily_kpis", DAILY_KPIS, "flight_date")
 
     def fold(batch: Batch) -> None:
-        rows = materialize(batch.rows).where("fit").drop("fit")
+        flights = typed_rows(staged_rows(batch.rows))
+        digests = flights.selectExpr(f"{_DIGEST} AS digest", *_COUNTED, f"{FIT} AS fit")
+        rows = materialize(digests).where("fit").drop("fit")
         months = months_of(rows)
         if months:
             seen.append(rows.distinct().join(seen.read(months), "digest", "left_anti"))
@@ -53,9 +56,7 @@ def maintain_daily_kpis(
             days = summarize(seen.read(months), ["flight_date", "carrier_id"], *_COUNTS)
             kpis.replace_months(days, months)
 
-    flights = typed_rows(staged_rows(raw))
-    digests = flights.selectExpr(f"{_DIGEST} AS digest", *_COUNTED, f"{FIT} AS fit")
-    return start(digests, kpis, fold, every)
+    return start(raw, kpis, fold, every)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from airledger.schemas import BIGINT, FACT_FLIGHT, STRING, columns
 from airledger.session import materialize, run_together
 from airledger.sources.csv_lines import split_lines
 from airledger.sources.tables import stream_table
+from airledger.sources.versioned import Table
 from airledger.streaming.batches import Batch, start
 from airledger.warehouse.quarantine import FITNESS_RULES, append_rejects, as_json, first_broken
 from airledger.warehouse.staging import FIT, SOURCE_ROW, SOURCES, staged_rows, typed_rows
@@ -18,9 +19,9 @@ CURRENT_FLIGHTS = columns(FACT_FLIGHT, file_name=STRING, line_no=BIGINT, deliver
 
 
 def ingest_lines(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+    warehouse: Warehouse, lines: DataFrame | Table, every: str | None = None
 ) -> StreamingQuery:
-    """Merge a stream of file_name, line_no and line_text into current_flights.
+    """Merge a stream or table of file_name, line_no and line_text into current_flights.
 
     Of the lines with one key, the last line of the greatest file name wins whenever it arrives.
     The key includes the date, so a batch rewrites only the months that it has flights in. Unfit
@@ -28,14 +29,9 @@ def ingest_lines(
     """
     flights = warehouse.table("current_flights", CURRENT_FLIGHTS, "flight_date")
     quarantine = warehouse.table("bad_rows")
-    origin = {name: name for name in ("file_name", "line_no", "line_text")}
-    staged = staged_rows(split_lines(lines, *origin, only=("yr", *SOURCES.values())))
-    # Only an unfit row keeps its line, to be split in full for the quarantine.
-    unfit_line = F.expr(f"if({FIT}, NULL, line_text)")
-    judged = typed_rows(staged, **origin, deliveries="1L").withColumn("line_text", unfit_line)
 
     def fold(batch: Batch) -> None:
-        rows = materialize(batch.rows)
+        rows = materialize(_judged(batch.rows))
 
         def merge_flights() -> None:
             fit = rows.where("line_text IS NULL").select(CURRENT_FLIGHTS.names)
@@ -56,7 +52,7 @@ def ingest_lines(
 
         run_together(warehouse.spark, merge_flights, file_unfit)
 
-    return start(judged, flights, fold, every)
+    return start(lines, flights, fold, every)
 
 
 def stream_fact_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -70,6 +66,14 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str, target: str | None =
     return warehouse.read("current_flights")
 
 
+def _judged(lines: DataFrame) -> DataFrame:
+    """Typed rows. Only an unfit one keeps its line, to be split in full for the quarantine."""
+    origin = {name: name for name in ("file_name", "line_no", "line_text")}
+    staged = staged_rows(split_lines(lines, *origin, only=("yr", *SOURCES.values())))
+    unfit_line = F.expr(f"if({FIT}, NULL, line_text)")
+    return typed_rows(staged, **origin, deliveries="1L").withColumn("line_text", unfit_line)
+
+
 def _winners(rows: DataFrame) -> DataFrame:
     values = CURRENT_FLIGHTS.names[1:-1]
     winner = F.max_by(F.struct(*values), F.struct("file_name", "line_no")).alias("winner")

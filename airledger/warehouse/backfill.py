@@ -11,7 +11,8 @@ from airledger.operators.months import months_of
 from airledger.session import materialize, run_together
 from airledger.sources.csv_lines import split_lines
 from airledger.warehouse.dimensions import load_dimensions
-from airledger.warehouse.fact import quarantine_refused, resolve_versions
+from airledger.warehouse.fact import refused_rows, resolve_versions
+from airledger.warehouse.quarantine import file_rejects, fingerprint
 from airledger.warehouse.staging import is_dated_in, staged_dates, typed_rows
 from airledger.warehouse.statistics import update_statistics
 from airledger.warehouse.store import Warehouse
@@ -20,15 +21,17 @@ log = logging.getLogger(__name__)
 
 
 def backfill(warehouse: Warehouse, lines: DataFrame, months_per_commit: int = 24) -> DataFrame:
-    """Load all months in `lines` of line_text that the fact does not have yet.
+    """Load all months in `lines` of file_name and line_text that the fact does not have yet.
 
     A row belongs to the month of its date, whatever its file is called. Rejects are filed before
     any month is committed, and months are committed in groups, so a run that is started again
-    skips what is finished and ends with the same warehouse. Returns one row of counts per month.
+    skips the landing and what else is finished, and ends with the same warehouse. Returns one row
+    of counts per month.
     """
     warehouse.setup()
     fact = warehouse.table("fact_flight")
-    staged = warehouse.land(split_lines(lines))
+    delivery = fingerprint(lines.select("file_name", "line_text"))
+    staged = warehouse.land(split_lines(lines), delivery)
     counts = staged_dates(staged).groupBy(month_start()).agg(F.sum("count").alias("staged_rows"))
     counts = materialize(counts)
     staged_months = months_of(counts, "month_start")
@@ -39,7 +42,8 @@ def backfill(warehouse: Warehouse, lines: DataFrame, months_per_commit: int = 24
         lambda: load_dimensions(warehouse, staged),
         lambda: resolve_versions(typed_rows(pending)),
     )
-    quarantine_refused(warehouse, pending, versions)
+    rejects = materialize(refused_rows(pending, versions))
+    file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", f"backfill of {delivery}")
 
     accepted = versions.where("NOT conflict")
     for months in batched(sorted(set(staged_months) - set(finished)), months_per_commit):
@@ -52,15 +56,13 @@ def backfill(warehouse: Warehouse, lines: DataFrame, months_per_commit: int = 24
         F.count("*").alias("loaded_rows"),
         F.bit_xor("flight_key").alias("key_xor"),
     )
+    refused = rejects.groupBy(month_start().alias("refused_month")).count()
     skipped = F.when(in_months("month_start", finished), F.col("staged_rows"))
     return (
         counts.withColumn("skipped_rows", skipped)
         .join(loaded, "month_start", "left")
+        .join(refused, F.expr("month_start <=> refused_month"), "left")
         .fillna(0)
-        .selectExpr(
-            *counts.columns,
-            "skipped_rows",
-            "staged_rows - skipped_rows - repeated_rows - loaded_rows AS quarantined_rows",
-            *loaded.columns[1:],
-        )
+        .withColumnRenamed("count", "quarantined_rows")
+        .select(*counts.columns, "skipped_rows", "quarantined_rows", *loaded.columns[1:])
     )

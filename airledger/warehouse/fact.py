@@ -12,7 +12,7 @@ from airledger.functions.dates import in_months
 from airledger.operators.months import months_of, months_spanned
 from airledger.schemas import FACT_COLUMNS
 from airledger.session import materialize, run_together
-from airledger.sources.versioned import Table
+from airledger.sources.versioned import Draft, Table
 from airledger.warehouse.constraints import ENFORCED_REFERENCES, FAULTS, month_faults, orphans
 from airledger.warehouse.dimensions import load_dimensions
 from airledger.warehouse.quarantine import (
@@ -20,16 +20,10 @@ from airledger.warehouse.quarantine import (
     FITNESS_RULES,
     as_json,
     file_rejects,
+    fingerprint,
     first_broken,
 )
-from airledger.warehouse.staging import (
-    FIT,
-    FIT_COLUMNS,
-    SOURCE_ROW,
-    is_dated_in,
-    parsed,
-    typed_rows,
-)
+from airledger.warehouse.staging import FIT, SOURCE_ROW, is_dated_in, parsed, typed, typed_rows
 from airledger.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,69 +42,86 @@ def load_month(
     """Store the staged flights dated in `month`, all or none. Load the dimensions first.
 
     A month that already has flights is skipped, or with `force` replaced. Everything is checked
-    before anything is written: a month without staged rows raises `NoRowsForMonth`, and one that
+    before anything is published: a month without staged rows raises `NoRowsForMonth`, and one that
     breaks a constraint raises `ConstraintViolation`.
     """
+    return publish_month(warehouse, draft_month(warehouse, staged, month, force), month)
+
+
+def draft_month(warehouse: Warehouse, staged: DataFrame, month: date, force: bool) -> Draft | None:
+    """Type and key the month's rows, once, into unpublished files; None if it is to be skipped.
+
+    This needs no dimension, and so can run while they load.
+    """
     fact = warehouse.table("fact_flight")
     batch = staged.where(is_dated_in([month]))
-    no_rows = NoRowsForMonth(f"staging has no rows for {month:%Y-%m}")
-    if not force and not fact.read([month]).isEmpty():
-        if batch.isEmpty():
-            raise no_rows
+    if force or fact.read([month]).isEmpty():
+        draft = fact.draft(typed_rows(batch), regroup=False)
+        if draft.parts:
+            return draft
+    elif not batch.isEmpty():
+        return None
+    raise NoRowsForMonth(f"staging has no rows for {month:%Y-%m}")
+
+
+def publish_month(warehouse: Warehouse, draft: Draft | None, month: date) -> MonthLoad:
+    """Check the keys and references of a drafted month, and make it the fact's."""
+    if draft is None:
         log.info("%s is already loaded", f"{month:%Y-%m}")
         return MonthLoad("skipped", 0)
-
-    keys = typed_rows(batch, "flight_key", *FIT_COLUMNS)
-    faults, strangers = run_together(
+    unknown = orphans(draft.rows, warehouse.read, ENFORCED_REFERENCES).groupBy("column_name")
+    (faults,), strangers = run_together(
         warehouse.spark,
-        lambda: month_faults(keys).collect(),
-        lambda: orphans(keys, warehouse.read, ENFORCED_REFERENCES).take(5),
+        month_faults(draft.rows).collect,
+        unknown.agg(F.min("missing_value"), F.count("*"), F.sum("orphan_rows")).collect,
     )
-    if not faults:
-        raise no_rows
-    problems = [f"{faults[0][name]} {name}" for name in FAULTS if faults[0][name]]
-    problems += [f"unknown {row.column_name} {row.missing_value}" for row in strangers]
+    problems = [f"{faults[name]} {name}" for name in FAULTS if faults[name]]
+    problems += ["unknown {} {} ({} such values in {} rows)".format(*row) for row in strangers]
     if problems:
-        raise ConstraintViolation(f"{month:%Y-%m} refused: {', '.join(problems)}")
+        raise ConstraintViolation(f"{month:%Y-%m} refused: {', '.join(sorted(problems))}")
 
-    fact.replace_months(typed_rows(batch), [month])
-    log.info("%s loaded with %d flights", f"{month:%Y-%m}", faults[0].staged_rows)
-    return MonthLoad("loaded", faults[0].staged_rows)
+    warehouse.table("fact_flight").replace_months(draft, [month])
+    log.info("%s loaded with %d flights", f"{month:%Y-%m}", faults.staged_rows)
+    return MonthLoad("loaded", faults.staged_rows)
 
 
 def resolve_versions(flights: DataFrame) -> DataFrame:
-    """One stored row per key of the fit `flights`, with its `copies` and whether they `conflict`.
+    """One row per key of the fit `flights`, with its `copies` and whether they `conflict`.
 
-    The rows of a key are all equal exactly if their least equals their greatest. Both combine
+    Nearly all keys occur once, so the keys alone are counted, and only the rows of repeated ones
+    are compared. They are all equal exactly if their least equals their greatest. Both combine
     within each task first, so a flight delivered a billion times, in one version or in many,
     never gathers in one place. The rows in conflict lie from flight_date to `last_date`.
     """
-    # Unfit rows are dropped by the aggregation; a filter before it would parse their keys twice.
-    row = F.when(F.expr(FIT), F.struct(*FACT_COLUMNS[1:]))
-    keys = (
-        flights.select("flight_key", row.alias("row"))
+    rows = materialize(flights).where(FIT)
+    repeated = materialize(rows.groupBy("flight_key").count().where("count > 1"))
+    singles = rows.join(repeated, "flight_key", "left_anti")
+    row = F.struct(*FACT_COLUMNS[1:])
+    # Stored, so that Spark may split a hot key in the join instead of keeping it for the grouping.
+    compared = (
+        materialize(rows.join(repeated, "flight_key", "left_semi"))
         .groupBy("flight_key")
-        .agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count("row").alias("copies"))
+        .agg(F.min(row).alias("low"), F.max(row).alias("high"), F.count("*").alias("copies"))
     )
     verdict = ("copies", "low <> high AS conflict", "high.flight_date AS last_date")
-    return materialize(keys.where("copies > 0").selectExpr("flight_key", "low.*", *verdict))
+    resolved = materialize(compared.selectExpr("flight_key", "low.*", *verdict))
+    return resolved.union(singles.selectExpr(*FACT_COLUMNS, "1", "false", "flight_date"))
 
 
-def quarantine_refused(warehouse: Warehouse, staged: DataFrame, versions: DataFrame) -> None:
-    """File the staged rows that are unfit, or whose key is in conflict in `versions`."""
+def refused_rows(staged: DataFrame, versions: DataFrame) -> DataFrame:
+    """The staged rows that are unfit or in conflict: flight_date, failed_rule and row_data."""
     conflicts = versions.where("conflict")
     conflicts = materialize(conflicts.select("flight_key", "conflict", "flight_date", "last_date"))
     may_conflict = is_dated_in(months_spanned(conflicts, "flight_date", "last_date"))
-    rule = f"coalesce(unfit, if(conflict, '{CONFLICT_RULE}', NULL))"
-    rejects = (
+    rule = f"coalesce(unfit, if(conflict, '{CONFLICT_RULE}', NULL)) AS failed_rule"
+    return (
         staged.withColumn("unfit", F.expr(first_broken(FITNESS_RULES)))
         .where(F.col("unfit").isNotNull() | may_conflict)
         .withColumn("flight_key", F.expr(parsed("flight_key")))
         .join(conflicts.select("flight_key", "conflict"), "flight_key", "left")
-        .selectExpr(f"{rule} AS failed_rule", f"{as_json(SOURCE_ROW)} AS row_data")
+        .selectExpr(typed("flight_date"), rule, f"{as_json(SOURCE_ROW)} AS row_data")
         .where("failed_rule IS NOT NULL")
     )
-    file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights")
 
 
 def upsert(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -137,9 +148,11 @@ def upsert(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
             fact.replace_months(kept.union(source.where(in_months("flight_date", months))), months)
         return actions.drop("was_on")
 
-    actions, _ = run_together(
-        warehouse.spark, merge, lambda: quarantine_refused(warehouse, staged, versions)
-    )
+    def quarantine() -> None:
+        rejects, run = refused_rows(staged, versions), f"upsert of {fingerprint(staged)}"
+        file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", run)
+
+    actions, _ = run_together(warehouse.spark, merge, quarantine)
     return actions
 
 

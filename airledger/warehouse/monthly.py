@@ -6,27 +6,28 @@ same month again.
 
 import logging
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger.errors import BadArchive, LoadError
-from airledger.session import run_ahead, run_together
-from airledger.sources.archives import ARCHIVE_NAME, Archive, extract_archives, list_archives
+from airledger.functions.dates import in_months
+from airledger.operators.months import months_of
+from airledger.session import one_ahead, run_together
+from airledger.sources.archives import ARCHIVE_NAME, extract_archives, list_archives
 from airledger.sources.csv_lines import read_lines, split_lines
+from airledger.sources.files import literal_pattern
 from airledger.warehouse.dimensions import load_dimensions
-from airledger.warehouse.fact import load_month
+from airledger.warehouse.fact import draft_month, publish_month
 from airledger.warehouse.statistics import update_statistics
 from airledger.warehouse.store import DIMENSIONS, Warehouse
 
 log = logging.getLogger(__name__)
 
-_Members = dict[date, list[Row]]
-
 
 @dataclass
 class MonthReport:
@@ -50,42 +51,50 @@ def load_archives(
     month: int,
     force: bool = False,
     pattern: str = ARCHIVE_NAME,
+    skip_early: bool = False,
 ) -> MonthReport:
     """Load one month from its archives in `folder`; raise a `LoadError` if it is refused.
 
-    `pattern` matches the name of an archive, with year and month as its first two groups.
+    `pattern` matches the name of an archive, with year and month as its first two groups. A loaded
+    month is skipped unless forced. It is still staged and extends the dimensions, except with
+    `skip_early`, which does not even open its archives.
     """
     warehouse.setup()
     report = MonthReport(date(year, month, 1))
-    archives = list_archives(warehouse.spark, folder, pattern)
-    members = _unpack(warehouse, folder, [each for each in archives if each.month == report.month])
-    _load(warehouse, _land(warehouse, members, report.month), report, force)
+    if _still_to_load(warehouse, [report], skip_early and not force):
+        archives = list_archives(warehouse.spark, folder, pattern)
+        land = _unpack(warehouse, folder, archives, [report])
+        _load(warehouse, land(report.month), report, force)
     update_statistics(warehouse)
     return report
 
 
 def load_all_archives(
-    warehouse: Warehouse, folder: str, force: bool = False, pattern: str = ARCHIVE_NAME
+    warehouse: Warehouse,
+    folder: str,
+    force: bool = False,
+    pattern: str = ARCHIVE_NAME,
+    skip_early: bool = False,
 ) -> list[MonthReport]:
-    """Load every month that has archives in `folder`, in calendar order.
+    """Load every month that has archives in `folder`, in calendar order; see `load_archives`.
 
     A refused month is logged as an error and reported, and does not hold up the later ones. One
     archive cannot be shared among tasks, so those of all months are unpacked together, up front.
     Statistics depend only on the final fact, so they are updated once, at the end.
     """
     warehouse.setup()
-    archives = [each for each in list_archives(warehouse.spark, folder, pattern) if each.month]
-    members = _unpack(warehouse, folder, archives)
-    reports = [MonthReport(month) for month in sorted({each.month for each in archives})]
+    archives = list_archives(warehouse.spark, folder, pattern)
+    reports = [MonthReport(month) for month in months_of(archives, "month_start")]
+    pending = _still_to_load(warehouse, reports, skip_early and not force)
+    land = _unpack(warehouse, folder, archives, pending)
     # Each load keeps its own version of the landing table while the next month lands.
-    landings = (partial(_land, warehouse, members, report.month) for report in reports)
-    with run_ahead(warehouse.spark, landings) as landed:
-        for report, staged in zip(reports, landed, strict=True):
-            try:
-                _load(warehouse, staged.result(), report, force)
-            except LoadError as error:
-                log.error("%s", error)
-                report.status = error.status
+    landings = one_ahead(warehouse.spark, (partial(land, report.month) for report in pending))
+    for report, staged in zip(pending, landings, strict=True):
+        try:
+            _load(warehouse, staged.result(), report, force)
+        except LoadError as error:
+            log.error("%s", error)
+            report.status = error.status
     if any(report.succeeded for report in reports):
         update_statistics(warehouse)
     return reports
@@ -102,28 +111,48 @@ def load_staged(
     return report
 
 
-def _unpack(warehouse: Warehouse, folder: str, archives: Sequence[Archive]) -> _Members:
-    """Unpack the archives; returns each month's .csv members and unreadable archives."""
+def _still_to_load(
+    warehouse: Warehouse, reports: list[MonthReport], skip_loaded: bool
+) -> list[MonthReport]:
+    if skip_loaded:
+        loaded = months_of(warehouse.table("fact_flight").read([each.month for each in reports]))
+        for report in reports:
+            if report.month in loaded:
+                report.status = "skipped"
+    return [report for report in reports if not report.succeeded]
+
+
+def _unpack(
+    warehouse: Warehouse, folder: str, archives: DataFrame, reports: list[MonthReport]
+) -> Callable[[date], DataFrame]:
+    """Unpack the archives of these months; gives the step that lands one of them."""
     target = f"{warehouse.path}/extracted/{uuid.uuid4().hex}"
-    listing = extract_archives(warehouse.spark, folder, archives, target)
-    months = {archive.name: archive.month for archive in archives}
-    members = defaultdict(list)
-    # One row per file, as in the listing that precedes any scan.
-    for file in listing.where("status = 'unreadable' OR endswith(member_name, '.csv')").collect():
-        members[months[file.archive_name]].append(file)
-    return members
+    wanted = archives.where(in_months("month_start", [report.month for report in reports]))
+    listing = extract_archives(wanted, folder, target, by_month=True)
+    months = listing.groupBy("month_start").agg(
+        F.expr("count_if(endswith(member_name, '.csv'))"),
+        F.expr("count_if(status = 'unreadable')"),
+        F.expr("min(archive_name) FILTER (WHERE status = 'unreadable')"),
+    )
+    found = {month: facts for month, *facts in months.collect()}
 
+    def land(month: date) -> DataFrame:
+        files, damaged, first = found.get(month, (0, 0, None))
+        if damaged:
+            raise BadArchive(f"{month:%Y-%m} refused: cannot unpack {first} ({damaged} in all)")
+        paths = [f"{literal_pattern(target)}/{month}/*/*.csv"] if files else []
+        return warehouse.land(split_lines(read_lines(warehouse.spark, paths)))
 
-def _land(warehouse: Warehouse, members: _Members, month: date) -> DataFrame:
-    damaged = sorted(file.archive_name for file in members[month] if file.status == "unreadable")
-    if damaged:
-        raise BadArchive(f"{month:%Y-%m} refused: cannot unpack {', '.join(damaged)}")
-    lines = read_lines(warehouse.spark, [file.member_path for file in members[month]])
-    return warehouse.land(split_lines(lines))
+    return land
 
 
 def _load(warehouse: Warehouse, staged: DataFrame, report: MonthReport, force: bool) -> None:
-    report.staged_rows, report.members_added = run_together(
-        warehouse.spark, staged.count, lambda: load_dimensions(warehouse, staged)
-    )
-    report.status, report.flights_added = load_month(warehouse, staged, report.month, force)
+    def count_rows() -> None:
+        report.staged_rows = staged.count()
+
+    def extend_dimensions() -> None:
+        report.members_added = load_dimensions(warehouse, staged)
+
+    type_rows = partial(draft_month, warehouse, staged, report.month, force)
+    *_, draft = run_together(warehouse.spark, count_rows, extend_dimensions, type_rows)
+    report.status, report.flights_added = publish_month(warehouse, draft, report.month)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.parsing import unreadable_clock
-from airledger.session import materialize, run_together
+from airledger.session import materialize
 from airledger.sources.versioned import Table
 from airledger.warehouse.staging import LONG_TAIL, REQUIRED, parsed
 
@@ -18,6 +18,8 @@ FITNESS_RULES = {
 }
 CONFLICT_RULE = "conflicting versions"
 
+_LAST_ID = "last_quarantine_id"
+
 # Why a staged row's take-off or landing time is lost; null if both are readable or absent.
 WHEELS_RULE = f"""CASE
     WHEN {unreadable_clock("wheels_off")} AND {unreadable_clock("wheels_on")}
@@ -37,35 +39,57 @@ def first_broken(rules: Mapping[str, str]) -> str:
     return f"CASE {' '.join(f'WHEN {test} THEN {name!r}' for name, test in rules.items())} END"
 
 
-def file_rejects(quarantine: Table, rejects: DataFrame, source_table: str) -> DataFrame:
-    """File rows with a failed_rule and row_data, and return them as stored in scratch space.
+def fingerprint(delivery: DataFrame) -> str:
+    """A name for exactly these rows, in any order: their number and the sum of their hashes."""
+    # The hash skips nulls, so a text is tagged to tell in which column it stands.
+    tagged = (
+        F.concat(F.lit(f"{place}:"), F.col(name).cast("string"))
+        for place, name in enumerate(delivery.columns)
+    )
+    rows, total = delivery.agg(F.count("*"), F.sum(F.xxhash64(*tagged).cast("decimal(28)"))).first()
+    return f"{rows}:{total}"
+
 
-    What the quarantine already holds for the same source and rule is not filed again, so a job
-    can be rerun. Filed rows are compared by their distinct digests, which are stored first so that
-    Spark can split the join where one row is rejected over and over.
+def file_rejects(quarantine: Table, rejects: DataFrame, source_table: str, run: str) -> DataFrame:
+    """File all rows, which have a failed_rule and row_data, and return those that were filed.
+
+    `run` names the job and its delivery, and is committed with the rows. The same run again files
+    nothing. Any other files every reject, even if the quarantine holds equal ones.
     """
-    digest = F.expr("unhex(sha2(concat(failed_rule, ':', row_data), 256))").alias("digest")
-    digests = quarantine.read().where(F.col("source_table") == source_table).select(digest)
-    stored, filed = run_together(
-        quarantine.spark,
-        lambda: materialize(rejects.withColumn("source_table", F.lit(source_table))),
-        lambda: materialize(digests.distinct()),
-    )
-    append_rejects(quarantine, stored.select("*", digest).join(filed, "digest", "left_anti"))
+    rejects = rejects.withColumn("source_table", F.lit(source_table))
+    if run in quarantine.marks:
+        return rejects.limit(0)
+    stored = materialize(rejects)
+    append_rejects(quarantine, stored, {run: True})
     return stored
 
 
-def append_rejects(quarantine: Table, rejects: DataFrame, mark: dict | None = None) -> int:
+def append_rejects(quarantine: Table, rejects: DataFrame, mark: dict) -> None:
     """Append rows with source_table, failed_rule and row_data under new ids and the time now.
 
     Ids rise from load to load but have gaps, because tasks number their rows independently.
     """
-    last_id = quarantine.read().agg(F.max("quarantine_id")).first()[0] or 0
-    rows = rejects.select(
-        (F.monotonically_increasing_id() + (last_id + 1)).alias("quarantine_id"),
-        "source_table",
-        "failed_rule",
-        "row_data",
-        F.current_timestamp().alias("quarantined_at"),
+    draft = quarantine.draft(
+        rejects.select(
+            (F.monotonically_increasing_id() + (_last_id(quarantine) + 1)).alias("quarantine_id"),
+            "source_table",
+            "failed_rule",
+            "row_data",
+            F.current_timestamp().alias("quarantined_at"),
+        )
     )
-    return quarantine.append(rows, mark).count
+    (last_id,) = draft.rows.agg(F.max("quarantine_id")).first()
+    if last_id is not None:
+        quarantine.commit(quarantine.parts + draft.parts, mark | {_LAST_ID: last_id})
+
+
+def keep_only(quarantine: Table, ids: DataFrame) -> None:
+    """Release all rows whose quarantine_id is not in `ids`. Their ids are never given out again."""
+    kept = quarantine.read().join(ids, "quarantine_id", "left_semi")
+    quarantine.replace(kept, {_LAST_ID: _last_id(quarantine)})
+
+
+def _last_id(quarantine: Table) -> int:
+    if _LAST_ID in quarantine.marks:
+        return quarantine.marks[_LAST_ID]
+    return quarantine.read().agg(F.max("quarantine_id")).first()[0] or 0

@@ -7,7 +7,14 @@ from airledger.functions import parsing
 from airledger.schemas import FACT_COLUMNS, RAW_COLUMNS
 from airledger.session import materialize, run_together
 from airledger.warehouse.dimensions import load_dimensions
-from airledger.warehouse.quarantine import FITNESS_RULES, WHEELS_RULE, as_json, file_rejects
+from airledger.warehouse.quarantine import (
+    FITNESS_RULES,
+    WHEELS_RULE,
+    as_json,
+    file_rejects,
+    fingerprint,
+    keep_only,
+)
 from airledger.warehouse.staging import FIT, SOURCE_ROW, typed_rows
 from airledger.warehouse.store import Warehouse
 
@@ -24,7 +31,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def route_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Quarantine each staged row once per rule it breaks; type the rest into accepted_flights.
 
-    Returns the rejected rows with their key and their date and tail as delivered.
+    Returns the rows filed, with their key and their date and tail as delivered: all rejects of a
+    new delivery, and none if the same delivery was routed before.
     """
     breaks_any = F.expr(" OR ".join(ROUTING_RULES.values()))
     broken = ", ".join(f"if({test}, {name!r}, NULL)" for name, test in ROUTING_RULES.items())
@@ -38,7 +46,7 @@ def route_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     accepted = typed_rows(staged.where(~breaks_any))
     filed, _ = run_together(
         warehouse.spark,
-        lambda: file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights"),
+        lambda: _file(warehouse, rejects, "routing", staged),
         lambda: warehouse.table("accepted_flights").replace(accepted),
     )
     return filed.drop("source_table")
@@ -54,7 +62,12 @@ def quarantine_wheels_times(warehouse: Warehouse, staged: DataFrame) -> DataFram
         wheels_on="wheels_on",
         row_data=as_json(SOURCE_ROW),
     ).where("failed_rule IS NOT NULL")
-    return file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights")
+    return _file(warehouse, rejects, "wheels times", staged)
+
+
+def _file(warehouse: Warehouse, rejects: DataFrame, job: str, staged: DataFrame) -> DataFrame:
+    run = f"{job} of {fingerprint(staged)}"
+    return file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", run)
 
 
 def repaired_rows(bad_rows: DataFrame) -> DataFrame:
@@ -120,6 +133,5 @@ def replay(warehouse: Warehouse) -> DataFrame:
     if not replayed.isEmpty():
         load_dimensions(warehouse, staged.join(replayed, "quarantine_id", "left_semi"))
         fact.append(replayed)
-    still_bad = outcomes.where("outcome IN ('unreadable', 'unfit')")
-    quarantine.replace(quarantine.read().join(still_bad, "quarantine_id", "left_semi"))
+    keep_only(quarantine, outcomes.where("outcome IN ('unreadable', 'unfit')"))
     return outcomes

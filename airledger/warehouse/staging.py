@@ -57,6 +57,9 @@ FIT = f"NOT (flight_date IS NULL OR {MISSING_KEY} OR {LONG_TAIL})"
 REQUIRED = ("flight_date", "carrier_id", "origin_airport_id", "dest_airport_id")
 FIT_COLUMNS = (*REQUIRED, "tail_number")
 
+# The raw columns as headers name them, in lower case and without underscores.
+HEADER_NAMES = ("year", "quarter", "month", *(name.replace("_", "") for name in RAW_COLUMNS[3:]))
+
 # Conditions on landed rows.
 IS_HEADER = "lower(rtrim(yr)) = 'year'"
 IS_STAGED = f"yr <> '' AND NOT {IS_HEADER}"

@@ -87,12 +87,16 @@ class Warehouse:
         for name in ALL_TABLES:
             self.table(name).create()
 
-    def land(self, raw: DataFrame) -> DataFrame:
+    def land(self, raw: DataFrame, delivery: str | None = None) -> DataFrame:
         """Empty and refill the landing table, and return its staged rows, also as a SQL view.
 
-        Text is split once here; every later step reads only the Parquet columns it needs.
+        Text is split once here; every later step reads only the Parquet columns it needs. If the
+        table already holds the named `delivery`, it stays as it is.
         """
-        staged = staged_rows(self.table("raw_flights").replace(raw))
+        landing = self.table("raw_flights")
+        landed = delivery is not None and landing.marks.get("delivery") == delivery
+        rows = landing.read() if landed else landing.replace(raw, {"delivery": delivery})
+        staged = staged_rows(rows)
         staged.createOrReplaceTempView(STAGING_VIEW)
         return staged
 

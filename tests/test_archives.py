@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zipfile
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from airledger.errors import BadArchive
 from airledger.plans.loads import archive_extract, landing_load, monthly_warehouse_load
 from airledger.sources.archives import extract_archives, list_archives, save_downloads
 from airledger.sources.tables import read_table
-from airledger.warehouse.monthly import load_archives
+from airledger.warehouse.monthly import load_all_archives, load_archives
 from airledger.warehouse.store import STAGING_VIEW
 from tests import made_up, plain
 from tests.compare import assert_same_rows, rows_of
@@ -55,7 +56,7 @@ def test_every_extraction_writes_exactly_the_listed_bytes(spark, awkward_dir, tm
     downloads, target = str(tmp_path / "down loads"), tmp_path / "out" / "extracted"
     save_downloads(read_table(spark, awkward_dir, "flight_archives"), downloads)
     for _ in range(2):
-        listing = extract_archives(spark, downloads, list_archives(spark, downloads), str(target))
+        listing = extract_archives(list_archives(spark, downloads), downloads, str(target))
         members = listing.where("status = 'ok'").collect()
         listed = {Path(row.member_path.removeprefix("file:")): row.member_sha256 for row in members}
         written = [path for path in target.parent.rglob("*") if path.is_file()]
@@ -73,7 +74,7 @@ def test_damage_to_any_byte_is_reported_and_never_fails_the_job(spark, tmp_path,
     for name, content in damaged.items():
         (tmp_path / name).write_bytes(content)
     archives = list_archives(spark, str(tmp_path))
-    listing = extract_archives(spark, str(tmp_path), archives, str(tmp_path / "out")).collect()
+    listing = extract_archives(archives, str(tmp_path), str(tmp_path / "out")).collect()
     assert {row.archive_name: row.status == "unreadable" for row in listing} == {
         name: plain.members(content) is None for name, content in damaged.items()
     }
@@ -155,3 +156,21 @@ def test_one_month_from_archives_to_statistics(spark, warehouse, tmp_path):
     with pytest.raises(BadArchive, match="ontime_2006_1_2.zip"):
         load(force=True)
     assert [row.flight_number for row in warehouse.read("fact_flight").collect()] == [3]
+
+
+def test_an_early_skip_does_not_open_the_archives_of_a_loaded_month(warehouse, tmp_path):
+    (tmp_path / "ontime_2006_1_1.zip").write_bytes(made_up.zipped_rows([made_up.raw()]))
+    load_archives(warehouse, str(tmp_path), 2006, 1, skip_early=True)
+    (tmp_path / "ontime_2006_1_2.zip").write_bytes(b"made-up damage")
+    (tmp_path / "ontime_2006_2_1.zip").write_bytes(made_up.zipped_rows([made_up.raw("2006-02-01")]))
+    reports = load_all_archives(warehouse, str(tmp_path), skip_early=True)
+    assert [(each.status, each.staged_rows) for each in reports] == [("skipped", 0), ("loaded", 1)]
+
+
+def test_archives_are_shared_out_by_their_bytes(spark, tmp_path):
+    for serial, size in enumerate([1000] * 4 + [10] * 400):
+        (tmp_path / f"ontime_2006_1_{serial}.zip").write_bytes(b"x" * size)
+    quarters = Counter()
+    for archive in list_archives(spark, str(tmp_path)).collect():
+        quarters[int(archive.position * 4)] += archive.size
+    assert list(quarters.values()) == pytest.approx([2000] * 4, abs=1200)

@@ -108,8 +108,9 @@ def test_one_bad_row_keeps_the_old_month(warehouse, stage, bad, message):
 
 def test_unknown_references_and_empty_months_are_refused(warehouse, stage):
     load(warehouse, stage(raw(number=1)))
-    with pytest.raises(ConstraintViolation, match="unknown dest_airport_id 99"):
-        load_month(warehouse, stage(raw(dest_airport_id="99")), JANUARY, force=True)
+    strangers = stage(*(raw(number=n, dest_airport_id=f"9{n % 7}") for n in range(9)))
+    with pytest.raises(ConstraintViolation, match=r"dest_airport_id 90 \(7 such values in 9 rows"):
+        load_month(warehouse, strangers, JANUARY, force=True)
     for force in (False, True):
         with pytest.raises(NoRowsForMonth):
             load(warehouse, stage(raw("2006-02-01")), force=force)
@@ -171,7 +172,9 @@ def test_a_stopped_backfill_resumes_to_the_same_warehouse(spark, warehouse, tmp_
         backfill(warehouse, lines, months_per_commit=1)
     assert stored(warehouse, "fact_flight", "flight_number") == [1]
 
+    landed = reopened(warehouse).table("raw_flights").version
     report = backfill(reopened(warehouse), lines)
+    assert reopened(warehouse).table("raw_flights").version == landed
     report = report.select("month_start", "skipped_rows", "loaded_rows")
     assert set(report.collect()) == {(JANUARY, 3, 0), (FEBRUARY, 0, 1), (MARCH, 0, 1), (None, 0, 0)}
     undisturbed = Warehouse(spark, tmp_path / "undisturbed")
@@ -202,15 +205,31 @@ def test_statistics_read_only_changed_months_yet_cover_the_history(warehouse, st
     assert lifetime() == (2, 70, "N1")
 
 
-def test_routing_accepts_or_files_each_row_once(warehouse, stage):
-    twice_wrong = raw(number=2, tail_number="UNKNOW", wheels_on="2400")
-    for rows in ([raw(), twice_wrong, twice_wrong], [raw(), twice_wrong, twice_wrong, raw(None)]):
-        routing.route_rows(reopened(warehouse), stage(*rows))
-    filed = reopened(warehouse).read("bad_rows").orderBy("quarantine_id").collect()
-    assert len({row.quarantine_id for row in filed}) == 5
-    assert filed[-1].failed_rule == "unparseable FlightDate"
-    assert json.loads(filed[0].row_data) == {k: v for k, v in twice_wrong.items() if v}
-    assert rows_of(reopened(warehouse).read("accepted_flights")) == [plain.typed_row(raw())]
+@pytest.mark.parametrize(
+    ("job", "rules"), [(routing.route_rows, 2), (routing.quarantine_wheels_times, 1)]
+)
+def test_a_rerun_files_nothing_and_a_new_delivery_everything(warehouse, stage, job, rules):
+    wrong = raw(number=2, tail_number="UNKNOW", wheels_on="2400")
+    moved = raw(dest=None, dest_city_name="BBB")
+    deliveries = [[raw(), wrong], [wrong, raw()], [raw(), *[wrong] * 3], [moved, wrong]]
+    returned = [job(reopened(warehouse), stage(*rows)).count() for rows in deliveries]
+    assert returned == [rules, 0, 3 * rules, rules]
+    filed = reopened(warehouse).read("bad_rows").collect()
+    assert len(filed) == len({row.quarantine_id for row in filed}) == sum(returned)
+    assert json.loads(filed[0].row_data) == {name: text for name, text in wrong.items() if text}
+
+
+def test_routing_accepts_the_rest_and_no_id_returns_after_a_replay(spark, warehouse, stage):
+    repairable = raw(number=2, wheels_on="2400")
+    adopted = {"quarantine_id": 70, "row_data": json.dumps(repairable)}
+    warehouse.table("bad_rows").append(made_up.frame(spark, "bad_rows", [adopted]))
+    ids = [70]
+    for number in (3, 4):
+        routing.replay(reopened(warehouse))
+        routing.route_rows(reopened(warehouse), stage(repairable, raw(number=number)))
+        ids += stored(warehouse, "bad_rows", "quarantine_id")
+    assert len(ids) == 3 and ids == sorted(set(ids))
+    assert rows_of(reopened(warehouse).read("accepted_flights")) == [plain.typed_row(raw(number=4))]
 
 
 def test_replay_loads_a_flight_once_and_keeps_what_is_still_bad(warehouse, stage):
@@ -237,6 +256,13 @@ def test_airport_history_grows_only_with_new_changes(warehouse, stage):
     ]
 
 
+def test_a_late_day_takes_its_place_in_the_airport_history(warehouse, stage):
+    for day, code in (("2006-01-01", "AAA"), ("2006-03-01", "NEW"), ("2006-02-01", "MID")):
+        history = update_airport_history(reopened(warehouse), stage(raw(day, origin=code)))
+    versions = history.where("airport_id = 10").select("version_no", "iata", "valid_to")
+    assert sorted(versions.collect()) == [(1, "AAA", FEBRUARY), (2, "MID", MARCH), (3, "NEW", None)]
+
+
 def test_clock_migration_keeps_rows_and_ids(warehouse, stage):
     build_early_fact(warehouse, stage(raw(), raw(), raw(wheels_off="930"), raw(None)))
     ids = stored(warehouse, EARLY_FACT, "row_id")

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order, batching, stops and repeats."""
 
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from airledger import sql
 from airledger.sources.tables import stream_table
-from airledger.streaming import batches
+from airledger.streaming import batches, stream_airframe_stats, stream_daily_kpis
 from airledger.streaming.airframe_stats import maintain_airframe_stats
 from airledger.streaming.daily_kpis import maintain_daily_kpis
 from airledger.streaming.fact_ingest import ingest_lines
+from airledger.warehouse.fact import load_month, upsert
+from airledger.warehouse.staging import staged_rows
 from airledger.warehouse.store import Warehouse
 from tests import made_up, plain
 from tests.compare import assert_same_table, duckdb_result
+from tests.made_up import raw
 
 # Query -> the job, the table it reads, and the table it maintains.
 JOBS = {
@@ -66,3 +70,36 @@ def test_a_stream_survives_a_stop_after_its_writes(spark, awkward_dir, tmp_path,
         unfit = sum(not plain.is_fit(plain.typed_row(row)) for row in staged)
         filed = warehouse.read("bad_rows")
         assert filed.count() == filed.select("quarantine_id").distinct().count() == unfit
+
+
+def test_running_and_restarted_streams_follow_every_kind_of_load(spark, warehouse, tmp_path):
+    def stage(*rows: dict):
+        return staged_rows(made_up.frame(spark, "raw_flights", list(rows)))
+
+    def assert_statistics(*expected: tuple) -> None:
+        running.processAllAvailable()
+        followed = Warehouse(spark, tmp_path / "running").read("airframe_state")
+        for state in (followed, stream_airframe_stats(spark, warehouse.path, tmp_path / "again")):
+            found = state.select("tail_number", "total_flights", "total_block_minutes").collect()
+            assert sorted(found) == list(expected)
+
+    fact = stream_table(spark, warehouse.path, "fact_flight")
+    running = maintain_airframe_stats(Warehouse(spark, tmp_path / "running"), fact, "0 seconds")
+    try:
+        upsert(warehouse, stage(raw(number=1), raw(number=2, tail_number="N2"), raw("2006-02-01")))
+        assert_statistics(("N1", 2, 120), ("N2", 1, 60))
+        load_month(warehouse, stage(raw(number=1)), date(2006, 1, 1), force=True)
+        assert_statistics(("N1", 2, 120))
+        upsert(warehouse, stage(raw("2006-02-01", actual_elapsed_time="5.00")))
+        late = made_up.flight(7, date(2006, 1, 9), tail_number="N1", actual_elapsed_time=100)
+        warehouse.table("fact_flight").append(made_up.frame(spark, "fact_flight", [late]))
+        assert_statistics(("N1", 3, 165))
+    finally:
+        running.stop()
+
+
+def test_daily_figures_take_in_every_landing_since_the_last_run(spark, warehouse, tmp_path):
+    for landings, flights in (([1], 1), ([2, 1, 3], 3)):
+        for number in landings:
+            warehouse.land(made_up.frame(spark, "raw_flights", [raw(number=number)]))
+        assert stream_daily_kpis(spark, warehouse.path, tmp_path / "out").first().flights == flights
