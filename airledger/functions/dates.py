@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTES_PER_DAY = 24 * 60
+
 
 def date_literal(day: date | None) -> Column:
     """A constant date. Unlike ``lit`` it takes every year that a delivery can name, and null."""

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import MINUTES_PER_DAY
 from airledger.operators import quantiles
 from airledger.operators.sequences import with_following
 from airledger.sources.tables import read_table
 from airledger.warehouse.legs import flown_legs, with_inbound, with_next_leg
 
-_MINUTES_PER_DAY = 1440
 _CONNECTS = "following.origin_airport_id = dest_airport_id"
 
 
@@ -29,7 +29,7 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
         "sched_arr_time",
         "following.flight_date AS next_flight_date",
         "following.sched_dep_time AS next_dep_time",
-        f"{days} * {_MINUTES_PER_DAY} + following.sched_dep_time - sched_arr_time"
+        f"{days} * {MINUTES_PER_DAY} + following.sched_dep_time - sched_arr_time"
         " AS turnaround_minutes",
     )
 
@@ -45,7 +45,7 @@ def with_utc_departure(flights: DataFrame, offsets: DataFrame) -> DataFrame:
         "origin_airport_id = airport_id AND flight_date >= valid_from"
         " AND (valid_to IS NULL OR flight_date < valid_to)"
     )
-    local = f"bigint(unix_date(flight_date)) * {_MINUTES_PER_DAY} + sched_dep_time"
+    local = f"bigint(unix_date(flight_date)) * {MINUTES_PER_DAY} + sched_dep_time"
     return (
         flights.where("sched_dep_time IS NOT NULL")
         .join(periods, in_force)

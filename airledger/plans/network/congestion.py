@@ -1,8 +1,9 @@
-"""How delay spreads from airport to airport."""
+"""How delay builds up at an airport, and how it spreads to others."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import MINUTES_PER_DAY
 from airledger.functions.measures import FLOWN, LATE_MINUTES, positive, totals
 from airledger.operators.graphs import fewest_timed_hops, page_rank
 from airledger.schemas import ROUTE
@@ -10,6 +11,40 @@ from airledger.session import materialize
 from airledger.sources.tables import read_table
 
 
+def taxi_queue_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each airport's taxi-out time grows with the other aircraft waiting to take off.
+
+    A flight's queue is the others that have left the gate by the minute it does and take off after
+    it. taxi_out_ratio compares with the airport's shortest queue. The queue is a running sum of
+    gate departures less take-offs. An aircraft still taxiing at midnight enters the next day anew,
+    so each airport and day is summed apart, over at most one row per minute.
+    """
+    day = MINUTES_PER_DAY
+    gate = f"bigint(unix_date(flight_date)) * {day} + sched_dep_time + dep_delay"
+    events = f"""stack(2,
+        greatest(gate, day * {day}), 1, if(gate >= day * {day}, taxi_out, NULL),
+        least(gate + taxi_out, (day + 1) * {day}), -1, NULL) AS (minute, change, minutes)"""
+    so_far = Window.partitionBy("origin_airport_id", "day").orderBy("minute")
+    by_queue = Window.partitionBy("origin_airport_id").orderBy("queue_length")
+    return (
+        read_table(spark, data_dir, "fact_flight")
+        .where(f"{FLOWN} AND taxi_out > 0 AND {gate} IS NOT NULL")
+        .selectExpr("origin_airport_id", "taxi_out", f"{gate} AS gate")
+        .withColumn("last_day", F.floor((F.col("gate") + F.col("taxi_out") - 1) / day))
+        .withColumn("day", F.explode(F.sequence(F.floor(F.col("gate") / day), "last_day")))
+        .selectExpr("origin_airport_id", "day", events)
+        .groupBy("origin_airport_id", "day", "minute")
+        .agg(*totals("change", "minutes"), F.count("minutes").alias("departures"))
+        .withColumn("queue_length", F.sum("change").over(so_far) - 1)
+        .where("departures > 0")
+        .groupBy("origin_airport_id", "queue_length")
+        .agg(*totals("departures"), F.expr("sum(minutes) / sum(departures) AS mean_taxi_out"))
+        .withColumn("least", F.first("mean_taxi_out").over(by_queue))
+        .withColumn("taxi_out_ratio", F.expr("mean_taxi_out / least"))
+        .drop("least")
+    )
+
+
 def congestion_spillover(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """Correlate, for each route, the daily mean departure delay of its two airports.
 
