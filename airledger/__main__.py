@@ -1,11 +1,12 @@
 """The command line: ``python -m airledger --help``."""
 
 import argparse
+import csv
 import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +14,13 @@ from airledger.catalog import QUERIES
 from airledger.errors import LoadError, NoRowsForMonth
 from airledger.session import get_session
 from airledger.sources.archives import ARCHIVE_NAME
-from airledger.sources.csv_lines import read_lines, split_lines
+from airledger.sources.csv_lines import read_lines, read_numbered_lines, split_lines
 from airledger.warehouse.backfill import backfill
 from airledger.warehouse.fact import upsert
+from airledger.warehouse.file_loads import load_checked_files, load_strictly, take_in_archives
 from airledger.warehouse.monthly import load_all_archives, load_archives
 from airledger.warehouse.routing import replay
+from airledger.warehouse.selection import EVERYTHING, Selection
 from airledger.warehouse.statistics import update_statistics
 from airledger.warehouse.store import Warehouse
 from airledger.warehouse.upkeep import enrich_dimensions
@@ -43,15 +46,20 @@ def parser() -> argparse.ArgumentParser:
     setup = command("setup", _setup)
     setup.add_argument("--adopt", help="start from the <table>.parquet files in this folder")
 
-    load = command("load", _load)
-    load.add_argument("archives", help="the folder of downloaded archives")
+    load, intake = command("load", _load), command("intake", _intake)
+    for sub in (load, intake):
+        sub.add_argument("archives", help="the folder of downloaded archives")
+        sub.add_argument("--pattern", default=ARCHIVE_NAME, help="finds year and month in names")
     load.add_argument("--month", type=month, metavar="YYYY-MM", help="else every month is loaded")
     load.add_argument("--force", action="store_true", help="replace months that are loaded")
-    load.add_argument(
-        "--pattern", default=ARCHIVE_NAME, help="archive names, with year and month as two groups"
-    )
+    load.add_argument("--skip-early", action="store_true", help="do not unpack loaded months")
 
-    for sub in (command("backfill", _backfill), command("upsert", _upsert)):
+    files = command("load-files", _load_files)
+    files.add_argument("folder", help="the folder of delivered CSV files")
+    files.add_argument("--strict", action="store_true", help="check values, into strict_flights")
+
+    history = command("backfill", _backfill)
+    for sub in (history, command("upsert", _upsert)):
         sub.add_argument("files", nargs="+", help="files, folders or patterns")
     command("replay", _replay)
     command("enrich", _enrich)
@@ -61,11 +69,15 @@ def parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")
     query.add_argument("data", help="a warehouse, or a folder of <table>.parquet")
     query.add_argument("options", nargs="*", metavar="option=value", help="as shown by 'list'")
+    for flag, name in (("--from", "first"), ("--to", "last")):
+        query.add_argument(flag, dest=name, type=date.fromisoformat, help=f"{name} day selected")
+    query.add_argument("--carrier", type=int, help="select this carrier id")
+    query.add_argument("--origin", type=int, help="select this origin airport id")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
-    for sub in (query, sql):
-        sub.add_argument("--out", help="a new folder for the result as Parquet; else it is shown")
+    for sub in (files, history, query, sql):
+        sub.add_argument("--out", help="a new folder for the result as Parquet; else it is printed")
     return root
 
 
@@ -93,10 +105,11 @@ def _setup(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load one month, or every month, from ZIP archives."""
     warehouse = _opened(args)
+    options = args.force, args.pattern, args.skip_early
     if args.month:
-        reports = [load_archives(warehouse, args.archives, *args.month, args.force, args.pattern)]
+        reports = [load_archives(warehouse, args.archives, *args.month, *options)]
     else:
-        reports = load_all_archives(warehouse, args.archives, args.force, args.pattern)
+        reports = load_all_archives(warehouse, args.archives, *options)
     if not reports:
         raise NoRowsForMonth(f"{args.archives} holds no archive named like {args.pattern}")
     for report in reports:
@@ -105,10 +118,27 @@ def _load(args: argparse.Namespace) -> None:
         raise LoadError(f"not loaded: {', '.join(refused)}")
 
 
+def _intake(args: argparse.Namespace) -> None:
+    """Store the lines of new archives for the file checks and the ingest stream."""
+    rows = take_in_archives(_opened(args), args.archives, args.pattern)
+    _deliver(rows.select("archive_name", "status").distinct().groupBy("status").count())
+
+
+def _load_files(args: argparse.Namespace) -> None:
+    """Load CSV files, holding back each one with drifted columns."""
+    warehouse = _opened(args)
+    load = load_strictly if args.strict else load_checked_files
+    report = load(warehouse, read_numbered_lines(warehouse.spark, args.folder))
+    _deliver(report.orderBy("file_name"), args.out)
+    if refused := report.where(~report[1].isin("accepted", "loaded", "no_rows")).count():
+        raise LoadError(f"{refused} files were not loaded")
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Load the months that are missing from CSV files."""
     warehouse = _opened(args)
-    _deliver(backfill(warehouse, read_lines(warehouse.spark, args.files)).orderBy("month_start"))
+    report = backfill(warehouse, read_lines(warehouse.spark, args.files))
+    _deliver(report.orderBy("month_start"), args.out)
 
 
 def _upsert(args: argparse.Namespace) -> None:
@@ -135,6 +165,7 @@ def _list(args: argparse.Namespace) -> None:
     """List the ready-made queries and their options."""
     for name, query in sorted(QUERIES.items()):
         options = "".join(f" [{key}={value}]" for key, value in _defaults(query).items())
+        options += " [--from --to --carrier --origin]" * _is_selectable(query)
         print(f"{name:30}{query.__doc__.splitlines()[0]}{options}")
 
 
@@ -147,6 +178,11 @@ def _query(args: argparse.Namespace) -> None:
         if key not in options or (kind is int and not text.isdecimal()):
             raise SystemExit(f"{args.name} cannot take {key}={text}; its options are {options}")
         options[key] = text.split(",") if kind is tuple else int(text) if kind is int else text
+    selection = Selection(args.first, args.last, args.carrier, args.origin)
+    if selection != EVERYTHING:
+        if not _is_selectable(query):
+            raise SystemExit(f"{args.name} takes no selection")
+        options["selection"] = selection
     _deliver(query(get_session(), args.data, **options), args.out)
 
 
@@ -165,14 +201,22 @@ def _opened(args: argparse.Namespace) -> Warehouse:
 
 def _defaults(query: Callable) -> dict:
     parameters = inspect.signature(query).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}
+    optional = (each for each in parameters if each.default is not each.empty)
+    return {each.name: each.default for each in optional if each.name != "selection"}
+
+
+def _is_selectable(query: Callable) -> bool:
+    return "selection" in inspect.signature(query).parameters
 
 
 def _deliver(rows: DataFrame, folder: str | None = None) -> None:
+    """Write all rows as Parquet, or print them as CSV, fetching a partition at a time."""
     if folder:
         rows.write.parquet(folder)
     else:
-        rows.show(100, truncate=40)
+        out = csv.writer(sys.stdout, lineterminator="\n")
+        out.writerow(rows.columns)
+        out.writerows(rows.toLocalIterator())
 
 
 if __name__ == "__main__":

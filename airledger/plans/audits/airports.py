@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.parsing import parse_id
 from airledger.schemas import ROUTE
+from airledger.session import materialize
 from airledger.warehouse.staging import SOURCES, airport_mentions, parsed, read_staged
 
 # Result column -> the staged column whose distinct texts it counts.
@@ -71,15 +72,18 @@ def airport_seq_conflicts(spark: SparkSession, data_dir: str, top: int = 5) -> D
     clash from a single mistyped row. Ties go to the smaller sequence id.
     """
     keys = ("dest_airport_seq_id", "dest_airport_id")
-    pairs = read_staged(spark, data_dir, *keys).groupBy(*keys).count()
-    groups = pairs.groupBy("dest_airport_seq_id").agg(
-        F.count("dest_airport_id").alias("airport_ids"),
-        F.sum("count").alias("staged_rows"),
-        F.expr("sort_array(collect_list(if(count > 1, dest_airport_id, NULL))) AS repeated_ids"),
-    )
-    worst = groups.orderBy(F.desc("airport_ids"), "dest_airport_seq_id").limit(top)
+    pairs = materialize(read_staged(spark, data_dir, *keys).groupBy(*keys).count())
+    figures = F.count("dest_airport_id").alias("airport_ids"), F.sum("count").alias("staged_rows")
+    groups = pairs.groupBy(F.col("dest_airport_seq_id").alias("picked")).agg(*figures)
+    worst = groups.orderBy(F.desc("airport_ids"), "picked").limit(top)
+    repeated = "sort_array(collect_list(if(count > 1, dest_airport_id, NULL))) AS repeated_ids"
     rank = "row_number() OVER (ORDER BY airport_ids DESC, dest_airport_seq_id) AS rank_no"
-    return worst.selectExpr(rank, "*")
+    return (
+        pairs.join(worst, F.expr("dest_airport_seq_id <=> picked"), "left_semi")
+        .groupBy("dest_airport_seq_id")
+        .agg(*figures, F.expr(repeated))
+        .selectExpr(rank, "*")
+    )
 
 
 def airport_city_search(spark: SparkSession, data_dir: str, text: str = "port") -> DataFrame:

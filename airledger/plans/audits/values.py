@@ -94,7 +94,8 @@ def numeric_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every text that the load turns into null, per source column of the fact, with its rows.
 
-    The load never fails on a value. These are the values on which a strict one would.
+    The load never fails on a value. Not all of these are faults: the placeholder for an unknown
+    tail is listed too, as are lost clocks. `strict_file_load` refuses files for the others.
     """
     sources = defaultdict(list)
     for name, source in SOURCES.items():

@@ -21,6 +21,7 @@ from airledger.plans.reports.distributions import (
     approx_delay_percentiles,
     approx_fleet_counts,
 )
+from airledger.plans.reports.drillthrough import dashboard_drillthrough
 from airledger.plans.reports.exports import star_schema_export
 from airledger.plans.reports.kpis import (
     airport_role_performance,
@@ -48,6 +49,7 @@ __all__ = [
     "cancellation_benchmark",
     "cancellation_reasons",
     "carrier_airport_benchmark",
+    "dashboard_drillthrough",
     "dashboard_refresh",
     "delay_cause_attribution",
     "delay_cause_coverage",

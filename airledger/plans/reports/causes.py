@@ -15,7 +15,7 @@ from airledger.functions.measures import (
     summarize,
     totals,
 )
-from airledger.sources.tables import read_table
+from airledger.warehouse.selection import EVERYTHING, Selection, read_flights
 
 _ALL_CAUSES = " + ".join(f"bigint(coalesce({column}, 0))" for column in CAUSE_COLUMNS)
 _SHARE = f"try_divide({{}}, {_ALL_CAUSES})"
@@ -31,13 +31,15 @@ def _per_cause(**templates: str) -> str:
     return f"stack({len(CAUSES)}, {', '.join(rows)}) AS (cause, {', '.join(templates)})"
 
 
-def delay_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cause_attribution(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Attribute each carrier's monthly delay minutes to the five causes.
 
     Minutes are null, not zero, for a month in which a cause was never recorded.
     """
     months = (
-        read_table(spark, data_dir, "fact_flight")
+        read_flights(spark, data_dir, selection)
         .groupBy("carrier_id", month_start())
         .agg(
             *totals(*CAUSE_COLUMNS),
@@ -48,13 +50,15 @@ def delay_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.selectExpr("carrier_id", "month_start", causes)
 
 
-def delay_cause_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cause_coverage(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Check per month and carrier whether late arrivals have a breakdown that adds up.
 
     Causes were not always recorded, and zeros may stand for 'not recorded', so read this before
     trusting an attribution. stray_flights report a cause although they were not late.
     """
-    flights = read_table(spark, data_dir, "fact_flight").selectExpr(
+    flights = read_flights(spark, data_dir, selection).selectExpr(
         "*",
         f"coalesce(arr_delay >= {LATE_MINUTES}, false) AS late",
         f"coalesce({', '.join(CAUSE_COLUMNS)}) IS NOT NULL AS reported",
@@ -72,7 +76,9 @@ def delay_cause_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def worst_cause_drilldown(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def worst_cause_drilldown(
+    spark: SparkSession, data_dir: str, top: int = 10, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The least punctual airports, carriers and routes, each with its minutes per cause.
 
     This is the headline report: who performs worst, and why. Each level keeps its `top` groups by
@@ -82,7 +88,7 @@ def worst_cause_drilldown(spark: SparkSession, data_dir: str, top: int = 10) ->
     counts = ("flown", "on_time_arrivals", *CAUSE_COLUMNS)
     level = "if(carrier_id IS NULL, if(dest_airport_id IS NULL, 'airport', 'route'), 'carrier')"
     groups = (
-        summarize(read_table(spark, data_dir, "fact_flight").where(FLOWN), keys, *counts)
+        summarize(read_flights(spark, data_dir, selection).where(FLOWN), keys, *counts)
         .groupingSets([keys[:1], keys[1:2], keys[1:]], *keys)
         .agg(*totals(*counts))
         .select("*", F.expr(level).alias("level"), rate("on_time_arr_rate"))
@@ -98,13 +104,15 @@ def worst_cause_drilldown(spark: SparkSession, data_dir: str, top: int = 10) ->
     )
 
 
-def dominant_cause_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_cause_by_season(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The largest cause of delay for each carrier and airport in each season, all years pooled.
 
     Winter is December to February. differs_from_year compares with the whole year's largest.
     """
     season = F.get(F.lit(list(_SEASONS)), F.expr("int(month(flight_date) % 12 / 3)"))
-    flights = read_table(spark, data_dir, "fact_flight").withColumn("season", season)
+    flights = read_flights(spark, data_dir, selection).withColumn("season", season)
     levels = "stack(2, 'carrier', carrier_id, 'airport', origin_airport_id) AS (level, entity_id)"
     seasons = (
         summarize(flights, ["carrier_id", "origin_airport_id", "season"], *CAUSE_COLUMNS)

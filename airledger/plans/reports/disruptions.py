@@ -10,7 +10,7 @@ from airledger.functions.dates import month_start
 from airledger.functions.parsing import parse_id, parse_measure, parse_tail
 from airledger.schemas import DIVERSION_STOPS
 from airledger.sources.tables import read_table
-from airledger.warehouse.staging import read_staged, typed_rows
+from airledger.warehouse.staging import read_staged, typed, typed_rows
 
 # The reasons behind the source's cancellation codes.
 CANCELLATION_REASONS = {"A": "carrier", "B": "weather", "C": "nas", "D": "security"}
@@ -21,17 +21,18 @@ _STOP_FIELDS = ("airport", "airport_id", "total_gtime", "wheels_off", "tail_num"
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each carrier's staged cancellations per month by reason, with each reason's share.
 
-    A missing or unlisted code is 'unknown'. Rows without a date or a carrier are left out.
+    A missing or unlisted code is 'unknown'. Rows without a date or a carrier are left out, and a
+    flight that is staged several times counts once under each reason given for it.
     """
     codes = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in CANCELLATION_REASONS.items())
     reason = f"CASE cancellation_code {codes} ELSE 'unknown' END"
     staged = read_staged(spark, data_dir)
     all_reasons = F.sum("cancellations").over(Window.partitionBy("carrier_id", "month_start"))
     return (
-        typed_rows(staged, "cancelled", "carrier_id", "flight_date", reason=reason)
+        typed_rows(staged, "flight_key", "cancelled", "carrier_id", "flight_date", reason=reason)
         .where("cancelled")
         .groupBy("carrier_id", month_start(), "reason")
-        .agg(F.count("*").alias("cancellations"))
+        .agg(F.count_distinct("flight_key").alias("cancellations"))
         .dropna()
         .withColumn("reason_share", F.col("cancellations") / all_reasons)
     )
@@ -61,10 +62,10 @@ def diversion_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which airports take in diverted flights, from the up to five stops of each staged row.
 
     A flight that did not take off again ended there; one that left under another known tail
-    changed its aircraft.
+    changed its aircraft. A stop of a flight that is staged several times alike counts once.
     """
     stops = (
-        F.struct(*(F.col(f"div{stop}_{field}").alias(field) for field in _STOP_FIELDS))
+        F.struct(F.lit(stop), *(F.col(f"div{stop}_{field}").alias(field) for field in _STOP_FIELDS))
         for stop in DIVERSION_STOPS
     )
     has_stop = F.coalesce(*(f"div{stop}_airport_id" for stop in DIVERSION_STOPS)).isNotNull()
@@ -72,7 +73,8 @@ def diversion_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_staged(spark, data_dir)
         .where(has_stop)
-        .select("tail_number", F.inline(F.array(*stops)))
+        .select(F.expr(typed("flight_key")), "tail_number", F.inline(F.array(*stops)))
+        .distinct()
         .groupBy(F.expr(parse_id("airport_id")).alias("airport_id"))
         .agg(
             F.max("airport").alias("iata"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import month_start, year_of
@@ -20,6 +20,7 @@ from airledger.operators.months import beside_prior_year
 from airledger.session import materialize
 from airledger.sources.tables import read_table
 from airledger.warehouse.dimensions import mark_holidays, with_holiday_flag
+from airledger.warehouse.selection import EVERYTHING, Selection, read_flights
 from airledger.warehouse.star import star_join
 from airledger.warehouse.store import Warehouse
 
@@ -28,14 +29,16 @@ _ON_TIME = ("on_time_departures", "on_time_arrivals")
 _KPIS = ("flights", "cancelled_flights", "diverted_flights", *RATES)
 
 
-def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_time_performance(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each carrier's monthly share of flown flights within ten minutes of schedule, either way.
 
     Cancelled flights do not count. A flight with an unknown delay, such as a diverted one, counts
     as not on time.
     """
     return summarize(
-        read_table(spark, data_dir, "fact_flight"),
+        read_flights(spark, data_dir, selection),
         ["carrier_id", month_start()],
         "flown",
         *_ON_TIME,
@@ -50,11 +53,13 @@ def flights_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     A carrier that stopped flying shows a change of -1 for a year.
     """
     flights = read_table(spark, data_dir, "fact_flight")
-    counts = materialize(summarize(flights, ["carrier_id", month_start()], "flights"))
-    latest = counts.agg(F.max("month_start")).scalar()
+    counts = summarize(flights, ["carrier_id", month_start()], "flights")
+    # The window holds one row per carrier and month, however many flights there are.
+    latest = F.expr("max(if(current IS NULL, NULL, month_start)) OVER ()")
     return (
         beside_prior_year(counts, ["carrier_id"], "flights")
-        .where(F.col("month_start") <= latest)
+        .withColumn("latest", latest)
+        .where("month_start <= latest")
         .selectExpr(
             "carrier_id",
             "month_start",
@@ -65,51 +70,54 @@ def flights_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Every KPI's value, prior-year value and change, per carrier and (null) for the network.
 
     One row per year, carrier and `kpi`, with the values as cy and py and their relative change as
-    yoy. That is null without a prior year, or where the prior value is zero.
+    yoy. That is null without a prior year, or where the prior value is zero. A selected date range
+    is compared with the same days of the year before.
     """
-    flights = read_table(spark, data_dir, "fact_flight")
-    years = (
-        summarize(flights, [year_of(), "carrier_id"], *_VOLUMES, *_ON_TIME)
-        .groupingSets([["yr", "carrier_id"], ["yr"]], "yr", "carrier_id")
-        .agg(*totals(*_VOLUMES, *_ON_TIME))
-    )
-    return _cards(years, ["carrier_id"])
+    flights = read_flights(spark, data_dir, selection, selection.a_year_earlier())
+    return _cards(flights, selection, ["carrier_id"], with_total=True)
 
 
 def sliced_kpi_cards(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("dest_state_name", "is_weekend")
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("dest_state_name", "is_weekend"),
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """The KPI cards per year for any slicers: fact columns or attributes of any dimension.
 
     See `star_join` for the attributes' names. Flights that lack an attribute form a null slice.
     """
-    flights = star_join(partial(read_table, spark, data_dir), by)
-    return _cards(summarize(flights, [year_of(), *by], *_VOLUMES, *_ON_TIME), by)
+    slicers = [name for name in dict.fromkeys(by) if name != "yr"]
+    flights = read_flights(spark, data_dir, selection, selection.a_year_earlier())
+    flights = star_join(partial(read_table, spark, data_dir), slicers, flights)
+    return _cards(flights, selection, slicers, with_total=False)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the measures for every combination of year, carrier and origin; null means all.
 
-    Flights are reduced to the finest grain first, and only those rows are multiplied into the eight
-    combinations. Distinct airframes do not add up, so they are counted apart from the sums, and
+    One scan reduces the flights to a row per year, carrier, origin and tail, and all else comes
+    from those. Distinct airframes do not add up, so they are counted apart from the sums, and
     without the origin from the far fewer distinct tails per year and carrier.
     """
     slicers = ("yr", "carrier_id", "origin_airport_id")
     counts = (*_VOLUMES, *_ON_TIME, *CAUSE_COLUMNS)
     flights = read_table(spark, data_dir, "fact_flight").select("*", year_of())
+    finest = materialize(summarize(flights, [*slicers, "tail_number"], *counts))
 
     def airframes(*origin: str) -> DataFrame:
         keys = (*slicers[:2], *origin)
         subsets = [(*some, *origin) for some in ((), keys[:1], keys[1:2], keys[:2])]
-        tails = flights.select(*keys, "tail_number").distinct().groupingSets(subsets, *keys)
+        tails = finest.select(*keys, "tail_number").distinct().groupingSets(subsets, *keys)
         return tails.agg(F.count_distinct("tail_number").alias("airframes"))
 
     summary = (
-        summarize(flights, slicers, *counts)
+        finest.groupBy(*slicers)
+        .agg(*totals(*counts))
         .cube(*slicers)
         .agg(*totals(*counts))
         .unionByName(airframes(), allowMissingColumns=True)
@@ -128,7 +136,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = N
     return Warehouse(spark, target).table("dashboard_summary").replace(summary)
 
 
-def cancel_divert_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancel_divert_gauges(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Cancellation and diversion rates for each quarter and state of origin.
 
     Both are fractions of all scheduled flights. Airports without a known state form a null state,
@@ -137,7 +147,7 @@ def cancel_divert_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ("flights", "cancelled_flights", "diverted_flights")
     quarter = F.quarter("flight_date").alias("qtr")
     airport = F.col("origin_airport_id").alias("airport_id")
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_flights(spark, data_dir, selection)
     return (
         summarize(flights, [year_of(), quarter, airport], *counts)
         .join(read_table(spark, data_dir, "dim_airport"), "airport_id", "left")
@@ -147,13 +157,15 @@ def cancel_divert_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_role_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_role_performance(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each airport's performance as a destination next to its performance as an origin.
 
     Departures are judged by departure delay and arrivals by arrival delay, which tells an airport
     that sends delay from one that receives it.
     """
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_flights(spark, data_dir, selection)
     routes = summarize(flights, ["origin_airport_id", "dest_airport_id"], *_VOLUMES, *_ON_TIME)
     ends = "stack(2, true, origin_airport_id, false, dest_airport_id) AS (departs, airport_id)"
 
@@ -218,12 +230,29 @@ def holiday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cards(years: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Yearly counts as one row per `kpi`: this year (cy), the year before (py) and the change."""
-    year_before = Window.partitionBy(*by, "kpi").orderBy("yr").rangeBetween(-1, -1)
+def _cards(
+    flights: DataFrame, selection: Selection, by: Sequence[str], with_total: bool
+) -> DataFrame:
+    """One row per year, slice and `kpi`: its value (cy), that of a year before (py) and the change.
+
+    Counts serve their own year if they are selected, and the next if they precede a selected day.
+    """
+    counts, periods = (*_VOLUMES, *_ON_TIME), ["yr", "is_current"]
+    roles = selection.condition.alias("now"), selection.a_year_earlier().condition.alias("before")
     return (
-        years.select("*", *map(rate, RATES))
-        .unpivot(["yr", *by], list(_KPIS), "kpi", "cy")
-        .withColumn("py", F.max("cy").over(year_before))
-        .withColumn("yoy", F.expr("try_divide(cy - py, py)"))
+        summarize(flights, [F.year("flight_date").alias("own_year"), *by, *roles], *counts)
+        .selectExpr("*", "stack(2, own_year, true, own_year + 1, false) AS (yr, is_current)")
+        .where("if(is_current, now, before)")
+        .groupingSets([[*periods, *by], *[periods] * with_total], *periods, *by)
+        .agg(*totals(*counts))
+        .select("*", *map(rate, RATES))
+        .unpivot([*periods, *by], list(_KPIS), "kpi", "value")
+        .groupBy("yr", *by, "kpi")
+        .agg(
+            F.expr("max(if(is_current, value, NULL)) AS cy"),
+            F.expr("max(if(is_current, NULL, value)) AS py"),
+            F.expr("max(is_current) AS has_flights"),
+        )
+        .where("has_flights")
+        .selectExpr("* EXCEPT (has_flights)", "try_divide(cy - py, py) AS yoy")
     )

@@ -8,12 +8,15 @@ from airledger.functions.measures import FLOWN, positive, summarize, totals
 from airledger.operators.ranking import rank_among, with_ranks, with_running_totals
 from airledger.schemas import ROUTE
 from airledger.sources.tables import read_table
+from airledger.warehouse.selection import EVERYTHING, Selection, read_flights
 from airledger.warehouse.star import with_airports
 
 _RANKS = ("on_time_rank", "cancellation_rank")
 
 
-def worst_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_airports(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Rank origin airports on departure punctuality and on cancellations.
 
     There are a few thousand airports at most, however many flights, so one window ranks them.
@@ -22,49 +25,55 @@ def worst_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_table(spark, data_dir, "dim_airport").selectExpr(
         "airport_id AS origin_airport_id", "iata", "city_name"
     )
-    scores = _scores("on_time_dep_rate")
+    scores = rank_scores("on_time_dep_rate")
     return (
-        summarize(read_table(spark, data_dir, "fact_flight"), ["origin_airport_id"], *figures)
+        summarize(read_flights(spark, data_dir, selection), ["origin_airport_id"], *figures)
         .join(names, "origin_airport_id", "left")
         .select(*names.columns, *figures)
         .withColumns({name: rank_among([], score) for name, score in scores.items()})
     )
 
 
-def worst_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_carriers(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Rank each year's carriers on arrival punctuality and on cancellations.
 
     Carriers that merged or share a code stay separate; see `merged_carrier_reliability`.
     """
     figures = ("flights", "flown", "on_time_arr_rate", "cancellation_rate")
-    scores = _scores("on_time_arr_rate")
+    scores = rank_scores("on_time_arr_rate")
     return (
-        summarize(read_table(spark, data_dir, "fact_flight"), [year_of(), "carrier_id"], *figures)
+        summarize(read_flights(spark, data_dir, selection), [year_of(), "carrier_id"], *figures)
         .join(read_table(spark, data_dir, "dim_carrier"), "carrier_id", "left")
         .select("yr", "carrier_id", "airline_name", *figures)
         .withColumns({name: rank_among(["yr"], score) for name, score in scores.items()})
     )
 
 
-def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_routes(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Rank directed routes on arrival punctuality and on cancellations.
 
     Routes grow with the square of the airports, so their number decides how they are ranked.
     """
     figures = ("flights", "flown", "on_time_arr_rate", "cancellation_rate")
-    routes = summarize(read_table(spark, data_dir, "fact_flight"), ROUTE, *figures)
-    ranked = with_ranks(routes, [], _scores("on_time_arr_rate"))
+    routes = summarize(read_flights(spark, data_dir, selection), ROUTE, *figures)
+    ranked = with_ranks(routes, [], rank_scores("on_time_arr_rate"))
     named = with_airports(ranked, read_table(spark, data_dir, "dim_airport"), "iata")
     return named.select(*ROUTE, "origin_iata", "dest_iata", *figures, *_RANKS)
 
 
-def delay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_concentration(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """How much of all arrival delay, and of all flights, the worst airports and routes hold.
 
     Each level is ranked by its minutes of late arrival. Where the cumulative share of delay runs
     ahead of that of flights, delay clusters beyond what size explains.
     """
-    flown = read_table(spark, data_dir, "fact_flight").where(FLOWN)
+    flown = read_flights(spark, data_dir, selection).where(FLOWN)
     routes = flown.groupBy(*ROUTE).agg(
         F.count("*").alias("flown"), F.sum(positive("arr_delay")).alias("delay_minutes")
     )
@@ -86,6 +95,6 @@ def delay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scores(on_time_rate: str) -> dict[str, Column]:
+def rank_scores(on_time_rate: str) -> dict[str, Column]:
     """What each rank orders by, lowest first."""
     return dict(zip(_RANKS, (F.col(on_time_rate), -F.col("cancellation_rate")), strict=True))

@@ -7,7 +7,7 @@ FROM (
             WHEN 'A' THEN 'carrier' WHEN 'B' THEN 'weather' WHEN 'C' THEN 'nas'
             WHEN 'D' THEN 'security' ELSE 'unknown'
         END AS reason,
-        count(*) AS cancellations
+        count(DISTINCT flight_key) AS cancellations
     FROM typed
     WHERE cancelled AND carrier_id IS NOT NULL AND flight_date IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,8 @@
--- uses: raw_text, staged
+-- uses: raw_text, staged, typed
 WITH stops AS (
-    FROM staged UNPIVOT INCLUDE NULLS ((code, id, ground, wheels_up, left_as) FOR stop IN (
+    SELECT DISTINCT flight_key, tail_number, stop, code, id, ground, wheels_up, left_as
+    FROM (SELECT flight_key, source.* FROM typed)
+    UNPIVOT INCLUDE NULLS ((code, id, ground, wheels_up, left_as) FOR stop IN (
         (div1_airport, div1_airport_id, div1_total_gtime, div1_wheels_off, div1_tail_num),
         (div2_airport, div2_airport_id, div2_total_gtime, div2_wheels_off, div2_tail_num),
         (div3_airport, div3_airport_id, div3_total_gtime, div3_wheels_off, div3_tail_num),

@@ -7,6 +7,7 @@ shuffles, and splits the partitions of hot keys.
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger.schemas import TABLES
 from airledger.warehouse.constraints import REFERENCES
@@ -20,22 +21,27 @@ _PREFIXES = {
     "origin_airport_id": "origin_",
     "dest_airport_id": "dest_",
 }
+# Flights without a tail match nothing. In a shuffle they go by their own key, not all to one task.
+_TAIL_MATCHES = "coalesce(tail_number, string(flight_key)) = member AND tail_number IS NOT NULL"
 
 
-def star_join(read: Callable[[str], DataFrame], attributes: Collection[str]) -> DataFrame:
-    """Every flight with the named `attributes`; dimensions that supply none are not joined.
+def star_join(
+    read: Callable[[str], DataFrame], attributes: Collection[str], flights: DataFrame | None = None
+) -> DataFrame:
+    """`flights`, by default all, with the named `attributes`; only their dimensions are joined.
 
     `read` gives a table by name. Calendar and carrier attributes go by their own names, the others
     by role, as in airframe_total_flights, origin_iata and dest_state_name.
     """
-    flights = read("fact_flight")
+    flights = read("fact_flight") if flights is None else flights
     for column, prefix in _PREFIXES.items():
         dimension, key = REFERENCES[column]
         wanted = [name for name in TABLES[dimension].names[1:] if prefix + name in attributes]
         if wanted:
             named = (f"{name} AS {prefix}{name}" for name in wanted)
-            members = read(dimension).selectExpr(f"{key} AS {column}", *named)
-            flights = flights.join(members, column, "left")
+            members = read(dimension).selectExpr(f"{key} AS member", *named)
+            matches = _TAIL_MATCHES if column == "tail_number" else f"{column} = member"
+            flights = flights.join(members, F.expr(matches), "left").drop("member")
     return flights
 
 

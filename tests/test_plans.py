@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airledger.catalog import QUERIES
+from airledger.warehouse.fact import resolve_versions
 from airledger.warehouse.staging import read_staged, typed_rows
 
 # Query -> the most columns that a scan may read, and the most shuffles.
@@ -14,13 +16,23 @@ BUDGETS = {
     "airport_city_search": (6, 1),
     "delay_cause_attribution": (7, 1),
     "delay_chain_roots": (12, 1),
+    "kpi_cards": (6, 3),
     "late_aircraft_propagation": (10, 1),
     "midnight_time_repair": (9, 0),
     "on_time_performance": (5, 1),
+    "taxi_queue_congestion": (6, 4),
     "time_conversion_failures": (5, 1),
     "worst_cause_drilldown": (10, 3),
 }
 
+# Query -> a table, and how often all its steps together may scan it.
+SCANS = {
+    "dashboard_refresh": ("fact_flight.parquet", 1),
+    # A few columns for each of the four dimensions, and one pass that types and keys the month.
+    "fact_month_load": ("raw_flights.parquet", 5),
+    "fact_forced_reload": ("raw_flights.parquet", 5),
+}
+
 # The JVM does not compile longer methods.
 MAX_METHOD_BYTES = 8000
 
@@ -36,6 +48,36 @@ def test_a_query_scans_once_and_shuffles_little(spark, sample_dir, capsys, name)
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.fixture
+def steps(spark, monkeypatch) -> list:
+    """Every frame that is written or collected while the test runs."""
+    seen, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda rows: seen.append(rows) or collect(rows))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda out, path: seen.append(out._df) or write(out, path)
+    )
+    return seen
+
+
+@pytest.mark.parametrize("name", SCANS)
+def test_a_job_of_many_steps_scans_its_source_sparingly(spark, awkward_dir, steps, capsys, name):
+    QUERIES[name](spark, awkward_dir)
+    for step in steps:
+        step.explain("formatted")
+    plans = capsys.readouterr().out
+    table, scans = SCANS[name]
+    assert len(re.findall(f"Location: .*{table}", plans)) == scans
+    assert plans.count("sha2(") <= 1
+
+
+def test_only_the_rows_of_repeated_keys_are_compared_whole(spark, awkward_dir, steps, capsys):
+    versions = resolve_versions(typed_rows(read_staged(spark, awkward_dir)))
+    sorting = [step for step in steps if step.explain() or "SortAgg" in capsys.readouterr().out]
+    compared = spark.read.parquet(*(file for step in sorting for file in step.inputFiles()))
+    assert compared.count() == sum(row.copies for row in versions.collect() if row.copies > 1) > 0
+
+
 def test_typing_a_row_stays_compilable(spark, sample_dir, capsys):
     typed_rows(read_staged(spark, sample_dir)).explain("codegen")
     (longest,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)

@@ -19,6 +19,7 @@ SLICING = {
     "airframe_wear_ranking": 3,
     "airport_turnaround_summary": 120,
     "continuous_hops_update": 120,
+    "dashboard_drillthrough": 10,
     "delay_carryover_regression": 120,
     "delay_chain_roots": 120,
     "delay_concentration": 10,
