@@ -11,10 +11,13 @@ No n-gram is pruned, and the model is never in one place. The corpus is stored i
 a million tokens. Each block sends its distinct n-grams, as sorted 64-bit hashes with its own
 counts, to the tasks that own those hashes, and gets the corpus totals back in the same order.
 The commonest word thus costs one entry per block, and a token a few shuffled bytes per order.
+Where owners are so many that a block would have only a few n-grams for each, relays in between
+merge the questions of many blocks, so that messages stay large and their number stays linear.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +49,9 @@ _BUCKET_BITS, _EXPONENT_BITS = 5, 6
 _MAX_ORDER = 3
 _CELL_FIGURES = ("tokens", "unigram_sum", "bigram_sum", "trigram_sum")
 _EM_STEPS, _EM_TOLERANCE = 200, 1e-4
+# An owner is the leading bits of the hashes that it answers for.
+_QUESTIONS = "block long, owner long, keys binary, counts binary"
+_ANSWERS = "block long, owner long, totals binary, distinct long"
 
 
 class NgramCounts(NamedTuple):
@@ -97,13 +103,14 @@ class _Block:
 
 
 def count_ngrams(
-    docs: DataFrame, trains: Column, order: int = 3, block_bytes: int = 6 << 20
+    docs: DataFrame, trains: Column, order: int = 3, block_bytes: int = 6 << 20, hop_bits: int = 13
 ) -> NgramCounts:
     """Count the n-grams of the documents where `trains` is true, and look up those of all.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end.
     A null or empty text is that end alone, a text above `block_bytes` is a block of its own, and
-    repeated rows count each time. Only doc_id, text and what `trains` uses are read.
+    repeated rows count each time. Only doc_id, text and what `trains` uses are read. A block or
+    relay sends at most 2 ** `hop_bits` messages per order; neither size changes any count.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
@@ -120,13 +127,12 @@ def count_ngrams(
     blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
     sums = (F.zeroifnull(F.sum(name)) for name in ("size", "train_tokens", "train_documents"))
     size, tokens, documents = blocks.agg(*sums).first()
+    owner_bits = (size // block_bytes // 2).bit_length()
 
     def look_up(n: int) -> DataFrame:
-        ask = partial(_ask, n=n, owners=1 + size // block_bytes)
-        questions = blocks.mapInArrow(ask, "block long, owner long, keys binary, counts binary")
-        answer = "block long, owner long, totals binary, distinct long"
-        answers = questions.groupBy("owner").applyInArrow(_answer, answer)
-        return store(answers.withColumn("n", F.lit(n)))
+        bits = min(owner_bits, hop_bits)
+        questions = blocks.mapInArrow(partial(_ask, n=n, bits=bits), _QUESTIONS)
+        return store(_look_up(questions, bits, owner_bits, hop_bits).withColumn("n", F.lit(n)))
 
     totals = [look_up(n) for n in range(1, order + 1)]
     (distinct,) = totals[0].agg(F.zeroifnull(F.sum("distinct"))).first()
@@ -198,7 +204,7 @@ def _per_block(
     counts: NgramCounts, work: Callable[[_Block, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     def apply(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return work(_Block(block), totals.sort_by("owner"))
+        return work(_Block(block), totals)
 
     together = counts.blocks.groupBy("block").cogroup(counts.totals.groupBy("block"))
     return together.applyInArrow(apply, schema)
@@ -225,44 +231,79 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
             )
 
 
-def _ask(batches: Iterator[pa.RecordBatch], n: int, owners: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams and their training counts, cut into the owners' hash ranges."""
-    lowest = np.arange(owners, dtype=np.uint64) * np.uint64((2**64 - 1) // owners)
+def _ask(batches: Iterator[pa.RecordBatch], n: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams and their training counts, as questions to their owners."""
     for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
         block = _Block(row)
         keys, places = block.ngrams(n)
         counts = np.bincount(places[np.repeat(block.trains, block.lengths)], minlength=len(keys))
-        cuts = np.append(np.searchsorted(keys, lowest), len(keys))
-        asked = np.flatnonzero(np.diff(cuts))
-        spans = [slice(cuts[owner], cuts[owner + 1]) for owner in asked]
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(row["block"][0], len(asked)),
-                "owner": asked,
-                "keys": [pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
-                "counts": [pack(counts[span]) for span in spans],
-            }
-        )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Sum the counts of one hash range. The first answer also tells how many keys are counted."""
-    keys = [unpack(gaps.as_py(), np.uint64).cumsum() for gaps in questions["keys"]]
-    counts = np.concatenate([unpack(part.as_py()) for part in questions["counts"]])
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(places, counts).astype(np.int64)
-    answers = np.split(totals[places], np.cumsum([len(part) for part in keys])[:-1])
-    distinct = [np.count_nonzero(totals)] + [0] * (len(keys) - 1)
+        yield from _questions(row["block"][0], keys, counts, bits).to_batches()
+
+
+def _look_up(questions: DataFrame, bits: int, owner_bits: int, hop_bits: int) -> DataFrame:
+    """Answer questions that are addressed by `bits` bits, through relays if owners have more."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        _, totals, places = _merged(asked)
+        return _answers(asked, totals, places, np.count_nonzero(totals))
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, counts, _ = _merged(asked)
+        return _questions(asked["relay"][0], keys, counts, onward_bits)
+
+    def pass_back(asked: pa.Table, heard: pa.Table) -> pa.Table:
+        return _answers(asked, _totals(heard), _merged(asked)[2], pc.sum(heard["distinct"]).as_py())
+
+    if bits == owner_bits:
+        return questions.groupBy("owner").applyInArrow(answer, _ANSWERS)
+    onward_bits = min(bits + hop_bits, owner_bits)
+    relay = F.pmod(F.xxhash64("block"), F.lit(1 << (owner_bits - bits)))
+    relays = questions.withColumn("relay", relay).groupBy("relay", "owner")
+    onward = relays.applyInArrow(pass_on, _QUESTIONS)
+    heard = store(_look_up(onward, onward_bits, owner_bits, hop_bits))
+    heard = heard.withColumn("asker", F.shiftright("owner", onward_bits - bits))
+    return relays.cogroup(heard.groupBy("block", "asker")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+    """Ascending keys and their counts, cut into one message per owner."""
+    owners = (keys >> 1 >> (63 - bits)).view(np.int64)
+    cuts = offsets_of(run_lengths(owners))
+    spans = [slice(*ends) for ends in pairwise(cuts)]
+    return pa.table(
+        {
+            "block": pa.repeat(block, len(spans)),
+            "owner": owners[cuts[:-1]],
+            "keys": [pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
+            "counts": [pack(counts[span]) for span in spans],
+        }
+    )
+
+
+def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some questions, their summed counts, and each question's places."""
+    keys = [unpack(gaps.as_py(), np.uint64).cumsum() for gaps in asked["keys"]]
+    counts = np.concatenate([unpack(part.as_py()) for part in asked["counts"]])
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = np.cumsum([len(part) for part in keys])
+    return distinct, np.bincount(places, counts).astype(np.int64), np.split(places, ends[:-1])
+
+
+def _answers(
+    asked: pa.Table, totals: np.ndarray, places: list[np.ndarray], distinct: int
+) -> pa.Table:
+    """One answer per question. The first also tells how many keys occur in training."""
     return (
-        questions.select(["block", "owner"])
-        .append_column("totals", pa.array(map(pack, answers)))
-        .append_column("distinct", pa.array(distinct, pa.int64()))
+        asked.select(["block", "owner"])
+        .append_column("totals", pa.array([pack(totals[part]) for part in places]))
+        .append_column("distinct", pa.array([distinct] + [0] * (len(places) - 1), pa.int64()))
     )
 
 
-def _totals(answers: pa.Table, n: int) -> np.ndarray:
-    parts = answers.filter(pc.equal(answers["n"], n))["totals"]
-    return np.concatenate([unpack(part.as_py()) for part in parts])
+def _totals(answers: pa.Table, n: int | None = None) -> np.ndarray:
+    """The totals of one asker's keys, in their order; with `n`, only those of that order."""
+    answers = answers if n is None else answers.filter(pc.equal(answers["n"], n))
+    return np.concatenate([unpack(part.as_py()) for part in answers.sort_by("owner")["totals"]])
 
 
 def _bucket(context_counts: np.ndarray) -> np.ndarray:

@@ -66,6 +66,15 @@ def test_scores_match_the_model_in_dictionaries(fitted):
     assert dict(scores.collect()) == pytest.approx(expected)
 
 
+def test_relays_change_no_count(spark, fitted):
+    rows, direct, weights = fitted
+    docs, trains = documents(spark, rows), F.col("doc_id") % 5 != 0
+    relayed = count_ngrams(docs, trains, block_bytes=300, hop_bits=2)
+    assert relayed[2:] == direct[2:]
+    first, second = (score_documents(each, weights).collect() for each in (direct, relayed))
+    assert sorted(first) == sorted(second)
+
+
 def test_the_weights_maximise_the_likelihood_of_deleted_documents(fitted):
     rows, counts, weights = fitted
     texts = [text for n, text in rows if n % 5]
