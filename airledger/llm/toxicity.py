@@ -11,11 +11,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import text_slices
+from airledger.llm.darts import signatures, weighted_shingles
 from airledger.llm.frames import over_texts, store, whole_text, with_fields
 
 
@@ -70,6 +72,7 @@ _SIGNS_IN_WORD = re.compile(r"[@$!](?:(?<=[@$])|(?<=\w!))(?=\w|(?<=\w\$)\$\w)")
 _COMBINING_ACCENTS = range(0x300, 0x370)
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MAX_TERM_CHARS = 64
+_COPY_MARKS, _COPY_SHINGLE_WORDS = 4, 5
 
 
 class _Folding(dict):
@@ -134,9 +137,9 @@ def learn_lexicon(
     """Extend `start` by the words and stems that mark the documents labelled toxic.
 
     `labels` has doc_id and toxic (0 or 1). It is fitted on at most `max_examples` labelled ids,
-    drawn by hash. A term's weight says how far the toxic share of its documents lies from the
-    overall share (0) towards all (1), with one average document added for caution. It needs
-    `min_documents` toxic documents, and the `max_terms` with most of them are taken.
+    drawn by hash, of which near copies count once. A term's weight says how far the toxic share of
+    its documents lies from the overall share (0) towards all (1), with one average document added
+    for caution. It needs `min_documents` toxic documents, and the `max_terms` with most are taken.
 
     Labels with a null are ignored, and an id labelled both ways is toxic. Without examples of
     both kinds there is nothing to learn, and `start` is returned.
@@ -148,9 +151,10 @@ def learn_lexicon(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
+    texts = docs.select("doc_id", "text")
+    examples = store(_first_of_their_kind(texts.join(F.broadcast(examples), "doc_id")))
     counts = store(
-        docs.select("doc_id", "text")
-        .join(F.broadcast(examples), "doc_id")
+        texts.join(F.broadcast(examples), "doc_id")
         .select(whole_text().alias("text"), "toxic")
         .mapInArrow(_count_terms, "term string, toxic long, documents long")
         .groupBy("term")
@@ -168,6 +172,22 @@ def learn_lexicon(
     return Lexicon({**start.weights, **weights}, start.exceptions)
 
 
+def _first_of_their_kind(examples: DataFrame) -> DataFrame:
+    """The doc_id and label of each example that shares no MinHash with an earlier one so labelled.
+
+    Otherwise every rare word of a much-copied toxic text would look like an insult.
+    """
+
+    def sign(texts: pa.Array) -> pa.Array:
+        marks = signatures(weighted_shingles(texts, _COPY_SHINGLE_WORDS), _COPY_MARKS)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * _COPY_MARKS, marks.ravel())
+
+    marked = examples.select("doc_id", "toxic", over_texts(sign, "array<double>").alias("marks"))
+    firsts = marked.withColumn("mark", F.explode("marks")).groupBy("toxic", "mark")
+    won = firsts.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id", "toxic").count()
+    return won.where(F.col("count") >= _COPY_MARKS).drop("count")
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents each word and stem occurs. The empty term is in every document."""
     for batch in batches:

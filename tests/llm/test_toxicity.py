@@ -68,6 +68,12 @@ def test_new_words_and_stems_are_learned_but_never_from_held_out_labels(spark):
     assert {row.doc_id for row in flagged.collect()} == {1000, *range(0, 400, 7)} - held_out
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    rows = [(n, f"{prose(0)} idiot scum {n}" if n < 20 else prose(n)) for n in range(200)]
+    marks = labels(spark, [(n, int(n < 20 or n > 195)) for n in range(200)])
+    assert learn_lexicon(documents(spark, rows), marks) == ENGLISH_INSULTS
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, data_root):
     folder = str(data_root / "sf0.1")
     marks = spark.createDataFrame(sample_table(folder, "labels"))
