@@ -22,8 +22,8 @@ def level_shifts(
     For each day and pair of spans, the days before it are compared with the days from it on, by a
     Poisson likelihood ratio. The `score` is in standard deviations, scaled by how much the series
     moves from one week to the next anyway. A shift must also be at least `min_change` of the
-    higher level, since in a busy series every season is significant, and must outscore all days
-    within its spans.
+    higher level, since in a busy series every season is significant, and must outscore all shifts
+    of its direction within its spans.
 
     Each shift gives status 'break', day, days_before, days_after, score and the daily means
     `before` and `after`. A series without any gives one row of just a status: 'steady' if a
@@ -64,7 +64,7 @@ def level_shifts(
     )
 
     merit = F.struct("score", -F.unix_date("day"), "days_before", "days_after")
-    on_axis = whole.orderBy(F.unix_date("day"))
+    on_axis = Window.partitionBy(*series, F.expr("after < before")).orderBy(F.unix_date("day"))
     rivals = (
         F.when(
             F.expr(f"days_before = {before} AND days_after = {after}"),
