@@ -16,7 +16,8 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
     edges = store(links.select(*ends).where("node != parent").distinct())
     while not _only_stars(edges):
-        above = _lowest(edges).withColumnRenamed("node", "parent")
+        # Stored, so that Spark may split the join at the centre of a huge star.
+        above = store(_lowest(edges).withColumnRenamed("node", "parent"))
         raised = edges.join(above, "parent", "left")
         raised = raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
         passed_on = F.when(F.col("parent") == F.col("lowest"), F.col("node"))

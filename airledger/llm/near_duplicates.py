@@ -85,19 +85,28 @@ def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
             over_texts(sign, "array<long>").alias("buckets"),
         )
     )
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    signed = store(signed.join(firsts, "digest").drop("digest"))
-    members = signed.where("doc_id = first_id").withColumn("bucket", F.explode("buckets"))
-    near = _checked_links(texts, _pools(members), similarity)
-    return signed.select("doc_id", "first_id").union(near)
+    firsts = _shared_keys(signed, "digest", F.min("doc_id").alias("first_id"))
+    signed = store(signed.join(firsts, "digest", "left").drop("digest"))
+    distinct = signed.where("first_id IS NULL OR first_id = doc_id")
+    pools = _pools(distinct.withColumn("bucket", F.explode("buckets")))
+    return signed.select("doc_id", "first_id").union(_checked_links(texts, pools, similarity))
+
+
+def _shared_keys(rows: DataFrame, key: str, total: Column) -> DataFrame:
+    """The `total` for each key of several rows.
+
+    It is stored, because Spark splits a hot key only in a join that does not also aggregate it.
+    """
+    totals = rows.groupBy(key).agg(total, F.count("*").alias("size"))
+    return store(totals.where("size > 1").drop("size"))
 
 
 def _pools(members: DataFrame) -> DataFrame:
     """Per text that shares a bucket, its `leaders`. All texts of a bucket have one in common."""
 
     def per_bucket(rows: DataFrame, name: str, total: Column) -> DataFrame:
-        totals = rows.groupBy("bucket").agg(total.alias(name), F.count("*").alias("size"))
-        return rows.select("doc_id", "bucket").join(totals.where("size > 1").drop("size"), "bucket")
+        totals = _shared_keys(rows, "bucket", total.alias(name))
+        return rows.select("doc_id", "bucket").join(totals, "bucket")
 
     of_text = Window.partitionBy("doc_id")
     company = per_bucket(members, "company", F.count("*"))
