@@ -10,7 +10,7 @@ from airledger.errors import NoValidDates
 from airledger.schemas import DIM_CARRIER, ROUTE
 from airledger.session import run_together
 from airledger.sources.tables import read_table
-from airledger.sources.versioned import Appended
+from airledger.sources.versioned import Written
 from airledger.warehouse import dimensions, statistics
 from airledger.warehouse.airport_history import airport_versions, update_airport_history
 from airledger.warehouse.staging import read_staged
@@ -184,7 +184,7 @@ def _with_inserted(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    load: Callable[[Warehouse, DataFrame], Appended],
+    load: Callable[[Warehouse, DataFrame], Written],
     also: str | None = None,
 ) -> DataFrame:
     warehouse = Warehouse.working_copy(spark, data_dir, *filter(None, (name, also)))

@@ -11,10 +11,11 @@ from airledger.functions.dates import in_months
 from airledger.functions.measures import measure
 from airledger.operators.months import months_of
 from airledger.schemas import FACT_COLUMNS
+from airledger.session import run_together
 from airledger.warehouse import routing
 from airledger.warehouse.clock_migration import build_early_fact, migrate_clocks
 from airledger.warehouse.dimensions import load_dimensions
-from airledger.warehouse.fact import load_month, upsert
+from airledger.warehouse.fact import draft_month, publish_month, upsert
 from airledger.warehouse.staging import CLOCK_SOURCES, read_staged
 from airledger.warehouse.store import STAR_SCHEMA, Warehouse
 
@@ -122,9 +123,13 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_load(spark: SparkSession, data_dir: str, month: date, force: bool) -> Warehouse:
     warehouse = Warehouse.working_copy(spark, data_dir, *STAR_SCHEMA)
     staged = read_staged(spark, data_dir)
-    load_dimensions(warehouse, staged)
     try:
-        load_month(warehouse, staged, month, force)
+        _, draft = run_together(
+            spark,
+            lambda: load_dimensions(warehouse, staged),
+            lambda: draft_month(warehouse, staged, month, force),
+        )
+        publish_month(warehouse, draft, month)
     except LoadError as error:
         log.error("%s", error)
     return warehouse

@@ -14,7 +14,7 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,17 +35,11 @@ class Part:
     replaced_months: list[str] = field(default_factory=list)
 
 
-class Draft(NamedTuple):
-    """Rows that are written for a table, so that they can be examined, but not yet part of it."""
+class Written(NamedTuple):
+    """Rows as written for a table, and their number. They can be examined before a commit."""
 
     parts: list[Part]
     rows: DataFrame
-
-
-class Appended(NamedTuple):
-    """The rows that an append stored, and their number."""
-
-    rows: DataFrame
     count: int
 
 
@@ -137,18 +131,18 @@ class Table:
         )
         return sorted({date.fromisoformat(month) for _, month in before ^ now})
 
-    def draft(self, rows: DataFrame, regroup: bool = True) -> Draft:
+    def draft(self, rows: DataFrame, regroup: bool = True) -> Written:
         """Write rows for `append` or `replace_months`. Those of one month need no `regroup`."""
-        parts = self._write(rows, regroup)
-        return Draft(parts, self._scan(parts))
+        counter = Observation()
+        parts = self._write(rows, regroup, counter)
+        return Written(parts, self._scan(parts), counter.get["rows"])
 
-    def append(self, rows: DataFrame | Draft, mark: dict | None = None) -> Appended:
+    def append(self, rows: DataFrame | Written, mark: dict | None = None) -> Written:
         """Add rows; columns they lack are null. Without rows the table gets no new version."""
-        parts, stored = rows if isinstance(rows, Draft) else self.draft(rows)
-        count = stored.count()
-        if count:
-            self.commit(self.parts + parts, mark)
-        return Appended(stored, count)
+        written = rows if isinstance(rows, Written) else self.draft(rows)
+        if written.count:
+            self.commit(self.parts + written.parts, mark)
+        return written
 
     def replace(self, rows: DataFrame, mark: dict | None = None) -> DataFrame:
         """Replace all rows, also by rows computed from the table itself, and read them back."""
@@ -158,11 +152,11 @@ class Table:
         return self.read()
 
     def replace_months(
-        self, rows: DataFrame | Draft, months: Collection[date], mark: dict | None = None
+        self, rows: DataFrame | Written, months: Collection[date], mark: dict | None = None
     ) -> None:
         """Replace exactly `months` by `rows`. A month without rows becomes empty."""
         names = set(map(str, months))
-        parts = rows.parts if isinstance(rows, Draft) else self._write(rows, len(names) > 1)
+        parts = rows.parts if isinstance(rows, Written) else self._write(rows, len(names) > 1)
         strays = sorted({part.month for part in parts} - names)
         if strays:
             raise ValueError(f"rows lie outside the months to replace: {strays}")
@@ -204,16 +198,21 @@ class Table:
             scans.append(self._files(*whole))
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, self.schema)
 
-    def _write(self, rows: DataFrame, regroup: bool = True) -> list[Part]:
+    def _write(
+        self, rows: DataFrame, regroup: bool = True, counter: Observation | None = None
+    ) -> list[Part]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         rows = rows.to(self.schema)
+        if self.month_column:
+            rows = rows.withColumn(_MONTH, F.trunc(self.month_column, "month"))
+            # Rebalancing gathers each month into few files, yet splits a huge one among tasks.
+            rows = rows.hint("rebalance", _MONTH) if regroup else rows
+        if counter:
+            # In the stage that writes, so that a task that is run again counts only once.
+            rows = rows.observe(counter, F.count("*").alias("rows"))
         if not self.month_column:
             rows.write.parquet(folder)
             return [Part(folder)]
-        rows = rows.withColumn(_MONTH, F.trunc(self.month_column, "month"))
-        if regroup:
-            # Rebalancing gathers each month into few files, yet splits a huge one among tasks.
-            rows = rows.hint("rebalance", _MONTH)
         rows.write.partitionBy(_MONTH).parquet(folder)
         return [
             Part(f"{folder}/{name}", month=name.removeprefix(f"{_MONTH}="))

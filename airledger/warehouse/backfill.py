@@ -43,7 +43,7 @@ def backfill(warehouse: Warehouse, lines: DataFrame, months_per_commit: int = 24
         lambda: resolve_versions(typed_rows(pending)),
     )
     rejects = materialize(refused_rows(pending, versions))
-    file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", f"backfill of {delivery}")
+    file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", "backfill", delivery)
 
     accepted = versions.where("NOT conflict")
     for months in batched(sorted(set(staged_months) - set(finished)), months_per_commit):

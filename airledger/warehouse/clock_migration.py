@@ -61,11 +61,11 @@ def migrate_clocks(warehouse: Warehouse) -> DataFrame:
     both = early.selectExpr("*", *clocks, f"{lost} AS failed_clocks")
     rejects = both.selectExpr(f"{WHEELS_RULE} AS failed_rule", f"{as_json('struct(*)')} row_data")
     rejects = rejects.where("failed_rule IS NOT NULL")
-    run = f"clock migration of version {table.version}"
+    quarantine, version = warehouse.table("bad_rows"), f"version {table.version}"
     failures, _ = run_together(
         warehouse.spark,
         early.agg(*clock_failure_counts()).first,
-        lambda: file_rejects(warehouse.table("bad_rows"), rejects, EARLY_FACT, run),
+        lambda: file_rejects(quarantine, rejects, EARLY_FACT, "clock migration", version),
     )
     log.warning("unreadable clocks: %s", failures.asDict())
     return table.replace(both.drop(*_COUNTERS))

@@ -16,7 +16,7 @@ from airledger.functions.parsing import parse_id, parse_integer
 from airledger.operators.merging import merge
 from airledger.schemas import CARRIER_REFERENCE
 from airledger.session import materialize, run_together
-from airledger.sources.versioned import Appended
+from airledger.sources.versioned import Written
 from airledger.warehouse.staging import airport_mentions, staged_dates, typed, typed_rows
 from airledger.warehouse.store import DIMENSIONS, Warehouse
 
@@ -47,7 +47,7 @@ def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     )
 
 
-def load_dates(warehouse: Warehouse, staged: DataFrame) -> Appended:
+def load_dates(warehouse: Warehouse, staged: DataFrame) -> Written:
     """Add every missing day from the first to the last staged date, with flights or without."""
     first, last = staged_dates(staged).agg(F.min("flight_date"), F.max("flight_date")).first()
     if first is None:
@@ -55,7 +55,7 @@ def load_dates(warehouse: Warehouse, staged: DataFrame) -> Appended:
     return _add_missing(warehouse, "dim_date", calendar(warehouse.spark, first, last))
 
 
-def load_carriers(warehouse: Warehouse, staged: DataFrame) -> Appended:
+def load_carriers(warehouse: Warehouse, staged: DataFrame) -> Written:
     """Add the hand-kept carriers, and flagged placeholders for those only flight files name."""
     listed = warehouse.read("carrier_reference").withColumn("is_inferred", F.lit(False))
     seen = staged.select("dot_id_reporting_airline", "iata_code_reporting_airline").distinct()
@@ -75,7 +75,7 @@ def load_carriers(warehouse: Warehouse, staged: DataFrame) -> Appended:
     return _add_missing(warehouse, "dim_carrier", members)
 
 
-def load_airports(warehouse: Warehouse, staged: DataFrame) -> Appended:
+def load_airports(warehouse: Warehouse, staged: DataFrame) -> Written:
     """Add airports seen at either end of a flight, each attribute as its greatest text."""
     attributes = ("iata", "city_name", "state_fips", "state_name")
     airports = (
@@ -87,7 +87,7 @@ def load_airports(warehouse: Warehouse, staged: DataFrame) -> Appended:
     return _add_missing(warehouse, "dim_airport", airports)
 
 
-def load_airframes(warehouse: Warehouse, staged: DataFrame) -> Appended:
+def load_airframes(warehouse: Warehouse, staged: DataFrame) -> Written:
     """Add unseen tail numbers; their statistics follow after the fact is loaded."""
     return _add_missing(warehouse, "dim_airframe", typed_rows(staged, "tail_number").distinct())
 
@@ -136,7 +136,7 @@ def with_holiday_flag(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return rows.join(listed, "flight_date", "left").fillna({"is_holiday": False})
 
 
-def _add_missing(warehouse: Warehouse, name: str, members: DataFrame) -> Appended:
+def _add_missing(warehouse: Warehouse, name: str, members: DataFrame) -> Written:
     table = warehouse.table(name)
     key = table.schema.names[0]
     added = table.append(members.dropna(subset=key).join(table.read(), key, "left_anti"))

@@ -12,7 +12,7 @@ from airledger.functions.dates import in_months
 from airledger.operators.months import months_of, months_spanned
 from airledger.schemas import FACT_COLUMNS
 from airledger.session import materialize, run_together
-from airledger.sources.versioned import Draft, Table
+from airledger.sources.versioned import Table, Written
 from airledger.warehouse.constraints import ENFORCED_REFERENCES, FAULTS, month_faults, orphans
 from airledger.warehouse.dimensions import load_dimensions
 from airledger.warehouse.quarantine import (
@@ -20,7 +20,6 @@ from airledger.warehouse.quarantine import (
     FITNESS_RULES,
     as_json,
     file_rejects,
-    fingerprint,
     first_broken,
 )
 from airledger.warehouse.staging import FIT, SOURCE_ROW, is_dated_in, parsed, typed, typed_rows
@@ -48,7 +47,9 @@ def load_month(
     return publish_month(warehouse, draft_month(warehouse, staged, month, force), month)
 
 
-def draft_month(warehouse: Warehouse, staged: DataFrame, month: date, force: bool) -> Draft | None:
+def draft_month(
+    warehouse: Warehouse, staged: DataFrame, month: date, force: bool
+) -> Written | None:
     """Type and key the month's rows, once, into unpublished files; None if it is to be skipped.
 
     This needs no dimension, and so can run while they load.
@@ -64,7 +65,7 @@ def draft_month(warehouse: Warehouse, staged: DataFrame, month: date, force: boo
     raise NoRowsForMonth(f"staging has no rows for {month:%Y-%m}")
 
 
-def publish_month(warehouse: Warehouse, draft: Draft | None, month: date) -> MonthLoad:
+def publish_month(warehouse: Warehouse, draft: Written | None, month: date) -> MonthLoad:
     """Check the keys and references of a drafted month, and make it the fact's."""
     if draft is None:
         log.info("%s is already loaded", f"{month:%Y-%m}")
@@ -149,8 +150,8 @@ def upsert(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         return actions.drop("was_on")
 
     def quarantine() -> None:
-        rejects, run = refused_rows(staged, versions), f"upsert of {fingerprint(staged)}"
-        file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", run)
+        rejects = refused_rows(staged, versions)
+        file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", "upsert", staged)
 
     actions, _ = run_together(warehouse.spark, merge, quarantine)
     return actions

@@ -22,13 +22,7 @@ from airledger.sources.csv_lines import (
 )
 from airledger.warehouse import staging
 from airledger.warehouse.dimensions import load_dimensions
-from airledger.warehouse.quarantine import (
-    FITNESS_RULES,
-    as_json,
-    file_rejects,
-    fingerprint,
-    first_broken,
-)
+from airledger.warehouse.quarantine import FITNESS_RULES, as_json, file_rejects, first_broken
 from airledger.warehouse.staging import FIT, SOURCES, staged_rows, typed_rows
 from airledger.warehouse.statistics import update_statistics
 from airledger.warehouse.store import Warehouse
@@ -123,8 +117,7 @@ def load_checked_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     def quarantine() -> None:
         rejects = unfit.selectExpr("failed_rule", f"{as_json(staging.SOURCE_ROW)} AS row_data")
-        run = f"checked load of {fingerprint(accepted)}"
-        file_rejects(warehouse.table("bad_rows"), rejects, "flight_csv_lines", run)
+        file_rejects(warehouse.table("bad_rows"), rejects, "flight_csv_lines", "load", accepted)
 
     flights, *_ = run_together(
         warehouse.spark, new_flights, quarantine, lambda: load_dimensions(warehouse, staged)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.parsing import unreadable_clock
-from airledger.session import materialize
+from airledger.session import materialize, run_together
 from airledger.sources.versioned import Table
 from airledger.warehouse.staging import LONG_TAIL, REQUIRED, parsed
 
@@ -41,25 +41,29 @@ def first_broken(rules: Mapping[str, str]) -> str:
 
 def fingerprint(delivery: DataFrame) -> str:
     """A name for exactly these rows, in any order: their number and the sum of their hashes."""
-    # The hash skips nulls, so a text is tagged to tell in which column it stands.
-    tagged = (
-        F.concat(F.lit(f"{place}:"), F.col(name).cast("string"))
-        for place, name in enumerate(delivery.columns)
-    )
-    rows, total = delivery.agg(F.count("*"), F.sum(F.xxhash64(*tagged).cast("decimal(28)"))).first()
+    # The hash skips nulls, so constants in between tell in which column a value stands.
+    hashed = f"xxhash64({', 0, '.join(f'`{name}`' for name in delivery.columns)})"
+    rows, total = delivery.selectExpr("count(*)", f"sum(CAST({hashed} AS decimal(28)))").first()
     return f"{rows}:{total}"
 
 
-def file_rejects(quarantine: Table, rejects: DataFrame, source_table: str, run: str) -> DataFrame:
+def file_rejects(
+    quarantine: Table, rejects: DataFrame, source_table: str, job: str, delivery: DataFrame | str
+) -> DataFrame:
     """File all rows, which have a failed_rule and row_data, and return those that were filed.
 
-    `run` names the job and its delivery, and is committed with the rows. The same run again files
-    nothing. Any other files every reject, even if the quarantine holds equal ones.
+    The job and the name of its delivery, or the fingerprint of the delivered rows, are committed
+    with them. The same job on the same delivery then files nothing. Any other run files every
+    reject, even if the quarantine holds equal ones.
     """
-    rejects = rejects.withColumn("source_table", F.lit(source_table))
+    stored, name = run_together(
+        quarantine.spark,
+        lambda: materialize(rejects.withColumn("source_table", F.lit(source_table))),
+        lambda: delivery if isinstance(delivery, str) else fingerprint(delivery),
+    )
+    run = f"{job} of {name}"
     if run in quarantine.marks:
-        return rejects.limit(0)
-    stored = materialize(rejects)
+        return stored.limit(0)
     append_rejects(quarantine, stored, {run: True})
     return stored
 
@@ -79,8 +83,7 @@ def append_rejects(quarantine: Table, rejects: DataFrame, mark: dict) -> None:
         )
     )
     (last_id,) = draft.rows.agg(F.max("quarantine_id")).first()
-    if last_id is not None:
-        quarantine.commit(quarantine.parts + draft.parts, mark | {_LAST_ID: last_id})
+    quarantine.append(draft, mark | {_LAST_ID: last_id})
 
 
 def keep_only(quarantine: Table, ids: DataFrame) -> None:

@@ -12,7 +12,6 @@ from airledger.warehouse.quarantine import (
     WHEELS_RULE,
     as_json,
     file_rejects,
-    fingerprint,
     keep_only,
 )
 from airledger.warehouse.staging import FIT, SOURCE_ROW, typed_rows
@@ -43,10 +42,10 @@ def route_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     }
     rejects = typed_rows(staged.where(breaks_any), "flight_key", rules=f"array({broken})", **shown)
     rejects = rejects.selectExpr("explode(array_compact(rules)) failed_rule", "flight_key", *shown)
-    accepted = typed_rows(staged.where(~breaks_any))
+    accepted, quarantine = typed_rows(staged.where(~breaks_any)), warehouse.table("bad_rows")
     filed, _ = run_together(
         warehouse.spark,
-        lambda: _file(warehouse, rejects, "routing", staged),
+        lambda: file_rejects(quarantine, rejects, "raw_flights", "routing", staged),
         lambda: warehouse.table("accepted_flights").replace(accepted),
     )
     return filed.drop("source_table")
@@ -62,12 +61,7 @@ def quarantine_wheels_times(warehouse: Warehouse, staged: DataFrame) -> DataFram
         wheels_on="wheels_on",
         row_data=as_json(SOURCE_ROW),
     ).where("failed_rule IS NOT NULL")
-    return _file(warehouse, rejects, "wheels times", staged)
-
-
-def _file(warehouse: Warehouse, rejects: DataFrame, job: str, staged: DataFrame) -> DataFrame:
-    run = f"{job} of {fingerprint(staged)}"
-    return file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", run)
+    return file_rejects(warehouse.table("bad_rows"), rejects, "raw_flights", "wheels times", staged)
 
 
 def repaired_rows(bad_rows: DataFrame) -> DataFrame:

@@ -99,7 +99,9 @@ def typed(name: str) -> str:
 def is_dated_in(months: Collection[date]) -> Column:
     """Whether a staged row's date lies in one of `months`, whatever yr and mnth say; never null."""
     month = F.trunc(F.expr(parsed("flight_date")), "month")
-    return F.coalesce(month.isin(*map(date_literal, months)), F.lit(False))
+    # An array is not part of the generated code, so all months share one compiled typing step.
+    wanted = F.array(*map(date_literal, months)).cast("array<date>")
+    return F.coalesce(F.array_contains(wanted, month), F.lit(False)) if months else F.lit(False)
 
 
 def staged_dates(staged: DataFrame) -> DataFrame:
