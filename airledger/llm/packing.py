@@ -78,7 +78,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 def pack_pieces(pieces: DataFrame, capacity: int, range_rows: int = 50_000) -> DataFrame:
     """Add sequence_id and offset (gapless from 0) to rows with doc_id, piece and length.
 
-    No sequence holds more than `capacity`. A task sweeps about `range_rows` pieces and at most as
+    No sequence holds more than `capacity`. A task sweeps up to about `range_rows` pieces and as
     many gaps; only the counts per size, two for each unit of capacity, are collected.
 
     Pieces of equal length are ranked by a hash of doc_id and piece, so the packing does not depend
@@ -103,8 +103,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, range_rows: int = 50_000) -> D
             break
         piece_ranks, gap_ranks = _carry_gaps(waiting, gaps)
         rank = F.when(is_gap, _rank(gap_ranks)).otherwise(_rank(piece_ranks))
-        ranked = state.withColumn("range", F.floor(rank / range_rows))
-        swept = _sweep(ranked.where("range IS NOT NULL"), capacity, max(waiting) // 2, step)
+        tasks = -(-sum(waiting.values()) // range_rows)
+        ranked = state.withColumn("range", (rank * tasks / sum(waiting.values())).cast("int"))
+        dealt = ranked.where("range IS NOT NULL").repartitionById(tasks, "range")
+        swept = _sweep(dealt, capacity, max(waiting) // 2, step)
         state = store(swept.union(ranked.where("range IS NULL").drop("range")))
         placed.append(state.where(is_placed))
         state = state.where(~is_placed)
