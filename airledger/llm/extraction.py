@@ -15,7 +15,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.frames import over_texts, spare_name, store, with_fields
+from airledger.llm.arrays import offsets_of
+from airledger.llm.frames import (
+    constants,
+    count_at_most,
+    over_texts,
+    spare_name,
+    store,
+    with_fields,
+)
 from airledger.llm.markup import ARTICLE, FURNITURE, UNMARKED, visible_lines
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^#]*)"
@@ -72,25 +80,29 @@ def _nearest_pages(pages: DataFrame, identity: Column, reach: int) -> DataFrame:
         identity.alias("key"),
         over_texts(_outlines, "array<long>", column="html").alias("lines"),
     )
-    ranged = store(outlines.distinct()).repartitionByRange("host", "path", "key")
-    ranged = store(ranged.withColumn("range", F.spark_partition_id()))
-
-    in_range = Window.partitionBy("range", "host").orderBy("path", "key")
-    at_an_end = F.lag("key", reach).over(in_range).isNull()
-    at_an_end |= F.lead("key", reach).over(in_range).isNull()
-    # A host has at most 2 * reach such pages for each range.
-    ends = ranged.withColumn("at_an_end", at_an_end).where("at_an_end").drop("at_an_end")
-    around = Window.partitionBy("host").orderBy("path", "key").rowsBetween(-reach, reach)
-    lent = (
-        ends.withColumn("borrowers", F.collect_set("range").over(around))
-        .withColumn("range", F.explode(F.array_except("borrowers", F.array("range"))))
-        .withColumn("own", F.lit(False))
-        .drop("borrowers")
-    )
+    in_order = store(outlines.distinct()).orderBy("host", "path", "key")
+    numbers = {"home": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ranged = store(in_order.withColumns(numbers))
+
+    # One row per partition tells where each range starts in the whole order.
+    found = ranged.groupBy("home").agg(F.count("*"), F.min("place")).collect()
+    sizes, firsts = np.zeros((2, 1 + max((row.home for row in found), default=0)), np.int64)
+    for home, size, first in found:
+        sizes[home], firsts[home] = size, first
+    starts = offsets_of(sizes)[:-1]
+    rank = F.col("place") + F.get(constants((starts - firsts).tolist(), "long"), "home")
+    borders = constants(starts[1:].tolist(), "long")
+    reached = (count_at_most(borders, rank + step, len(starts)) for step in (-reach, reach))
+
+    in_range = Window.partitionBy("range", "host").orderBy("place")
     steps = [step for step in range(-reach, reach + 1) if step]
     nearby = F.array_compact(F.array(*(F.lead("lines", step).over(in_range) for step in steps)))
-    both = ranged.withColumn("own", F.lit(True)).unionByName(lent)
-    return both.withColumn("nearby", nearby).where("own")
+    return (
+        ranged.withColumn("range", F.explode(F.sequence(*reached)))
+        .repartitionById(len(starts), "range")
+        .withColumn("nearby", nearby)
+        .where("range = home")
+    )
 
 
 def _compress(htmls: pa.Array) -> pa.Array:
