@@ -103,7 +103,7 @@ def _marks_furniture(attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
     return any(
-        not _FURNITURE_WORDS.isdisjoint(re.split("[^a-z]+", name))
+        not _FURNITURE_WORDS.isdisjoint(re.split("[-_]", name.rstrip("0123456789")))
         for attribute in ("class", "id", "role")
         for name in attributes.get(attribute, "").split()
         if not name.startswith(_DESCRIPTIVE)

@@ -79,6 +79,7 @@ def test_markup_alone_decides_for_a_page_without_neighbours(spark):
         "Top<article><header><h1>Title</h1></header>Text<article>Me!</article>": "Title\nText",
         "<article>Text</article><div class=comments><article>First!</article></div>": "Text",
         "</div></p><div>Open<script>never closed": "Open",
+        "<div class=c3ad4f>Text</div><div id=top_ad2>Buy</div>": "Text",
         "<nav>Only a menu</nav>": "",
     }
     rows = [(f"https://{n}.example/", page) for n, page in enumerate(expected)]
