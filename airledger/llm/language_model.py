@@ -150,7 +150,7 @@ def fit_weights(counts: NgramCounts) -> np.ndarray:
     tally = partial(_tally, order=counts.order, tokens=counts.tokens, documents=counts.documents)
     figures = _CELL_FIGURES[: counts.order + 1]
     cells = _per_block(counts, tally, ", ".join(["cell long", *(f"{x} double" for x in figures)]))
-    cells = cells.groupBy("cell").sum(*figures).toArrow().sort_by("cell")
+    cells = store(cells.groupBy("cell").sum(*figures)).toArrow().sort_by("cell")
     codes, tokens, *sums = (column.to_numpy() for column in cells.columns)
     fields = [codes >> n * (_BUCKET_BITS + _EXPONENT_BITS) for n in range(counts.order)]
     buckets = [(field >> _EXPONENT_BITS) % (1 << _BUCKET_BITS) for field in fields]
