@@ -96,9 +96,10 @@ def _shared_keys(rows: DataFrame, key: str, total: Column) -> DataFrame:
     """The `total` for each key of several rows.
 
     It is stored, because Spark splits a hot key only in a join that does not also aggregate it.
+    It grows with the corpus, so it is joined by hash partitions at every size, never broadcast.
     """
     totals = rows.groupBy(key).agg(total, F.count("*").alias("size"))
-    return store(totals.where("size > 1").drop("size"))
+    return store(totals.where("size > 1").drop("size")).hint("shuffle_hash")
 
 
 def _pools(members: DataFrame) -> DataFrame:
