@@ -183,5 +183,6 @@ def test_controlled_slope_matches_the_sandwich_formula(spark):
     slopes = bread @ design.T @ (weight * y)
     scores = design * (weight * (y - design @ slopes))[:, None]
     by_cluster = np.array([scores[cluster == each].sum(axis=0) for each in range(20)])
-    variance = bread @ by_cluster.T @ by_cluster @ bread
+    small_sample_factor = 20 / (20 - 1) * (200 - 1) / (200 - 3)
+    variance = small_sample_factor * bread @ by_cluster.T @ by_cluster @ bread
     assert fit[1:] == pytest.approx((20, slopes[1], variance[1, 1] ** 0.5))
