@@ -7,6 +7,7 @@ same month again.
 import logging
 import uuid
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -21,6 +22,7 @@ from airledger.session import one_ahead, run_together
 from airledger.sources.archives import ARCHIVE_NAME, extract_archives, list_archives
 from airledger.sources.csv_lines import read_lines, split_lines
 from airledger.sources.files import literal_pattern
+from airledger.sources.versioned import Written
 from airledger.warehouse.dimensions import load_dimensions
 from airledger.warehouse.fact import draft_month, publish_month
 from airledger.warehouse.statistics import update_statistics
@@ -87,11 +89,17 @@ def load_all_archives(
     reports = [MonthReport(month) for month in months_of(archives, "month_start")]
     pending = _still_to_load(warehouse, reports, skip_early and not force)
     land = _unpack(warehouse, folder, archives, pending)
-    # Each load keeps its own version of the landing table while the next month lands.
+
+    def prepare(report: MonthReport, landing: Future[DataFrame]) -> Written | None:
+        return _prepare(warehouse, landing.result(), report, force)
+
+    # Landing, preparing and publishing overlap, each at most one month ahead of the next step.
+    # A month keeps its own version of the landing table meanwhile.
     landings = one_ahead(warehouse.spark, (partial(land, report.month) for report in pending))
-    for report, staged in zip(pending, landings, strict=True):
+    preparations = (partial(prepare, *month) for month in zip(pending, landings, strict=True))
+    for report, draft in zip(pending, one_ahead(warehouse.spark, preparations), strict=True):
         try:
-            _load(warehouse, staged.result(), report, force)
+            _publish(warehouse, draft.result(), report)
         except LoadError as error:
             log.error("%s", error)
             report.status = error.status
@@ -147,6 +155,14 @@ def _unpack(
 
 
 def _load(warehouse: Warehouse, staged: DataFrame, report: MonthReport, force: bool) -> None:
+    _publish(warehouse, _prepare(warehouse, staged, report, force), report)
+
+
+def _prepare(
+    warehouse: Warehouse, staged: DataFrame, report: MonthReport, force: bool
+) -> Written | None:
+    """Extend the dimensions and type the month's rows, side by side."""
+
     def count_rows() -> None:
         report.staged_rows = staged.count()
 
@@ -154,5 +170,8 @@ def _load(warehouse: Warehouse, staged: DataFrame, report: MonthReport, force: b
         report.members_added = load_dimensions(warehouse, staged)
 
     type_rows = partial(draft_month, warehouse, staged, report.month, force)
-    *_, draft = run_together(warehouse.spark, count_rows, extend_dimensions, type_rows)
+    return run_together(warehouse.spark, count_rows, extend_dimensions, type_rows)[-1]
+
+
+def _publish(warehouse: Warehouse, draft: Written | None, report: MonthReport) -> None:
     report.status, report.flights_added = publish_month(warehouse, draft, report.month)
