@@ -3,11 +3,14 @@
 A batch of texts is cut where no token can span, and each distinct chunk is encoded once. The
 chunks' pre-tokens lie side by side in one array. In every step each of them merges its pair of
 lowest rank, all at the same time, until none has a pair left; what survives are the tokens.
+A very long pre-token would need a step for every rank, so it is cut on the way wherever no merge
+can cross any more, and its parts go on side by side.
 """
 
 import json
 import os
 import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +28,8 @@ from airledger.llm.frames import over_texts
 SLICE_BYTES = 8 << 20
 
 _NO_RANK = np.iinfo(np.int32).max
+# Ordinary words are finished in fewer steps than this.
+_STEPS_PER_CUT = 48
 _BLANK, _LINE_FEED = 0x20, 0x0A
 _VISIBLE_START, _VISIBLE, _LETTER, _STOP = 1, 2, 4, 8
 # The pre-tokenizer patterns for which the cuts of `_chunks` are known to be safe.
@@ -134,10 +139,13 @@ class Encoder:
 
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Apply the merges to a ragged array of pre-tokens. Finished ones leave the arrays."""
-        result, active = symbols.copy(), lengths
+        result, active, steps = symbols.copy(), lengths, 0
         places = np.arange(len(symbols), dtype=np.int32)
         ranks = self._ranks(symbols, places)
         while len(active):
+            steps += 1
+            if steps % _STEPS_PER_CUT == 0:
+                active = self._independent_parts(symbols, active)
             offsets = offsets_of(active)
             ranks[offsets[1:] - 1] = _NO_RANK
             lowest = np.minimum.reduceat(ranks, offsets[:-1])
@@ -158,11 +166,30 @@ class Encoder:
 
     def _ranks(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place."""
-        pairs = symbols[places].astype(np.int64) << 32 | symbols.take(places + 1, mode="clip")
-        found = self._pairs.get_indexer(pairs).astype(np.int32)
+        found = self._pairs.get_indexer(_pairs_at(symbols, places)).astype(np.int32)
         found[found < 0] = _NO_RANK
         return found
 
+    def _independent_parts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The row lengths after a cut between all neighbours that can never share a token."""
+        ends = self._joinable.get_indexer(_pairs_at(symbols, np.arange(len(symbols)))) < 0
+        ends[offsets_of(lengths)[1:] - 1] = True
+        return np.diff(np.flatnonzero(ends), prepend=-1)
+
+    @cached_property
+    def _joinable(self) -> pd.Index:
+        """The pairs that meet at the seam of a merge, also before its two halves are complete."""
+        pairs = self._pairs.to_numpy()
+        halves = pd.DataFrame({"first": pairs >> 32, "second": pairs & 0xFFFFFFFF}, self._merged)
+        found = self._pairs
+        while len(pairs):
+            seams = pd.DataFrame({"left": pairs >> 32, "right": pairs & 0xFFFFFFFF})
+            left, right = (seams.join(halves, side, "inner") for side in seams.columns)
+            earlier = [left[["second", "right"]].to_numpy(), right[["left", "first"]].to_numpy()]
+            new = pd.Index(np.vstack(earlier) @ [1 << 32, 1]).difference(found, sort=False)
+            found, pairs = found.append(new), new.to_numpy()
+        return found
+
     def _spell_plain(self, words: pa.Array) -> pa.Array:
         words = words if self._keeps_blank else pc.ascii_ltrim(words, " ")
         return (words if self._keeps_case else pc.utf8_lower(words)).cast(pa.large_binary())
@@ -220,6 +247,11 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.diff(np.searchsorted(offsets, borders))
 
 
+def _pairs_at(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The symbol at each place and the next one, as a single number."""
+    return symbols[places].astype(np.int64) << 32 | symbols.take(places + 1, mode="clip")
+
+
 def _without_overlaps(hits: np.ndarray) -> np.ndarray:
     """In a run like aaaa the pairs overlap; every second one merges, from the left."""
     if (np.diff(hits) > 1).all():

@@ -1,6 +1,7 @@
 """Array merging gives what the tokenizers library gives."""
 
 import json
+import random
 import sys
 from functools import cache
 from pathlib import Path
@@ -50,6 +51,21 @@ def test_every_script_and_very_long_words(name):
     assert_same_ids(name, ["a" * 30_001, "=" * 9_999, prose(1, 2_000).replace(" ", ""), " " * 999])
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_a_huge_word_is_merged_exactly_in_few_steps(name, monkeypatch):
+    encoder, library = both(name)
+    known = sorted(token for token in library.get_vocab() if token.isascii() and token.isalpha())
+    rng = random.Random(3)
+    alphabets = [known, "ACGT", "абвгдеиклмнопрст", "日本語のはをにです"]
+    huge = ["".join(rng.choices(alphabet, k=40_000)) for alphabet in alphabets]
+    assert_same_ids(name, huge)
+
+    steps, ranks = [], encoder._ranks
+    monkeypatch.setattr(encoder, "_ranks", lambda *arrays: steps.append(1) or ranks(*arrays))
+    encoder.count(pa.array(huge))
+    assert len(steps) < 500
+
+
 def test_the_query_counts_the_sample_like_the_library(spark, sample_dir):
     expected = []
     for row in sample_table(sample_dir).to_pylist():
