@@ -6,8 +6,6 @@ and are deleted. What changes from page to page, as rotating adverts and reader
 comparison can tell from the article, so that is recognised by its markup.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,6 +13,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.llm.alignment import aligned_places
 from airledger.llm.arrays import offsets_of
 from airledger.llm.frames import (
     constants,
@@ -147,36 +146,3 @@ def _difference(
     best = max([UNMARKED, *(region for _, region in own)])
     text = "\n".join(text for text, region in own if region == best)
     return text, len(witnesses), len(lines) - len(own)
-
-
-def aligned_places(mine: Sequence[int], theirs: Sequence[int]) -> list[int]:
-    """The places in `mine` of a longest common subsequence with `theirs`."""
-    common = set(mine).intersection(theirs)
-    places = [place for place, line in enumerate(mine) if line in common]
-    mine, theirs = [mine[place] for place in places], [line for line in theirs if line in common]
-    if mine == theirs:
-        return places
-    return [places[place] for place in _hirschberg(np.array(mine), np.array(theirs), 0)]
-
-
-def _hirschberg(mine: np.ndarray, theirs: np.ndarray, start: int) -> list[int]:
-    """Halve `mine`, find where the best alignment crosses `theirs`, and recur: linear memory."""
-    if np.array_equal(mine, theirs):
-        return list(range(start, start + len(mine)))
-    if len(mine) == 1 or not len(theirs):
-        return [start] if mine[0] in theirs else []
-    half = len(mine) // 2
-    before = _prefix_lengths(mine[:half], theirs)
-    after = _prefix_lengths(mine[half:][::-1], theirs[::-1])[::-1]
-    cut = int(np.argmax(before + after))
-    first = _hirschberg(mine[:half], theirs[:cut], start)
-    return first + _hirschberg(mine[half:], theirs[cut:], start + half)
-
-
-def _prefix_lengths(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of `mine` with each prefix of `theirs`."""
-    lengths = np.zeros(len(theirs) + 1, np.int32)
-    for line in mine:
-        extended = lengths[:-1] + (theirs == line)
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
-    return lengths

@@ -1,6 +1,7 @@
 """Main-text extraction. All pages, hosts and reader comments are made up for the tests."""
 
 import html
+import random
 import re
 
 import pyarrow as pa
@@ -9,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airledger.llm.extraction import aligned_places, extract_main_text
+from airledger.llm.alignment import aligned_places
+from airledger.llm.extraction import extract_main_text
 from airledger.llm.queries import page_texts
 from tests.llm.corpus import prose, sample_table
 
@@ -24,9 +26,7 @@ def texts(spark, rows) -> dict:
     return dict(extract_main_text(pages(spark, rows)).select("url", "text").collect())
 
 
-@settings(deadline=None, database=None)
-@given(*[st.lists(st.integers(0, 4), max_size=25)] * 2)
-def test_the_alignment_is_a_longest_common_subsequence(mine, theirs):
+def assert_longest_common_subsequence(mine, theirs):
     table = [[0] * (len(theirs) + 1) for _ in range(len(mine) + 1)]
     for i, a in enumerate(mine):
         for j, b in enumerate(theirs):
@@ -36,6 +36,26 @@ def test_the_alignment_is_a_longest_common_subsequence(mine, theirs):
     assert all(mine[place] in remaining for place in places)
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 4), max_size=25)] * 2)
+def test_the_alignment_is_a_longest_common_subsequence(mine, theirs):
+    assert_longest_common_subsequence(mine, theirs)
+
+
+@pytest.mark.parametrize("distinct", [1, 2, 5, 40])
+def test_pages_of_much_repeated_lines_align_exactly(distinct):
+    rng = random.Random(distinct)
+    for _ in range(10):
+        pair = (rng.choices(range(distinct), k=rng.randrange(300)) for _ in range(2))
+        assert_longest_common_subsequence(*pair)
+
+
+def test_huge_pages_that_differ_in_order_align():
+    lines = list(range(200_000))
+    assert aligned_places(lines, lines[50_000:] + lines[:50_000]) == lines[50_000:]
+    assert len(aligned_places([0, 1] * 20_000, [1, 0] * 20_000)) == 39_999
+
+
 @pytest.mark.parametrize("partitions", [1, 5, 40])
 def test_unmarked_templates_go_by_differencing_however_hosts_are_cut(
     spark, small_tasks, request, partitions
