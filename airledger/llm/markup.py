@@ -35,6 +35,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read thousands of digits, and eight already lie beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def visible_lines(html: str) -> list[tuple[str, int]]:
@@ -50,10 +52,10 @@ def visible_lines(html: str) -> list[tuple[str, int]]:
 
     def end_line() -> None:
         nonlocal region
-        if text and (words := unescape("".join(text)).split()):
-            lines.append((" ".join(words), region))
-        elif furniture and (words := unescape("".join(furniture)).split()):
-            lines.append((" ".join(words), FURNITURE))
+        if text and (line := _plain(text)):
+            lines.append((line, region))
+        elif furniture and (line := _plain(furniture)):
+            lines.append((line, FURNITURE))
         text.clear()
         furniture.clear()
         region = FURNITURE
@@ -84,6 +86,10 @@ def visible_lines(html: str) -> list[tuple[str, int]]:
     return lines
 
 
+def _plain(pieces: list[str]) -> str:
+    return " ".join(unescape(_LONG_REFERENCE.sub(r"&#\1", "".join(pieces))).split())
+
+
 def _region(tag: str, attributes: str, outer: int, open_articles: int) -> int:
     """The region that an element opens. An article within an article is a comment on it."""
     if tag in ("html", "body"):

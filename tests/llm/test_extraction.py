@@ -101,6 +101,7 @@ def test_markup_alone_decides_for_a_page_without_neighbours(spark):
         "</div></p><div>Open<script>never closed": "Open",
         "<div class=c3ad4f>Text</div><div id=top_ad2>Buy</div>": "Text",
         "<nav>Only a menu</nav>": "",
+        f"&#{'1' * 5000}; &#{'0' * 5000}233; &#x{'f' * 5000};": "\ufffd é \ufffd",
     }
     rows = [(f"https://{n}.example/", page) for n, page in enumerate(expected)]
     assert texts(spark, rows) == {url: expected[page] for url, page in rows}
