@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 
 # Where a line stands, from least to most likely part of the main text.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
@@ -24,6 +25,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts like this describes an element's content or layout, not its purpose.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
+# An element with such an attribute is never the frame of the main text, however much it holds.
+_NO_FRAME = re.compile(r"comment|replies|hidden|display\s*:\s*none", re.IGNORECASE)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -44,8 +47,41 @@ def visible_lines(html: str) -> list[tuple[str, int]]:
 
     A line break ends a block too. Furniture inside a line of other text is left out of it, and
     a line of nothing but links is furniture unless it stands in an article. Unclosed and stray
-    tags are tolerated.
+    tags are tolerated. If that leaves no article and under a tenth of the text, a form or a class
+    like content-sidebar-wrap may frame the whole page, and it is read again without such frames.
     """
+    tokens = _TOKEN.findall(html)
+    lines = _lines(tokens)
+    if any(region > UNMARKED for _, region in lines):
+        return lines
+    unmarked = sum(len(text) for text, region in lines if region == UNMARKED)
+    swallowed = 10 * unmarked < sum(len(text) for text, _ in lines)
+    return _lines(_without_frames(tokens)) if swallowed else lines
+
+
+def _without_frames(tokens: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """Make a plain div of each form or div around most of the text and an article or <h1>."""
+    tags = [token[3].lower() for token in tokens]
+    chars = [0, *accumulate(len(token[0].strip()) for token in tokens)]
+    titles = [0, *accumulate(tag in ("article", "h1") for tag in tags)]
+    unclosed, ends = {"div": [], "form": []}, {}
+    for place, (_, _, slash, _, _) in enumerate(tokens):
+        starts = unclosed.get(tags[place])
+        if slash and starts:
+            ends[starts.pop()] = place
+        elif not slash and starts is not None:
+            starts.append(place)
+            ends[place] = len(tokens)
+
+    plain = [*tokens, ("",) * 5]
+    for start, end in ends.items():
+        holds_most = 2 * (chars[end] - chars[start]) > chars[-1] and titles[end] > titles[start]
+        if holds_most and not _NO_FRAME.search(tokens[start][4]):
+            plain[start], plain[end] = (("", "", slash, "div", "") for slash in ("", "/"))
+    return plain
+
+
+def _lines(tokens: list[tuple[str, ...]]) -> list[tuple[str, int]]:
     lines, text, furniture = [], [], []
     stack, open_tags = [("", UNMARKED)], Counter()
     region = FURNITURE
@@ -66,7 +102,7 @@ def visible_lines(html: str) -> list[tuple[str, int]]:
             closed, _ = stack.pop()
             open_tags[closed] -= 1
 
-    for content, _, slash, tag, attributes in _TOKEN.findall(html):
+    for content, _, slash, tag, attributes in tokens:
         here, tag = stack[-1][1], tag.lower()
         if content:
             (furniture if here == FURNITURE else text).append(content)

@@ -107,6 +107,22 @@ def test_markup_alone_decides_for_a_page_without_neighbours(spark):
     assert texts(spark, rows) == {url: expected[page] for url, page in rows}
 
 
+def test_a_frame_around_the_whole_page_does_not_hide_its_article(spark):
+    story, text = f"<h1>Title</h1><p>{prose(1)}</p>", f"Title\n{prose(1)}"
+    sidebar = "<div class=sidebar><article>Teaser</article></div>"
+    expected = {
+        f"<form id=page><nav>Home</nav><article>{story}</article>{sidebar}</form>": text,
+        f"Skip<div class=content-sidebar-wrap><article>{story}</article>{sidebar}</div>": text,
+        f"<FORM><div class=layout-sidebar>{story}<form>Find</form><footer>End": text,
+        f"<p>Short.</p><div id=comments><article>{story}</article></div>": "Short.",
+        f"<p>Short.</p><div style='display: none'>{story}</div>": "Short.",
+        f"<article>Short.</article><div class=related><article>{story}</article></div>": "Short.",
+        f"<form>{prose(2)}</form>": "",
+    }
+    rows = [(f"https://{n}.example/", page) for n, page in enumerate(expected)]
+    assert texts(spark, rows) == {url: expected[page] for url, page in rows}
+
+
 def test_the_query_returns_the_articles_of_the_sample(spark, sample_dir):
     expected = []
     for page in sample_table(sample_dir, "pages").to_pylist():
