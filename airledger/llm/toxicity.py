@@ -71,6 +71,7 @@ _SIGNS = {"@": "a", "$": "s", "!": "i"}
 _SIGNS_IN_WORD = re.compile(r"[@$!](?:(?<=[@$])|(?<=\w!))(?=\w|(?<=\w\$)\$\w)")
 _COMBINING_ACCENTS = range(0x300, 0x370)
 _STEM_LENGTHS = (4, 5, 6, 7)
+_MAX_SHARE_OF_ONE_WORD = 0.8
 _MAX_TERM_CHARS = 64
 _COPY_MARKS, _COPY_SHINGLE_WORDS = 4, 5
 
@@ -140,6 +141,7 @@ def learn_lexicon(
     drawn by hash, of which near copies count once. A term's weight says how far the toxic share of
     its documents lies from the overall share (0) towards all (1), with one average document added
     for caution. It needs `min_documents` toxic documents, and the `max_terms` with most are taken.
+    A stem must not rest on a single word, or "pathetic" would make an insult of "path".
 
     Labels with a null are ignored, and an id labelled both ways is toxic. Without examples of
     both kinds there is nothing to learn, and `start` is returned.
@@ -167,11 +169,20 @@ def learn_lexicon(
     usual = overall.toxic / overall.documents
     weight = ((F.col("toxic") + usual) / (F.col("documents") + 1) - usual) / (1 - usual)
     telling = counts.where((F.col("term") != "") & (weight >= min_weight))
+    varied = F.zeroifnull("of_one_word") <= _MAX_SHARE_OF_ONE_WORD * F.col("toxic")
+    telling = telling.join(_stems_of_words(counts), "term", "left").where(varied)
     learned = telling.orderBy(F.desc("toxic"), "term").limit(max_terms).select("term", weight)
     weights = {term: max(value, start.weights.get(term, 0.0)) for term, value in learned.collect()}
     return Lexicon({**start.weights, **weights}, start.exceptions)
 
 
+def _stems_of_words(counts: DataFrame) -> DataFrame:
+    """Per stem, the toxic documents of its most frequent word, as `of_one_word`."""
+    stems = F.array(*(F.concat(F.left("term", F.lit(n)), F.lit("*")) for n in _STEM_LENGTHS))
+    words = counts.where(~F.col("term").endswith("*")).withColumn("term", F.explode(stems))
+    return words.groupBy("term").agg(F.max("toxic").alias("of_one_word"))
+
+
 def _first_of_their_kind(examples: DataFrame) -> DataFrame:
     """The doc_id and label of each example that shares no MinHash with an earlier one so labelled.
 

@@ -68,6 +68,14 @@ def test_new_words_and_stems_are_learned_but_never_from_held_out_labels(spark):
     assert {row.doc_id for row in flagged.collect()} == {1000, *range(0, 400, 7)} - held_out
 
 
+def test_one_insult_does_not_condemn_the_words_that_begin_like_it(spark):
+    rows = [(n, f"{prose(n)} {'pathetic worthless loser' * (n < 20)}") for n in range(200)]
+    marks = labels(spark, [(n, int(n < 20)) for n in range(200)])
+    lexicon = learn_lexicon(documents(spark, rows), marks)
+    expected = {"The path is worth it, so do not lose heart.": 0.0, "pathetic loser": 2.0}
+    assert weights(spark, expected, lexicon) == expected
+
+
 def test_the_other_words_of_a_much_copied_toxic_text_are_not_learned(spark):
     rows = [(n, f"{prose(0)} idiot scum {n}" if n < 20 else prose(n)) for n in range(200)]
     marks = labels(spark, [(n, int(n < 20 or n > 195)) for n in range(200)])
