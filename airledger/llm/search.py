@@ -213,39 +213,70 @@ def _score_bounds(
 
 
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact inner products. Floating point is much faster, and exact below 2^53."""
-    if _squares(queries).max() * _squares(vectors).max() < 2.0**104:
-        return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
     return queries @ vectors.T
 
 
+class _Shortlists:
+    """Each query's best `k` candidates so far, and the `floors` that further ones must reach."""
+
+    def __init__(self, visitors: pa.Table, k: int, score_type: np.dtype):
+        self.floors = visitors["floor"].to_numpy().copy()
+        self._k, self._own_ids = k, visitors["query_id"].to_numpy()
+        self._last_scores = np.zeros(len(visitors), score_type)
+        self._last_ids = np.full(len(visitors), np.iinfo(np.int64).max)
+        self._found, self._unranked = [np.zeros((3, 0), np.int64)], 0
+
+    def offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take what can still place of `scores`, which has a row per query and a column per id."""
+        hopeful = scores.max(axis=1) >= self.floors[asking]
+        asking, scores = asking[hopeful], scores[hopeful]
+        good = self._own_ids[asking, None] != ids
+        fresh = np.flatnonzero(np.isinf(self.floors[asking]))
+        fresh = fresh[good[fresh].sum(axis=1) >= self._k]
+        if len(fresh):
+            eligible = np.where(good[fresh], scores[fresh], -np.inf)
+            self.floors[asking[fresh]] = np.partition(eligible, -self._k)[:, -self._k]
+        good &= scores >= self.floors[asking, None]
+        good &= (scores != self._last_scores[asking, None]) | (ids <= self._last_ids[asking, None])
+        who, what = np.divmod(np.flatnonzero(good), len(ids))
+        self._found.append(np.stack([asking[who], ids[what], scores[who, what].astype(np.int64)]))
+        self._unranked += len(who)
+        if 2 * self._unranked >= self._found[0].shape[1]:
+            self.rank()
+
+    def rank(self) -> np.ndarray:
+        """Cut the lists to `k` and raise the floors; gives rows of query, id and score."""
+        best = np.hstack(self._found)
+        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        places = ranges(0, run_lengths(best[0]))
+        full, ids, scores = best[:, places == self._k - 1]
+        self.floors[full], self._last_scores[full], self._last_ids[full] = scores, scores, ids
+        self._found, self._unranked = [best[:, places < self._k]], 0
+        return self._found[0]
+
+
 def _search_rings(pivot: np.ndarray, visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Each visitor's best `k` of these members of one pivot, as far as they reach its floor."""
     members = members.sort_by("radius")
     vectors, queries = (_matrix(rows["vector"], len(pivot)) for rows in (members, visitors))
     ids, radii = members["vec_id"].to_numpy(), members["radius"].to_numpy()
-    query_ids, floors = visitors["query_id"].to_numpy(), visitors["floor"].to_numpy().copy()
 
     starts = np.arange(0, len(members), _RING_ROWS)
     outer, longest = map(partial(np.maximum.reduceat, indices=starts), (radii, _squares(vectors)))
     bounds = _score_bounds(queries, pivot[None], radii[starts], outer, longest)
-    best = np.zeros((3, 0), np.int64)
+    # Floating point is much faster, and exact below 2^53.
+    if _squares(queries).max(initial=0) * longest.max(initial=0) < 2.0**104:
+        vectors, queries = vectors.astype(float), queries.astype(float)
+
+    shortlists = _Shortlists(visitors, k, vectors.dtype)
     for next_rings in np.argsort(-bounds, axis=1).T:
-        active = bounds[np.arange(len(queries)), next_rings] >= floors
+        active = bounds[np.arange(len(queries)), next_rings] >= shortlists.floors
         if not active.any():
             break
-        found = [best]
         for ring in np.unique(next_rings[active]):
             asking = np.flatnonzero(active & (next_rings == ring))
             span = slice(starts[ring], starts[ring] + _RING_ROWS)
-            scores = _scores(queries[asking], vectors[span])
-            good = (scores >= floors[asking, None]) & (query_ids[asking, None] != ids[span])
-            who, what = np.nonzero(good)
-            found.append(np.stack([asking[who], ids[span][what], scores[good]]))
-        best = np.hstack(found)
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-        places = ranges(0, run_lengths(best[0]))
-        floors[best[0, places == k - 1]] = best[2, places == k - 1]
-        best = best[:, places < k]
+            shortlists.offer(asking, ids[span], _scores(queries[asking], vectors[span]))
+    best = shortlists.rank()
     askers = visitors.select(["query_id", "query_hash"]).take(best[0])
     return askers.append_column("vec_id", [best[1]]).append_column("score", [best[2]])

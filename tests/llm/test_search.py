@@ -47,6 +47,21 @@ def test_clusters_ties_and_a_hot_vector_in_small_blocks(spark, scale):
     assert found(spark, rows, rows[::50], 10, **blocks) == brute_force(rows, rows[::50], 10)
 
 
+@pytest.mark.parametrize("k", [1, 7, 300, 2000])
+@pytest.mark.parametrize("shift", [0, 10**9])
+def test_a_task_breaks_ties_by_id_across_rings_also_beyond_floating_point(k, shift):
+    rng = np.random.default_rng(k)
+    points, ids = rng.integers(-1, 2, (1500, 3)) + [shift, 0, 0], rng.integers(400, size=1500)
+    rows, pivot = list(zip(ids.tolist(), points.tolist())), points.mean(axis=0)
+    radius = np.linalg.norm(points - pivot, axis=1)
+    members = pa.table({"vec_id": ids, "vector": points.tolist(), "radius": radius})
+    queries = list(dict(rows[:20]).items())
+    visitors = [{"query_id": n, "query_hash": n, "vector": v, "floor": -np.inf} for n, v in queries]
+    best = search._search_rings(pivot, pa.Table.from_pylist(visitors), members, k)
+    expected = sorted((n, *answer) for n, _, *answer in brute_force(rows, queries, k))
+    assert sorted(zip(*best.drop_columns("query_hash").to_pydict().values())) == expected
+
+
 def test_rings_that_cannot_matter_are_not_opened(monkeypatch):
     angles = np.linspace(0, np.pi, 40 * 256)
     points = (10_000 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(np.int64)
