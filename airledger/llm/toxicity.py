@@ -1,4 +1,4 @@
-"""Toxicity by a weighted lexicon, matched with one Aho-Corasick pass over each folded text.
+"""Toxicity by a weighted lexicon, matched by Aho-Corasick in each folded text.
 
 Folding undoes the usual disguises, so that a term needs only one entry. The built-in lexicon is a
 small English start; `learn_lexicon` extends it to any language from labelled documents.
@@ -24,7 +24,8 @@ from airledger.llm.frames import over_texts, store, whole_text, with_fields
 class Lexicon(NamedTuple):
     """Words or phrases with their weights, and harmless phrases inside which none of them counts.
 
-    Entries match whole words. One that ends in * matches every word that it begins.
+    Entries match whole words. One that ends in * matches every word that it begins. Accents do
+    not hide an entry that has none, while an entry with accents needs them.
     """
 
     weights: Mapping[str, float]
@@ -90,7 +91,17 @@ class _Folding(dict):
         return self[code]
 
 
-_FOLDING = _Folding()
+class _BareLetters(dict):
+    """For `str.translate`: each folded letter without its accents, so that places stay the same."""
+
+    def __missing__(self, code: int) -> str:
+        letter, *marks = unicodedata.normalize("NFD", chr(code))
+        accented = marks and all(ord(mark) in _COMBINING_ACCENTS for mark in marks)
+        self[code] = letter.translate(_FOLDING) if accented else chr(code)
+        return self[code]
+
+
+_FOLDING, _BARE_LETTERS = _Folding(), _BareLetters()
 
 
 def folded_words(text: str) -> list[str]:
@@ -231,7 +242,9 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
 
 def _match(automaton: ahocorasick.Automaton, text: str) -> tuple[int, int, float]:
     words = folded_words(text)
-    found = list(automaton.iter(f" {' '.join(words)} ")) if len(automaton) else []
+    line = f" {' '.join(words)} "
+    readings = {line, line.translate(_BARE_LETTERS)} if len(automaton) else ()
+    found = [match for reading in readings for match in automaton.iter(reading)]
     # By start, and exceptions first, so that each is known before the terms that it covers.
     found.sort(key=lambda match: (match[0] - match[1][0], match[1][1] is not None))
     excused_until, heaviest = -1, {}

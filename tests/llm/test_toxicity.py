@@ -32,6 +32,12 @@ def test_disguises_are_seen_through_and_harmless_uses_are_not_counted(spark):
     assert weights(spark, expected) == expected
 
 
+def test_accents_hide_no_plain_entry_but_tell_accented_ones_apart(spark):
+    lexicon = Lexicon({"idiot": 1.0, "tâche": 2.0}, ["idiot proof"])
+    expected = {"ídïöt": 1.0, "idiot é": 1.0, "idiót proof": 0.0, "TÂCHE": 2.0, "tache": 0.0}
+    assert weights(spark, expected, lexicon) == expected
+
+
 def test_matching_agrees_with_a_scan_word_by_word(spark):
     lexicon = Lexicon({"a": 1.0, "a b": 4.0, "b*": 2.0, "c c": 8.0}, ["b a c"])
     rng = random.Random(2)
