@@ -41,7 +41,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     shuffle partitions allow, and the result does not depend on them.
 
     A null text is an empty one, of size 1, and a null doc_id sorts like any other. No text is cut.
-    Rows equal in id and text stay together in consecutive slots. With few rows, shards stay empty.
+    Rows equal in id and text get consecutive slots, unless a border must fall among them: then the
+    copies of that text are told apart by their place in the input. With few rows, shards stay
+    empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -55,7 +57,14 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
 
     per_shard = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
     keys = store(keyed.select(F.col(key).alias("key"), "size"))
-    borders = _find_borders(keys, shards, per_shard, tolerance)
+    borders, crowded = _find_borders(keys, shards, per_shard, tolerance)
+    if crowded:
+        lot = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - _ID_BITS)
+        # Stored, so that the histogram and the exchange see the same keys.
+        spread = store(keyed.where(_of_texts(key, crowded)).withColumn(key, text_bits + lot))
+        keyed = keyed.where(~_of_texts(key, crowded)).union(spread)
+        keys = keys.where(~_of_texts("key", crowded)).union(spread.select(key, "size"))
+        borders, _ = _find_borders(keys, shards, per_shard, tolerance)
     first_slots = [b.rows - borders[n - n % per_shard].rows for n, b in enumerate(borders)]
 
     place = F.row_number().over(Window.partitionBy(task).orderBy(key, "doc_id")) - 1
@@ -74,6 +83,10 @@ def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.0
     placed.write.partitionBy("shard").parquet(path)
 
 
+def _of_texts(key: str, text_hashes: set[int]) -> Column:
+    return F.shiftright(key, _ID_BITS).isin(text_hashes)
+
+
 def _interval(key: str, probes: Sequence[int]) -> Column:
     return count_at_most(constants(probes, "long"), F.col(key), len(probes))
 
@@ -98,9 +111,15 @@ class _Histogram:
         return self._firsts[first], self._lasts[end - 1]
 
 
-def _find_borders(keys: DataFrame, shards: int, per_shard: int, tolerance: float) -> list[_Border]:
-    """Where each task's keys begin. Every `per_shard` tasks make a shard."""
-    tasks = shards * per_shard
+def _find_borders(
+    keys: DataFrame, shards: int, per_shard: int, tolerance: float
+) -> tuple[list[_Border], set[int]]:
+    """Where each task's keys begin. Every `per_shard` tasks make a shard.
+
+    Also gives the hashes of the texts, at most one per task, of which so many rows have a single
+    key that a border could not come close enough.
+    """
+    tasks, crowded = shards * per_shard, set()
     borders = [_Border(0, 0, 0)] * tasks + [_Border(_KEY_END + 1, 0, 0)]
     searching = dict.fromkeys(range(1, tasks), range(0, _KEY_END + 1, _KEY_END // _FIRST_PROBES))
     while searching:
@@ -110,28 +129,32 @@ def _find_borders(keys: DataFrame, shards: int, per_shard: int, tolerance: float
         for n, probes in list(searching.items()):
             slack = _TASK_TOLERANCE / tasks if n % per_shard else tolerance / shards
             target = histogram.size * n / tasks
-            borders[n], searching[n] = _refine(histogram, probes, target, slack * histogram.size)
+            found = _refine(histogram, probes, target, slack * histogram.size)
+            borders[n], searching[n], in_the_way = found
+            crowded |= in_the_way
         searching = {n: probes for n, probes in searching.items() if probes}
 
     def within_shard(n: int) -> _Border:
         first = n - n % per_shard
         return min(max(borders[n], borders[first]), borders[first + per_shard])
 
-    return sorted(map(within_shard, range(tasks)))
+    return sorted(map(within_shard, range(tasks))), crowded
 
 
 def _refine(
     histogram: _Histogram, probes: Sequence[int], target: float, slack: float
-) -> tuple[_Border, tuple[int, ...]]:
-    """The probe nearest to `target` bytes, and the probes to count next if it will not do."""
+) -> tuple[_Border, tuple[int, ...], set[int]]:
+    """The probe nearest to `target` bytes; if it will not do, new probes or the text in the way."""
     place = bisect_right(probes, target, key=lambda probe: histogram.border(probe).size)
     low, high = probes[place - 1], probes[place]
     nearest = min(map(histogram.border, (low, high)), key=lambda border: abs(border.size - target))
     first, last = histogram.keys_between(low, high)
     one_text = first >> _ID_BITS == last >> _ID_BITS
     allowed = max(slack, histogram.largest / 2) if one_text else slack
-    if first == last or abs(nearest.size - target) <= allowed:
-        return nearest, ()
+    if abs(nearest.size - target) <= allowed:
+        return nearest, (), set()
+    if first == last:
+        return nearest, (), {first >> _ID_BITS}
     unit = 1 if one_text else 1 << _ID_BITS
     between = (first + (last - first) * n // _NEW_PROBES for n in range(1, _NEW_PROBES + 1))
-    return nearest, tuple(sorted({low, high, *(probe - probe % unit for probe in between)}))
+    return nearest, tuple(sorted({low, high, *(probe - probe % unit for probe in between)})), set()

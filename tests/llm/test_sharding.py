@@ -40,6 +40,14 @@ def test_a_hot_group_is_split_and_the_result_ignores_the_tasks(spark, request):
     assert sorted(assign_shards(docs.repartition(5), 7, tolerance=0.001).collect()) == sorted(few)
 
 
+@pytest.mark.parametrize("repeated", [(None, None), (7, "copy")])
+def test_a_third_of_the_rows_equal_in_id_and_text_are_spread(spark, repeated):
+    rows = [repeated if n % 3 == 0 else (n, f"{n}") for n in range(6000)]
+    placed = assign_shards(documents(spark, rows, "key"), 16).collect()
+    assert_lawful(placed, 16)
+    assert Counter(row[:2] for row in placed) == Counter(rows)
+
+
 def test_small_groups_of_copies_stay_together(spark):
     rows = [(n, f"text {n % 3000}") for n in range(9000)]
     placed = assign_shards(documents(spark, rows), 8).collect()
