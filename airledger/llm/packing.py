@@ -82,8 +82,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, range_rows: int = 50_000) -> D
     many gaps; only the counts per size, two for each unit of capacity, are collected.
 
     Pieces of equal length are ranked by a hash of doc_id and piece, so the packing does not depend
-    on how the input is partitioned. Repeated rows are each packed. A length that is null, not
-    positive or above the capacity gets a null place, and an empty table stays empty.
+    on how the input is partitioned. Repeated rows are each packed; where more than `range_rows`
+    have the same doc_id and piece, their place in the input ranks them instead. A length that is
+    null, not positive or above the capacity gets a null place, and an empty table stays empty.
     """
     key = spare_name(pieces, "piece_key")
     numbered = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
@@ -94,6 +95,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, range_rows: int = 50_000) -> D
         F.xxhash64("doc_id", "piece").alias("lot"),
         *(F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset")),
     )
+    state = _spread_lots(state, range_rows)
     is_gap, is_placed = F.col("piece_key").isNull(), F.col("offset").isNotNull()
     placed = [state.limit(0)]
     for step in count():
@@ -129,6 +131,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _spread_lots(state: DataFrame, range_rows: int) -> DataFrame:
+    """Draw new lots where so many pieces share one that they would overfill a range."""
+    crowded = store(state.groupBy("lot").count().where(F.col("count") > range_rows))
+    if crowded.isEmpty():
+        return state
+    lot = F.when(F.col("count").isNull(), F.col("lot")).otherwise(F.xxhash64("lot", "piece_key"))
+    return store(state.join(crowded, "lot", "left").withColumn("lot", lot).select(*state.columns))
+
+
 def _carry_gaps(
     waiting: Mapping[int, int], gaps: Mapping[int, int]
 ) -> tuple[list[_Stretch], list[_Stretch]]:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from airledger.llm import packing
 from airledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from airledger.llm.queries import PACKING_TOKENIZER, packed_pieces
 from airledger.llm.tokens import tokenizer_file
@@ -65,6 +66,21 @@ def test_the_packing_does_not_depend_on_the_partitions(spark):
     assert sorted(first.collect()) == sorted(second.collect())
 
 
+def test_a_much_repeated_piece_is_shared_among_the_ranges(spark, monkeypatch):
+    loads, sweep = [], packing._sweep
+
+    def counting_sweep(ranked, *settings):
+        loads.extend(row["count"] for row in ranked.groupBy("range").count().collect())
+        return sweep(ranked, *settings)
+
+    monkeypatch.setattr(packing, "_sweep", counting_sweep)
+    lengths = [12] * 1500 + random.Random(5).choices(range(9, 33), k=3000)
+    rows = pack_pieces(pieces_of(spark, lengths, [None] * 1500 + [*range(3000)]), 32, 300).collect()
+    assert sorted(row.length for row in rows) == sorted(lengths)
+    assert sequences_used(rows, 32) <= 1.02 * best_fit_decreasing(lengths, 32)
+    assert max(loads) < 900
+
+
 def test_sequences_give_back_the_ids_of_odd_documents(spark):
     rows = [(None, None), (1, ""), *[(2, "Twice.")] * 2, (3, "a " * 15), (4, prose(1, 3000))]
     pieces = cut_pieces(documents(spark, rows, "piece", "length"), PATH, capacity=16, end_id=1)
