@@ -74,7 +74,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn("copy", F.explode(copies))
         .withColumn("shuffle_key", F.xxhash64(drawn, "copy"))
         .drop(law, drawn)
-        .orderBy("shuffle_key")
+        # Repeated rows have equal keys; the second key lets a range end among them.
+        .orderBy("shuffle_key", F.spark_partition_id())
     )
 
 

@@ -42,6 +42,13 @@ def test_the_mix_meets_its_weights_in_one_order_for_any_partitioning(spark):
     assert abs(np.corrcoef([row.doc_id for row in orders[0]], range(len(orders[0])))[0, 1]) < 0.03
 
 
+def test_a_much_repeated_row_is_sorted_by_several_tasks(spark, small_tasks):
+    docs = documents(spark, [(7, "copy")] * 400).repartition(8)
+    mixed = mix_sources(docs, repetition_rates(docs, epochs=0.5))
+    tasks = mixed.select("shuffle_key", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({row.task for row in tasks}) > len({row.shuffle_key for row in tasks})
+
+
 def test_without_weights_a_source_weighs_the_root_of_its_bytes(spark):
     docs = documents(spark, [(1, "x" * 899, "large"), (2, "x" * 99, "small")])
     assert sorted(repetition_rates(docs).collect()) == [
