@@ -154,20 +154,22 @@ def learn_lexicon(
     for caution. It needs `min_documents` toxic documents, and the `max_terms` with most are taken.
     A stem must not rest on a single word, or "pathetic" would make an insult of "path".
 
-    Labels with a null are ignored, and an id labelled both ways is toxic. Without examples of
-    both kinds there is nothing to learn, and `start` is returned.
+    Labels with a null are ignored, and an id labelled both ways is toxic. An id of several rows is
+    one example, with the text that sorts last. Without examples of both kinds there is nothing to
+    learn, and `start` is returned. `docs` is read once.
     """
-    examples = store(
+    drawn = store(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", "text")
-    examples = store(_first_of_their_kind(texts.join(F.broadcast(examples), "doc_id")))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    examples = store(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    originals = store(_first_of_their_kind(examples))
     counts = store(
-        texts.join(F.broadcast(examples), "doc_id")
+        examples.join(F.broadcast(originals), "doc_id", "left_semi")
         .select(whole_text().alias("text"), "toxic")
         .mapInArrow(_count_terms, "term string, toxic long, documents long")
         .groupBy("term")

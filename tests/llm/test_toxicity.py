@@ -88,6 +88,13 @@ def test_the_other_words_of_a_much_copied_toxic_text_are_not_learned(spark):
     assert learn_lexicon(documents(spark, rows), marks) == ENGLISH_INSULTS
 
 
+def test_an_id_of_several_rows_is_one_example(spark):
+    rows = [(0, f"{prose(0)} idiot scum")] * 100 + [(n, prose(n)) for n in range(2, 200)]
+    rows += [(1, f"{prose(1)} idiot scum {n}") for n in range(5)] + [(1, None)]
+    marks = labels(spark, [(n, int(n < 2 or n > 195)) for n in range(200)])
+    assert learn_lexicon(documents(spark, rows), marks) == ENGLISH_INSULTS
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, data_root):
     folder = str(data_root / "sf0.1")
     marks = spark.createDataFrame(sample_table(folder, "labels"))
