@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +70,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough true links between doc ids to connect every class."""
+    """Enough true links between doc ids to connect every class.
+
+    Work is dealt by text_id, a hash of id and text, so that an id of many rows is spread too.
+    """
 
     def sign(some: pa.Array) -> pa.Array:
         shingles = weighted_shingles(some, similarity.shingle_words)
@@ -78,16 +82,19 @@ def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.ListArray.from_arrays(offsets, band_keys(signature, similarity.bands).ravel())
 
     text = F.coalesce("text", F.lit(""))
+    texts = texts.withColumn("text_id", F.xxhash64("doc_id", text))
     signed = store(
         texts.select(
             "doc_id",
+            "text_id",
             F.unhex(F.md5(text)).alias("digest"),
             over_texts(sign, "array<long>").alias("buckets"),
         )
     )
     firsts = _shared_keys(signed, "digest", F.min("doc_id").alias("first_id"))
     signed = store(signed.join(firsts, "digest", "left").drop("digest"))
-    distinct = signed.where("first_id IS NULL OR first_id = doc_id")
+    copied = signed.where("first_id = doc_id").distinct()
+    distinct = signed.where("first_id IS NULL").union(copied)
     pools = _pools(distinct.withColumn("bucket", F.explode("buckets")))
     return signed.select("doc_id", "first_id").union(_checked_links(texts, pools, similarity))
 
@@ -107,24 +114,24 @@ def _pools(members: DataFrame) -> DataFrame:
 
     def per_bucket(rows: DataFrame, name: str, total: Column) -> DataFrame:
         totals = _shared_keys(rows, "bucket", total.alias(name))
-        return rows.select("doc_id", "bucket").join(totals, "bucket")
+        return rows.select("text_id", "bucket").join(totals, "bucket")
 
-    of_text = Window.partitionBy("doc_id")
+    of_text = Window.partitionBy("text_id")
     company = per_bucket(members, "company", F.count("*"))
-    centrality = F.struct((-F.sum("company").over(of_text)).alias("rank"), "doc_id")
-    led = store(company.select("doc_id", "bucket", centrality.alias("leader")))
+    centrality = F.struct((-F.sum("company").over(of_text)).alias("rank"), "text_id")
+    led = store(company.select("text_id", "bucket", centrality.alias("leader")))
     led = per_bucket(led, "leader", F.min("leader"))
     led = store(led.withColumn("leader", F.min("leader").over(of_text)))
     led = per_bucket(led, "leader", F.min("leader"))
-    leaders = F.col("leader.doc_id")
-    pairs = led.select(F.explode(F.array("doc_id", leaders)).alias("doc_id"), leaders.alias("id"))
-    return pairs.groupBy("doc_id").agg(F.collect_set("id").alias("leaders"))
+    leaders = F.col("leader.text_id")
+    pairs = led.select(F.explode(F.array("text_id", leaders)).alias("text_id"), leaders.alias("id"))
+    return pairs.groupBy("text_id").agg(F.collect_set("id").alias("leaders"))
 
 
 def _checked_links(texts: DataFrame, pools: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that span the exact groups within each pool."""
     load = F.greatest(F.octet_length("text") / similarity.tile_bytes, F.lit(1 / _MAX_TILE_TEXTS))
-    pooled = texts.join(pools, "doc_id").withColumn("text", whole_text()).distinct()
+    pooled = texts.join(pools, "text_id").withColumn("text", whole_text()).distinct()
     pooled = store(pooled.withColumn("load", load)).withColumn("leader", F.explode("leaders"))
 
     def shares(rows: DataFrame, name: str) -> DataFrame:
@@ -132,24 +139,24 @@ def _checked_links(texts: DataFrame, pools: DataFrame, similarity: Similarity) -
         return rows.groupBy("leader").agg(F.ceil(F.sum("load")).alias(name))
 
     def one_of(parts: str) -> Column:
-        lot = F.array(F.pmod(F.xxhash64("doc_id", "text"), parts))
-        return F.explode(F.when(F.col("doc_id") == F.col("leader"), all_of(parts)).otherwise(lot))
+        lot = F.array(F.pmod("text_id", parts))
+        return F.explode(F.when(F.col("text_id") == F.col("leader"), all_of(parts)).otherwise(lot))
 
     def all_of(parts: str) -> Column:
         return F.sequence(F.lit(0), F.col(parts) - 1)
 
     cut_pools = store(shares(pooled, "tiles").where("tiles > 1"))
     tiled = pooled.join(cut_pools, "leader", "left").fillna({"tiles": 1})
-    tiled = tiled.select("leader", "doc_id", "text", one_of("tiles").alias("tile"))
+    tiled = tiled.select("leader", "doc_id", "text_id", "text", one_of("tiles").alias("tile"))
     within = store(_groups_within(tiled, ["leader", "tile"], similarity))
     links = within.select("doc_id", "linked_id")
 
-    strays = within.where("linked_id != leader").join(cut_pools, "leader").drop("linked_id")
+    strays = within.where("stray").join(cut_pools, "leader").drop("linked_id", "stray")
     if strays.isEmpty():
         return links
-    suspects = pooled.join(cut_pools, "leader").select("doc_id", "text").distinct()
-    strays = strays.distinct().join(_matchable(suspects, similarity), "doc_id", "left_semi")
-    strays = store(pooled.join(strays, ["leader", "doc_id"]))
+    suspects = pooled.join(cut_pools, "leader").select("doc_id", "text_id", "text").distinct()
+    strays = strays.distinct().join(_matchable(suspects, similarity), "text_id", "left_semi")
+    strays = store(pooled.join(strays, ["leader", "doc_id", "text_id"]))
     parties = store(shares(strays, "parties"))
     hosts = tiled.join(parties, "leader").withColumn("party", F.explode(all_of("parties")))
     guests = strays.join(parties, "leader").withColumn("party", one_of("parties"))
@@ -162,13 +169,16 @@ def _groups_within(rows: DataFrame, keys: list[str], similarity: Similarity) ->
     """Link each text to one of its exact group within its tile, to the leader if that is in it."""
 
     def link(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
+        ids = tile["text_id"].to_numpy()
         tile = tile.take(np.lexsort((ids, ids != tile["leader"][0].as_py())))
         shingles = weighted_shingles(tile["text"].combine_chunks(), similarity.shingle_words)
-        linked = tile["doc_id"].take(linked_groups(shingles, similarity.threshold))
-        return tile.select(["leader", "doc_id"]).append_column("linked_id", linked)
+        members = tile.select(["leader", "doc_id", "text_id"])
+        linked = members.take(linked_groups(shingles, similarity.threshold))
+        stray = pc.not_equal(linked["text_id"], members["leader"])
+        return members.append_column("linked_id", linked["doc_id"]).append_column("stray", stray)
 
-    return rows.groupBy(*keys).applyInArrow(link, "leader long, doc_id long, linked_id long")
+    schema = "leader long, doc_id long, text_id long, linked_id long, stray boolean"
+    return rows.groupBy(*keys).applyInArrow(link, schema)
 
 
 def _matchable(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,22 +190,21 @@ def _matchable(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], 1 << 20):
-                doc_ids, some, versions = batch[part].columns
+                doc_ids, text_ids, some = batch[part].columns
                 ids, weights, lengths = weighted_shingles(some, similarity.shingle_words)
                 owners = rows_of(lengths)
                 shares = weights / row_sums(weights, lengths)[owners]
-                columns = [doc_ids.take(owners), versions.take(owners), ids.view(np.int64), shares]
-                yield pa.record_batch(columns, ["doc_id", "version", "shingle", "share"])
+                columns = [doc_ids.take(owners), text_ids.take(owners), ids.view(np.int64), shares]
+                yield pa.record_batch(columns, ["doc_id", "text_id", "shingle", "share"])
 
-    texts = texts.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    holder = (F.min(name).alias(name) for name in ("doc_id", "version", "share"))
+    holder = (F.min(name).alias(name) for name in ("doc_id", "text_id", "share"))
     hopeless = (
-        texts.mapInArrow(list_shingles, "doc_id long, version long, shingle long, share double")
+        texts.mapInArrow(list_shingles, "doc_id long, text_id long, shingle long, share double")
         .groupBy("shingle")
         .agg(*holder, F.count("*").alias("holders"))
         .where("holders = 1")
-        .groupBy("doc_id", "version")
+        .groupBy("doc_id", "text_id")
         .agg(F.sum("share").alias("unique_share"))
         .where(F.col("unique_share") > 1 - similarity.threshold + 1e-9)
     )
-    return texts.join(hopeless, ["doc_id", "version"], "left_anti").select("doc_id")
+    return texts.join(hopeless, ["doc_id", "text_id"], "left_anti").select("text_id")

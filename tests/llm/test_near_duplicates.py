@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from airledger.llm import near_duplicates
 from airledger.llm.components import smallest_linked
 from airledger.llm.darts import Shingles, signatures
 from airledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -70,6 +72,24 @@ def test_the_query_matches_brute_force_on_the_sample(spark, sample_dir):
     assert rows == [(n, found, n == found) for n, found in sorted(expected.items())]
 
 
+def test_a_much_repeated_row_enters_its_buckets_once(spark):
+    rows = [(1, prose(1))] * 100 + [(2, f"{prose(1)} more"), (3, prose(3))]
+    with patch.object(near_duplicates, "_pools", wraps=near_duplicates._pools) as pools:
+        classes = near_duplicate_classes(documents(spark, rows))
+    assert pools.call_args.args[0].count() == 3 * Similarity().bands
+    assert Counter(row.class_id for row in classes.collect()) == {1: 101, 3: 1}
+
+
+def test_each_text_of_a_much_used_id_meets_only_its_own_copies(spark):
+    rows = [(0, prose(n)) for n in range(1, 61)] + [(n, f"{prose(n)} more") for n in range(1, 71)]
+    compare = near_duplicates._groups_within
+    with patch.object(near_duplicates, "_groups_within", wraps=compare) as compared:
+        classes = near_duplicate_classes(documents(spark, rows))
+    assert compared.call_args.args[0].count() == 120
+    expected = dict.fromkeys(range(61), 0) | {n: n for n in range(61, 71)}
+    assert dict(classes.select("doc_id", "class_id").collect()) == expected
+
+
 def test_components_of_long_chains_and_stars(spark):
     path = random.Random(2).sample(range(200), 200)
     links = [*zip(path, path[1:]), *((999, n) for n in range(300, 400)), (500, 500), (601, 600)]
