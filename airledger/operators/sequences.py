@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.operators.skew import SLICE, split_groups
+from airledger.operators.skew import SLICE, split_groups, spread
 
 
 def with_following(
@@ -41,7 +41,8 @@ def _with_neighbour(
         .withColumn(name, F.lead(name, step).over(_in_order([group], [SLICE])))
     )
     within = _neighbour(fields, step, _in_order([group, SLICE], order))
-    joined = sliced.join(beyond, [group, SLICE]).withColumn(name, F.coalesce(within, name))
+    dealt = spread(sliced, [group, SLICE], sliced.count())
+    joined = dealt.join(beyond, [group, SLICE]).withColumn(name, F.coalesce(within, name))
     return paired.unionByName(joined.drop(SLICE))
 
 
@@ -94,7 +95,7 @@ def find_runs(
     runs = join_up(ordinary, [group], order, keep_singles)
     if sliced is not None:
         # Only a slice's first run can continue an earlier one, and only its last run can go on.
-        cut = join_up(sliced, [group, SLICE], order)
+        cut = join_up(spread(sliced, [group, SLICE], sliced.count()), [group, SLICE], order)
         at_edge = F.col("_opens") | F.col("_closes")
         edges = cut.where(at_edge).withColumnRenamed("_run", "_position")
         mended = join_up(edges, [group], [SLICE, "_position"])

@@ -3,12 +3,13 @@
 A window puts each group into one task, so a single dominant key stalls the job. Groups are
 therefore counted first, which reads only their key. Ordinary groups keep the plain window. Large
 ones are cut into even slices along their order, and the operator then joins the slices' ends.
+The same counts set the number of tasks, so that more rows give more tasks and not larger ones.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.session import materialize
@@ -17,6 +18,7 @@ from airledger.session import materialize
 MAX_GROUP_ROWS_SETTING = "spark.airledger.maxGroupRows"
 MAX_GROUP_ROWS = 100_000
 MAX_LISTED_GROUPS = 1000
+ROWS_PER_TASK = 500_000
 
 SLICE = "_slice"
 
@@ -28,18 +30,30 @@ class Groups(NamedTuple):
     sliced: DataFrame | None
 
 
+def task_count(spark: SparkSession, size: int) -> int:
+    """How many tasks should sort `size` rows: one per `ROWS_PER_TASK`, at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, size // ROWS_PER_TASK)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The `size` `rows`, dealt by `keys` over more tasks if one per core would hold too many."""
+    tasks = _fixed_tasks(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def large_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """The keys of the groups that one task should not sort."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
-    return rows.groupBy(*group).count().where(F.col("count") > limit).drop("count")
+    return rows.groupBy(*group).count().where(_too_large(rows.sparkSession)).drop("count")
 
 
-def slice_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """`rows` with a `SLICE` number that rises along `order`.
+def slice_evenly(rows: DataFrame, order: Sequence[Column | str], size: int = 0) -> DataFrame:
+    """`rows` with a `SLICE` number that rises along `order`; a known `size` keeps slices small.
 
     Spark draws the borders anew in every run, so the numbers are stored before anything uses them.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    tasks = _fixed_tasks(rows.sparkSession, size)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def split_groups(rows: DataFrame, group: str, order: Sequence[str]) -> Groups:
@@ -47,8 +61,27 @@ def split_groups(rows: DataFrame, group: str, order: Sequence[str]) -> Groups:
 
     A few large groups are picked out by a filter. If there are too many to list, all are sliced.
     """
-    keys = [key for (key,) in large_groups(rows, [group]).take(MAX_LISTED_GROUPS + 1)]
-    if not keys:
-        return Groups(rows, None)
-    is_large = F.col(group).isin(keys) if len(keys) <= MAX_LISTED_GROUPS else F.lit(True)
-    return Groups(rows.where(~is_large), slice_evenly(rows.where(is_large), [group, *order]))
+    # All ordinary groups are counted together, under a null key.
+    large_key = F.when(_too_large(rows.sparkSession), F.col(group))
+    counts = rows.groupBy(group).count().groupBy(large_key).sum("count")
+    sizes = dict(counts.take(MAX_LISTED_GROUPS + 2))
+    ordinary_size = sizes.pop(None, 0)
+    if not sizes:
+        return Groups(spread(rows, [group], ordinary_size), None)
+    if len(sizes) > MAX_LISTED_GROUPS:
+        return Groups(rows.limit(0), slice_evenly(rows, [group, *order], rows.count()))
+    is_large = F.col(group).isin(list(sizes))
+    return Groups(
+        spread(rows.where(~is_large), [group], ordinary_size),
+        slice_evenly(rows.where(is_large), [group, *order], sum(sizes.values())),
+    )
+
+
+def _too_large(spark: SparkSession) -> Column:
+    return F.col("count") > int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+
+
+def _fixed_tasks(spark: SparkSession, size: int) -> int | None:
+    """The `task_count`, or None where one task per core is enough and Spark may choose."""
+    tasks = task_count(spark, size)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None

@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 
 from airledger.functions.measures import FLOWN, totals
 from airledger.operators.regression import controlled_slope
+from airledger.operators.skew import task_count
 from airledger.session import materialize
 from airledger.sources.tables import read_table
 from airledger.warehouse.legs import flown_legs, with_inbound
 
 
 def exposures(flights: DataFrame) -> DataFrame:
-    """Per day, source and receiving airport: turnarounds, and their summed congestion and delay."""
+    """Per day, source and receiving airport: turnarounds, and their summed congestion and delay.
+
+    The tasks that order the itineraries only pair the legs. The rest needs just one airport's day
+    at a time, so it is dealt out by airport and day, over more tasks the more flights there are.
+    """
     month = Window.partitionBy("source_airport_id", F.trunc("flight_date", "month"))
     sources = (
         flights.where(f"{FLOWN} AND dep_delay IS NOT NULL")
@@ -39,29 +44,28 @@ def exposures(flights: DataFrame) -> DataFrame:
     # A leg counts as a departure from its origin, and as a turnaround behind its inbound's origin.
     roles = """stack(2, origin_airport_id, NULL, inbound.origin_airport_id, origin_airport_id)
         AS (source_airport_id, receiver)"""
-    visit = ("tail_number", "flight_date", "source_airport_id")
-    same_visit = Window.partitionBy(*visit)
+    source_day = ["source_airport_id", "flight_date"]
+    same_visit = Window.partitionBy(*source_day, "tail_number")
     own = {
-        f"own_{name}": F.sum(F.expr(f"if(receiver IS NULL, {name}, 0)")).over(same_visit)
-        for name in ("legs", "delay")
+        name: F.sum(F.expr(f"if(receiver IS NULL, {value}, 0)")).over(same_visit)
+        for name, value in (("own_legs", "1"), ("own_delay", "dep_delay"))
     }
     return (
         legs.where("dep_delay IS NOT NULL")
         .selectExpr("tail_number", "flight_date", "dep_delay", roles)
         .where("source_airport_id IS NOT NULL")
-        .groupBy(*visit, "receiver")
-        .agg(F.count("*").alias("legs"), F.sum("dep_delay").alias("delay"))
+        .repartition(task_count(flights.sparkSession, flights.count()), *source_day)
         .withColumns(own)
         .where("receiver <> source_airport_id")
-        .join(sources, ["source_airport_id", "flight_date"])
+        .join(sources, source_day)
         .where("departures > own_legs")
         .withColumn("congestion", F.expr("(minutes - own_delay) / (departures - own_legs) - usual"))
         .groupBy("flight_date", "source_airport_id", "receiver")
         .agg(
-            F.sum("legs").alias("turnarounds"),
-            F.expr("sum(legs * congestion) AS congestion"),
-            F.expr("sum(legs * greatest(congestion, 0)) AS excess_congestion"),
-            *totals("delay"),
+            F.count("*").alias("turnarounds"),
+            *totals("congestion"),
+            F.expr("sum(greatest(congestion, 0)) AS excess_congestion"),
+            F.sum("dep_delay").alias("delay"),
         )
     )
 

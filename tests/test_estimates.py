@@ -3,7 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -193,6 +193,20 @@ def test_exposures_match_brute_force(spark, small_tasks):
     assert all(row[3:] == pytest.approx(expected[row[:3]]) for row in found)
 
 
+def test_more_flights_give_exposures_more_tasks_and_no_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("airledger.operators.skew.ROWS_PER_TASK", 4)
+    cores = spark.sparkContext.defaultParallelism
+    legs = [("A", 1, 2, 10), ("A", 2, 3, 7), ("B", 1, 2, 30), ("B", 2, 3, 8)]
+    for days in (2 * cores, 4 * cores):
+        rows = []
+        for offset, (tail, *route, delay) in product(range(days), legs):
+            leg = dict(zip(ROUTE, route), tail_number=tail, dep_delay=delay)
+            rows.append(flight(len(rows), START + timedelta(offset), **leg))
+        found = exposures(made_up.frame(spark, "fact_flight", rows))
+        assert [row[1:] for row in found.collect()] == [(1, 2, 2, 0, 10, 15)] * days
+        assert found.rdd.getNumPartitions() == days
+
+
 def test_daily_traffic_has_every_day_and_counts_only_flown_flights(spark):
     flights = made_up.awkward_tables()["fact_flight"]
     expected = Counter(

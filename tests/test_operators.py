@@ -1,6 +1,7 @@
 """The general operators against brute force, on whole groups and on groups cut into slices."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -54,6 +55,26 @@ def test_only_large_groups_are_sliced_and_evenly(spark, small_tasks, events):
     assert max(map(slices.count, slices)) < len(slices) / 3
 
 
+@pytest.mark.parametrize(("group_rows", "task_rows"), [(5, 50), (200, 100)])
+def test_more_rows_are_ordered_in_more_tasks(
+    spark, small_tasks, monkeypatch, group_rows, task_rows
+):
+    monkeypatch.setattr("airledger.operators.skew.ROWS_PER_TASK", task_rows)
+    tasks = 4 * max(8, spark.sparkContext.defaultParallelism)
+    size = tasks * task_rows
+    rows = spark.range(size).selectExpr(f"id DIV {group_rows} AS g", "id")
+    paired = with_previous(rows, "g", ["id"], ["id"])
+    runs = find_runs(rows, "g", ["id"], lambda before, row: before.id < row.id, ["id"], ["id"])
+    assert sorted(paired.select("id", "previous.id").collect()) == [
+        (at, at - 1 if at % group_rows else None) for at in range(size)
+    ]
+    assert sorted(runs.select("first_id", "length").collect()) == [
+        (at, group_rows) for at in range(0, size, group_rows)
+    ]
+    held = Counter(task for task, _ in paired.select(F.spark_partition_id(), "previous").collect())
+    assert len(held) > tasks / 2 and max(held.values()) < 6 * task_rows
+
+
 @pytest.mark.parametrize(("operator", "step"), [(with_following, 1), (with_previous, -1)])
 def test_neighbours_cross_slices(spark, any_group_size, events, operator, step):
     rows = numbers(spark, "g segment position value", events)

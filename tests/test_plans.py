@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from airledger.catalog import QUERIES
+from airledger.plans.network.causal import exposures
+from airledger.sources.tables import read_table
 from airledger.warehouse.fact import resolve_versions
 from airledger.warehouse.staging import read_staged, typed_rows
 
@@ -48,6 +50,13 @@ def test_a_query_scans_once_and_shuffles_little(spark, sample_dir, capsys, name)
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_exposures_hold_nothing_else_while_they_order_the_legs(spark, awkward_dir, capsys):
+    exposures(read_table(spark, awkward_dir, "fact_flight")).explain()
+    later_steps, _ = capsys.readouterr().out.split("Exchange hashpartitioning(tail_number", 1)
+    same_task = later_steps.rpartition("Exchange")[2]
+    assert re.findall(r"- (Sort|\w+Aggregate)\b", same_task) == ["Sort"]
+
+
 @pytest.fixture
 def steps(spark, monkeypatch) -> list:
     """Every frame that is written or collected while the test runs."""
